@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
@@ -22,8 +24,11 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 
 def literal_pattern(text: str) -> str:
-    """A regular expression that matches exactly `text`, also inside a character class."""
-    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+    """A regular expression that matches exactly `text`, also inside a character class.
+
+    Nothing is escaped without need, since Java splits at a single character without any regex.
+    """
+    return re.sub(r"[\\^$.|?*+()\[\]{}&-]", r"\\\g<0>", text)
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:

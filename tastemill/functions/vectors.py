@@ -1,4 +1,4 @@
-"""Arithmetic on short factor vectors.
+"""Arithmetic on short factor vectors, which are given by column name.
 
 The sums are written out term by term, because higher-order array functions would take the whole
 projection out of Spark's generated code.
@@ -6,25 +6,27 @@ projection out of Spark's generated code.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column, rank: int) -> Column:
+def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two arrays of length `rank`, in double precision."""
-    return reduce(operator.add, (left[i].cast("double") * right[i] for i in range(rank)))
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
 
 
-def norm(vector: Column, rank: int) -> Column:
+def norm(vector: str, rank: int) -> Column:
     """The Euclidean length of an array of length `rank`."""
     return F.sqrt(dot(vector, vector, rank))
 
 
-def unit(vector: Column, rank: int) -> Column:
+def unit(vector: str, rank: int) -> Column:
     """The vector scaled to length one. An all-zero vector stays all zero."""
     length = norm(vector, rank)
     divisor = F.when(length > 0, length).otherwise(1.0)
-    return F.array(*[vector[i] / divisor for i in range(rank)])
+    return F.array(*[F.col(vector)[i] / divisor for i in range(rank)])
+
+
+def elementwise(aggregate: str, vector: str, length: int) -> Column:
+    """Aggregate: a group's arrays combined place by place, such as by 'sum' or 'avg'."""
+    return F.array(*[F.expr(f"{aggregate}({vector}[{i}])") for i in range(length)])

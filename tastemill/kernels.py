@@ -15,8 +15,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MATCHES = pa.schema({"query": "int64", "place": "int32", "candidate": "int64", "dot": "float64"})
+
 _TOLERANCE = 1e-9
-_PRODUCTS_AT_ONCE = 2**22
+_QUERIES_AT_ONCE = 32
+_PRODUCTS_AT_ONCE = 2**23
 
 
 def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
@@ -24,30 +27,42 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
 
     A row of `requests` holds a `query` with either its `vector` or one `candidate` to leave out.
     """
-    has_vector = requests["vector"].is_valid()
-    queries, left_out = requests.filter(has_vector), requests.filter(requests["vector"].is_null())
+    queries = requests.filter(requests["candidate"].is_null())
+    left_out = requests.filter(requests["candidate"].is_valid())
     query_ids, candidate_ids = queries["query"].to_numpy(), candidates["candidate"].to_numpy()
     if not len(query_ids) or not len(candidate_ids):
-        return pa.table({"query": query_ids[:0], "candidate": candidate_ids[:0], "dot": np.zeros(0)})
+        return MATCHES.empty_table()
     left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
-
-    products = left @ right.T
-    rows = _positions(query_ids, left_out["query"].to_numpy())
-    columns = _positions(candidate_ids, left_out["candidate"].to_numpy())
-    in_tile = (rows >= 0) & (columns >= 0)
-    products[rows[in_tile], columns[in_tile]] = -np.inf
-
-    cut = max(len(candidate_ids) - n, 0)
-    nth_best = np.partition(products, cut, axis=1)[:, [cut]]
-    rows, columns = np.nonzero(products > nth_best - _TOLERANCE * (1 + np.abs(nth_best)))
-    # The last bits of a matrix product depend on a vector's place in it, which would break ties
-    # at random. So the shortlist is multiplied again, term by term in a fixed order.
-    dots = (left[rows] * right[columns]).sum(axis=1)
-    order = np.lexsort((candidate_ids[columns], -dots, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
-    return pa.table(
-        {"query": query_ids[rows[best]], "candidate": candidate_ids[columns[best]], "dot": dots[best]}
-    )
+    skipped_rows = _positions(query_ids, left_out["query"].to_numpy())
+    skipped_columns = _positions(candidate_ids, left_out["candidate"].to_numpy())
+
+    found = []
+    for start in range(0, len(left), _QUERIES_AT_ONCE):
+        some = left[start : start + _QUERIES_AT_ONCE]
+        products = some @ right.T
+        here = (skipped_rows >= start) & (skipped_rows < start + len(some)) & (skipped_columns >= 0)
+        products[skipped_rows[here] - start, skipped_columns[here]] = -np.inf
+        rows, columns = _shortlist(products, n)
+        # The last bits of a matrix product depend on a vector's place in it, which would break
+        # ties at random. So the shortlist is multiplied again, term by term in a fixed order.
+        dots = (some[rows] * right[columns]).sum(axis=1)
+        place = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+        best = np.lexsort((candidate_ids[columns], -dots, rows))[place <= n]
+        ids = query_ids[start + rows[best]], candidate_ids[columns[best]]
+        found.append((ids[0], place[place <= n], ids[1], dots[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCHES)
+
+
+def _shortlist(products: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few finite cells per row, among which are its `n` highest.
+
+    The highest cells of `n` separate strands of a row are a floor for its `n` highest overall.
+    """
+    height, width = products.shape
+    strands = min(width, 16 * n)
+    peaks = products[:, : width - width % strands].reshape(height, -1, strands).max(axis=1)
+    floor = np.sort(peaks, axis=1)[:, [max(strands - n, 0)]]
+    return np.divmod(np.flatnonzero(products > floor - _TOLERANCE * (1 + np.abs(floor))), width)
 
 
 def non_negative_ridge(moments: pa.Array, penalties: pa.Array, rank: int) -> pa.Array:

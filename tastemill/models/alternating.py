@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.indexing import by_kind
-from tastemill.operators.joins import repeated_lookup
+from tastemill.operators.joins import Clustered, fits_broadcast
 from tastemill.schemas import ITEM, SCORE, USER
-from tastemill.scratch import checkpointed
+from tastemill.scratch import checkpointed, staged
 
 
 def fit_biases(ratings: DataFrame, reg_param: float = 0.1, iterations: int = 10) -> DataFrame:
     """Separate how generous each user is from how well liked each title is.
 
-    Each side's offset from the overall mean is, in turn, the shrunken mean of what the other side's
-    offsets leave unexplained. Gives `kind`, `id`, `n_rows` and mean plus offset as `adjusted_mean`.
+    Each side's offset from the overall mean is, in turn, the shrunken mean of what the other side
+    leaves unexplained. Gives `kind`, `id`, `n_rows` and mean plus offset as `adjusted_mean`.
     """
     mean = F.lit(ratings.agg(F.avg(SCORE)).first()[0]).cast("double")
     unexplained = F.sum(F.col("score_sum") - F.col("copies") * (mean + F.col("value")))
@@ -30,37 +32,34 @@ def fit_rank_one(ratings: DataFrame, reg_param: float = 0.05, iterations: int =
     Nothing is random, so every run gives the same `factor` per `kind` and `id`.
     """
     partner = F.col("value")
-    solution = F.try_divide(
-        F.sum(F.col("score_sum") * partner), F.sum(F.col("copies") * (partner * partner + reg_param))
-    )
-    factor = F.greatest(solution, F.lit(0.0))
+    curvature = F.sum(F.col("copies") * (partner * partner + reg_param))
+    factor = F.greatest(F.try_divide(F.sum(F.col("score_sum") * partner), curvature), F.lit(0.0))
     return _alternate(ratings, 1.0, factor, iterations).withColumnRenamed("value", "factor")
 
 
 def _alternate(ratings: DataFrame, start: float, update: Column, iterations: int) -> DataFrame:
     """Set all titles' values from the users', then the users' from the titles', and repeat.
 
-    `update` aggregates over an id's pairs, each with its `copies`, its `score_sum` and the partner's
-    `value`. The pairs are shuffled before the loop only. Within it just values and sums move.
+    `update` aggregates an id's pairs, each with its `copies`, its `score_sum` and the partner's
+    `value`. The pairs are clustered by user once, so a user's value is computed in the task that
+    uses it next, and an iteration shuffles only sums per title. If the titles are too many to
+    broadcast, a second copy of the pairs is clustered by title.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    pairs = checkpointed(
-        ratings.groupBy(USER, ITEM).agg(F.count("*").alias("copies"), F.sum(SCORE).alias("score_sum"))
-    ).persist()
-
-    def values(rows: DataFrame, side: str, value: Column) -> DataFrame:
-        return rows.groupBy(side).agg(F.sum("copies").alias("n_rows"), value.alias("value"))
-
-    try:
-        users, items = (values(pairs, side, F.lit(start)) for side in (USER, ITEM))
-        with (
-            repeated_lookup(pairs, users, [USER]) as with_users,
-            repeated_lookup(pairs, items, [ITEM]) as with_items,
-        ):
-            for _ in range(iterations):
-                items = values(with_users(users.drop("n_rows")), ITEM, update)
-                users = checkpointed(values(with_items(items.drop("n_rows")), USER, update))
-            return by_kind(users, checkpointed(items))
-    finally:
-        pairs.unpersist()
+    totals = F.count("*").alias("copies"), F.sum(SCORE).alias("score_sum")
+    pairs = staged(ratings.groupBy(USER, ITEM).agg(*totals))
+    results = F.sum("copies").alias("n_rows"), update.alias("value")
+
+    with ExitStack() as caches:
+        by_user = caches.enter_context(Clustered(pairs, [USER]))
+        items = checkpointed(pairs.withColumn("value", F.lit(start)).groupBy(ITEM).agg(*results))
+        by_item = None if fits_broadcast(items) else caches.enter_context(Clustered(pairs, [ITEM]))
+
+        def users_from(titles: DataFrame) -> DataFrame:
+            rated = by_item.join(titles) if by_item else by_user.rows.join(F.broadcast(titles), ITEM)
+            return rated.groupBy(USER).agg(*results)
+
+        for _ in range(iterations - 1):
+            items = checkpointed(by_user.join(users_from(items)).groupBy(ITEM).agg(*results))
+        return by_kind(checkpointed(users_from(items)), items)

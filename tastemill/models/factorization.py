@@ -1,41 +1,27 @@
-"""Non-negative matrix factorisation with MLlib's ALS, under the original 64-bit ids."""
+"""Factor models under the original 64-bit ids: fitting, predicting, saving and loading."""
 
 from __future__ import annotations
 
-import itertools
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
 from tastemill.functions.scores import clamp
 from tastemill.functions.vectors import dot
-from tastemill.operators.indexing import (
-    DENSE_INDEX,
-    ITEM_INDEX,
-    USER_INDEX,
-    IdDictionary,
-    MatrixIndex,
-    by_kind,
-)
-from tastemill.operators.joins import hot_key_rows, lookup
-from tastemill.schemas import ITEM, SCORE, USER
-from tastemill.scratch import checkpointed, shared_folder, staged
-from tastemill.settings import AlsSetting
+from tastemill.models.als import FEATURES, RatingMatrix
+from tastemill.operators.indexing import DENSE_INDEX, IdDictionary, MatrixIndex, by_kind
+from tastemill.operators.joins import lookup
+from tastemill.schemas import ITEM, USER
+from tastemill.scratch import checkpointed
+from tastemill.settings import AlsSetting, TableNames
 from tastemill.sources.warehouse import Notes, Warehouse
 
-FEATURES = "features"
 RAW_PREDICTION = "raw_prediction"
 PREDICTION = "prediction"
 MODEL_KEYS = ("kind", "id")
 
-# ALS cuts the matrix into blocks x blocks cells and holds one block's ratings in memory per task.
-_ROWS_PER_CELL = 25_000
-_MAX_ROWS_PER_BLOCK = 20_000_000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -50,17 +36,19 @@ class FactorModel:
 
         Pairs with a user or title that was not fitted are dropped, or kept with null predictions.
         """
-        how = "left" if keep_unseen else "inner"
-        scored = with_dot_product(pairs, self.users, self.items, (USER, ITEM), self.setting.rank, how)
+        sides = {USER: self.users, ITEM: self.items}
+        scored = with_dot_product(pairs, sides, self.setting.rank, keep_unseen)
         return scored.withColumn(PREDICTION, clamp(F.col(RAW_PREDICTION)))
 
-    def save(self, warehouse: Warehouse, name: str = "model", notes: Notes | None = None) -> None:
+    def save(
+        self, warehouse: Warehouse, name: str = TableNames.model, notes: Notes | None = None
+    ) -> None:
         """Publish factors, id dictionaries and setting in one step, as one table."""
         notes = {**(notes or {}), "setting": asdict(self.setting)}
         warehouse.replace(name, by_kind(self.users, self.items), notes, MODEL_KEYS)
 
     @classmethod
-    def load(cls, warehouse: Warehouse, name: str = "model") -> FactorModel:
+    def load(cls, warehouse: Warehouse, name: str = TableNames.model) -> FactorModel:
         """A saved model. It does not need the ratings that it was fitted on."""
         table = warehouse.read(name)
         users, items = (
@@ -73,112 +61,31 @@ class FactorModel:
 def fit_model(ratings: DataFrame, setting: AlsSetting = AlsSetting()) -> FactorModel:
     """Index and fit ratings that all have a user. Repeated rows count as often as they occur."""
     index = MatrixIndex.fit(ratings)
-    return Trainer(index).fit(index.apply(ratings), setting)
+    return fit_indexed(index.apply(ratings), index, setting)
 
 
-def with_dot_product(
-    pairs: DataFrame,
-    users: DataFrame,
-    items: DataFrame,
-    keys: tuple[str, str],
-    rank: int,
-    how: str = "inner",
-) -> DataFrame:
-    """Look up both vectors of each pair by the two `keys`, and add `raw_prediction`."""
-    user_key, item_key = keys
-    # Users come first: if either lookup shuffles the pairs it is this one, and they are still narrow.
-    joined = lookup(pairs, users.select(user_key, F.col(FEATURES).alias("_user")), [user_key], how)
-    joined = lookup(joined, items.select(item_key, F.col(FEATURES).alias("_item")), [item_key], how)
-    return joined.select(*pairs.columns, dot(F.col("_user"), F.col("_item"), rank).alias(RAW_PREDICTION))
-
-
-class Trainer:
-    """Fits models on any part of the ratings that `index` was made from."""
-
-    def __init__(self, index: MatrixIndex) -> None:
-        n_rows = index.users.n_rows
-        self._index = index
-        self._blocks = math.ceil(
-            max(1, math.sqrt(n_rows / _ROWS_PER_CELL), n_rows / _MAX_ROWS_PER_BLOCK)
-        )
-        spark = index.users.table.sparkSession
-        rows_per_id = max(hot_key_rows(spark), n_rows // self._blocks)
-        self._users = _StandIns(index.users, rows_per_id)
-        self._items = _StandIns(index.items, rows_per_id)
-        # ALS cuts its own lineage only if the session has a checkpoint folder.
-        shared_folder(spark)
-
-    def fit(self, indexed: DataFrame, setting: AlsSetting) -> FactorModel:
-        """The model of the given rows. Only the ids that occur in them get factors."""
-
-        def under_ids(side: tuple[IdDictionary, DataFrame]) -> DataFrame:
-            dictionary, factors = side
-            joined = dictionary.table.join(factors.toDF(DENSE_INDEX, FEATURES), DENSE_INDEX)
-            return checkpointed(joined.select(*dictionary.table.columns, FEATURES))
-
-        sides = zip((self._index.users, self._index.items), self.factors(indexed, setting))
-        return FactorModel(*map_jobs(indexed.sparkSession, under_ids, sides), setting)
-
-    def factors(self, indexed: DataFrame, setting: AlsSetting) -> tuple[DataFrame, DataFrame]:
-        """The bare vectors by `user_index` and by `item_index`. Without rows both are empty."""
-        rows = indexed.select(USER_INDEX, ITEM_INDEX, SCORE)
-        if rows.isEmpty():
-            no_vector = F.lit(None).cast("array<float>").alias(FEATURES)
-            return rows.select(USER_INDEX, no_vector), rows.select(ITEM_INDEX, no_vector)
-        if self._users.needed or self._items.needed:
-            # Dealing depends on row order, so it is stored before anything is shuffled by it.
-            rows = staged(
-                rows.select(self._users.deal(USER_INDEX), self._items.deal(ITEM_INDEX), SCORE)
-            )
-        fitted = ALS(
-            userCol=USER_INDEX,
-            itemCol=ITEM_INDEX,
-            ratingCol=SCORE,
-            nonnegative=True,
-            rank=setting.rank,
-            regParam=setting.reg_param,
-            maxIter=setting.max_iter,
-            seed=setting.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-        ).fit(rows)
-        return (
-            self._users.reunite(fitted.userFactors, setting.rank).toDF(USER_INDEX, FEATURES),
-            self._items.reunite(fitted.itemFactors, setting.rank).toDF(ITEM_INDEX, FEATURES),
-        )
+def fit_indexed(indexed: DataFrame, index: MatrixIndex, setting: AlsSetting) -> FactorModel:
+    """Fit rows that carry the indexes of `index`. Only the ids that occur in them get factors."""
 
+    def under_ids(side: tuple[IdDictionary, DataFrame]) -> DataFrame:
+        dictionary, factors = side
+        joined = dictionary.table.join(factors.toDF(DENSE_INDEX, FEATURES), DENSE_INDEX)
+        return checkpointed(joined.select(*dictionary.table.columns, FEATURES))
 
-class _StandIns:
-    """Spreads ids that have more rows than a whole block should.
+    sides = zip((index.users, index.items), RatingMatrix(indexed, index).factorize(setting))
+    return FactorModel(*map_jobs(indexed.sparkSession, under_ids, sides), setting)
 
-    ALS keeps all rows of an id in one task. So such an id's rows are dealt at random to several
-    stand-ins, numbered -1, -2... Each is a very large sample of the same ratings and the penalty
-    grows with the row count, so all converge to nearly the same vector. The id gets their mean.
-    """
 
-    def __init__(self, dictionary: IdDictionary, rows_per_id: int) -> None:
-        self._shares: list[int] = []
-        if dictionary.max_rows > rows_per_id:
-            # At most one id per block can be this heavy, and they hold the first indexes.
-            heavy = dictionary.table.where(F.col("n_rows") > rows_per_id).orderBy(DENSE_INDEX)
-            self._shares = [math.ceil(row.n_rows / rows_per_id) for row in heavy.collect()]
-        self.needed = bool(self._shares)
-
-    def deal(self, index_column: str) -> Column:
-        """The index itself, or for a heavy id one of its stand-ins."""
-        index = F.col(index_column)
-        if not self.needed:
-            return index
-        firsts = F.lit(list(itertools.accumulate(self._shares, initial=0)))
-        lot = F.xxhash64(F.lit(index_column), F.monotonically_increasing_id())
-        stand_in = F.get(firsts, index) + F.pmod(lot, F.get(F.lit(self._shares), index))
-        return F.coalesce(-1 - stand_in, index).cast("int").alias(index_column)
-
-    def reunite(self, factors: DataFrame, rank: int) -> DataFrame:
-        """ALS's `id` and `features`, with each heavy id in place of its stand-ins."""
-        if not self.needed:
-            return factors
-        owners = F.lit([index for index, n in enumerate(self._shares) for _ in range(n)])
-        mean = F.array(*[F.avg(F.col(FEATURES)[i]) for i in range(rank)]).cast("array<float>")
-        heavy = factors.where(F.col("id") < 0).groupBy(F.get(owners, -1 - F.col("id"))).agg(mean)
-        return factors.where(F.col("id") >= 0).union(heavy)
+def with_dot_product(
+    pairs: DataFrame, sides: dict[str, DataFrame], rank: int, keep_unseen: bool = False
+) -> DataFrame:
+    """Add `raw_prediction`, given the user and the title vectors by the column that finds them.
+
+    Users come first. If either lookup has to shuffle the pairs it is that one, and they are then
+    still narrow.
+    """
+    joined = pairs
+    for name, (key, side) in zip(("_user", "_item"), sides.items(), strict=True):
+        vectors = side.select(key, F.col(FEATURES).alias(name))
+        joined = lookup(joined, vectors, [key], "left" if keep_unseen else "inner")
+    return joined.select(*pairs.columns, dot("_user", "_item", rank).alias(RAW_PREDICTION))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill import kernels
-from tastemill.models.factorization import FEATURES, FactorModel
+from tastemill.functions.vectors import elementwise
+from tastemill.models.als import FEATURES
+from tastemill.models.factorization import FactorModel
 from tastemill.operators.joins import lookup
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import checkpointed
@@ -30,13 +32,15 @@ def fold_in(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
     rank = model.setting.rank
     solved = _solve(_moments(ratings, key, model.items, ITEM, rank), model.setting)
     # With v = (features, -1), the squared error is the quadratic form of the moments in v.
-    v = [*[F.col(FEATURES)[i].cast("double") for i in range(rank)], F.lit(-1.0)]
-    squared_error = sum(
-        F.col(MOMENTS)[cell] * v[i] * v[j] * (1 if i == j else 2)
+    v = _terms(rank, "-1")
+    squared_error = " + ".join(
+        f"{MOMENTS}[{cell}] * {v[i]} * {v[j]} * {1 if i == j else 2}"
         for cell, (i, j) in enumerate(_triangle(rank))
     )
-    fit_rmse = F.sqrt(F.greatest(squared_error, F.lit(0.0)) / F.col("n_rows"))
-    return solved.select(key, F.col("n_rows").alias("n_ratings"), FEATURES, fit_rmse.alias("fit_rmse"))
+    fit_rmse = F.sqrt(F.greatest(F.expr(squared_error), F.lit(0.0)) / F.col("n_rows"))
+    return solved.select(
+        key, F.col("n_rows").alias("n_ratings"), FEATURES, fit_rmse.alias("fit_rmse")
+    )
 
 
 def with_moments(model: FactorModel, ratings: DataFrame) -> FactorModel:
@@ -44,7 +48,8 @@ def with_moments(model: FactorModel, ratings: DataFrame) -> FactorModel:
     rank = model.setting.rank
 
     def extended(own: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        return _moments(ratings, key, partners, partner_key, rank).join(own.select(key, FEATURES), key)
+        moments = _moments(ratings, key, partners, partner_key, rank)
+        return moments.join(own.select(key, FEATURES), key)
 
     return FactorModel(
         extended(model.users, USER, model.items, ITEM),
@@ -57,41 +62,40 @@ def updated_rows(model: FactorModel, ratings: DataFrame) -> tuple[DataFrame, Dat
     """The new rows of the users and titles that further ratings touch, in a model with moments.
 
     Users move first, against the titles as they were, then titles against the moved users. Earlier
-    ratings are not read again. They keep the partner vectors of their time until the next full fit.
+    ratings are not read again: until the next full fit, they keep the partner vectors of their
+    time. A rating counts for one side only if its other side has a vector by then.
     """
     rank = model.setting.rank
 
     def moved(own: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
         added = checkpointed(_moments(ratings, key, partners, partner_key, rank))
         earlier = lookup(own, added.select(key), [key], "semi").select(*added.columns)
-        cells = [F.sum(F.col(MOMENTS)[cell]) for cell in range(len(_triangle(rank)))]
-        totals = (
-            added.union(earlier)
-            .groupBy(key)
-            .agg(F.sum("n_rows").alias("n_rows"), F.array(*cells).alias(MOMENTS))
-        )
+        summed = elementwise("sum", MOMENTS, len(_triangle(rank))).alias(MOMENTS)
+        totals = added.union(earlier).groupBy(key).agg(F.sum("n_rows").alias("n_rows"), summed)
         return checkpointed(_solve(totals, model.setting))
 
     users = moved(model.users, USER, model.items, ITEM)
-    all_users = lookup(model.users, users.select(USER), [USER], "anti").unionByName(users)
-    raters = lookup(all_users, checkpointed(ratings.select(USER).distinct()), [USER], "semi")
-    return users, moved(model.items, ITEM, checkpointed(raters.select(USER, FEATURES)), USER)
+    return users, moved(model.items, ITEM, users, USER)
 
 
 def _triangle(rank: int) -> list[tuple[int, int]]:
     return list(itertools.combinations_with_replacement(range(rank + 1), 2))
 
 
+def _terms(rank: int, last: str) -> list[str]:
+    return [*[f"double({FEATURES}[{i}])" for i in range(rank)], f"double({last})"]
+
+
 def _moments(
     ratings: DataFrame, key: str, partners: DataFrame, partner_key: str, rank: int
 ) -> DataFrame:
-    """Per key: `n_rows` and the summed outer products of (partner vector, score)."""
-    terms: list[Column] = [*[F.col(FEATURES)[i] for i in range(rank)], F.col(SCORE)]
-    cells = [F.sum(terms[i].cast("double") * terms[j]) for i, j in _triangle(rank)]
+    """Per key: `n_rows` with a partner vector, and their summed products of (vector, score)."""
+    terms = _terms(rank, SCORE)
+    cells = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in _triangle(rank))
     return (
-        lookup(ratings, partners.select(partner_key, FEATURES), [partner_key])
+        lookup(ratings, partners.select(partner_key, FEATURES), [partner_key], "left")
         .groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.array(*cells).alias(MOMENTS))
+        .agg(F.count(FEATURES).alias("n_rows"), F.expr(f"array({cells})").alias(MOMENTS))
     )
 
 
@@ -103,4 +107,4 @@ def _solve(moments: DataFrame, setting: AlsSetting) -> DataFrame:
         lambda cells, penalties: kernels.non_negative_ridge(cells, penalties, rank), "array<float>"
     )
     penalty = F.col("n_rows") * float(setting.reg_param)
-    return moments.withColumn(FEATURES, solver(MOMENTS, penalty))
+    return moments.where(F.col("n_rows") > 0).withColumn(FEATURES, solver(MOMENTS, penalty))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import unit
-from tastemill.models.factorization import FEATURES, RAW_PREDICTION, FactorModel
+from tastemill.models.als import FEATURES
+from tastemill.models.factorization import RAW_PREDICTION, FactorModel
 from tastemill.models.search import top_matches
-from tastemill.operators.catalog import listed
+from tastemill.operators.catalog import listed, with_title
+from tastemill.operators.cohort import attributed
 from tastemill.schemas import ITEM, USER
 
 
@@ -24,18 +26,26 @@ def titles_for_users(model: FactorModel, rated: DataFrame, n: int = 10) -> DataF
     return top_matches(
         model.users.select(USER, FEATURES),
         model.items.select(ITEM, FEATURES),
-        rated.select(USER, ITEM),
+        attributed(rated).select(USER, ITEM),
         model.setting.rank,
         n,
     ).toDF(USER, "place", ITEM, RAW_PREDICTION)
 
 
+def named_titles_for_users(
+    model: FactorModel, rated: DataFrame, catalog: DataFrame, n: int = 10
+) -> DataFrame:
+    """`titles_for_users` among the catalog's titles, each with its `title`."""
+    offers = titles_for_users(within_catalog(model, catalog), rated, n)
+    return with_title(offers, catalog).select(USER, "place", ITEM, "title", RAW_PREDICTION)
+
+
 def users_for_titles(model: FactorModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """For each title, the `n` users not in `rated` who are predicted to like it most."""
     return top_matches(
         model.items.select(ITEM, FEATURES),
         model.users.select(USER, FEATURES),
-        rated.select(ITEM, USER),
+        attributed(rated).select(ITEM, USER),
         model.setting.rank,
         n,
     ).toDF(ITEM, "place", USER, RAW_PREDICTION)
@@ -44,7 +54,7 @@ def users_for_titles(model: FactorModel, rated: DataFrame, n: int = 10) -> DataF
 def nearest_titles(model: FactorModel, n: int = 10) -> DataFrame:
     """For each title, the `n` others whose vectors have the highest cosine with its own."""
     rank = model.setting.rank
-    directions = model.items.select(ITEM, unit(F.col(FEATURES), rank))
+    directions = model.items.select(ITEM, unit(FEATURES, rank))
     itself = model.items.select(ITEM, F.col(ITEM).alias("other_id"))
     return top_matches(directions, directions, itself, rank, n).toDF(
         ITEM, "place", "other_id", "similarity"

@@ -13,14 +13,17 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill import kernels
 from tastemill.functions.vectors import norm
-from tastemill.operators.joins import lookup, shuffle_partitions
+from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group, with_position
+from tastemill.operators.skew import shuffle_partitions
 from tastemill.scratch import checkpointed
 
 _TILE = ["group", "block"]
+_QUERIES_PER_GROUP = 1024
 _BOUND_SLACK = 1 + 1e-9
 _STEP_GROWTH = 1.25
 
@@ -31,63 +34,66 @@ def top_matches(
     left_out: DataFrame,
     rank: int,
     n: int,
-    tile_size: int = 2048,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Each query's `n` best candidates, as `query`, `place`, `candidate` and `dot`.
 
     `queries` and `candidates` have two columns, a unique long id and a vector of length `rank`.
     `left_out` has the (query, candidate) ids that must not be matched. Ties go to the lower id.
+    `block_size` changes the work, never the result.
     """
     queries = queries.toDF("query", "vector")
     by_length = with_position(
-        candidates.toDF("candidate", "vector").withColumn("length", norm(F.col("vector"), rank)),
+        candidates.toDF("candidate", "vector").withColumn("length", norm("vector", rank)),
         [F.desc("length"), "candidate"],
         "position",
-    ).withColumn("block", F.floor(F.col("position") / tile_size).cast("int"))
+    ).withColumn("block", F.floor(F.col("position") / block_size).cast("int"))
+    n_candidates = by_length.count()
     left_out = lookup(
-        left_out.toDF("query", "candidate"), by_length.select("candidate", "block"), ["candidate"]
+        left_out.toDF("query", "candidate"),
+        by_length.select("candidate", "block"),
+        ["candidate"],
+        max_rows=n_candidates,
     )
-    groups = max(1, math.ceil(queries.count() / tile_size))
+    groups = max(1, math.ceil(queries.count() / _QUERIES_PER_GROUP))
 
     def search(visits: DataFrame, blocks: Column, skipped: DataFrame) -> DataFrame:
         return _search_tiles(visits, by_length.where(blocks), skipped.where(blocks), groups, n)
 
-    found = search(queries.withColumn("block", F.lit(0)), F.col("block") == 0, left_out)
-    n_blocks = math.ceil(by_length.count() / tile_size)
-    if n_blocks > 1:
-        found = checkpointed(found)
-        to_beat = found.groupBy("query").agg(F.when(F.count("*") == n, F.min("dot")).alias("to_beat"))
-        reach = _blocks_in_reach(by_length, n_blocks, tile_size, norm(F.col("vector"), rank))
-        unsettled = checkpointed(
-            queries.join(to_beat, "query", "left").withColumn("reach", reach).where("reach > 1")
-        )
-        later_blocks = F.explode(F.sequence(F.lit(1), F.col("reach") - 1))
-        still_left_out = lookup(left_out, unsettled.select("query", "reach"), ["query"])
-        found = found.union(
-            search(
-                unsettled.select("query", "vector", later_blocks.alias("block")),
-                F.col("block") > 0,
-                still_left_out.where("block < reach"),
-            )
-        )
-    best = top_per_group(found, "query", [F.desc("dot"), "candidate"], n)
-    return best.select("query", "place", "candidate", "dot")
+    first = search(queries.withColumn("block", F.lit(0)), F.col("block") == 0, left_out)
+    if n_candidates <= block_size:
+        return first
+
+    first = checkpointed(first)
+    to_beat = first.where(F.col("place") == n).select("query", F.col("dot").alias("to_beat"))
+    needed_length = F.try_divide("to_beat", norm("vector", rank) * _BOUND_SLACK)
+    reach = _blocks_in_reach(by_length, n_candidates, block_size, needed_length)
+    unsettled = checkpointed(
+        queries.join(to_beat, "query", "left").withColumn("reach", reach).where("reach > 1")
+    )
+    later_blocks = F.explode(F.sequence(F.lit(1), F.col("reach") - 1))
+    later = search(
+        unsettled.select("query", "vector", later_blocks.alias("block")),
+        F.col("block") > 0,
+        lookup(left_out, unsettled.select("query", "reach"), ["query"]).where("block < reach"),
+    )
+    return top_per_group(first.union(later), "query", [F.desc("dot"), "candidate"], n)
 
 
 def _blocks_in_reach(
-    by_length: DataFrame, n_blocks: int, tile_size: int, query_length: Column
+    by_length: DataFrame, n_candidates: int, block_size: int, needed_length: Column
 ) -> Column:
-    """How many leading blocks may hold a candidate that is at least as good as `to_beat`.
+    """How many leading blocks may hold a candidate of the needed length. All, if that is null.
 
     Lengths are looked up at geometrically spaced blocks, so a few dozen cover any number.
     """
+    n_blocks = math.ceil(n_candidates / block_size)
     steps = range(math.ceil(math.log(n_blocks, _STEP_GROWTH)))
-    starts = sorted({int(_STEP_GROWTH**step) * tile_size for step in steps})
-    longest = sorted(by_length.where(F.col("position").isin(starts)).select("block", "length").collect())
-    needed = F.try_divide(F.col("to_beat"), query_length * _BOUND_SLACK)
-    ruled_out = F.filter(F.lit([row.length for row in longest]), lambda length: length < needed)
-    limits = F.lit([*[row.block for row in longest], n_blocks])
-    return limits[len(longest) - F.size(ruled_out)]
+    starts = sorted({int(_STEP_GROWTH**step) * block_size for step in steps})
+    at_starts = by_length.where(F.col("position").isin(starts))
+    blocks, lengths = zip(*sorted(at_starts.select("block", "length").collect()))
+    too_short = F.filter(F.lit(list(lengths)), lambda length: length < needed_length)
+    return F.lit([*blocks, n_blocks])[len(blocks) - F.size(too_short)]
 
 
 def _search_tiles(
@@ -96,7 +102,12 @@ def _search_tiles(
     """The `n` best candidates for each visit of a query to a block."""
     group = F.pmod(F.xxhash64("query"), F.lit(groups))
     visits = visits.withColumn("group", group)
-    skipped = left_out.select("query", "candidate", "block").distinct().withColumn("group", group)
+    # Their vector is empty, not null: Spark takes quadratic time to send runs of null arrays.
+    skipped = (
+        left_out.select("query", "candidate", "block")
+        .distinct()
+        .withColumns({"group": group, "vector": F.array()})
+    )
     requests = visits.unionByName(skipped, allowMissingColumns=True)
     # Tiles are small for the work they cause, so Spark must not merge their partitions.
     tasks = shuffle_partitions(visits.sparkSession)
@@ -108,6 +119,6 @@ def _search_tiles(
         .cogroup(offered.groupBy(*_TILE))
         .applyInArrow(
             lambda left, right: kernels.best_in_tile(left, right, n),
-            "query long, candidate long, dot double",
+            from_arrow_schema(kernels.MATCHES),
         )
     )

@@ -1,12 +1,12 @@
 """Choosing a model setting by cross-validation.
 
 MLlib's `CrossValidator` reports only mean errors, runs its folds one after another and always
-refits. Here every (setting, fold) is a job of its own, and each fold's error is kept.
+refits. Here one run of ALS fits all folds of a setting, the settings run side by side, and each
+fold's error is kept.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 import statistics
 from dataclasses import dataclass
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
 from tastemill.functions.scores import rmse
-from tastemill.models.factorization import RAW_PREDICTION, Trainer, with_dot_product
-from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX
+from tastemill.models.als import RatingMatrix
+from tastemill.models.factorization import RAW_PREDICTION, with_dot_product
+from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
 from tastemill.operators.splits import FOLD, with_fold
 from tastemill.schemas import SCORE
 from tastemill.scratch import staged
@@ -57,23 +58,25 @@ class GridResult:
         return report_rows(spark, rows, _REPORT)
 
 
-def cross_validate(trainer: Trainer, indexed: DataFrame, training: Training) -> GridResult:
+def cross_validate(indexed: DataFrame, index: MatrixIndex, training: Training) -> GridResult:
     """Fit each setting of the grid without each fold, and measure its unclamped RMSE on that fold.
 
     All settings get the same folds. Rows whose user or title was not fitted are not scored.
     """
-    keys = (USER_INDEX, ITEM_INDEX)
-    rows = staged(with_fold(indexed, training.folds, training.seed).select(*keys, SCORE, FOLD))
-
-    def validate(trial: tuple[AlsSetting, int]) -> float | None:
-        setting, fold = trial
-        users, items = trainer.factors(rows.where(F.col(FOLD) != fold), setting)
-        scored = with_dot_product(rows.where(F.col(FOLD) == fold), users, items, keys, setting.rank)
-        return scored.agg(rmse(F.col(SCORE), F.col(RAW_PREDICTION))).first()[0]
-
-    folds = range(training.folds)
-    # The largest models start first, so that the last jobs to finish are short ones.
-    trials = list(itertools.product(reversed(training.grid), folds))
-    errors = dict(zip(trials, map_jobs(rows.sparkSession, validate, trials, training.fits_at_once)))
-    by_setting = {setting: [errors[setting, fold] for fold in folds] for setting in training.grid}
-    return GridResult(by_setting, rows.count())
+    keys, folds = (USER_INDEX, ITEM_INDEX), list(range(training.folds))
+    rows = staged(with_fold(indexed, len(folds), training.seed).select(*keys, SCORE, FOLD))
+
+    # Each fold has its own copy of the matrix. A row validates that copy and trains the others.
+    in_copy = {key: F.col(key) * len(folds) + F.col(FOLD) for key in keys}
+    other_folds = F.explode(F.array_remove(F.lit(folds), F.col(FOLD))).alias(FOLD)
+    fitted_rows = rows.select(*keys, SCORE, other_folds).withColumns(in_copy)
+    matrix = RatingMatrix(fitted_rows, index, copies=len(folds))
+
+    def validate(setting: AlsSetting) -> list[float | None]:
+        sides = dict(zip(keys, matrix.factorize(setting)))
+        scored = with_dot_product(rows.withColumns(in_copy), sides, setting.rank)
+        errors = dict(scored.groupBy(FOLD).agg(rmse(F.col(SCORE), F.col(RAW_PREDICTION))).collect())
+        return [errors.get(fold) for fold in folds]
+
+    errors = map_jobs(rows.sparkSession, validate, training.grid, training.fits_at_once)
+    return GridResult(dict(zip(training.grid, errors)), rows.count())

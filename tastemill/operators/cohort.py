@@ -49,12 +49,9 @@ def top_items(ratings: DataFrame, k: int) -> DataFrame:
 
 def popularity_curve(ratings: DataFrame) -> DataFrame:
     """Every title with its `place` and the `cumulative_share` of rows that a cut there keeps."""
-    counts = checkpointed(item_counts(ratings))
-    total = counts.agg(F.sum(POPULARITY)).first()[0]
-    running = with_running_totals(
-        counts, most_popular_first(), {"place": F.lit(1), "covered": F.col(POPULARITY)}
-    )
-    share = F.col("covered") / F.lit(total).cast("long")
+    weights = {"place": F.lit(1), "covered": F.col(POPULARITY)}
+    running = with_running_totals(item_counts(ratings), most_popular_first(), weights)
+    share = F.col("covered") / F.col("covered_total")
     return running.select(ITEM, POPULARITY, "place", share.alias("cumulative_share"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.functions.delimited import field_value, padded
+from tastemill.functions.delimited import field_value, padded, unquote
 from tastemill.functions.text import WHOLE_NUMBER, matches_whole
 from tastemill.operators.lines import FILE_NAME, data_lines, file_headers, typed_rows
 from tastemill.operators.ordering import top_per_group
@@ -67,18 +67,19 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     'int' and 'boolean' need a value in every line, so a number column with gaps is 'float'.
     """
     headers = checkpointed(file_headers(lines, _SEPARATOR))
-    value = F.col("value")
+    kind = F.col("kind")
     evidence = (
         _readable_lines(lines, headers)
         .select(FILE_NAME, F.posexplode(padded(F.col("fields"), F.col("width"))))
-        .select(FILE_NAME, F.col("pos").alias("column_no"), field_value(F.col("col")).alias("value"))
+        .withColumn("text", unquote(F.col("col")))
+        .select(FILE_NAME, F.col("pos").alias("column_no"), _kind_of(F.col("text")).alias("kind"))
         .groupBy(FILE_NAME, "column_no")
         .agg(
-            F.count(value).alias("n_values"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.count_if(matches_whole(value, WHOLE_NUMBER)).alias("n_whole"),
-            F.count_if(matches_whole(value, _TRUTH_VALUE)).alias("n_truth"),
-            F.count_if(matches_whole(value, _ANY_NUMBER)).alias("n_number"),
+            F.count_if(kind != "missing").alias("n_values"),
+            F.count_if(kind == "missing").alias("n_missing"),
+            F.count_if(kind == "whole").alias("n_whole"),
+            F.count_if(kind == "truth").alias("n_truth"),
+            F.count_if(kind.isin("whole", "number")).alias("n_number"),
         )
     )
     n_lines = F.col("n_values") + F.col("n_missing")
@@ -97,6 +98,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _kind_of(text: Column) -> Column:
+    return (
+        F.when(text.isNull() | (text == ""), "missing")
+        .when(matches_whole(text, WHOLE_NUMBER), "whole")
+        .when(matches_whole(text, _ANY_NUMBER), "number")
+        .when(matches_whole(text, _TRUTH_VALUE), "truth")
+        .otherwise("text")
+    )
+
+
 def _file_class() -> Column:
     name = F.col(FILE_NAME)
     return (

@@ -46,6 +46,12 @@ class IdDictionary:
         table = table.withColumn(DENSE_INDEX, F.col(DENSE_INDEX).cast("int"))
         return cls(column, table, size, n_rows or 0, max_rows or 0)
 
+    def count_above(self, n_rows: int) -> int:
+        """How many ids have more than `n_rows` rows. They hold the first indexes."""
+        if self.max_rows <= n_rows:
+            return 0
+        return self.table.where(F.col("n_rows") > n_rows).count()
+
     def apply(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's index as `name`. Null and unseen ids share the one extra index `size`."""
         indexes = self.table.select(self.column, F.col(DENSE_INDEX).alias(name))

@@ -2,58 +2,25 @@
 
 The describing side is measured first. If it is small it is broadcast, and the large side does not
 move at all. Otherwise both are shuffled, with the rows of each hot key spread over many tasks.
-Adaptive execution cannot be left to do that: it splits a skewed join only when neither side has
-just been aggregated on the join key.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tastemill.scratch import checkpointed
+from tastemill.operators.skew import Salting, shuffle_partitions
+from tastemill.schemas import named
 
 BROADCAST_BYTES = "spark.tastemill.broadcastBytes"
-HOT_KEY_ROWS = "spark.tastemill.hotKeyRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_HOT_KEY_ROWS = 100_000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
-_SLICES_PER_TASK = 4
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which one key is always left to one task."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too heavy for one task, with their `n_rows`.
-
-    At most twice as many keys as there are shuffle partitions are returned, so the result can be
-    broadcast or collected. A key beyond those holds under half of an average task's rows.
-    """
-    spark = rows.sparkSession
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > hot_key_rows(spark))
-        .orderBy(F.desc("n_rows"), *keys)
-        .limit(2 * shuffle_partitions(spark))
-    )
 
 
 def fits_broadcast(side: DataFrame, max_rows: int | None = None) -> bool:
@@ -88,81 +55,42 @@ def lookup(
     """
     if fits_broadcast(side, max_rows):
         return facts.join(F.broadcast(side), list(keys), how)
-    salting = _Salting(facts, keys)
+    salting = Salting(facts, keys)
     return salting.join(salting.spread(facts), side, how)
 
 
-@contextmanager
-def repeated_lookup(
-    facts: DataFrame, largest_side: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Prepare `facts` for a loop that joins it to one side after another.
+class Clustered:
+    """Rows that a loop joins again and again: shuffled and sorted by `keys` once, then cached.
 
-    Yields the join as a function of the side. Where `largest_side` is too large to broadcast,
-    `facts` is shuffled and sorted once and cached like that, so each later join moves only its side.
+    Each `join` moves only its side, and an aggregate of `rows` by the keys moves only totals. A
+    lost executor's share is rebuilt from `facts`. As a context manager it frees the cache on exit.
     """
-    if fits_broadcast(largest_side):
-        yield lambda side: facts.join(F.broadcast(side), list(keys), how)
-        return
-    salting = _Salting(facts, keys)
-    placed = (
-        salting.spread(facts)
-        .repartition(shuffle_partitions(facts.sparkSession), *salting.join_keys)
-        .sortWithinPartitions(*salting.join_keys)
-        .persist()
-    )
-    try:
-        # Spark reuses the partitioning of a cached table only once the cache is filled.
-        placed.count()
-        yield lambda side: salting.join(placed, side, how)
-    finally:
-        placed.unpersist()
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+        self._salting = Salting(facts, keys)
+        self._cached = (
+            self._salting.spread(facts)
+            .repartition(shuffle_partitions(facts.sparkSession), *self._salting.join_keys)
+            .sortWithinPartitions(*self._salting.join_keys)
+            .persist()
+        )
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        self._cached.count()
+        self.rows = self._cached.select(*facts.columns)
+
+    def join(self, side: DataFrame) -> DataFrame:
+        """The inner join of the rows with `side` on the keys."""
+        return self._salting.join(self._cached, side, "inner")
+
+    def __enter__(self) -> Clustered:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cached.unpersist()
 
 
 def _payload_bytes(field: StructField) -> Column:
-    value, data_type = F.col(field.name), field.dataType
+    value, data_type = named(field.name), field.dataType
     if isinstance(data_type, ArrayType) and not isinstance(data_type.elementType, _VARIABLE_WIDTH):
         return F.array_size(value) * _BYTES_PER_FIELD
     return F.octet_length(value.cast("string"))
-
-
-class _Salting:
-    """Splits the hot keys of one table into slices and repeats their partner rows per slice."""
-
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        spark = facts.sparkSession
-        # Slices are placed by hash, so it takes several per task to fill the tasks evenly.
-        tasks = F.least(
-            F.ceil(F.col("n_rows") / hot_key_rows(spark)), F.lit(shuffle_partitions(spark))
-        )
-        self._hot = checkpointed(
-            hot_keys(facts, keys).select(
-                *[F.col(key).alias(f"_hot_{key}") for key in keys],
-                (tasks * _SLICES_PER_TASK).cast("int").alias("_slices"),
-            )
-        )
-        self._keys = list(keys)
-        self.join_keys = [*keys, "_salt"]
-
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Deal each hot key's rows to its slices by their input partition.
-
-        Unlike a random salt this is the same when a task is run again, and unlike a hash of the
-        row it also spreads wholly equal rows.
-        """
-        salt = F.pmod(F.spark_partition_id(), F.col("_slices"))
-        return self._with_slices(facts).select(*facts.columns, salt.alias("_salt"))
-
-    def join(self, spread_facts: DataFrame, side: DataFrame, how: str) -> DataFrame:
-        """Join rows that went through `spread` to `side`."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        repeated = self._with_slices(side).select(*side.columns, salts.alias("_salt"))
-        return spread_facts.join(repeated.hint("merge"), self.join_keys, how).drop("_salt")
-
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        same_key = reduce(
-            operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys)
-        )
-        return rows.join(F.broadcast(self._hot), same_key, "left").withColumn(
-            "_slices", F.coalesce("_slices", F.lit(1))
-        )

@@ -1,50 +1,79 @@
-"""The k-core of the rating matrix: users and titles that all have enough partners."""
+"""The k-core of the rating matrix: users and titles that all have enough partners.
+
+Removing a sparse user can make a title sparse and the other way, often for dozens of steps. Such
+cascades run between users and titles that both have few partners. So they are followed on just
+those links, a small share of the matrix, and all pairs are read again only after a cascade ends.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.concurrency import map_jobs
 from tastemill.operators.joins import lookup
 from tastemill.schemas import ITEM, USER
 from tastemill.scratch import checkpointed, staged
 
+_DEGREE = {USER: "user_degree", ITEM: "item_degree"}
+_IS_OUT = {USER: "user_is_out", ITEM: "item_is_out"}
+_STEPS_PER_CHECKPOINT = 4
+
 
-def k_core(ratings: DataFrame, k: int = 5) -> DataFrame:
+def k_core(ratings: DataFrame, k: int = 5, margin: int = 30) -> DataFrame:
     """The ratings within the largest set in which everyone has at least `k` distinct partners.
 
-    Removing a sparse user can make a title sparse and the other way, so pruning goes on until
-    nothing changes. The pairs are written once. Each pass only looks up the pairs of those just
-    removed and lowers their partners' degrees. Adds `user_degree` and `item_degree`.
+    Adds `user_degree` and `item_degree`. Cascades are followed among those with fewer than
+    `k + margin` partners. The margin changes the work, never the result.
     """
     pairs = staged(ratings.select(USER, ITEM).distinct())
-    degrees = checkpointed(_sum_degrees(_ends(pairs, USER, 1).union(_ends(pairs, ITEM, 1))))
-    while not (sparse := degrees.where(F.col("degree") < k)).isEmpty():
-        changes = degrees.where(F.col("degree") >= k)
-        for side, partner in ((USER, ITEM), (ITEM, USER)):
-            lost = lookup(pairs, _of_side(sparse, side, "degree"), [side], "semi")
-            changes = changes.union(_ends(lost, partner, -1))
-        # Those removed earlier have only losses, so their sums are negative and they stay out.
-        degrees = checkpointed(_sum_degrees(changes).where(F.col("degree") > 0))
-    with_items = lookup(ratings, _of_side(degrees, ITEM, "item_degree"), [ITEM])
-    return lookup(with_items, _of_side(degrees, USER, "user_degree"), [USER]).select(
-        *ratings.columns, "user_degree", "item_degree"
-    )
-
-
-def _ends(pairs: DataFrame, side: str, change: int) -> DataFrame:
-    return pairs.select(
-        F.lit(side == USER).alias("is_user"),
-        F.col(side).alias("id"),
-        F.lit(change).cast("long").alias("degree"),
-    )
-
-
-def _sum_degrees(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("is_user", "id").agg(F.sum("degree").alias("degree"))
-
-
-def _of_side(degrees: DataFrame, side: str, name: str) -> DataFrame:
-    return degrees.where(F.col("is_user") == (side == USER)).select(
-        F.col("id").alias(side), F.col("degree").alias(name)
-    )
+    degrees = _degrees(pairs)
+    while not all(_below(degrees, side, k).isEmpty() for side in degrees):
+        links = pairs
+        for side in degrees:
+            links = lookup(links, _below(degrees, side, k + margin), [side])
+        links = _cascade(links, k)
+        for side in degrees:
+            sparse = _below(degrees, side, k).select(side)
+            pulled_out = links.where(F.col(_IS_OUT[side])).select(side)
+            pairs = lookup(pairs, sparse.union(pulled_out), [side], "anti")
+        pairs = staged(pairs)
+        degrees = _degrees(pairs)
+
+    core = ratings
+    for side, survivors in degrees.items():
+        core = lookup(core, survivors, [side])
+    return core.select(*ratings.columns, *_DEGREE.values())
+
+
+def _degrees(pairs: DataFrame) -> dict[str, DataFrame]:
+    def count_partners(side: str) -> DataFrame:
+        return checkpointed(pairs.groupBy(side).agg(F.count("*").alias(_DEGREE[side])))
+
+    sides = (ITEM, USER)
+    return dict(zip(sides, map_jobs(pairs.sparkSession, count_partners, sides)))
+
+
+def _below(degrees: dict[str, DataFrame], side: str, limit: int) -> DataFrame:
+    return degrees[side].where(F.col(_DEGREE[side]) < limit)
+
+
+def _cascade(links: DataFrame, k: int) -> DataFrame:
+    """Mark the ends that must go even if every partner outside these links stays.
+
+    Both ends of a link have few partners, so no window here can be large.
+    """
+
+    def is_out(side: str, partner: str) -> Column:
+        lost = F.count_if(_IS_OUT[partner]).over(Window.partitionBy(side))
+        return F.col(_DEGREE[side]) - lost < k
+
+    links = links.withColumn(_IS_OUT[ITEM], F.col(_DEGREE[ITEM]) < k)
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            links = links.withColumn(_IS_OUT[USER], is_out(USER, ITEM)).withColumns(
+                {"was_out": F.col(_IS_OUT[ITEM]), _IS_OUT[ITEM]: is_out(ITEM, USER)}
+            )
+        links = checkpointed(links)
+        if links.where(F.col(_IS_OUT[ITEM]) != F.col("was_out")).isEmpty():
+            return links

@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import hot_keys, lookup
+from tastemill.operators.joins import lookup
+from tastemill.operators.skew import hot_keys
 from tastemill.scratch import checkpointed
 
 SortKeys = Sequence[Column | str]
@@ -23,25 +24,46 @@ _FEW_ROWS = 64
 
 
 def with_position(rows: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
-    """Sort the rows and number them 0, 1, 2... Rows that tie take consecutive numbers."""
+    """Sort the rows and number them 0, 1, 2... Rows that tie take consecutive numbers.
+
+    The rows are shuffled once and stay in order. One count per partition is collected.
+    """
     ordered = _range_sorted(rows, order_by)
-    before = _totals_before_partition(ordered, {name: F.lit(1)})
-    return ordered.select(*rows.columns, (before[name] + F.col("_row")).alias(name))
+    sizes = dict(ordered.groupBy("_partition").count().collect())
+    earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in itertools.accumulate(earlier, initial=0))
+    return ordered.select(*rows.columns, F.expr(f"array({starts})[_partition] + _row").alias(name))
 
 
 def with_running_totals(
-    rows: DataFrame, order_by: SortKeys, weights: Mapping[str, Column]
+    rows: DataFrame,
+    order_by: SortKeys,
+    weights: Mapping[str, Column],
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add, for each named whole-number weight, its sum up to and including each row."""
-    ordered = _range_sorted(rows, order_by)
-    before = _totals_before_partition(ordered, weights)
-    so_far = (
-        Window.partitionBy("_partition").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    """Sum whole-number weights in order, over the table or within groups of any size.
+
+    Each weight adds its sum up to and including the row under its name, and its sum over the row's
+    whole group as `<name>_total`. The group columns must not hold nulls.
+    """
+    ordered = _range_sorted(rows, [*groups, *order_by])
+    run = [*groups, "_partition"]
+    by_run = Window.partitionBy(*groups).orderBy("_partition")
+    all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_run = Window.partitionBy(*run).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+
+    # A group has at most one run per partition, so the windows over runs are small.
+    runs = ordered.groupBy(*run).agg(*[F.sum(w).alias(name) for name, w in weights.items()])
+    starts = runs.select(
+        *run,
+        *[(F.sum(name).over(by_run) - F.col(name)).alias(name) for name in weights],
+        *[F.sum(name).over(all_runs).alias(f"{name}_total") for name in weights],
+    )
+    return (
+        lookup(ordered, checkpointed(starts), run)
+        .withColumns({name: F.col(name) + F.sum(w).over(in_run) for name, w in weights.items()})
+        .select(*rows.columns, *starts.drop(*run).columns)
     )
-    totals = [
-        (before[name] + F.sum(weight).over(so_far)).alias(name) for name, weight in weights.items()
-    ]
-    return ordered.select(*rows.columns, *totals)
 
 
 def with_position_among(picked: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -56,7 +78,8 @@ def with_position_among(picked: DataFrame, rows: DataFrame, key: str, name: str)
     if not few:
         return picked.withColumn(name, F.lit(None).cast("long"))
     lower = rows.agg(*[F.count_if(F.col(key) < value) for value in few]).first()
-    return picked.withColumn(name, mapped(F.col(key), dict(zip(few, lower))))
+    cases = [F.when(F.col(key) == value, position) for value, position in zip(few, lower)]
+    return picked.withColumn(name, F.coalesce(*cases).cast("long"))
 
 
 def with_descending_rank(
@@ -67,8 +90,8 @@ def with_descending_rank(
     Equal values share a rank and leave a gap after it. Neither column may hold nulls. Ordinary
     groups take a single window. Hot groups are counted per value and ranked across many tasks.
     """
-    hot_sizes = dict(sorted(hot_keys(rows, [group]).collect()))
-    is_hot = F.col(group).isin(list(hot_sizes))
+    hot = [row[group] for row in hot_keys(rows, [group]).collect()]
+    is_hot = F.col(group).isin(hot)
     by_value = Window.partitionBy(group).orderBy(F.desc(value))
     whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordinary = rows.where(~is_hot).withColumns(
@@ -77,19 +100,16 @@ def with_descending_rank(
             rank_name: F.rank().over(by_value).cast("long"),
         }
     )
-    if not hot_sizes:
+    if not hot:
         return ordinary
 
     hot_rows = rows.where(is_hot)
     counts = hot_rows.groupBy(group, value).agg(F.count("*").alias("_n"))
-    running = with_running_totals(counts, [group, F.desc(value)], {"_through": F.col("_n")})
-    group_starts = dict(zip(hot_sizes, itertools.accumulate(hot_sizes.values(), initial=0)))
-    higher = F.col("_through") - F.col("_n") - mapped(F.col(group), group_starts)
-    ranks = running.select(
+    ranks = with_running_totals(counts, [F.desc(value)], {"_rows": F.col("_n")}, [group]).select(
         group,
         value,
-        mapped(F.col(group), hot_sizes).alias(size_name),
-        (higher + 1).alias(rank_name),
+        F.col("_rows_total").alias(size_name),
+        (F.col("_rows") - F.col("_n") + 1).alias(rank_name),
     )
     return ordinary.unionByName(lookup(hot_rows, checkpointed(ranks), [group, value]))
 
@@ -116,12 +136,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def mapped(key: Column, numbers: Mapping[object, int]) -> Column:
-    """The number that a small, non-empty mapping gives the key, or null."""
-    table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
-    return table[key].cast("long")
-
-
 def _range_sorted(rows: DataFrame, order_by: SortKeys) -> DataFrame:
     """Sort, note each row's `_partition` and its `_row` in that, and make both permanent.
 
@@ -137,18 +151,3 @@ def _range_sorted(rows: DataFrame, order_by: SortKeys) -> DataFrame:
             F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_PARTITION - 1).alias("_row"),
         )
     )
-
-
-def _totals_before_partition(
-    ordered: DataFrame, weights: Mapping[str, Column]
-) -> dict[str, Column]:
-    """Each weight's sum over all earlier partitions. One row per partition is collected."""
-    sums = ordered.groupBy("_partition").agg(*[F.sum(w).alias(n) for n, w in weights.items()])
-    by_partition = {row["_partition"]: row for row in sums.collect()}
-    partitions = range(max(by_partition, default=0))
-    before = {}
-    for name in weights:
-        own = [by_partition[p][name] if p in by_partition else 0 for p in partitions]
-        offsets = F.lit(list(itertools.accumulate(own, initial=0)))
-        before[name] = offsets[F.col("_partition")].cast("long")
-    return before

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill import kernels
-from tastemill.operators.joins import lookup, shuffle_partitions
-from tastemill.operators.ordering import mapped, top_per_group
+from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import top_per_group
+from tastemill.operators.skew import shuffle_partitions
 from tastemill.schemas import ITEM, USER
 from tastemill.scratch import checkpointed, staged
 
@@ -34,17 +35,17 @@ def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) ->
     long_lists = checkpointed(
         pairs.groupBy(USER).agg(F.count("*").alias("degree")).where(F.col("degree") > list_size)
     )
-    heaviest = long_lists.orderBy(F.desc("degree"), USER).take(_MASK_BITS)
-    bits = {row[USER]: 1 << number for number, row in enumerate(heaviest)}
-    own_bit = F.coalesce(mapped(F.col(USER), bits), F.lit(0)) if bits else F.lit(0).cast("long")
+    heaviest = [row[USER] for row in long_lists.orderBy(F.desc("degree"), USER).take(_MASK_BITS)]
+    bits = [F.when(F.col(USER) == user, 1 << number) for number, user in enumerate(heaviest)]
+    own_bit = F.coalesce(*bits, F.lit(0)).cast("long")
     titles = checkpointed(
         pairs.groupBy(ITEM).agg(F.count("*").alias("audience"), F.bit_or(own_bit).alias("mask"))
     )
 
-    counts = _shared_counts(pairs.where(~F.col(USER).isin(list(bits))), long_lists, list_size)
+    counts = _shared_counts(pairs.where(~F.col(USER).isin(heaviest)), long_lists, list_size)
     described = lookup(lookup(counts, titles, [ITEM]), _as_other(titles), [OTHER])
     best = _best(_with_similarity(described, F.col("n") + _shared_bits()), ITEM, n)
-    if bits:
+    if heaviest:
         # A pair found both ways has its full count in the first, and that is the greater one.
         found = best.unionByName(_best_through_masks(titles, n), allowMissingColumns=True)
         full = found.groupBy(ITEM, OTHER).agg(

@@ -15,7 +15,6 @@ from tastemill.operators.ordering import top_rows, with_position_among
 from tastemill.operators.quantiles import PERCENTS, distributed_quartiles, quartiles
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FILE_POS, ITEM, SCORE, USER, USER_NAME, named
-from tastemill.scratch import checkpointed
 
 _PROFILE = (USER_NAME, "user_url", "last_online_date")
 
@@ -37,29 +36,28 @@ def finite(name: str) -> Column:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles of finite values."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(finite(name)).alias("n_values"),
-            F.avg(finite(name)).alias("mean_value"),
-            F.stddev_samp(finite(name)).alias("std_value"),
-            F.min(finite(name)).alias("min_value"),
-            F.max(finite(name)).alias("max_value"),
+    summaries, cells = [], []
+    for name in columns:
+        label, value = F.lit(name).alias("column_name"), finite(name)
+        cells.append(F.struct(label, value.alias("value")))
+        summaries.append(
+            F.struct(
+                label,
+                F.count(value).alias("n_values"),
+                F.avg(value).alias("mean_value"),
+                F.stddev_samp(value).alias("std_value"),
+                F.min(value).alias("min_value"),
+                F.max(value).alias("max_value"),
+            )
         )
-        for name in columns
-    ]
-    moments = checkpointed(rows.agg(F.array(*summaries).alias("all")).select(F.inline("all")))
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), finite(name).alias("value")) for name in columns
-    ]
+    moments = rows.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
     counted = (
         rows.select(F.inline(F.array(*cells)))
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("frequency"))
     )
-    sizes = dict(moments.select("column_name", "n_values").collect())
-    exact = distributed_quartiles(counted, "column_name", sizes)
+    exact = distributed_quartiles(counted, "column_name")
     return moments.join(exact, "column_name", "left").select(
         *moments.drop("max_value").columns, *exact.drop("column_name").columns, "max_value"
     )

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.ordering import mapped, with_running_totals
+from tastemill.operators.ordering import with_running_totals
 
 PERCENTS = (25, 50, 75)
 _SHARES = [percent / 100 for percent in PERCENTS]
@@ -24,32 +21,23 @@ def quartiles(value: str, frequency: str) -> list[Column]:
     return [together[i].alias(f"q{percent}") for i, percent in enumerate(PERCENTS)]
 
 
-def distributed_quartiles(counted: DataFrame, group: str, sizes: Mapping[str, int]) -> DataFrame:
+def distributed_quartiles(counted: DataFrame, group: str) -> DataFrame:
     """Exact, interpolated quartiles per group, however many distinct values there are.
 
-    `counted` has each group's distinct `value`s with their `frequency`, and `sizes` each group's
-    total. After one range sort, every value knows the positions that it covers, and the two that
-    cover a quartile's neighbouring positions give the answer.
+    `counted` has each group's distinct `value`s with their `frequency`. After one range sort, every
+    value knows the positions that it covers, and the two around a quartile give the answer.
     """
-    sizes = dict(sorted(sizes.items()))
-    starts = dict(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
-    running = with_running_totals(counted, [group, "value"], {"_through": F.col("frequency")})
-    placed = running.withColumns(
-        {
-            "_end": F.col("_through") - mapped(F.col(group), starts),
-            "_size": mapped(F.col(group), sizes),
-        }
-    )
+    placed = with_running_totals(counted, ["value"], {"covered": F.col("frequency")}, [group])
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(position < F.col("_end"), F.col("value")))
+        return F.min(F.when(position < F.col("covered"), F.col("value")))
 
     def quartile(percent: int) -> Column:
-        position = (F.col("_size") - 1) * (percent / 100)
+        position = (F.col("covered_total") - 1) * (percent / 100)
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return (low + (high - low) * (position - F.floor(position))).alias(f"q{percent}")
 
-    return placed.groupBy(group, "_size").agg(*map(quartile, PERCENTS)).drop("_size")
+    return placed.groupBy(group, "covered_total").agg(*map(quartile, PERCENTS)).drop("covered_total")
 
 
 def estimated_quartiles(value: Column, rank_error: float, *labels: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.models.evaluation import held_out_error
-from tastemill.models.factorization import FactorModel, Trainer
+from tastemill.models.factorization import FactorModel, fit_indexed
 from tastemill.models.tuning import GridResult, cross_validate
 from tastemill.operators.cohort import attributed
 from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
@@ -45,17 +45,16 @@ def search_grid(ratings: DataFrame, training: Training = Training()) -> GridResu
     """Cross-validate the grid on all ratings that have a user, holding nothing out."""
     ratings = attributed(ratings)
     index = MatrixIndex.fit(ratings)
-    return cross_validate(Trainer(index), index.apply(ratings), training)
+    return cross_validate(index.apply(ratings), index, training)
 
 
 def train_and_evaluate(cohort: DataFrame, training: Training = Training()) -> TrainedModel:
     """Tune on the train half, refit the best setting on all of it, and score the test half once."""
     holdout, index = indexed_holdout(cohort, training.test_ratio)
-    trainer = Trainer(index)
-    grid = cross_validate(trainer, holdout.train, training)
+    grid = cross_validate(holdout.train, index, training)
     best = grid.best
     _LOG.info("chose %s with a validation RMSE of %s", best, grid.mean_error(best))
-    model = trainer.fit(holdout.train, best)
+    model = fit_indexed(holdout.train, index, best)
     report = held_out_error(model, holdout).select(
         F.lit(best.rank).alias("model_rank"),
         F.lit(float(best.reg_param)).alias("reg_param"),

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.models import recommend
-from tastemill.models.factorization import RAW_PREDICTION, fit_model
+from tastemill.models.factorization import fit_model
 from tastemill.models.popular import popular_unseen
-from tastemill.operators.catalog import with_title
 from tastemill.operators.overlap import most_overlapping
 from tastemill.queries._shared import KNOWN, known_ratings
-from tastemill.schemas import ITEM, USER
 from tastemill.sources.datasets import read_dataset
 
 RECOMMEND_POPULAR_UNSEEN_SQL = f"""WITH {KNOWN},
@@ -56,9 +54,7 @@ def co_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For every rater, the ten unrated catalog titles predicted to please them most, with names."""
     ratings, catalog = known_ratings(spark, data_dir), read_dataset(spark, data_dir, "anime_dump")
-    model = recommend.within_catalog(fit_model(ratings), catalog)
-    offers = with_title(recommend.titles_for_users(model, ratings, n), catalog)
-    return offers.select(USER, "place", ITEM, "title", RAW_PREDICTION)
+    return recommend.named_titles_for_users(fit_model(ratings), ratings, catalog, n)
 
 
 def recommend_audience(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
