@@ -107,9 +107,11 @@ def run_etl(crawl: Crawl, store: TableStore, settings: Settings = Settings()) ->
         replace(tables.items, missing_as_null(crawl.items))
     if stages.ratings:
         users = read_table(store, tables.users, roles)
-        replace(tables.ratings, resolve_users(usable_ratings(crawl.entries), users))
+        by_name = usable_ratings(crawl.entries)
+        replace(tables.ratings, resolve_users(by_name, users, settings.inputs.unknown_users))
     if stages.cohort:
-        replace(tables.cohort, cohort_table(read_table(store, tables.ratings, roles), settings.cohort))
+        ratings = read_table(store, tables.ratings, roles)
+        replace(tables.cohort, cohort_table(ratings, settings.cohort))
     return written
 
 

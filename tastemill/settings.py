@@ -23,16 +23,25 @@ class Stages:
     cohort: bool = True
     training: bool = True
 
+    @classmethod
+    def names(cls) -> list[str]:
+        """All stages, in the order in which they run."""
+        return [stage.name for stage in fields(cls)]
+
     @classmethod
     def only(cls, *names: str) -> Stages:
         """The named stages on and all others off."""
         _reject_unknown(names, cls, "the list of stages")
-        return cls(**{stage.name: stage.name in names for stage in fields(cls)})
+        return cls(**{stage: stage in names for stage in cls.names()})
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tab-separated files of a crawl, and the columns loaded besides the ids."""
+    """The tab-separated files of a crawl, and the columns loaded besides the ids.
+
+    `multi_line` allows line breaks in quoted user and catalog fields. `unknown_users` says what
+    becomes of a rating whose name no user bears: 'keep' it with a null id, 'drop' it, or 'error'.
+    """
 
     user_file: str = "user.csv"
     item_file: str = "anime.csv"
@@ -40,6 +49,7 @@ class Inputs:
     user_fields: tuple[str, ...] = ("user_url",)
     item_fields: tuple[str, ...] = ("anime_url", "title", "main_pic")
     multi_line: bool = False
+    unknown_users: str = "keep"
 
 
 @dataclass(frozen=True)
@@ -56,6 +66,11 @@ class TableNames:
         """The filtered rating table, from which models are trained."""
         return f"{self.ratings}_filtered"
 
+    @property
+    def loaded(self) -> list[str]:
+        """The four tables that the load writes."""
+        return [self.users, self.items, self.ratings, self.cohort]
+
 
 @dataclass(frozen=True)
 class ColumnRoles:

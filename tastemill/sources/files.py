@@ -11,10 +11,17 @@ class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of the path."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, or none if it does not exist."""
         path = self._path(folder)

@@ -11,19 +11,24 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from tastemill.scratch import staged
 from tastemill.sources.store import TableNotFoundError, TableStore, fitted_to_table
 
+JDBC_PREFIX = "spark.tastemill.jdbc."
+
 # The SQL states for an unknown table in PostgreSQL, MySQL, Derby and Db2.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42704"}
 # The SQL state with which Derby confirms that it has dropped a database.
 _DERBY_DROPPED = "08006"
+_CONNECTIONS = 8
+_WRITE_ATTEMPTS = 3
 
 
 class Database(TableStore):
     """The database at a JDBC `url`, read and written over up to `connections` at a time.
 
     `options` are Spark JDBC options, such as `user` and `password`. Each task of a write commits
-    for itself, so unlike in the warehouse a failed or repeated task can leave a partial table.
+    for itself, so unlike in the warehouse a failed job leaves a partial table.
     """
 
     def __init__(
@@ -31,7 +36,7 @@ class Database(TableStore):
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = _CONNECTIONS,
     ) -> None:
         self.spark = spark
         self.url = url
@@ -39,6 +44,23 @@ class Database(TableStore):
         self._options = {"batchsize": "10000", "fetchsize": "10000", **(options or {})}
         self._dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Database:
+        """The database of `spark.tastemill.jdbc.url`.
+
+        `spark.tastemill.jdbc.connections` is optional, and every other key with that prefix is a
+        JDBC option. Spark hides the values of keys that hold 'password' from its logs.
+        """
+        options = {
+            key.removeprefix(JDBC_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(JDBC_PREFIX)
+        }
+        if "url" not in options:
+            raise ValueError(f"set {JDBC_PREFIX}url to the address of the database")
+        url, connections = options.pop("url"), int(options.pop("connections", _CONNECTIONS))
+        return cls(spark, url, options, connections)
+
     def exists(self, name: str) -> bool:
         return self._schema(name) is not None
 
@@ -56,7 +78,20 @@ class Database(TableStore):
         return self.spark.read.format("jdbc").load(url=self.url, query=statement, **self._options)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "overwrite")
+        """Drop, create and fill the table, then count it.
+
+        An executor that is lost just after its commit has its task run again, which doubles those
+        rows. The count shows that, and the table is then written anew. The rows are computed
+        before the table is dropped, so they may come from it.
+        """
+        rows = staged(rows)
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(name, rows, "overwrite")
+            found = self.query(f"SELECT COUNT(*) AS n FROM {name}").first()[0]
+            if found == expected:
+                return
+        raise RuntimeError(f"table {name} holds {found} rows, but {expected} were written")
 
     def append(self, name: str, rows: DataFrame) -> None:
         schema = self._schema(name)

@@ -14,6 +14,8 @@ retention job what it may remove.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import re
 import uuid
@@ -32,7 +34,6 @@ from tastemill.sources.store import TableNotFoundError, TableStore, fitted_to_ta
 Notes = Mapping[str, Any]
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_VERSION_FILE = re.compile(r"[0-9]{10}\.json")
 _UPSERTS_BEFORE_REWRITE = 8
 
 
@@ -68,11 +69,6 @@ class Warehouse(TableStore):
             raise ValueError(f"a table name takes letters, digits and underscores, got {name!r}")
         return f"{self.root}/{name}"
 
-    def table_names(self) -> list[str]:
-        """The names of all published tables."""
-        names = self._files.names(self.root)
-        return [name for name in names if _TABLE_NAME.fullmatch(name) and self.exists(name)]
-
     def exists(self, name: str) -> bool:
         return self._current(name).schema is not None
 
@@ -149,20 +145,29 @@ class Warehouse(TableStore):
             keys=keys,
             notes={**base.notes, **(notes or {})},
         )
-        self._files.create_text(
-            self._versions_path(name), f"{version.number:010d}.json", json.dumps(asdict(version))
-        )
+        text = json.dumps(asdict(version))
+        self._files.create_text(self._versions_path(name), _version_file(version.number), text)
         return version
 
     def _current(self, name: str) -> _Version:
+        """The latest version. Numbers have no gaps, so a few probes find it among any number."""
         folder = self._versions_path(name)
-        published = [file for file in self._files.names(folder) if _VERSION_FILE.fullmatch(file)]
-        if not published:
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(f"{folder}/{_version_file(number)}")
+
+        beyond = next(2**power for power in itertools.count() if is_unused(2**power))
+        latest = bisect.bisect_left(range(1, beyond), True, beyond // 2, key=is_unused)
+        if not latest:
             return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{published[-1]}")))
+        return _Version(**json.loads(self._files.read_text(f"{folder}/{_version_file(latest)}")))
 
     def _versions_path(self, name: str) -> str:
         return f"{self.folder(name)}/versions"
 
     def _data_path(self, name: str, folder: str) -> str:
         return f"{self.folder(name)}/data/{folder}"
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
