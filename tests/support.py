@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill.operators.joins import BROADCAST_BYTES
+from tastemill.operators.skew import HOT_KEY_ROWS
 from tastemill.schemas import RATING_DUMP, RATINGS
 from tastemill.sources.datasets import DATASETS, dataset_path
 from tastemill.sources.reports import report_rows
 
+# With these settings nothing is small enough to broadcast and a few dozen rows make a key hot.
+AT_SCALE = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -25,6 +35,22 @@ _SPARK_TYPES = {
 }
 
 
+def local_session() -> SparkSession:
+    """The session of a test run."""
+    spark = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def data_folder(name: str) -> str:
     """One of the data folders below TEST_DATA_DIR."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -50,12 +76,29 @@ def entries_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, RATING_DUMP)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same schema, but any task that reads a row fails."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "broken on purpose").isNull())
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicities, for comparisons that ignore order."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in listed)
 
 
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return list(Counter(row[0] for row in rows.select(F.spark_partition_id()).collect()).values())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Session settings that last for one block."""
@@ -72,10 +115,30 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as adaptive execution left it."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+@dataclass(frozen=True)
+class Result:
+    """What a query returned."""
+
+    rows: list[Row]
+    dtypes: list[tuple[str, str]]
+    plan: str
+
+
+def run_selected(
+    request: pytest.FixtureRequest, queries: Mapping[str, Callable], data_dir: str
+) -> dict[str, Future[Result]]:
+    """Run side by side the queries that the selected tests of a module take as their `name`."""
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = {test.callspec.params.get("name") for test in tests if hasattr(test, "callspec")}
+
+    def run(name: str) -> Result:
+        rows = queries[name](spark, data_dir)
+        plan = plan_of(rows)
+        return Result(rows.collect(), rows.dtypes, plan)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in queries if name in names}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -88,12 +151,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a data folder."""
+    return connect(data_dir).sql(statement).fetchall()
+
+
+def assert_matches_sql(result: Result, statement: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows. Only floats may differ a little."""
     expected = connect(data_dir).sql(statement)
     types = [_SPARK_TYPES.get(str(t), str(t).lower()) for t in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    found_rows = sorted(map(tuple, result.collect()), key=_sort_key)
+    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {types}"
+    found_rows = sorted(map(tuple, result.rows), key=_sort_key)
     expected_rows = sorted(expected.fetchall(), key=_sort_key)
     assert len(found_rows) == len(expected_rows), f"{len(found_rows)} != {len(expected_rows)} rows"
     for found, wanted in zip(found_rows, expected_rows):
