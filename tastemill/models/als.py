@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from tastemill.settings import AlsSetting
 
 FEATURES = "features"
 
+_LOG = logging.getLogger(__name__)
+_MAX_RESTARTS = 15
 # ALS cuts the matrix into blocks x blocks cells. A task holds one block's ratings in memory, and
 # one buffer per cell while it deals the ratings out.
 _MIN_ROWS_PER_CELL = 25_000
@@ -41,7 +44,7 @@ class RatingMatrix:
         cores = spark.sparkContext.defaultParallelism / copies
         wanted = max(min(math.sqrt(n_rows / _MIN_ROWS_PER_CELL), cores), n_rows / _ROWS_PER_BLOCK)
         blocks_per_copy = max(1, min(math.ceil(wanted), _MAX_BLOCKS // copies))
-        self._blocks = blocks_per_copy * copies
+        self._indexed, self._copies, self._blocks = indexed, copies, blocks_per_copy * copies
 
         heavy_from = max(hot_key_rows(spark), n_rows // blocks_per_copy)
         self._users, self._items = (
@@ -57,10 +60,41 @@ class RatingMatrix:
         shared_folder(spark)
 
     def factorize(self, setting: AlsSetting) -> tuple[DataFrame, DataFrame]:
-        """The `features` by `user_index` and by `item_index`. Without rows both are empty."""
+        """The `features` by `user_index` and by `item_index`. Without rows both are empty.
+
+        MLlib starts from random user vectors of either sign. If one user outweighs the others on
+        every title and starts negative, all factors become zero and stay so. A copy that ends
+        like that is fitted again from the next seed.
+        """
         if self._is_empty:
-            no_vector = F.lit(None).cast("array<float>").alias(FEATURES)
-            return self._rows.select(USER_INDEX, no_vector), self._rows.select(ITEM_INDEX, no_vector)
+            nothing = self._rows.withColumn(FEATURES, F.lit(None).cast("array<float>"))
+            return nothing.select(USER_INDEX, FEATURES), nothing.select(ITEM_INDEX, FEATURES)
+        users, items = self._run(setting)
+        for seed in range(setting.seed + 1, setting.seed + 1 + _MAX_RESTARTS):
+            if not (collapsed := self._collapsed_copies(items)):
+                break
+            _LOG.warning("%s ended with all factors zero; trying seed %d", setting, seed)
+            new_users, new_items = self._run(replace(setting, seed=seed))
+            users = self._with_copies(users, new_users, USER_INDEX, collapsed)
+            items = self._with_copies(items, new_items, ITEM_INDEX, collapsed)
+        return users, items
+
+    def _collapsed_copies(self, items: DataFrame) -> set[int]:
+        """The copies that have a positive score but no positive factor."""
+
+        def copies_in(rows: DataFrame) -> set[int]:
+            return set(rows.agg(F.collect_set(F.col(ITEM_INDEX) % self._copies)).first()[0])
+
+        fitted = copies_in(items.where(F.array_max(FEATURES) > 0))
+        if len(fitted) == self._copies:
+            return set()
+        return copies_in(self._indexed.where(F.col(SCORE) > 0)) - fitted
+
+    def _with_copies(self, old: DataFrame, new: DataFrame, key: str, copies: set[int]) -> DataFrame:
+        is_new = (F.col(key) % self._copies).isin(copies)
+        return old.where(~is_new).union(new.where(is_new))
+
+    def _run(self, setting: AlsSetting) -> tuple[DataFrame, DataFrame]:
         fitted = ALS(
             userCol=USER_INDEX,
             itemCol=ITEM_INDEX,

@@ -90,7 +90,7 @@ def _moments(
     ratings: DataFrame, key: str, partners: DataFrame, partner_key: str, rank: int
 ) -> DataFrame:
     """Per key: `n_rows` with a partner vector, and their summed products of (vector, score)."""
-    terms = _terms(rank, SCORE)
+    terms = _terms(rank, f"if({FEATURES} IS NULL, NULL, {SCORE})")
     cells = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in _triangle(rank))
     return (
         lookup(ratings, partners.select(partner_key, FEATURES), [partner_key], "left")

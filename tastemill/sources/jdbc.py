@@ -117,13 +117,13 @@ class Database(TableStore):
         """
         n = self.connections
         terms = [
-            f"MOD(COALESCE({self._dialect.quoteIdentifier(field.name)}, 0), {n})"
+            f"MOD(COALESCE({self._dialect.quoteIdentifier(field.name)}, 0), {n}) + {n}"
             for field in schema
             if isinstance(field.dataType, (IntegerType, LongType))
         ]
         if not terms:
             return None
-        return [f"ABS(MOD({' + '.join(terms)}, {n})) = {remainder}" for remainder in range(n)]
+        return [f"MOD({' + '.join(terms)}, {n}) = {remainder}" for remainder in range(n)]
 
 
 @contextmanager
