@@ -7,7 +7,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tastemill.functions.draws import in_sample
 from tastemill.operators import cohort
