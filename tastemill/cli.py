@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -16,17 +16,18 @@ from tastemill.models.recommend import named_titles_for_users
 from tastemill.plans.etl import Crawl, read_table
 from tastemill.plans.training import load_and_train
 from tastemill.queries import available_queries
+from tastemill.schemas import SchemaError
 from tastemill.settings import Settings, Stages
 from tastemill.sources.jdbc import Database
 from tastemill.sources.sql import creates_table, run_query, store_query
-from tastemill.sources.store import TableStore
+from tastemill.sources.store import TableExistsError, TableNotFoundError, TableStore
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.jobs import STREAM_JOBS, start_job
 from tastemill.streaming.runner import Target, read_shard_stream
 
 _LOG = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
-    rows = options.command(SparkSession.builder.getOrCreate(), options)
+    try:
+        rows = options.command(SparkSession.builder.getOrCreate(), options)
+    except (FileNotFoundError, SchemaError, TableExistsError, TableNotFoundError) as error:
+        raise SystemExit(f"tastemill: {error}") from error
     if rows is None:
         return
     if options.output:
@@ -47,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.show(options.show, truncate=False)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Load a crawl, filter the cohort, then tune, save and judge a model."""
     settings = _settings(options)
     if options.stages:
@@ -61,7 +65,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return trained.report
 
 
-def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _recommend(spark: SparkSession, options: Namespace) -> DataFrame:
     """Offer each user of the saved model the catalog titles that they have not rated."""
     settings, store = _settings(options), _store(spark, options)
     model = FactorModel.load(Warehouse(spark, options.warehouse), settings.tables.model)
@@ -70,7 +74,7 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return named_titles_for_users(model, ratings, catalog, options.top)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a query, or CREATE [OR REPLACE] TABLE ... AS a query, over the stored tables."""
     store = _store(spark, options)
     names = options.tables or _settings(options).tables.loaded
@@ -82,7 +86,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return None
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a warehouse table current from the Parquet shards that arrive in a folder."""
     target = Target(Warehouse(spark, options.warehouse), options.table, options.every)
     entries = read_shard_stream(spark, options.shards, options.files_per_batch)
@@ -90,16 +94,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start_job(options.job, entries, target, store, settings).awaitTermination()
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
     return available_queries()[options.name](spark, options.data)
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(options: Namespace) -> Settings:
     return Settings.from_file(options.settings) if options.settings else Settings()
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
+def _store(spark: SparkSession, options: Namespace) -> TableStore:
     return Database.from_session(spark) if options.database else Warehouse(spark, options.warehouse)
 
 
@@ -112,8 +116,8 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the tables and the model")
     stored.add_argument("--settings", type=Path, help="TOML file; what it omits keeps its default")
     stored.add_argument(
@@ -121,42 +125,43 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="keep the loaded tables in the database that spark.tastemill.jdbc.url names",
     )
-    shown = argparse.ArgumentParser(add_help=False)
+    shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write all rows to this new Parquet folder")
     shown.add_argument("--show", type=int, default=20, metavar="N", help="or show the first N")
 
-    parser = argparse.ArgumentParser(prog="tastemill")
+    parser = ArgumentParser(prog="tastemill")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> Callable:
+    def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
         summary = _summary(command)
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
         subparser.set_defaults(command=command)
-        return subparser.add_argument
-
-    option = add("run", _run, stored, shown)
-    option("--crawl", help="folder of the tab-separated user, catalog and rating files")
-    option("--parquet", action="store_true", help="the crawl is a data folder of Parquet dumps")
-    option("--stages", nargs="+", choices=Stages.names(), help="run only these stages")
-
-    option = add("recommend", _recommend, stored, shown)
-    option("--top", type=int, default=10, help="titles per user")
-
-    option = add("sql", _sql, stored, shown)
-    option("text", nargs="?", default="", help="the statement")
-    option("--file", type=Path, help="or a file that holds it")
-    option("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-    option("--tables", nargs="+", help="the tables to bind, if not the four loaded ones")
-
-    option = add("stream", _stream, stored)
-    option("job", choices=STREAM_JOBS)
-    option("--shards", required=True, help="folder in which the shards arrive")
-    option("--table", required=True, help="the table to maintain")
-    option("--every", help="keep running, such as '1 minute'; without it, stop when drained")
-    option("--files-per-batch", type=int)
-
-    option = add("query", _query, shown)
-    option("name", choices=sorted(available_queries()), metavar="name", help="see the list command")
-    option("--data", required=True, help="folder with one Parquet table per input")
+        return subparser
+
+    run = add("run", _run, stored, shown)
+    run.add_argument("--crawl", help="folder of the tab-separated user, catalog and rating files")
+    run.add_argument("--parquet", action="store_true", help="the crawl is a data folder of dumps")
+    run.add_argument("--stages", nargs="+", choices=Stages.names(), help="run only these stages")
+
+    recommend = add("recommend", _recommend, stored, shown)
+    recommend.add_argument("--top", type=int, default=10, help="titles per user")
+
+    sql = add("sql", _sql, stored, shown)
+    statement = sql.add_mutually_exclusive_group(required=True)
+    statement.add_argument("text", nargs="?", help="the statement")
+    statement.add_argument("--file", type=Path, help="or a file that holds it")
+    sql.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--tables", nargs="+", help="the tables to bind, if not the four loaded ones")
+
+    stream = add("stream", _stream, stored)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--shards", required=True, help="folder in which the shards arrive")
+    stream.add_argument("--table", required=True, help="the table to maintain")
+    stream.add_argument("--every", help="keep running, such as '1 minute'; else stop when drained")
+    stream.add_argument("--files-per-batch", type=int)
+
+    query = add("query", _query, shown)
+    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="see list")
+    query.add_argument("--data", required=True, help="folder with one Parquet table per input")
     return parser

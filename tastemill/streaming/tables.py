@@ -18,11 +18,17 @@ from tastemill.streaming.runner import Batch, Target, with_stored
 
 
 def append_ratings(entries: DataFrame, users: DataFrame, target: Target) -> StreamingQuery:
-    """Clean arriving entries, swap names for the ids of `users`, and append them with their shard."""
+    """Clean arriving entries, swap names for the ids of `users`, and append them.
+
+    Each rating records its `shard`, unless the table came from a full load and has no such column.
+    """
+    warehouse, table = target.warehouse, target.table
+    columns = [SHARD, USER, ITEM, SCORE]
+    if warehouse.exists(table) and SHARD not in warehouse.read(table).columns:
+        columns.remove(SHARD)
 
     def write(batch: Batch) -> None:
-        ratings = resolve_users(batch.rows, users).select(SHARD, USER, ITEM, SCORE)
-        target.warehouse.append(target.table, ratings, batch.receipt)
+        warehouse.append(table, resolve_users(batch.rows, users).select(*columns), batch.receipt)
 
     return target.start(usable_ratings(entries, SHARD), write)
 

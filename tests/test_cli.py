@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,15 +12,16 @@ import pytest
 from tastemill.cli import main
 from tastemill.queries import available_queries
 from tastemill.queries.storage import COMPACT_COHORT_FILE
+from tastemill.schemas import USERS
 from tastemill.settings import COMPACT_COHORT, Settings
 from tests.odd_data import write_table
-from tests.support import bag, entry
+from tests.support import bag, entry, frame, ratings_frame
 
-EXAMPLE = Path(__file__).parents[1] / "examples" / "compact.toml"
+ROOT = Path(__file__).parents[1]
 
 
 def test_the_example_file_shows_the_defaults():
-    assert Settings.from_file(EXAMPLE) == Settings(cohort=COMPACT_COHORT)
+    assert Settings.from_file(ROOT / "examples/compact.toml") == Settings(cohort=COMPACT_COHORT)
 
 
 @pytest.mark.parametrize(
@@ -76,9 +80,25 @@ def test_load_then_train_then_recommend_and_ask(spark, small_dir, tmp_path, ware
     assert warehouse.read("ratings_filtered").columns == ["anime_id", "user_id", "score"]
 
 
-def test_a_stream_drains_its_folder_and_stops(tmp_path, warehouse):
+def test_a_stream_adds_to_the_rating_table_of_a_full_load(spark, tmp_path, warehouse):
+    warehouse.replace("users", frame(spark, [(1, "amy", None)], USERS))
+    warehouse.replace("ratings", ratings_frame(spark, [(1, 2, 3)]))
     (landing := tmp_path / "landing").mkdir()
     write_table(landing / "0.parquet", "rating_dump", [entry("amy", 7, 5.0)])
     places = ["--shards", str(landing), "--warehouse", warehouse.root]
-    main(["stream", "top-items", *places, "--table", "top"])
-    assert warehouse.read("top").collect() == [(1, 7, 1, 5.0)]
+    main(["stream", "ratings", *places, "--table", "ratings"])
+    assert bag(warehouse.read("ratings")) == bag([(1, 2, 3), (1, 7, 5)])
+
+
+def test_a_folder_without_shards_is_reported_and_empties_no_table(tmp_path, warehouse):
+    with pytest.raises(SystemExit, match="no file with 'user_anime'"):
+        main(["run", "--crawl", str(tmp_path), "--warehouse", warehouse.root, "--stages=ratings"])
+    assert not warehouse.exists("ratings")
+
+
+def test_bundled_statements_are_found_when_the_package_is_zipped(tmp_path):
+    archive = shutil.make_archive(f"{tmp_path}/package", "zip", ROOT, "tastemill")
+    script = f"""import sys; sys.path.insert(0, {archive!r})
+from tastemill.queries.storage import COMPACT_COHORT_FILE as file; print(file, file.read_text())"""
+    printed = subprocess.check_output([sys.executable, "-c", script], text=True)
+    assert printed.startswith(archive) and "CREATE OR REPLACE TABLE" in printed
