@@ -100,7 +100,7 @@ def co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     for batch in batches:
         left, right = batch["left"], batch["right"]
-        products = left.value_lengths().to_numpy().astype(np.int64) * right.value_lengths().to_numpy()
+        products = np.prod([side.value_lengths() for side in (left, right)], axis=0, dtype=np.int64)
         starts = np.unique(np.cumsum(products) // _PRODUCTS_AT_ONCE, return_index=True)[1]
         for start, stop in zip(starts, [*starts[1:], len(products)]):
             yield _sparse_product(left[start:stop], right[start:stop])

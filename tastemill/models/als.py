@@ -26,6 +26,8 @@ _MAX_RESTARTS = 15
 _MIN_ROWS_PER_CELL = 25_000
 _ROWS_PER_BLOCK = 5_000_000
 _MAX_BLOCKS = 2_000
+# However few blocks there are, an id with more than this share of the rows counts as heavy.
+_HEAVY_SHARE = 0.25
 
 
 class RatingMatrix:
@@ -34,19 +36,23 @@ class RatingMatrix:
     The rows are any part of those that `index` was made from. With several `copies` they are that
     many separate matrices, in which id i of copy c has the index i * copies + c. Copies share no
     user and no title, so one run of ALS fits each of them on its own.
+
+    A vector is sent to every block that needs it, so the matrix is cut no finer than it takes to
+    bound a task's memory and to keep the cores busy with `fits_at_once` fits.
     """
 
-    def __init__(self, indexed: DataFrame, index: MatrixIndex, copies: int = 1) -> None:
+    def __init__(
+        self, indexed: DataFrame, index: MatrixIndex, copies: int = 1, fits_at_once: int = 1
+    ) -> None:
         spark = indexed.sparkSession
         if max(index.users.size, index.items.size) * copies >= 2**31:
             raise OverflowError(f"{copies} copies of the matrix do not fit 32-bit indexes")
         n_rows = index.users.n_rows
-        cores = spark.sparkContext.defaultParallelism / copies
-        wanted = max(min(math.sqrt(n_rows / _MIN_ROWS_PER_CELL), cores), n_rows / _ROWS_PER_BLOCK)
-        blocks_per_copy = max(1, min(math.ceil(wanted), _MAX_BLOCKS // copies))
+        cores = spark.sparkContext.defaultParallelism / (copies * fits_at_once)
+        blocks_per_copy = min(_blocks_for(n_rows, cores), _MAX_BLOCKS // copies)
         self._indexed, self._copies, self._blocks = indexed, copies, blocks_per_copy * copies
 
-        heavy_from = max(hot_key_rows(spark), n_rows // blocks_per_copy)
+        heavy_from = max(hot_key_rows(spark), n_rows * min(1 / blocks_per_copy, _HEAVY_SHARE))
         self._users, self._items = (
             _StandIns(column, dictionary.count_above(heavy_from) * copies, self._blocks)
             for column, dictionary in ((USER_INDEX, index.users), (ITEM_INDEX, index.items))
@@ -113,6 +119,11 @@ class RatingMatrix:
         )
 
 
+def _blocks_for(n_rows: int, cores: float) -> int:
+    for_speed = min(max(cores, 2), math.sqrt(n_rows / _MIN_ROWS_PER_CELL))
+    return math.ceil(max(1, for_speed, n_rows / _ROWS_PER_BLOCK))
+
+
 @dataclass(frozen=True)
 class _StandIns:
     """Spreads the first `n_heavy` indexes, each of which has more rows than a whole block should.

@@ -57,7 +57,10 @@ def _alternate(ratings: DataFrame, start: float, update: Column, iterations: int
         by_item = None if fits_broadcast(items) else caches.enter_context(Clustered(pairs, [ITEM]))
 
         def users_from(titles: DataFrame) -> DataFrame:
-            rated = by_item.join(titles) if by_item else by_user.rows.join(F.broadcast(titles), ITEM)
+            if by_item is None:
+                rated = by_user.rows.join(F.broadcast(titles), ITEM)
+            else:
+                rated = by_item.join(titles)
             return rated.groupBy(USER).agg(*results)
 
         for _ in range(iterations - 1):

@@ -30,7 +30,7 @@ def predict_from_means(holdout: Holdout) -> DataFrame:
 
 
 def mean_predictor_errors(holdout: Holdout) -> DataFrame:
-    """The clamped `rmse` of four predictors, on just the test rows that a factor model can score."""
+    """The clamped `rmse` of four predictors, on the test rows that a factor model can score."""
     user, item, overall = F.col("user_mean"), F.col("item_mean"), F.col("global_mean")
     predictors = {
         "global_mean": overall,
@@ -48,12 +48,12 @@ def mean_predictor_errors(holdout: Holdout) -> DataFrame:
         )
         for name, prediction in predictors.items()
     ]
-    return _test_rows_with_means(holdout).agg(F.array(*results).alias("all")).select(F.inline("all"))
+    return _test_rows_with_means(holdout).agg(F.inline(F.array(*results)))
 
 
 def _test_rows_with_means(holdout: Holdout) -> DataFrame:
     train = holdout.train
     overall = train.agg(F.avg(SCORE)).first()[0]
-    rows = holdout.test.select(USER, ITEM, SCORE, F.lit(overall).cast("double").alias("global_mean"))
+    rows = holdout.test.withColumn("global_mean", F.lit(overall).cast("double"))
     rows = lookup(rows, mean_scores(train, USER, "user_mean"), [USER], "left")
     return lookup(rows, mean_scores(train, ITEM, "item_mean"), [ITEM], "left")

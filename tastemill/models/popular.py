@@ -55,8 +55,8 @@ def _seen_pages(users: DataFrame, placed_ratings: DataFrame, n: int) -> DataFram
     def mark(page: Column, seen: Column) -> Column:
         return F.struct(page.cast("long").alias("page"), seen.cast("long").alias("seen"))
 
-    page = F.call_function("div", F.col("position"), F.lit(_PAGE))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % _PAGE).cast("int"))
+    page = F.expr(f"position div {_PAGE}")
+    bit = F.expr(f"shiftleft(1L, int(position % {_PAGE}))")
     following = [mark(page + step + 1, F.lit(0)) for step in range(pages_needed)]
     leading = [mark(F.lit(step), F.lit(0)) for step in range(pages_needed)]
     return (

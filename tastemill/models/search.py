@@ -19,7 +19,7 @@ from tastemill import kernels
 from tastemill.functions.vectors import norm
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group, with_position
-from tastemill.operators.skew import shuffle_partitions
+from tastemill.operators.skew import tasks_for
 from tastemill.scratch import checkpointed
 
 _TILE = ["group", "block"]
@@ -56,9 +56,12 @@ def top_matches(
         max_rows=n_candidates,
     )
     groups = max(1, math.ceil(queries.count() / _QUERIES_PER_GROUP))
+    # Tiles are small for the work they cause, so Spark must not merge their partitions.
+    tasks = tasks_for(queries.sparkSession, groups * math.ceil(n_candidates / block_size), 0.5)
 
     def search(visits: DataFrame, blocks: Column, skipped: DataFrame) -> DataFrame:
-        return _search_tiles(visits, by_length.where(blocks), skipped.where(blocks), groups, n)
+        offered = by_length.where(blocks)
+        return _search_tiles(visits, offered, skipped.where(blocks), n, groups, tasks)
 
     first = search(queries.withColumn("block", F.lit(0)), F.col("block") == 0, left_out)
     if n_candidates <= block_size:
@@ -97,7 +100,7 @@ def _blocks_in_reach(
 
 
 def _search_tiles(
-    visits: DataFrame, candidates: DataFrame, left_out: DataFrame, groups: int, n: int
+    visits: DataFrame, candidates: DataFrame, left_out: DataFrame, n: int, groups: int, tasks: int
 ) -> DataFrame:
     """The `n` best candidates for each visit of a query to a block."""
     group = F.pmod(F.xxhash64("query"), F.lit(groups))
@@ -109,8 +112,6 @@ def _search_tiles(
         .withColumns({"group": group, "vector": F.array()})
     )
     requests = visits.unionByName(skipped, allowMissingColumns=True)
-    # Tiles are small for the work they cause, so Spark must not merge their partitions.
-    tasks = shuffle_partitions(visits.sparkSession)
     tiles = visits.select(*_TILE).distinct().toDF(*_TILE).repartition(tasks, *_TILE)
     offered = lookup(tiles, candidates.select("block", "candidate", "vector"), ["block"])
     return (

@@ -7,7 +7,6 @@ fold's error is kept.
 
 from __future__ import annotations
 
-import math
 import statistics
 from dataclasses import dataclass
 
@@ -47,12 +46,13 @@ class GridResult:
     def best(self) -> AlsSetting:
         """The setting with the lowest mean error. A tie goes to the simpler model."""
         errors = {setting: self.mean_error(setting) for setting in self.fold_errors}
-        return min(errors, key=lambda setting: math.inf if errors[setting] is None else errors[setting])
+        return min(errors, key=lambda setting: (errors[setting] is None, errors[setting] or 0))
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per setting."""
+        best = self.best
         rows = [
-            (s.rank, s.reg_param, s.max_iter, self.n_rows, errors, self.mean_error(s), s == self.best)
+            (s.rank, s.reg_param, s.max_iter, self.n_rows, errors, self.mean_error(s), s == best)
             for s, errors in self.fold_errors.items()
         ]
         return report_rows(spark, rows, _REPORT)
@@ -70,7 +70,8 @@ def cross_validate(indexed: DataFrame, index: MatrixIndex, training: Training) -
     in_copy = {key: F.col(key) * len(folds) + F.col(FOLD) for key in keys}
     other_folds = F.explode(F.array_remove(F.lit(folds), F.col(FOLD))).alias(FOLD)
     fitted_rows = rows.select(*keys, SCORE, other_folds).withColumns(in_copy)
-    matrix = RatingMatrix(fitted_rows, index, copies=len(folds))
+    at_once = min(training.fits_at_once, len(training.grid))
+    matrix = RatingMatrix(fitted_rows, index, len(folds), at_once)
 
     def validate(setting: AlsSetting) -> list[float | None]:
         sides = dict(zip(keys, matrix.factorize(setting)))
@@ -78,5 +79,5 @@ def cross_validate(indexed: DataFrame, index: MatrixIndex, training: Training) -
         errors = dict(scored.groupBy(FOLD).agg(rmse(F.col(SCORE), F.col(RAW_PREDICTION))).collect())
         return [errors.get(fold) for fold in folds]
 
-    errors = map_jobs(rows.sparkSession, validate, training.grid, training.fits_at_once)
+    errors = map_jobs(rows.sparkSession, validate, training.grid, at_once)
     return GridResult(dict(zip(training.grid, errors)), rows.count())

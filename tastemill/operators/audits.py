@@ -92,7 +92,7 @@ def repeated_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def completion_gaps(user_rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per profile, its stated `num_completed` less the distinct completed titles found, as `gap`."""
+    """Per profile, the `gap` between its stated `num_completed` and the distinct titles found."""
     found = (
         by_name(entries.where(is_completed()))
         .groupBy(USER_NAME)
@@ -110,9 +110,10 @@ def completion_gaps(user_rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def id_drift(users: DataFrame, user_rows: DataFrame) -> DataFrame:
-    """Per name, its stored `old_id`, the `new_id` that a full reload would give, and the `state`."""
+    """Per name, its stored `old_id`, the `new_id` that a full reload gives, and the `state`."""
     old = lowest_ids(users).withColumnRenamed(USER, "old_id")
-    new = lowest_ids(number_users(user_rows.select(FILE_POS, USER))).withColumnRenamed(USER, "new_id")
+    reloaded = number_users(user_rows.select(FILE_POS, USER))
+    new = lowest_ids(reloaded).withColumnRenamed(USER, "new_id")
     state = (
         F.when(F.col("old_id").isNull(), "new")
         .when(F.col("new_id").isNull(), "gone")

@@ -56,7 +56,7 @@ def popularity_curve(ratings: DataFrame) -> DataFrame:
 
 
 def keep_popular(ratings: DataFrame, k: int, with_count: bool = True) -> DataFrame:
-    """The rows of the `k` most-rated titles, with their `popularity` if asked. 0 keeps all as is."""
+    """The rows of the `k` most-rated titles, with their `popularity` if asked. 0 keeps all."""
     if not k:
         return ratings
     top = checkpointed(top_items(ratings, k).drop("place"))
@@ -153,4 +153,4 @@ def compare_rules(ratings: DataFrame, rules: Sequence[CohortRule]) -> DataFrame:
 
 
 def _one_row_per_rule(rows: DataFrame, aggregates: Sequence[Column], name: str) -> DataFrame:
-    return rows.agg(F.array(*aggregates).alias("all")).select(F.posexplode("all").alias("rule", name))
+    return rows.agg(F.posexplode(F.array(*aggregates))).toDF("rule", name)

@@ -57,7 +57,10 @@ def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     first = top_per_group(readable, FILE_NAME, ["line_no"], n)
     values = F.transform(padded(F.col("fields"), F.size("column_names")), field_value)
     return first.join(headers, FILE_NAME).select(
-        FILE_NAME, (F.col("place") - 1).alias("row_no"), "column_names", values.alias("field_values")
+        FILE_NAME,
+        (F.col("place") - 1).alias("row_no"),
+        "column_names",
+        values.alias("field_values"),
     )
 
 
@@ -89,7 +92,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(F.col("n_number") == F.col("n_values"), "float")
         .otherwise("varchar")
     )
-    columns = headers.select(FILE_NAME, F.posexplode("column_names").alias("column_no", "column_name"))
+    each_column = F.posexplode("column_names").alias("column_no", "column_name")
+    columns = headers.select(FILE_NAME, each_column)
     return columns.join(evidence, [FILE_NAME, "column_no"], "left").select(
         *columns.columns,
         F.coalesce("n_values", F.lit(0)).alias("n_values"),

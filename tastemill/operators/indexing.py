@@ -46,7 +46,7 @@ class IdDictionary:
         table = table.withColumn(DENSE_INDEX, F.col(DENSE_INDEX).cast("int"))
         return cls(column, table, size, n_rows or 0, max_rows or 0)
 
-    def count_above(self, n_rows: int) -> int:
+    def count_above(self, n_rows: float) -> int:
         """How many ids have more than `n_rows` rows. They hold the first indexes."""
         if self.max_rows <= n_rows:
             return 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tastemill.operators.skew import Salting, shuffle_partitions
+from tastemill.operators.skew import Salting, tasks_for
 from tastemill.schemas import named
 
 BROADCAST_BYTES = "spark.tastemill.broadcastBytes"
@@ -21,6 +21,7 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def fits_broadcast(side: DataFrame, max_rows: int | None = None) -> bool:
@@ -68,9 +69,10 @@ class Clustered:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
         self._salting = Salting(facts, keys)
+        tasks = tasks_for(facts.sparkSession, facts.count(), _MIN_ROWS_PER_TASK)
         self._cached = (
             self._salting.spread(facts)
-            .repartition(shuffle_partitions(facts.sparkSession), *self._salting.join_keys)
+            .repartition(tasks, *self._salting.join_keys)
             .sortWithinPartitions(*self._salting.join_keys)
             .persist()
         )

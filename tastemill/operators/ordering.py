@@ -7,13 +7,14 @@ partition counts for itself, and the totals of the partitions before it are adde
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
-from tastemill.operators.skew import hot_keys
+from tastemill.operators.skew import hot_key_rows, hot_keys
 from tastemill.scratch import checkpointed
 
 SortKeys = Sequence[Column | str]
@@ -83,14 +84,21 @@ def with_position_among(picked: DataFrame, rows: DataFrame, key: str, name: str)
 
 
 def with_descending_rank(
-    rows: DataFrame, group: str, value: str, rank_name: str, size_name: str
+    rows: DataFrame,
+    group: str,
+    value: str,
+    rank_name: str,
+    size_name: str,
+    max_size: float = math.inf,
 ) -> DataFrame:
     """Add each group's number of rows, and each row's rank in it by descending `value`.
 
     Equal values share a rank and leave a gap after it. Neither column may hold nulls. Ordinary
     groups take a single window. Hot groups are counted per value and ranked across many tasks.
+    `max_size` is a known bound on a group's rows, which can save looking for hot groups.
     """
-    hot = [row[group] for row in hot_keys(rows, [group]).collect()]
+    may_be_hot = max_size > hot_key_rows(rows.sparkSession)
+    hot = [row[group] for row in hot_keys(rows, [group]).collect()] if may_be_hot else []
     is_hot = F.col(group).isin(hot)
     by_value = Window.partitionBy(group).orderBy(F.desc(value))
     whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from tastemill import kernels
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import shuffle_partitions
+from tastemill.operators.skew import tasks_for
 from tastemill.schemas import ITEM, USER
 from tastemill.scratch import checkpointed, staged
 
 OTHER = "other_id"
 _MASK_BITS = 63
+_MIN_RATINGS_PER_TASK = 50_000
 
 
 def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) -> DataFrame:
@@ -70,7 +71,7 @@ def _shared_counts(pairs: DataFrame, long_lists: DataFrame, list_size: int) -> D
     left = lists.select(USER, every_part.alias("part"), F.col("titles").alias("left"))
     right = lists.select(USER, "part", F.col("titles").alias("right"))
     # The lists are small for the work they cause, so Spark must not merge their partitions.
-    tasks = shuffle_partitions(pairs.sparkSession)
+    tasks = tasks_for(pairs.sparkSession, pairs.count(), _MIN_RATINGS_PER_TASK)
     upper = (
         left.repartition(tasks, USER, "part")
         .join(right.hint("merge"), [USER, "part"])
@@ -109,7 +110,8 @@ def _best_through_masks(titles: DataFrame, n: int) -> DataFrame:
 
 
 def _as_other(titles: DataFrame) -> DataFrame:
-    return titles.withColumnsRenamed({ITEM: OTHER, "audience": "other_audience", "mask": "other_mask"})
+    names = {ITEM: OTHER, "audience": "other_audience", "mask": "other_mask"}
+    return titles.withColumnsRenamed(names)
 
 
 def _shared_bits() -> Column:

@@ -50,7 +50,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.max(value).alias("max_value"),
             )
         )
-    moments = rows.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+    moments = rows.agg(F.inline(F.array(*summaries)))
     counted = (
         rows.select(F.inline(F.array(*cells)))
         .where(F.col("value").isNotNull())

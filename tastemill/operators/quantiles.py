@@ -37,7 +37,8 @@ def distributed_quartiles(counted: DataFrame, group: str) -> DataFrame:
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return (low + (high - low) * (position - F.floor(position))).alias(f"q{percent}")
 
-    return placed.groupBy(group, "covered_total").agg(*map(quartile, PERCENTS)).drop("covered_total")
+    per_group = placed.groupBy(group, "covered_total").agg(*map(quartile, PERCENTS))
+    return per_group.drop("covered_total")
 
 
 def estimated_quartiles(value: Column, rank_error: float, *labels: Column) -> list[Column]:

@@ -53,7 +53,7 @@ class Delivery:
         Surplus fields are ignored. Missing fields and values that do not fit their type are null.
         """
         for shard in self.rejected().orderBy(FILE_NAME).take(_NAMED_IN_WARNING):
-            _LOG.warning("shard %s lacks %s and is not read", shard.file_name, shard.missing_columns)
+            _LOG.warning("%s lacks %s and is not read", shard.file_name, shard.missing_columns)
         return typed_rows(self._data_lines, self._schema)
 
     def damaged_lines(self) -> DataFrame:

@@ -26,7 +26,7 @@ def column_quartiles(
             finite(name), rank_error, F.lit(name).alias("column_name")
         )
     ]
-    return rows.agg(F.array(*estimates).alias("all")).select(F.inline("all"))
+    return rows.agg(F.inline(F.array(*estimates)))
 
 
 def distinct_counts(rows: DataFrame, group: str, value: str, precision_bits: int = 13) -> DataFrame:

@@ -6,6 +6,7 @@ just been aggregated on the join key, and it never splits a window.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -32,6 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: float, work_per_task: float) -> int:
+    """Tasks for a shuffle that Spark must not resize: the session's, or fewer for little work."""
+    return max(1, min(shuffle_partitions(spark), math.ceil(work / work_per_task)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too heavy for one task, with an estimate of their `n_rows`.
 

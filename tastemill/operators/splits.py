@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,23 +52,29 @@ class Holdout:
         return Holdout(staged(self.rows))
 
 
-def with_item_rank(ratings: DataFrame) -> DataFrame:
+def with_item_rank(ratings: DataFrame, max_items: float = math.inf) -> DataFrame:
     """Add each user's `num_items` and the `item_rank` of each row by descending title id."""
-    return with_descending_rank(ratings.drop(NUM_ITEMS), USER, ITEM, "item_rank", NUM_ITEMS)
+    uncounted = ratings.drop(NUM_ITEMS)
+    return with_descending_rank(uncounted, USER, ITEM, "item_rank", NUM_ITEMS, max_items)
 
 
-def hold_out(ratings: DataFrame, test_ratio: float = Training.test_ratio) -> Holdout:
+def hold_out(
+    ratings: DataFrame, test_ratio: float = Training.test_ratio, max_items: float = math.inf
+) -> Holdout:
     """Hold out the share of each user's ratings that have the highest title ids.
 
     Rows of one (user, title) pair share a rank, so a pair is never on both sides and the test half
-    may exceed its quota. Ratings without a user are left out.
+    may exceed its quota. Ratings without a user are left out. For a cohort, giving its rule's
+    `max_items` saves a pass in search of hot users.
     """
     held_out = F.col("item_rank") <= holdout_quota(F.col(NUM_ITEMS), test_ratio)
-    ranked = with_item_rank(attributed(ratings))
+    ranked = with_item_rank(attributed(ratings), max_items)
     return Holdout(ranked.withColumn(SPLIT, F.when(held_out, "test").otherwise("train")))
 
 
-def with_fold(ratings: DataFrame, folds: int = Training.folds, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_fold(
+    ratings: DataFrame, folds: int = Training.folds, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add a random `fold` per (user, title) pair, so that no copy of a row validates another."""
     return ratings.withColumn(FOLD, draw([USER, ITEM], folds, seed, "fold").cast("int"))
 

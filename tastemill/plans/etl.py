@@ -44,7 +44,11 @@ class Crawl:
 
         def table(file: str, schema: StructType, ordered: bool) -> DataFrame:
             return read_delimited(
-                spark, f"{folder}/{file}", schema, multi_line=inputs.multi_line, with_file_pos=ordered
+                spark,
+                f"{folder}/{file}",
+                schema,
+                multi_line=inputs.multi_line,
+                with_file_pos=ordered,
             )
 
         def shards() -> DataFrame:
@@ -61,7 +65,7 @@ class Crawl:
     def from_parquet(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Crawl:
         """Open the dumps of a data folder that the switched-on stages need."""
         stages = settings.stages
-        wanted = {"user_dump": stages.users, "anime_dump": stages.items, "rating_dump": stages.ratings}
+        wanted = dict(user_dump=stages.users, anime_dump=stages.items, rating_dump=stages.ratings)
         return cls(
             *[
                 spark.read.parquet(dataset_path(data_dir, name)) if switched_on else None
@@ -71,7 +75,7 @@ class Crawl:
 
 
 def input_schemas(settings: Settings) -> tuple[StructType, StructType, StructType]:
-    """The columns to load from the user file, the catalog and the shards, as the files name them."""
+    """The columns to load from the user file, the catalog and the shards, as those name them."""
 
     def declared(known: StructType, names: Iterable[str]) -> StructType:
         types = {field.name: field.dataType for field in known}

@@ -100,7 +100,9 @@ def archive_shards(
     )
 
 
-def merge_user_file(user_rows: DataFrame, warehouse: Warehouse, table: str = TableNames.users) -> None:
+def merge_user_file(
+    user_rows: DataFrame, warehouse: Warehouse, table: str = TableNames.users
+) -> None:
     """Upsert a user file into the stored user table, which keeps its ids."""
     warehouse.replace(table, merged_users(warehouse.read(table), user_rows))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
 from tastemill.operators.splits import SPLIT, Holdout, hold_out
 from tastemill.plans.etl import Crawl, read_table, run_etl
 from tastemill.schemas import ITEM, SCORE, USER
+from tastemill.scratch import staged
 from tastemill.settings import Settings, Training
 from tastemill.sources.store import TableStore
 
@@ -31,11 +33,9 @@ class TrainedModel:
     report: DataFrame
 
 
-def indexed_holdout(
-    cohort: DataFrame, test_ratio: float = Training.test_ratio
-) -> tuple[Holdout, MatrixIndex]:
-    """Split a cohort and add model indexes. They cover the whole cohort, so both halves share them."""
-    labelled = hold_out(cohort.select(USER, ITEM, SCORE), test_ratio).stored().rows
+def with_indexes(holdout: Holdout) -> tuple[Holdout, MatrixIndex]:
+    """Add model indexes to a split. They cover all of its rows, so both halves share them."""
+    labelled = staged(holdout.rows.select(USER, ITEM, SCORE, SPLIT))
     index = MatrixIndex.fit(labelled)
     rows = index.apply(labelled).select(USER, ITEM, SCORE, USER_INDEX, ITEM_INDEX, SPLIT)
     return Holdout(rows), index
@@ -48,9 +48,14 @@ def search_grid(ratings: DataFrame, training: Training = Training()) -> GridResu
     return cross_validate(index.apply(ratings), index, training)
 
 
-def train_and_evaluate(cohort: DataFrame, training: Training = Training()) -> TrainedModel:
-    """Tune on the train half, refit the best setting on all of it, and score the test half once."""
-    holdout, index = indexed_holdout(cohort, training.test_ratio)
+def train_and_evaluate(
+    cohort: DataFrame, training: Training = Training(), max_items: float = math.inf
+) -> TrainedModel:
+    """Tune on the train half, refit the best setting on all of it, and score the test half once.
+
+    `max_items` is as for `hold_out`.
+    """
+    holdout, index = with_indexes(hold_out(cohort, training.test_ratio, max_items))
     grid = cross_validate(holdout.train, index, training)
     best = grid.best
     _LOG.info("chose %s with a validation RMSE of %s", best, grid.mean_error(best))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators.cohort import attributed
+from tastemill.operators.cohort import attributed, select_cohort
+from tastemill.operators.splits import Holdout, hold_out
+from tastemill.settings import CohortRule
 from tastemill.sources.datasets import read_dataset
 
 
@@ -13,6 +15,11 @@ def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributed(read_dataset(spark, data_dir, "stored_ratings"))
 
 
+def split_cohort(spark: SparkSession, data_dir: str, rule: CohortRule) -> Holdout:
+    """A cohort of the stored ratings, labelled train or test."""
+    return hold_out(select_cohort(known_ratings(spark, data_dir), rule), max_items=rule.max_items)
+
+
 KNOWN = "known AS (SELECT * FROM stored_ratings WHERE user_id IS NOT NULL)"
 
 HAS_VALUES = """user_id <> '' AND anime_id IS NOT NULL

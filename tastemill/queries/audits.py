@@ -43,8 +43,10 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOG_COVERAGE_SQL = """
-SELECT anime_id, count(*) FILTER (listed) AS n_catalog_rows, count(*) FILTER (NOT listed) AS n_ratings,
-       CASE WHEN n_catalog_rows = 0 THEN 'not_in_catalog' WHEN n_catalog_rows > 1 THEN 'listed_twice'
+SELECT anime_id, count(*) FILTER (listed) AS n_catalog_rows,
+       count(*) FILTER (NOT listed) AS n_ratings,
+       CASE WHEN n_catalog_rows = 0 THEN 'not_in_catalog'
+            WHEN n_catalog_rows > 1 THEN 'listed_twice'
             WHEN n_ratings = 0 THEN 'unrated' ELSE 'ok' END AS state
 FROM (SELECT anime_id, true AS listed FROM anime_dump
       UNION ALL SELECT anime_id, false FROM stored_ratings)

@@ -19,7 +19,8 @@ with_means AS (
     SELECT user_id, anime_id, score, user_mean, item_mean, (SELECT avg(score) FROM train) AS overall
     FROM test
     LEFT JOIN (SELECT user_id, avg(score) AS user_mean FROM train GROUP BY ALL) USING (user_id)
-    LEFT JOIN (SELECT anime_id, avg(score) AS item_mean FROM train GROUP BY ALL) USING (anime_id))"""
+    LEFT JOIN (SELECT anime_id, avg(score) AS item_mean FROM train GROUP BY ALL) USING (anime_id)
+)"""
 
 BASELINE_PREDICTIONS_SQL = f"""WITH {_TEST_WITH_MEANS}
 SELECT user_id, anime_id, score,
@@ -29,12 +30,13 @@ FROM with_means"""
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out scores predicted from user and title means, a fallback that covers unseen ids too."""
+    """Held-out scores predicted from user and title means, a fallback that covers unseen ids."""
     return baselines.predict_from_means(hold_out(known_ratings(spark, data_dir)).stored())
 
 
 BASELINE_RMSE_SQL = f"WITH {_TEST_WITH_MEANS} " + " UNION ALL ".join(
-    f"""SELECT '{predictor}' AS predictor, (SELECT count(*) FROM test) AS n_test, count(*) AS n_scored,
+    f"""
+    SELECT '{predictor}' AS predictor, (SELECT count(*) FROM test) AS n_test, count(*) AS n_scored,
            sqrt(avg(pow(least(greatest({prediction}, 1), 10) - score, 2))) AS rmse
     FROM with_means WHERE user_mean IS NOT NULL AND item_mean IS NOT NULL"""
     for predictor, prediction in {
@@ -95,7 +97,9 @@ def _ten_alternations(start: int, update: str, result: str) -> str:
 
 
 BIAS_MODEL_SQL = _ten_alternations(
-    0, "sum(score - (FROM overall) - other.v) / (1.1 * count(*))", "(FROM overall) + v AS adjusted_mean"
+    start=0,
+    update="sum(score - (FROM overall) - other.v) / (1.1 * count(*))",
+    result="(FROM overall) + v AS adjusted_mean",
 )
 
 
@@ -105,10 +109,12 @@ def bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALS_RANK_ONE_SQL = _ten_alternations(
-    1, "greatest(0, sum(score * other.v) / (sum(other.v * other.v) + 0.05 * count(*)))", "v AS factor"
+    start=1,
+    update="greatest(0, sum(score * other.v) / (sum(other.v * other.v) + 0.05 * count(*)))",
+    result="v AS factor",
 )
 
 
 def als_rank_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One non-negative factor per user and title, from a fixed start and so the same in every run."""
+    """One non-negative factor per user and title, from a fixed start and so always the same."""
     return alternating.fit_rank_one(known_ratings(spark, data_dir))

@@ -66,6 +66,6 @@ SELECT user_id, anime_id, score FROM usable LEFT JOIN stored_users USING (user_n
 
 
 def join_user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawl's ratings under stored user ids: null for unknown names, repeated for shared ones."""
+    """The crawl's ratings under stored ids: null for unknown names, repeated for shared ones."""
     users = read_dataset(spark, data_dir, "stored_users")
     return ingest.resolve_users(cast_score(spark, data_dir), users)

@@ -103,12 +103,14 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_K_ITEMS_SQL = f"""
 SELECT place::INT AS place, anime_id, popularity, min(nullif(title, '')) AS title
-FROM ({ITEM_POPULARITY_SQL}) LEFT JOIN anime_dump USING (anime_id) WHERE place <= 100 GROUP BY ALL"""
+FROM ({ITEM_POPULARITY_SQL}) LEFT JOIN anime_dump USING (anime_id)
+WHERE place <= 100 GROUP BY ALL"""
 
 
 def top_k_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most-rated titles with their catalog names."""
-    top = cohort.top_items(known_ratings(spark, data_dir), k).select("place", ITEM, cohort.POPULARITY)
+    ratings = known_ratings(spark, data_dir)
+    top = cohort.top_items(ratings, k).select("place", ITEM, cohort.POPULARITY)
     return with_title(top, read_dataset(spark, data_dir, "anime_dump"))
 
 
@@ -134,11 +136,14 @@ def semi_join_top_items(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
 
 USER_ACTIVITY_SQL = f"""WITH {KNOWN}
 SELECT user_id, count(*) AS n_completed,
-       CASE WHEN count(*) < 5 THEN 'below' WHEN count(*) > 100 THEN 'above' ELSE 'inside' END AS band
+       CASE WHEN count(*) < 5 THEN 'below' WHEN count(*) > 100 THEN 'above'
+            ELSE 'inside' END AS band
 FROM known GROUP BY user_id"""
 
 
-def user_activity(spark: SparkSession, data_dir: str, rule: CohortRule = COMPACT_COHORT) -> DataFrame:
+def user_activity(
+    spark: SparkSession, data_dir: str, rule: CohortRule = COMPACT_COHORT
+) -> DataFrame:
     """Each user's number of ratings, and whether that is below, inside or above the band."""
     count = F.col(cohort.NUM_ITEMS)
     return cohort.user_counts(known_ratings(spark, data_dir)).select(
@@ -160,7 +165,9 @@ def window_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVITY_BAND_SQL = f"{WINDOW_USER_COUNT_SQL} QUALIFY num_items BETWEEN 5 AND 100"
 
 
-def activity_band(spark: SparkSession, data_dir: str, rule: CohortRule = COMPACT_COHORT) -> DataFrame:
+def activity_band(
+    spark: SparkSession, data_dir: str, rule: CohortRule = COMPACT_COHORT
+) -> DataFrame:
     """The ratings of the users who have 5 to 100 of them over all titles."""
     return cohort.keep_active(known_ratings(spark, data_dir), rule.min_items, rule.max_items)
 

@@ -26,9 +26,10 @@ def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's rows next to its estimated distinct raters, which exposes inflated popularity."""
+    """Each title's rows next to its estimated distinct raters, to expose inflated popularity."""
     ratings = usable_ratings(read_dataset(spark, data_dir, "rating_dump"))
-    return sketches.distinct_counts(ratings, ITEM, USER_NAME).toDF(ITEM, POPULARITY, "approx_raters")
+    counts = sketches.distinct_counts(ratings, ITEM, USER_NAME)
+    return counts.toDF(ITEM, POPULARITY, "approx_raters")
 
 
 def approx_popular_items(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:

@@ -14,7 +14,7 @@ from tastemill.operators.indexing import DENSE_INDEX, by_kind
 from tastemill.operators.splits import Holdout, hold_out
 from tastemill.plans import training
 from tastemill.plans.etl import Crawl
-from tastemill.queries._shared import known_ratings
+from tastemill.queries._shared import known_ratings, split_cohort
 from tastemill.schemas import ITEM, SCORE, STATUS, USER, USER_NAME
 from tastemill.settings import COMPACT_COHORT, AlsSetting, Settings
 from tastemill.sources.datasets import read_dataset
@@ -44,19 +44,20 @@ def als_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of all six model settings on the stored ratings, the best marked."""
+    """The cross-validated error of all six model settings, with the best one marked."""
     return training.search_grid(read_dataset(spark, data_dir, "stored_ratings")).report(spark)
 
 
 def als_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The setting that wins on the compact cohort's train half, with its validation errors."""
-    grid = training.search_grid(hold_out(_compact_cohort(spark, data_dir)).stored().train)
+    grid = training.search_grid(split_cohort(spark, data_dir, COMPACT_COHORT).stored().train)
     return grid.report(spark).where("is_best").drop("is_best")
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the compact cohort, tune a model, refit the best setting and report its test error."""
-    return training.train_and_evaluate(_compact_cohort(spark, data_dir)).report
+    cohort = select_cohort(known_ratings(spark, data_dir), COMPACT_COHORT)
+    return training.train_and_evaluate(cohort, max_items=COMPACT_COHORT.max_items).report
 
 
 def dumps_to_model(
@@ -64,11 +65,12 @@ def dumps_to_model(
 ) -> DataFrame:
     """The whole way from raw dumps to a tuned model, reported as its setting and test error."""
     crawl = Crawl.from_parquet(spark, data_dir, settings)
-    return training.load_and_train(crawl, Warehouse.scratch(spark), settings).report.drop("max_iter")
+    trained = training.load_and_train(crawl, Warehouse.scratch(spark), settings)
+    return trained.report.drop("max_iter")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the titles that users plan to watch, by a model that was saved and reloaded."""
+    """Predictions for the titles that users plan to watch, by a saved and reloaded model."""
     warehouse = Warehouse.scratch(spark)
     fit_model(known_ratings(spark, data_dir)).save(warehouse)
     entries = read_dataset(spark, data_dir, "rating_dump")
@@ -86,10 +88,6 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_in(model, resolved.where(F.col(USER).isNull()), USER_NAME)
 
 
-def _compact_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_cohort(read_dataset(spark, data_dir, "stored_ratings"), COMPACT_COHORT)
-
-
 def _fitted_on_train(spark: SparkSession, data_dir: str) -> tuple[FactorModel, Holdout]:
     holdout = hold_out(known_ratings(spark, data_dir)).stored()
     return fit_model(holdout.train), holdout

@@ -90,14 +90,14 @@ FROM export_lines WHERE ends_with(file_name, '.csv') GROUP BY file_name"""
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comma-separated files of an export folder, classed by name as cleaned, filtered or raw."""
+    """The comma-separated files of an export folder, classed as cleaned, filtered or raw."""
     return exports.inventory(read_dataset(spark, data_dir, "export_lines"))
 
 
 PREVIEW_HEAD_SQL = f"""WITH {_RAW_EXPORT_LINES}
 SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1)::INT AS row_no,
        column_names,
-       list_transform(list_resize(fields, len(column_names)), lambda f: nullif(f, '')) AS field_values
+       [nullif(f, '') FOR f IN list_resize(fields, len(column_names))] AS field_values
 FROM body WHERE len(fields) <= len(column_names) QUALIFY row_no < 10"""
 
 
@@ -130,7 +130,8 @@ header_columns AS (
     FROM headers),
 cells AS (
     SELECT header_columns.*, line_no, nullif(fields[column_no + 1], '') AS cell
-    FROM header_columns LEFT JOIN (FROM body WHERE len(fields) <= len(column_names)) USING (file_name))
+    FROM header_columns
+    LEFT JOIN (FROM body WHERE len(fields) <= len(column_names)) USING (file_name))
 SELECT file_name, column_no, column_name, count(cell) AS n_values,
        count(line_no) - count(cell) AS n_missing,
        CASE WHEN count(line_no) = 0 THEN 'varchar'

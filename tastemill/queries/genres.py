@@ -53,8 +53,8 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GENRE_RATING_STATS_SQL = f"""
-SELECT coalesce(genre, 'NONE') AS genre, count(DISTINCT anime_id) AS n_titles, count(*) AS n_ratings,
-       count(DISTINCT user_id) AS n_users, avg(score) AS mean_score
+SELECT coalesce(genre, 'NONE') AS genre, count(DISTINCT anime_id) AS n_titles,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(score) AS mean_score
 FROM stored_ratings LEFT JOIN {_TITLE_GENRES} USING (anime_id) GROUP BY 1"""
 
 
@@ -65,7 +65,8 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_TOP_GENRES_SQL = f"""WITH {KNOWN}
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre)::INT AS place,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre)::INT AS place,
        genre, count(*) AS n_ratings, avg(score) AS mean_score
 FROM known JOIN {_TITLE_GENRES} USING (anime_id)
 WHERE genre NOT IN ('NONE', '') GROUP BY user_id, genre QUALIFY place <= 3"""

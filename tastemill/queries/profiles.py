@@ -50,7 +50,7 @@ DESCRIBE_NUMERIC_SQL = _description_of("rating_dump", ["anime_id", "score"])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str, dataset: str = "rating_dump") -> DataFrame:
-    """The same summary for the numeric columns of any input; by default the list entries."""
+    """Count, mean, deviation, extremes and exact quartiles of any input's numeric columns."""
     rows = read_dataset(spark, data_dir, dataset)
     return profiling.describe(rows, profiling.numeric_columns(rows))
 
@@ -72,7 +72,7 @@ FROM numbered WHERE user_url = '{EXAMPLE_PROFILE}'"""
 
 
 def lookup_user_by_url(spark: SparkSession, data_dir: str, url: str = EXAMPLE_PROFILE) -> DataFrame:
-    """The user file's rows with exactly this profile address, and the ids that a load gives them."""
+    """The user file's rows with exactly this profile address, under the ids that a load gives."""
     return profiling.find_users(read_dataset(spark, data_dir, "user_dump"), "user_url", url)
 
 
@@ -94,8 +94,8 @@ def activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TITLE_SCORE_SUMMARY_SQL = f"""
-SELECT anime_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(score) AS mean_score,
-       stddev_samp(score) AS std_score, {_quartiles_of("score")}
+SELECT anime_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(score) AS mean_score, stddev_samp(score) AS std_score, {_quartiles_of("score")}
 FROM stored_ratings GROUP BY anime_id"""
 
 

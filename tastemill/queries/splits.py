@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import scores
 from tastemill.operators import splits
-from tastemill.operators.cohort import NUM_ITEMS, select_cohort, user_counts
+from tastemill.operators.cohort import NUM_ITEMS, user_counts
 from tastemill.operators.indexing import ITEM_INDEX, IdDictionary, MatrixIndex, by_kind
 from tastemill.operators.ingest import by_name
-from tastemill.plans.training import indexed_holdout
-from tastemill.queries._shared import KNOWN, cohort_of, holdout_of, known_ratings
+from tastemill.plans.training import with_indexes
+from tastemill.queries._shared import KNOWN, cohort_of, holdout_of, known_ratings, split_cohort
 from tastemill.schemas import ITEM, SCORE, USER, USER_NAME
-from tastemill.settings import COMPACT_COHORT, Training
+from tastemill.settings import COMPACT_COHORT, CohortRule, Training
 from tastemill.sources.datasets import read_dataset
 
 
@@ -40,8 +40,8 @@ SELECT user_id, anime_id, score, split FROM labelled"""
 
 def holdout_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact cohort, labelled train or test as it is for tuning."""
-    cohort = select_cohort(read_dataset(spark, data_dir, "stored_ratings"), COMPACT_COHORT)
-    return splits.hold_out(cohort).rows.select(USER, ITEM, SCORE, splits.SPLIT)
+    labelled = split_cohort(spark, data_dir, COMPACT_COHORT).rows
+    return labelled.select(USER, ITEM, SCORE, splits.SPLIT)
 
 
 HOLDOUT_QUOTA_SQL = f"""WITH {KNOWN}
@@ -66,7 +66,8 @@ def window_item_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOLDOUT_SPLIT_INDEXED_SQL = f"""
 WITH {KNOWN}, {cohort_of("known", 500, 5, 10000)}, {holdout_of("cohort")}
-SELECT user_id, anime_id, score, users.dense_index AS user_index, items.dense_index AS item_index, split
+SELECT user_id, anime_id, score,
+       users.dense_index AS user_index, items.dense_index AS item_index, split
 FROM labelled
 JOIN {_dictionary_of("cohort", "user_id")} users USING (user_id)
 JOIN {_dictionary_of("cohort", "anime_id")} items USING (anime_id)"""
@@ -74,7 +75,7 @@ JOIN {_dictionary_of("cohort", "anime_id")} items USING (anime_id)"""
 
 def holdout_split_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default cohort, split per user, with dense indexes that both halves share."""
-    holdout, _ = indexed_holdout(select_cohort(read_dataset(spark, data_dir, "stored_ratings")))
+    holdout, _ = with_indexes(split_cohort(spark, data_dir, CohortRule()))
     return holdout.rows
 
 

@@ -41,7 +41,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut its lineage, keeping its partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew keeps them apart from those of the source in a later join with it.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def staged(rows: DataFrame) -> DataFrame:

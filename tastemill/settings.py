@@ -10,6 +10,7 @@ from pathlib import Path
 
 from tastemill.schemas import ITEM, SCORE, USER
 
+# The seed of samples, folds and model fits, unless a setting gives another.
 DEFAULT_SEED = 621
 
 

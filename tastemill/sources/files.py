@@ -42,7 +42,7 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing one is never replaced."""
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._path(f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

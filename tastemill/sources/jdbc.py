@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
@@ -18,8 +18,10 @@ JDBC_PREFIX = "spark.tastemill.jdbc."
 
 # The SQL states for an unknown table in PostgreSQL, MySQL, Derby and Db2.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42704"}
-# The SQL state with which Derby confirms that it has dropped a database.
-_DERBY_DROPPED = "08006"
+# The SQL state with which Derby confirms that it has shut down or dropped a database.
+_DERBY_CLOSED = "08006"
+# Derby takes bulk writes twice as fast if the writers take turns than if they lock row by row.
+_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 _CONNECTIONS = 8
 _WRITE_ATTEMPTS = 3
 
@@ -134,21 +136,31 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
-        raise RuntimeError("executors cannot reach an embedded database; give a JDBC address")
+        raise RuntimeError(f"executors cannot reach an embedded database; set {JDBC_PREFIX}url")
     jvm = spark.sparkContext._jvm
     # Without this, Derby leaves a log file in the working directory.
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     address = f"jdbc:derby:memory:tastemill_{uuid.uuid4().hex}"
-    jvm.java.sql.DriverManager.getConnection(f"{address};create=true").close()
-    try:
-        yield Database(spark, address)
-    finally:
+
+    def close(how: str) -> None:
         try:
-            jvm.java.sql.DriverManager.getConnection(f"{address};drop=true")
+            jvm.java.sql.DriverManager.getConnection(f"{address};{how}=true")
         except Py4JJavaError as outcome:
-            if _sql_state(spark, outcome) != _DERBY_DROPPED:
+            if _sql_state(spark, outcome) != _DERBY_CLOSED:
                 raise
 
+    with closing(jvm.java.sql.DriverManager.getConnection(f"{address};create=true")) as connection:
+        for key, value in _DERBY_PROPERTIES.items():
+            connection.createStatement().execute(
+                f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{key}', '{value}')"
+            )
+    # The properties take effect when the next connection boots the database again.
+    close("shutdown")
+    try:
+        yield Database(spark, address)
+    finally:
+        close("drop")
+
 
 def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
     """The SQL state of the database error behind a failure, if there is one."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def report_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """The rows under a DDL schema. They go through Arrow, so reading them starts no Python worker."""
+    """The rows under a DDL schema. They go through Arrow, so no Python worker has to read them."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -103,22 +103,19 @@ class Warehouse(TableStore):
         keys: Sequence[str],
         notes: Notes | None = None,
     ) -> None:
-        """Keep one row per key: the greatest by its other columns in order, where null loses.
+        """Merge in a batch that has one row per key. Of two rows, `greatest_per_key` stays.
 
         Only the batch is written, and `read` picks the winners. The table is rewritten once the
         batches outweigh its first folder, so on average a batch costs in proportion to its size.
         """
-        keys = list(keys)
-        version = self._publish(
-            name, greatest_per_key(rows, keys), self._current(name), keys, notes
-        )
+        version = self._publish(name, rows, self._current(name), list(keys), notes)
         if len(version.folders) > _UPSERTS_BEFORE_REWRITE:
             first, *later = [self._files.size(self._data_path(name, f)) for f in version.folders]
             if sum(later) > first:
                 self.replace(name, self.read(name), version.notes, keys)
 
     def unused_folders(self, name: str) -> list[str]:
-        """Data folders that the current table does not use: replaced, failed or still in writing."""
+        """Data folders that the table does not use: replaced, failed or still in writing."""
         written = self._files.names(f"{self.folder(name)}/data")
         in_use = set(self._current(name).folders)
         return [self._data_path(name, folder) for folder in written if folder not in in_use]

@@ -23,7 +23,7 @@ from tastemill.streaming.runner import Batch, Target, with_stored
 def track_top_items(entries: DataFrame, target: Target, k: int = 100) -> StreamingQuery:
     """Publish the `k` most-rated titles with their mean scores after each batch.
 
-    Counts only grow, so the new list lies within the old list and the titles that the batch touched.
+    Counts only grow, so the new list lies within the old list and the titles of the batch.
     """
     totals = (
         usable_ratings(entries)
@@ -32,7 +32,8 @@ def track_top_items(entries: DataFrame, target: Target, k: int = 100) -> Streami
     )
 
     def write(batch: Batch) -> None:
-        contenders = greatest_per_key(with_stored(batch.rows, target.warehouse, target.table), [ITEM])
+        old_and_new = with_stored(batch.rows, target.warehouse, target.table)
+        contenders = greatest_per_key(old_and_new, [ITEM])
         top = top_rows(contenders, most_popular_first(), k).select("place", *totals.columns)
         target.warehouse.replace(target.table, top, batch.receipt)
 
@@ -78,7 +79,9 @@ def track_daily_intake(entries: DataFrame, target: Target) -> StreamingQuery:
     return target.start(totals, write, "complete")
 
 
-def track_prediction_error(entries: DataFrame, ratings: DataFrame, target: Target) -> StreamingQuery:
+def track_prediction_error(
+    entries: DataFrame, ratings: DataFrame, target: Target
+) -> StreamingQuery:
     """Keep, per shard, the RMSE of predicting its scores by the title means of `ratings`.
 
     An error that climbs from shard to shard says that retraining is due. The table also holds the

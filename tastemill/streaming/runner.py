@@ -15,8 +15,8 @@ from tastemill.sources.warehouse import Notes, Warehouse
 def read_shard_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The list entries of the Parquet files that arrive in a folder, under the declared schema."""
-    reader = spark.readStream.schema(RATING_DUMP)
+    """The list entries of the Parquet files that arrive in a folder or below it."""
+    reader = spark.readStream.schema(RATING_DUMP).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

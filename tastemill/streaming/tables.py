@@ -10,6 +10,7 @@ from tastemill.functions.draws import in_sample
 from tastemill.operators.cohort import POPULARITY, item_counts, keep_active, most_popular_first
 from tastemill.operators.ingest import by_name, resolve_users, usable_ratings
 from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import greatest_per_key
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FETCHED_AT, ITEM, SCORE, SHARD, STATUS, USER, USER_NAME
 from tastemill.scratch import checkpointed
@@ -43,7 +44,8 @@ def track_latest_entries(entries: DataFrame, target: Target) -> StreamingQuery:
     versions = missing_as_null(by_name(entries).select(*keys, FETCHED_AT, SCORE, STATUS))
 
     def write(batch: Batch) -> None:
-        target.warehouse.upsert(target.table, batch.rows, keys, batch.receipt)
+        latest = greatest_per_key(batch.rows, keys)
+        target.warehouse.upsert(target.table, latest, keys, batch.receipt)
 
     return target.start(versions.dropna(subset=keys), write)
 

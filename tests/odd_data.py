@@ -97,7 +97,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         address = pick([f"https://ratings.example/{number}"] * 9 + [EXAMPLE_PROFILE, "", None])
         counts = pick([-1, 3, None]), pick([0, 40, -(2**31), None]), pick([5, 80, 2**31, None])
         means = pick([0.1, 2.5, math.inf, None]), pick([lots.random(), math.nan, None])
-        account = None, pick([True, False, None]), pick([date(2020, 2, 29), None]), pick(["", "1|2"])
+        joined_on, clubs = pick([date(2020, 2, 29), None]), pick(["", "1|2"])
+        account = None, pick([True, False, None]), joined_on, clubs
         return (7 * number - 20, name, address, pick(_DATES), *counts, *means, *account)
 
     def lines_of(files: Mapping[str, list[str]]) -> list[tuple]:

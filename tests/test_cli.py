@@ -61,14 +61,15 @@ def test_load_then_train_then_recommend_and_ask(spark, small_dir, tmp_path, ware
 
     def rows_of(command, *options):
         output = tmp_path / f"output{len(list(tmp_path.iterdir()))}"
-        common = ["--warehouse", warehouse.root, "--settings", str(settings), "--output", str(output)]
+        common = [f"--warehouse={warehouse.root}", f"--settings={settings}", f"--output={output}"]
         main([command, *options, *common])
         return spark.read.parquet(str(output)).collect() if output.exists() else None
 
     load = ["--stages", "users", "items", "ratings", "cohort"]
     assert rows_of("run", "--crawl", small_dir, "--parquet", *load) is None
     (report,) = rows_of("run", "--stages", "training")
-    count = "SELECT count(*) n, count(DISTINCT user_id) u FROM ratings_filtered WHERE num_items >= :n"
+    count = """SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+        FROM ratings_filtered WHERE num_items >= :n"""
     ((n_rows, n_users),) = rows_of("sql", count, "--param", "n=5")
     assert (report.model_rank, report.n_train + report.n_test) == (2, n_rows)
 

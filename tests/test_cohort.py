@@ -55,7 +55,8 @@ def test_a_sampled_cohort_is_the_whole_cohort_of_some_users(spark, odd_dir):
 
 def test_samples_take_whole_pairs_and_grow_with_the_percentage(spark, odd_dir):
     everything = bag(read_dataset(spark, odd_dir, "stored_ratings"))
-    none, some, more, whole = (bag(cohorts.sample_percent(spark, odd_dir, p)) for p in (0, 30, 70, 100))
+    samples = [cohorts.sample_percent(spark, odd_dir, percent) for percent in (0, 30, 70, 100)]
+    none, some, more, whole = map(bag, samples)
     drawn = {row[:2] for row in some}
     assert not none and some < more < whole == everything
     assert some == {row: n for row, n in everything.items() if row[:2] in drawn}

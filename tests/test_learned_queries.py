@@ -52,7 +52,8 @@ class Facts:
     @property
     def scored(self):
         users, items = self.train_factors
-        return [(u, t, s, users[u] @ items[t]) for u, t, s in self.test if u in users and t in items]
+        warm = [row for row in self.test if row[0] in users and row[1] in items]
+        return [(user, title, score, users[user] @ items[title]) for user, title, score in warm]
 
 
 def close(value):
@@ -86,7 +87,8 @@ def check_als_fit(rows, facts):
 
 
 def check_als_predict(rows, facts):
-    expected = [(*row, close(dot), close(np.clip(dot, 1, 10))) for *row, dot in sorted(facts.scored)]
+    scored = sorted(facts.scored)
+    expected = [(*row, close(dot), close(np.clip(dot, 1, 10))) for *row, dot in scored]
     assert sorted(rows) == expected
 
 
@@ -112,7 +114,8 @@ def check_als_ranking_metrics(rows, facts):
         relevant = {title for rater, title, _ in facts.test if rater == user}
         hits = len(relevant.intersection(recommended))
         assert [n_relevant, *figures] == [len(relevant), hits, hits / 10, hits / len(relevant)]
-        offers += [(user, place, t, users[user] @ items[t]) for place, t in enumerate(recommended, 1)]
+        for place, title in enumerate(recommended, 1):
+            offers.append((user, place, title, users[user] @ items[title]))
     assert_best_matches(offers, judged, items, {row[:2] for row in facts.train})
 
 
@@ -149,7 +152,8 @@ def check_score_with_saved_model(rows, facts):
     planned = facts.sql(
         """SELECT min(users.user_id), anime_id
         FROM rating_dump entries JOIN stored_users users ON entries.user_id = user_name
-        WHERE status = 'plan_to_watch' AND user_name <> '' GROUP BY user_name, anime_id ORDER BY ALL"""
+        WHERE status = 'plan_to_watch' AND user_name <> ''
+        GROUP BY user_name, anime_id ORDER BY ALL"""
     )
     users, items = facts.factors
     fitted = [(user, title) for user, title in planned if user in users and title in items]
@@ -179,7 +183,7 @@ def check_recommend_audience(rows, facts):
 
 
 def check_similar_titles(rows, facts):
-    directions = {t: vector / (np.linalg.norm(vector) or 1) for t, vector in facts.listed_items.items()}
+    directions = {title: v / (np.linalg.norm(v) or 1) for title, v in facts.listed_items.items()}
     assert_best_matches(rows, directions, directions, {(title, title) for title in directions})
 
 

@@ -114,7 +114,7 @@ def test_a_shard_without_a_required_column_is_reported(spark, odd_dir, caplog):
 
 
 @pytest.mark.parametrize("stop_after", [1, 3])
-def test_a_stopped_load_goes_on_without_losing_or_doubling_rows(spark, crawl, warehouse, stop_after):
+def test_a_resumed_load_neither_loses_nor_doubles_rows(spark, crawl, warehouse, stop_after):
     def load(**options):
         users = frame(spark, LOADED["users"], USERS)
         return incremental.load_rating_shards(crawl.entries, users, warehouse, **options)
@@ -140,7 +140,8 @@ def test_a_half_written_step_leaves_no_rows(crawl, warehouse):
 
 def test_merging_users_keeps_ids_and_can_be_repeated(spark, crawl, warehouse):
     warehouse.replace("users", frame(spark, [(2**40, "amy", "old"), (5, None, "n")], USERS))
-    merged = [(2**40, "amy", None), (5, None, "n"), (2**40 + 1, "zed", "z"), (2**40 + 2, "twin", "u")]
+    inserted = [(2**40 + 1, "zed", "z"), (2**40 + 2, "twin", "u")]
+    merged = [(2**40, "amy", None), (5, None, "n"), *inserted]
     for _ in range(2):
         incremental.merge_user_file(crawl.users, warehouse)
         assert bag(warehouse.read("users")) == bag(merged)

@@ -135,15 +135,16 @@ def test_a_tie_goes_to_the_simpler_setting_and_unscored_folds_do_not_count(spark
 def test_folding_in_finds_the_best_non_negative_vector(spark, either_plan):
     lots = np.random.default_rng(4)
     items = dict(enumerate([[0.0] * 4, *(lots.random((12, 4)) ** 2).tolist()]))
-    users, titles, scores = (lots.integers(low, high, 200) for low, high in ((1, 30), (0, 14), (-2, 11)))
+    users, titles, scores = (lots.integers(*span, 200) for span in ((1, 30), (0, 14), (-2, 11)))
     ratings = [*zip(users.tolist(), titles.tolist(), scores.tolist()), (50, 0, 7), (51, 99, 7)]
-    found = fold_in(given_model(spark, {}, items), ratings_frame(spark, ratings), "user_id").collect()
+    model = given_model(spark, {}, items)
+    found = fold_in(model, ratings_frame(spark, ratings), "user_id").collect()
 
     known = [row for row in ratings if row[1] in items]
     assert {row.user_id: row.n_ratings for row in found} == Counter(user for user, *_ in known)
     assert any(0 in row.features for row in found if any(row.features))
     for row in found:
-        vectors, own = zip(*[(items[title], score) for user, title, score in known if user == row[0]])
+        vectors, own = zip(*[(items[t], score) for user, t, score in known if user == row.user_id])
         assert row.features == pytest.approx(best_non_negative(vectors, own, 0.1), abs=1e-4)
         errors = np.array(vectors) @ row.features - own
         assert row.fit_rmse == pytest.approx(np.sqrt(np.mean(errors**2)), abs=1e-4)

@@ -59,7 +59,8 @@ def test_picked_rows_get_their_position_among_all(spark, n_picked):
 def test_ranks_are_the_same_for_hot_and_ordinary_groups(spark, either_plan):
     lots = random.Random(2)
     cells = [(g, lots.randrange(30)) for g, n in {1: 90, 2**40: 60, 5: 7}.items() for _ in range(n)]
-    ranked = ordering.with_descending_rank(frame(spark, cells, "g long, v long"), "g", "v", "r", "n")
+    rows = frame(spark, cells, "g long, v long")
+    ranked = ordering.with_descending_rank(rows, "g", "v", "r", "n")
     assert bag(ranked.select("g", "v", "n", "r")) == bag(
         (g, v, sum(h == g for h, _ in cells), 1 + sum(h == g and w > v for h, w in cells))
         for g, v in cells
@@ -82,7 +83,8 @@ def test_a_limit_per_group_applies_before_the_shuffle(spark):
 
 
 def test_null_loses_when_the_greatest_row_is_picked(spark):
-    rows = frame(spark, [(1, None, 9), (1, 2, None), (1, 2, 0), (2, None, None)], "k int, a int, b int")
+    cells = [(1, None, 9), (1, 2, None), (1, 2, 0), (2, None, None)]
+    rows = frame(spark, cells, "k int, a int, b int")
     assert bag(ordering.greatest_per_key(rows, ["k"])) == bag([(1, 2, 0), (2, None, None)])
 
 

@@ -15,10 +15,16 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+LEGACY_SESSION = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
 SETUPS = {
     "generated": ("small_dir", {}),
     "odd": ("odd_dir", {}),
     "odd_at_scale": ("odd_dir", AT_SCALE),
+    "odd_in_a_legacy_session": ("odd_dir", LEGACY_SESSION),
     "empty": ("empty_dir", {}),
 }
 

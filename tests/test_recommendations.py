@@ -34,7 +34,8 @@ def test_vector_search_equals_brute_force(spark, either_plan, n, block_size):
     )
     expected, barred = [], set(left_out)
     for query, vector in queries.items():
-        ranked = sorted((-np.dot(vector, v), c) for c, v in candidates.items() if (query, c) not in barred)
+        allowed = [c for c in candidates if (query, c) not in barred]
+        ranked = sorted((-np.dot(vector, candidates[c]), c) for c in allowed)
         expected += [(query, place, c, -dot) for place, (dot, c) in enumerate(ranked[:n], 1)]
     assert bag(found) == bag(expected)
 
@@ -42,7 +43,7 @@ def test_vector_search_equals_brute_force(spark, either_plan, n, block_size):
 @pytest.mark.parametrize("list_size", [1000, 20, 3])
 def test_audience_overlap_equals_brute_force_however_many_users_are_heavy(spark, list_size):
     lots, titles = random.Random(7), [*range(-5, 55), 2**40]
-    lists = {user * 2**33: lots.choices(titles[:40], k=lots.randint(1, 12)) for user in range(1, 120)}
+    lists = {n * 2**33: lots.choices(titles[:40], k=lots.randint(1, 12)) for n in range(1, 120)}
     lists |= {1: titles * 2, 2: titles[::2], 3: titles[30:], 4: [777]}
     audiences = defaultdict(set)
     for user, rated in lists.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -23,9 +24,11 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000}
 def test_columns_are_found_by_name_and_text_stays_as_it_is(spark, tmp_path):
     # Made up for the test, the unreadable number included.
     file = tmp_path / "user.csv"
-    file.write_text('other\tn\tname\nx\t007\tnull\nx\tbad\t NA \nx\t\t"a\t""b"" \\"\nx\t1\t""\n#\t2\n')
+    lines = ["x\t007\tnull", "x\tbad\t NA ", 'x\t\t"a\t""b"" \\"', 'x\t1\t""', "#\t2"]
+    file.write_text("\n".join(["other\tn\tname", *lines]))
     rows = read_delimited(spark, str(file), declare(name="string", n="long"))
-    assert rows.collect() == [("null", 7), (" NA ", None), ('a\t"b" \\', None), (None, 1), (None, 2)]
+    expected = [("null", 7), (" NA ", None), ('a\t"b" \\', None), (None, 1), (None, 2)]
+    assert rows.collect() == expected
     with pytest.raises(SchemaError, match="user_url"):
         read_delimited(spark, str(file), declare(user_url="string"))
 
@@ -38,8 +41,9 @@ def test_a_part_with_another_header_is_an_error_not_a_swap(spark, tmp_path):
 
 
 def test_written_files_read_back_unchanged(spark, tmp_path):
-    texts = [" a ", '"', '""', "\\", '\\"', "a\tb", "#a", "a\nb", "a\r\nb", "a\r", "a", "\t", None]
-    schema, rows = declare(a="string", b="string"), [(a, b) for a in texts for b in [*texts, "b"]]
+    characters = ["", *'a "\\#\t\r\n\0\ufeff']
+    texts = {"".join(four) or None for four in itertools.product(characters, repeat=4)}
+    schema, rows = declare(a="string", b="string"), [(text, text) for text in texts]
     write_delimited(frame(spark, rows, schema), f"{tmp_path}/file")
     assert bag(read_delimited(spark, f"{tmp_path}/file", schema, multi_line=True)) == bag(rows)
 
@@ -69,7 +73,8 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
 
 def test_a_data_folder_is_checked_against_the_declared_schema(spark, tmp_path):
     def stored(name, *columns):
-        spark.range(1).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}/stored_ratings.parquet")
+        rows = spark.range(1).selectExpr(*columns)
+        rows.write.parquet(f"{tmp_path}/{name}/stored_ratings.parquet")
         return read_dataset(spark, f"{tmp_path}/{name}", "stored_ratings")
 
     assert stored("narrow", "3 AS score", "2 AS anime_id", "1 AS user_id", "id").schema == RATINGS
@@ -113,7 +118,8 @@ def test_anything_but_a_valid_query_raises(spark, tables, statement, error):
 
 
 def test_a_created_table_is_replaced_only_on_request(spark, tables, warehouse):
-    store_query(spark, "CREATE TABLE best AS SELECT max(score) AS s FROM ratings", tables, warehouse)
+    statement = "CREATE TABLE best AS SELECT max(score) AS s FROM ratings"
+    store_query(spark, statement, tables, warehouse)
     with pytest.raises(TableExistsError):
         store_query(spark, "CREATE TABLE best AS SELECT 0 AS s", tables, warehouse)
     assert warehouse.read("best").collect() == [(9,)]
