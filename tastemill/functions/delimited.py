@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.functions.text import empty_as_null, literal_pattern, split_tokens
+from tastemill.functions.text import literal_pattern, split_tokens
 
 _QUOTE = '"'
 
@@ -20,24 +20,23 @@ def is_blank(line: Column) -> Column:
 
 
 def raw_fields(line: Column, separator: str) -> Column:
-    """The line's fields, still in their quotes. A separator inside quotes does not split."""
+    """The line's fields without their enclosing quotes. Quotes inside them are still doubled."""
     mark = literal_pattern(separator)
-    # Possessive quantifiers keep the match linear and its stack flat on very long fields.
-    one_field = f'("[^"]*+(?:""[^"]*+)*+"|[^{mark}]*+){mark}'
+    # Possessive quantifiers keep the stack of the match flat on very long fields.
+    between_quotes = f'(?<=")[^"]*+(?:""[^"]*+)*+(?="{mark})'
+    one_field = f'"?+({between_quotes}|[^{mark}]*+)"?+{mark}'
     quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(one_field))
     return F.when(line.contains(_QUOTE), quoted).otherwise(split_tokens(line, separator))
 
 
-def unquote(raw_field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled inner quotes made single."""
-    enclosed = raw_field.startswith(_QUOTE) & raw_field.endswith(_QUOTE) & (raw_field != _QUOTE)
-    inner = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    return F.when(enclosed, F.replace(inner, F.lit(_QUOTE * 2), F.lit(_QUOTE))).otherwise(raw_field)
+def unescape(raw_field: Column) -> Column:
+    """A field's text, with doubled quotes made single."""
+    return F.replace(raw_field, F.lit(_QUOTE * 2), F.lit(_QUOTE))
 
 
 def field_value(raw_field: Column) -> Column:
     """A field's text, or null if it is empty."""
-    return empty_as_null(unquote(raw_field))
+    return F.when(raw_field != "", unescape(raw_field))
 
 
 def padded(fields: Column, width: Column) -> Column:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType
 
 # What counts as a number in a text file. The digit limits make every match fit its type.
 WHOLE_NUMBER = "-?[0-9]{1,18}"
@@ -32,10 +32,8 @@ def literal_pattern(text: str) -> str:
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells, or null. Nothing is trimmed and nothing raises."""
+    """The number or truth value that the text spells, or null. Nothing is trimmed."""
     match data_type:
-        case StringType():
-            return text
         case LongType():
             return F.when(matches_whole(text, WHOLE_NUMBER), text.try_cast(data_type))
         case DoubleType():

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.functions.delimited import field_value, padded, unquote
+from tastemill.functions.delimited import field_value, padded
 from tastemill.functions.text import WHOLE_NUMBER, matches_whole
 from tastemill.operators.lines import FILE_NAME, data_lines, file_headers, typed_rows
 from tastemill.operators.ordering import top_per_group
-from tastemill.scratch import checkpointed
 
 _SEPARATOR = ","
 _EXTENSION = ".csv"
@@ -47,12 +48,12 @@ def files_named(lines: DataFrame, start: str) -> DataFrame:
 def tolerant_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows by each file's header. Over-long lines are skipped and short ones padded."""
     headers = file_headers(lines, _SEPARATOR)
-    return typed_rows(_readable_lines(lines, headers, tuple(schema.names)), schema)
+    return typed_rows(_readable_lines(lines, headers, schema.names), schema)
 
 
 def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     """Each file's `column_names` with the `field_values` of its first `n` readable lines."""
-    headers = checkpointed(file_headers(lines, _SEPARATOR))
+    headers = file_headers(lines, _SEPARATOR)
     readable = _readable_lines(lines, headers).select(FILE_NAME, "line_no", "fields")
     first = top_per_group(readable, FILE_NAME, ["line_no"], n)
     values = F.transform(padded(F.col("fields"), F.size("column_names")), field_value)
@@ -69,13 +70,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     'int' and 'boolean' need a value in every line, so a number column with gaps is 'float'.
     """
-    headers = checkpointed(file_headers(lines, _SEPARATOR))
+    headers = file_headers(lines, _SEPARATOR)
     kind = F.col("kind")
     evidence = (
         _readable_lines(lines, headers)
         .select(FILE_NAME, F.posexplode(padded(F.col("fields"), F.col("width"))))
-        .withColumn("text", unquote(F.col("col")))
-        .select(FILE_NAME, F.col("pos").alias("column_no"), _kind_of(F.col("text")).alias("kind"))
+        .select(FILE_NAME, F.col("pos").alias("column_no"), _kind_of(F.col("col")).alias("kind"))
         .groupBy(FILE_NAME, "column_no")
         .agg(
             F.count_if(kind != "missing").alias("n_values"),
@@ -121,7 +121,5 @@ def _file_class() -> Column:
     )
 
 
-def _readable_lines(
-    lines: DataFrame, headers: DataFrame, columns: tuple[str, ...] = ()
-) -> DataFrame:
+def _readable_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return data_lines(lines, headers, _SEPARATOR, columns).where(F.size("fields") <= F.col("width"))

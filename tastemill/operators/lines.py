@@ -6,11 +6,13 @@ header. Headers travel to the lines, never the other way, so one huge file stays
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tastemill.functions.delimited import field_value, is_blank, raw_fields, unquote
+from tastemill.functions.delimited import field_value, is_blank, raw_fields, unescape
 from tastemill.functions.text import parse_as
 from tastemill.operators.joins import lookup
 from tastemill.scratch import checkpointed
@@ -25,17 +27,17 @@ def file_headers(lines: DataFrame, separator: str) -> DataFrame:
         F.min_by("line", "line_no").alias("header"),
         F.count("*").alias("n_lines"),
     )
-    column_names = F.transform(raw_fields(F.col("header"), separator), unquote)
-    return files.select(FILE_NAME, "header_no", column_names.alias("column_names"), "n_lines")
+    column_names = F.transform(raw_fields(F.col("header"), separator), unescape)
+    return checkpointed(files.withColumn("column_names", column_names).drop("header"))
 
 
 def data_lines(
-    lines: DataFrame, headers: DataFrame, separator: str, columns: tuple[str, ...] = ()
+    lines: DataFrame, headers: DataFrame, separator: str, columns: Sequence[str] = ()
 ) -> DataFrame:
     """The non-blank lines below the given headers.
 
-    Each gets its still quoted `fields`, its header's `width`, and a struct `values` with the text
-    of the named `columns`, null where the field is empty or the line or header lacks it.
+    Each gets its raw `fields`, its header's `width`, and a struct `named` with the raw fields of
+    the given `columns`, null where the line or its header lacks one.
     """
     slots = {name: f"_slot_{number}" for number, name in enumerate(columns)}
     layouts = headers.select(
@@ -49,18 +51,27 @@ def data_lines(
     )
     # As a generator the split happens once. As a projection Spark would copy it into every filter.
     fields = F.explode(F.array(raw_fields(F.col("line"), separator)))
-    values = [field_value(F.get("fields", slot)).alias(name) for name, slot in slots.items()]
+    named = F.struct(*[F.get("fields", slot).alias(name) for name, slot in slots.items()])
     return (
-        lookup(lines, checkpointed(layouts), [FILE_NAME])
+        lookup(lines, layouts, [FILE_NAME])
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
         .withColumn("fields", fields)
-        .select(FILE_NAME, "line_no", "line", "fields", "width", F.struct(*values).alias("values"))
+        .select(FILE_NAME, "line_no", "line", "fields", "width", named.alias("named"))
     )
 
 
+def raw_field(column: StructField) -> Column:
+    """What a row of `data_lines` holds for a declared column."""
+    return F.col("named")[column.name]
+
+
+def typed_field(column: StructField) -> Column:
+    """That field's value, or null if it is empty or does not fit the declared type."""
+    if isinstance(column.dataType, StringType):
+        return field_value(raw_field(column))
+    return parse_as(raw_field(column), column.dataType)
+
+
 def typed_rows(bound_lines: DataFrame, schema: StructType) -> DataFrame:
-    """`file_name` and the declared columns of `data_lines`. Values that do not fit are null."""
-    columns = [
-        parse_as(F.col("values")[field.name], field.dataType).alias(field.name) for field in schema
-    ]
-    return bound_lines.select(FILE_NAME, *columns)
+    """`file_name` and the declared columns of `data_lines`."""
+    return bound_lines.select(FILE_NAME, *[typed_field(c).alias(c.name) for c in schema])

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tastemill.functions.text import parse_as
-from tastemill.operators.lines import FILE_NAME, data_lines, file_headers, typed_rows
+from tastemill.operators.lines import (
+    FILE_NAME,
+    data_lines,
+    file_headers,
+    raw_field,
+    typed_field,
+    typed_rows,
+)
 from tastemill.schemas import LIST_ENTRY
-from tastemill.scratch import checkpointed
 from tastemill.settings import Inputs
 
 _LOG = logging.getLogger(__name__)
@@ -64,8 +69,7 @@ class Delivery:
         )
         for field in self._schema:
             if not isinstance(field.dataType, StringType):
-                text = F.col("values")[field.name]
-                unreadable = text.isNotNull() & parse_as(text, field.dataType).isNull()
+                unreadable = (raw_field(field) != "") & typed_field(field).isNull()
                 fault = fault.when(unreadable, f"bad_{field.name}")
         faults = self._data_lines.select(FILE_NAME, "line_no", fault.alias("fault"), "line")
         return faults.where(F.col("fault").isNotNull())
@@ -79,7 +83,7 @@ class Delivery:
             .otherwise("accepted")
         )
         headers = file_headers(self._lines, _SEPARATOR)
-        return checkpointed(headers.withColumns({"missing_columns": missing, "verdict": verdict}))
+        return headers.withColumns({"missing_columns": missing, "verdict": verdict})
 
     @cached_property
     def _data_lines(self) -> DataFrame:
@@ -87,5 +91,5 @@ class Delivery:
             self._lines.where(F.col(FILE_NAME).contains(self._marker)),
             self._files.where(F.col("verdict") == "accepted"),
             _SEPARATOR,
-            tuple(self._schema.names),
+            self._schema.names,
         )

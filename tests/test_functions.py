@@ -86,7 +86,7 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark, separator, reco
     csv.writer(written, delimiter=separator).writerows(records)
 
     def fields(line):
-        return F.transform(delimited.raw_fields(line, separator), delimited.unquote)
+        return F.transform(delimited.raw_fields(line, separator), delimited.unescape)
 
     assert applied(spark, fields, written.getvalue().splitlines(), "string") == records
 
