@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.models.factorization import FactorModel
 from tastemill.models.recommend import named_titles_for_users
-from tastemill.plans.etl import Crawl, read_table
+from tastemill.plans.etl import Crawl, read_table, table_summary
+from tastemill.plans.incremental import merge_crawl, merge_user_file
 from tastemill.plans.training import load_and_train
 from tastemill.queries import available_queries
 from tastemill.schemas import SchemaError
 from tastemill.settings import Settings, Stages
+from tastemill.sources.datasets import read_dataset
 from tastemill.sources.jdbc import Database
 from tastemill.sources.sql import creates_table, run_query, store_query
 from tastemill.sources.store import TableExistsError, TableNotFoundError, TableStore
+from tastemill.sources.text import read_lines
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.jobs import STREAM_JOBS, start_job
 from tastemill.streaming.runner import Target, read_shard_stream
@@ -65,6 +68,15 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return trained.report
 
 
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Upsert a data folder's user and rating dumps into the warehouse, keeping existing ids."""
+    warehouse, tables = Warehouse(spark, options.warehouse), _settings(options).tables
+    merge_user_file(read_dataset(spark, options.data, "user_dump"), warehouse, tables.users)
+    entries = read_dataset(spark, options.data, "rating_dump")
+    merge_crawl(entries, warehouse.read(tables.users), warehouse, tables.ratings)
+    return table_summary(warehouse, [tables.users, tables.ratings])
+
+
 def _recommend(spark: SparkSession, options: Namespace) -> DataFrame:
     """Offer each user of the saved model the catalog titles that they have not rated."""
     settings, store = _settings(options), _store(spark, options)
@@ -99,6 +111,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return available_queries()[options.name](spark, options.data)
 
 
+def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Number the lines of a folder's text files, as the queries on raw files read them."""
+    return read_lines(spark, options.folder)
+
+
 def _settings(options: Namespace) -> Settings:
     return Settings.from_file(options.settings) if options.settings else Settings()
 
@@ -117,9 +134,10 @@ def _summary(function: Callable) -> str:
 
 
 def _parser() -> ArgumentParser:
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="folder of the tables and the model")
-    stored.add_argument("--settings", type=Path, help="TOML file; what it omits keeps its default")
+    placed = ArgumentParser(add_help=False)
+    placed.add_argument("--warehouse", required=True, help="folder of the tables and the model")
+    placed.add_argument("--settings", type=Path, help="TOML file; what it omits keeps its default")
+    stored = ArgumentParser(add_help=False, parents=[placed])
     stored.add_argument(
         "--database",
         action="store_true",
@@ -144,6 +162,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--parquet", action="store_true", help="the crawl is a data folder of dumps")
     run.add_argument("--stages", nargs="+", choices=Stages.names(), help="run only these stages")
 
+    merge = add("merge", _merge, placed, shown)
+    merge.add_argument("--data", required=True, help="folder with one Parquet table per input")
+
     recommend = add("recommend", _recommend, stored, shown)
     recommend.add_argument("--top", type=int, default=10, help="titles per user")
 
@@ -164,4 +185,6 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, shown)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="see list")
     query.add_argument("--data", required=True, help="folder with one Parquet table per input")
+
+    add("lines", _lines, shown).add_argument("folder")
     return parser

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import elementwise
 from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
-from tastemill.operators.skew import hot_key_rows
+from tastemill.operators.skew import hot_key_rows, shuffle_partitions
 from tastemill.schemas import SCORE
 from tastemill.scratch import shared_folder, staged
 from tastemill.settings import AlsSetting
@@ -38,7 +38,7 @@ class RatingMatrix:
     user and no title, so one run of ALS fits each of them on its own.
 
     A vector is sent to every block that needs it, so the matrix is cut no finer than it takes to
-    bound a task's memory and to keep the cores busy with `fits_at_once` fits.
+    bound a task's memory and to fill the session's shuffle partitions with `fits_at_once` fits.
     """
 
     def __init__(
@@ -48,8 +48,8 @@ class RatingMatrix:
         if max(index.users.size, index.items.size) * copies >= 2**31:
             raise OverflowError(f"{copies} copies of the matrix do not fit 32-bit indexes")
         n_rows = index.users.n_rows
-        cores = spark.sparkContext.defaultParallelism / (copies * fits_at_once)
-        blocks_per_copy = min(_blocks_for(n_rows, cores), _MAX_BLOCKS // copies)
+        tasks = shuffle_partitions(spark) / (copies * fits_at_once)
+        blocks_per_copy = min(_blocks_for(n_rows, tasks), _MAX_BLOCKS // copies)
         self._indexed, self._copies, self._blocks = indexed, copies, blocks_per_copy * copies
 
         heavy_from = max(hot_key_rows(spark), n_rows * min(1 / blocks_per_copy, _HEAVY_SHARE))
@@ -119,8 +119,8 @@ class RatingMatrix:
         )
 
 
-def _blocks_for(n_rows: int, cores: float) -> int:
-    for_speed = min(max(cores, 2), math.sqrt(n_rows / _MIN_ROWS_PER_CELL))
+def _blocks_for(n_rows: int, tasks: float) -> int:
+    for_speed = min(max(tasks, 2), math.sqrt(n_rows / _MIN_ROWS_PER_CELL))
     return math.ceil(max(1, for_speed, n_rows / _ROWS_PER_BLOCK))
 
 

@@ -156,7 +156,9 @@ def _checked(crawl: Crawl, settings: Settings) -> Crawl:
             raise ValueError(f"{source} is needed by a stage that is switched on")
         require_columns(rows, also, source)
         declared = StructType([*schema, *[rows.schema[name] for name in also]])
-        return _in_standard_names(conform(rows, declared, source), settings.columns)
+        rows = _in_standard_names(conform(rows, declared, source), settings.columns)
+        words = list(settings.inputs.missing_words)
+        return rows.replace(words, None) if words else rows
 
     stages = settings.stages
     users, items, entries = input_schemas(settings)

@@ -9,12 +9,17 @@ most_rated AS (
 candidates AS (
     SELECT /*+ BROADCAST(most_rated) */ * FROM known SEMI JOIN most_rated USING (anime_id)
 ),
--- Users are counted by an aggregate, so no task holds all rows of a heavy one. The rebalance gives
--- them a shuffle of their own, without which adaptive execution could not split a skewed join.
+activity AS (
+    SELECT user_id, count(*) AS num_items FROM candidates GROUP BY user_id
+),
 in_band AS (
-    SELECT /*+ REBALANCE */ user_id
-    FROM candidates
-    GROUP BY user_id
-    HAVING count(*) BETWEEN 5 AND 100
+    SELECT user_id FROM activity WHERE num_items BETWEEN 5 AND 100
+),
+-- The band removes these users anyway. Removing them first keeps their rows out of its shuffle.
+heaviest AS (
+    SELECT user_id FROM activity WHERE num_items > 100 ORDER BY num_items DESC, user_id LIMIT 10000
 )
-SELECT anime_id, user_id, score FROM candidates SEMI JOIN in_band USING (user_id);
+SELECT /*+ BROADCAST(heaviest) */ anime_id, user_id, score
+FROM candidates
+ANTI JOIN heaviest USING (user_id)
+SEMI JOIN in_band USING (user_id);

@@ -42,6 +42,7 @@ class Inputs:
 
     `multi_line` allows line breaks in quoted user and catalog fields. `unknown_users` says what
     becomes of a rating whose name no user bears: 'keep' it with a null id, 'drop' it, or 'error'.
+    Text that equals one of the `missing_words`, such as 'NA', is read as null.
     """
 
     user_file: str = "user.csv"
@@ -51,6 +52,7 @@ class Inputs:
     item_fields: tuple[str, ...] = ("anime_url", "title", "main_pic")
     multi_line: bool = False
     unknown_users: str = "keep"
+    missing_words: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

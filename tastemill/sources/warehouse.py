@@ -112,7 +112,12 @@ class Warehouse(TableStore):
         if len(version.folders) > _UPSERTS_BEFORE_REWRITE:
             first, *later = [self._files.size(self._data_path(name, f)) for f in version.folders]
             if sum(later) > first:
-                self.replace(name, self.read(name), version.notes, keys)
+                self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table as one folder, which speeds up reading after many small writes."""
+        version = self._current(name)
+        self.replace(name, self.read(name), version.notes, version.keys)
 
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table does not use: replaced, failed or still in writing."""

@@ -14,7 +14,7 @@ from tastemill.queries import available_queries
 from tastemill.queries.storage import COMPACT_COHORT_FILE
 from tastemill.schemas import USERS
 from tastemill.settings import COMPACT_COHORT, Settings
-from tests.odd_data import write_table
+from tests.odd_data import write_data_folder, write_table
 from tests.support import bag, entry, frame, ratings_frame
 
 ROOT = Path(__file__).parents[1]
@@ -81,6 +81,21 @@ def test_load_then_train_then_recommend_and_ask(spark, small_dir, tmp_path, ware
     assert warehouse.read("ratings_filtered").columns == ["anime_id", "user_id", "score"]
 
 
+def test_a_merge_gives_new_users_ids_before_it_takes_their_ratings(spark, tmp_path, warehouse):
+    warehouse.replace("users", frame(spark, [(4, "amy", None)], USERS))
+    warehouse.replace("ratings", ratings_frame(spark, [(4, 2, 3)]))
+    dumps = {"user_dump": [(0, "new")], "rating_dump": [entry("new", 2, 8.0), entry("amy", 2, 9.0)]}
+    main(["merge", "--data", write_data_folder(tmp_path, dumps), "--warehouse", warehouse.root])
+    assert bag(warehouse.read("ratings")) == bag([(4, 2, 9), (5, 2, 8)])
+
+
+def test_raw_files_can_be_checked_before_a_load(spark, tmp_path, capsys):
+    (tmp_path / "user_anime_1.csv").write_text("user_id\tanime_id\tscore\n")
+    main(["lines", str(tmp_path), "--output", f"{tmp_path}/data/shard_lines.parquet"])
+    main(["query", "shard_header_check", "--data", f"{tmp_path}/data"])
+    assert "rejected" in capsys.readouterr().out
+
+
 def test_a_stream_adds_to_the_rating_table_of_a_full_load(spark, tmp_path, warehouse):
     warehouse.replace("users", frame(spark, [(1, "amy", None)], USERS))
     warehouse.replace("ratings", ratings_frame(spark, [(1, 2, 3)]))

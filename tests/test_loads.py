@@ -88,6 +88,13 @@ def test_the_rating_stage_alone_uses_the_stored_users_and_needs_them(spark, craw
         run_etl(only_entries, warehouse, replace(settings, inputs=Inputs(unknown_users="error")))
 
 
+def test_chosen_words_can_be_read_as_missing(crawl, warehouse):
+    settings = Settings(Stages.only("users", "ratings"), Inputs(missing_words=("twin", "eve")))
+    run_etl(crawl, warehouse, settings)
+    assert bag(warehouse.read("users").select("user_name")) == {("zed",): 1, ("amy",): 1, (None,): 2}
+    assert warehouse.read("ratings").collect() == [(1, 1, 7)]
+
+
 def test_files_tables_and_columns_can_have_other_names(spark, tmp_path, warehouse):
     (tmp_path / "people.tsv").write_text("member\nzed\namy\n")
     (tmp_path / "films.tsv").write_text("year\tfilm\n1999\t1\n")
