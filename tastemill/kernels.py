@@ -26,6 +26,7 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
     """For each query of a tile, its `n` candidates with the highest dot product, lower ids first.
 
     A row of `requests` holds a `query` with either its `vector` or one `candidate` to leave out.
+    Next to a vector, `to_beat` may give a dot product below which candidates are of no interest.
     """
     queries = requests.filter(requests["candidate"].is_null())
     left_out = requests.filter(requests["candidate"].is_valid())
@@ -33,6 +34,7 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
     if not len(query_ids) or not len(candidate_ids):
         return MATCHES.empty_table()
     left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
+    to_beat = queries["to_beat"].fill_null(-np.inf).to_numpy()
     skipped_rows = _positions(query_ids, left_out["query"].to_numpy())
     skipped_columns = _positions(candidate_ids, left_out["candidate"].to_numpy())
 
@@ -42,7 +44,7 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
         products = some @ right.T
         here = (skipped_rows >= start) & (skipped_rows < start + len(some)) & (skipped_columns >= 0)
         products[skipped_rows[here] - start, skipped_columns[here]] = -np.inf
-        rows, columns = _shortlist(products, n)
+        rows, columns = _shortlist(products, n, to_beat[start : start + len(some)])
         # The last bits of a matrix product depend on a vector's place in it, which would break
         # ties at random. So the shortlist is multiplied again, term by term in a fixed order.
         dots = (some[rows] * right[columns]).sum(axis=1)
@@ -53,15 +55,15 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCHES)
 
 
-def _shortlist(products: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of a few finite cells per row, among which are its `n` highest.
+def _shortlist(products: np.ndarray, n: int, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few finite cells per row, with its `n` highest that reach `to_beat`.
 
     The highest cells of `n` separate strands of a row are a floor for its `n` highest overall.
     """
     height, width = products.shape
     strands = min(width, 16 * n)
     peaks = products[:, : width - width % strands].reshape(height, -1, strands).max(axis=1)
-    floor = np.sort(peaks, axis=1)[:, [max(strands - n, 0)]]
+    floor = np.maximum(np.sort(peaks, axis=1)[:, max(strands - n, 0)], to_beat)[:, None]
     return np.divmod(np.flatnonzero(products > floor - _TOLERANCE * (1 + np.abs(floor))), width)
 
 

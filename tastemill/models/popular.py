@@ -27,7 +27,7 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, n: int = 10) -> DataFra
     pages = _seen_pages(users, lookup(ratings, ranking.drop(POPULARITY), [ITEM]), n)
 
     # Each page that is not full has a title to offer, so the first `n` of them are enough.
-    open_pages = top_per_group(pages.where(F.col("seen") != _ALL_SEEN), USER, ["page"], n)
+    open_pages = top_per_group(pages.where(F.col("seen") != _ALL_SEEN), [USER], ["page"], n)
     n_unseen = _PAGE - F.bit_count("seen")
     offered_before = F.sum(n_unseen).over(Window.partitionBy(USER).orderBy("page")) - n_unseen
     unseen = F.filter(F.sequence(F.lit(0), F.lit(_PAGE - 1)), lambda i: F.getbit("seen", i) == 0)

@@ -63,7 +63,8 @@ def top_matches(
         offered = by_length.where(blocks)
         return _search_tiles(visits, offered, skipped.where(blocks), n, groups, tasks)
 
-    first = search(queries.withColumn("block", F.lit(0)), F.col("block") == 0, left_out)
+    everyone = queries.withColumns({"to_beat": F.lit(None).cast("double"), "block": F.lit(0)})
+    first = search(everyone, F.col("block") == 0, left_out)
     if n_candidates <= block_size:
         return first
 
@@ -76,11 +77,11 @@ def top_matches(
     )
     later_blocks = F.explode(F.sequence(F.lit(1), F.col("reach") - 1))
     later = search(
-        unsettled.select("query", "vector", later_blocks.alias("block")),
+        unsettled.select("query", "vector", "to_beat", later_blocks.alias("block")),
         F.col("block") > 0,
         lookup(left_out, unsettled.select("query", "reach"), ["query"]).where("block < reach"),
     )
-    return top_per_group(first.union(later), "query", [F.desc("dot"), "candidate"], n)
+    return top_per_group(first.union(later), ["query"], [F.desc("dot"), "candidate"], n)
 
 
 def _blocks_in_reach(

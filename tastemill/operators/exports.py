@@ -55,7 +55,7 @@ def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     """Each file's `column_names` with the `field_values` of its first `n` readable lines."""
     headers = file_headers(lines, _SEPARATOR)
     readable = _readable_lines(lines, headers).select(FILE_NAME, "line_no", "fields")
-    first = top_per_group(readable, FILE_NAME, ["line_no"], n)
+    first = top_per_group(readable, [FILE_NAME], ["line_no"], n)
     values = F.transform(padded(F.col("fields"), F.size("column_names")), field_value)
     return first.join(headers, FILE_NAME).select(
         FILE_NAME,

@@ -67,6 +67,6 @@ def favourite_genres(ratings: DataFrame, titles: DataFrame, n: int = 3) -> DataF
         .groupBy(USER, GENRE)
         .agg(F.count("*").alias("n_ratings"), F.avg(SCORE).alias("mean_score"))
     )
-    return top_per_group(tastes, USER, [F.desc("n_ratings"), GENRE], n).select(
+    return top_per_group(tastes, [USER], [F.desc("n_ratings"), GENRE], n).select(
         USER, "place", GENRE, "n_ratings", "mean_score"
     )

@@ -128,12 +128,12 @@ def top_rows(rows: DataFrame, order_by: SortKeys, n: int) -> DataFrame:
     return rows.orderBy(*order_by).limit(n).withColumn("place", place)
 
 
-def top_per_group(rows: DataFrame, group: str, order_by: SortKeys, n: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order_by: SortKeys, n: int) -> DataFrame:
     """The first `n` rows of each group with their `place` from 1.
 
     Spark applies such a limit before the shuffle too, so a hot group moves only `n` rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order_by))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 

@@ -4,13 +4,15 @@ Shared audiences are the product of the sparse rating matrix with itself. A user
 their number of titles to that work, so one account that lists the whole catalog would outweigh
 everyone else. The count is therefore split in two exact parts:
 
-* The few heaviest users are never multiplied out. Each is one bit in a mask per title, and what two
-  titles share through them is a bit count.
+* Users whose square exceeds the size of the whole matrix are never multiplied out. Each is one bit
+  in a mask per title, and what two titles share through them is a bit count.
 * For all others, each task multiplies its own slice of the matrix and passes on summed counts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,34 +31,41 @@ _MIN_RATINGS_PER_TASK = 50_000
 def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) -> DataFrame:
     """For each title the `n` others with the most similar audience, among those that share a user.
 
-    Gives `place`, `other_id`, `n_shared` and `similarity`; ties go to the lower id. `list_size` is
-    the number of titles from which a user counts as heavy. It changes the work, never the result.
+    Gives `place`, `other_id`, `n_shared` and `similarity`; ties go to the lower id. A user's titles
+    are handled in parts of about `list_size`, which changes the work but never the result.
     """
     pairs = staged(ratings.select(USER, ITEM).distinct())
+    n_pairs = pairs.count()
+    # Both parts start from few rows for the work they cause, so Spark must not merge their tasks.
+    tasks = tasks_for(ratings.sparkSession, n_pairs, _MIN_RATINGS_PER_TASK)
     long_lists = checkpointed(
         pairs.groupBy(USER).agg(F.count("*").alias("degree")).where(F.col("degree") > list_size)
     )
-    heaviest = [row[USER] for row in long_lists.orderBy(F.desc("degree"), USER).take(_MASK_BITS)]
-    bits = [F.when(F.col(USER) == user, 1 << number) for number, user in enumerate(heaviest)]
-    own_bit = F.coalesce(*bits, F.lit(0)).cast("long")
+    heavy = long_lists.where(F.col("degree") > math.sqrt(n_pairs)).orderBy(F.desc("degree"), USER)
+    # A heavy user for whom no bit is left is counted with the others.
+    masked = [row[USER] for row in heavy.take(_MASK_BITS)]
+    bits = [F.when(F.col(USER) == user, 1 << number) for number, user in enumerate(masked)]
+    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("long"))
     titles = checkpointed(
-        pairs.groupBy(ITEM).agg(F.count("*").alias("audience"), F.bit_or(own_bit).alias("mask"))
+        pairs.groupBy(ITEM).agg(F.count("*").alias("audience"), mask.alias("mask"))
     )
 
-    counts = _shared_counts(pairs.where(~F.col(USER).isin(heaviest)), long_lists, list_size)
+    counts = _shared_counts(pairs.where(~F.col(USER).isin(masked)), long_lists, list_size, tasks)
     described = lookup(lookup(counts, titles, [ITEM]), _as_other(titles), [OTHER])
-    best = _best(_with_similarity(described, F.col("n") + _shared_bits()), ITEM, n)
-    if heaviest:
+    best = _best(_with_similarity(described, F.col("n") + _shared_bits()), n, ITEM)
+    if masked:
         # A pair found both ways has its full count in the first, and that is the greater one.
-        found = best.unionByName(_best_through_masks(titles, n), allowMissingColumns=True)
+        found = best.unionByName(_best_through_masks(titles, n, tasks), allowMissingColumns=True)
         full = found.groupBy(ITEM, OTHER).agg(
             F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")
         )
-        best = _best(full, ITEM, n)
+        best = _best(full, n, ITEM)
     return best.select(ITEM, "place", OTHER, "n_shared", "similarity")
 
 
-def _shared_counts(pairs: DataFrame, long_lists: DataFrame, list_size: int) -> DataFrame:
+def _shared_counts(
+    pairs: DataFrame, long_lists: DataFrame, list_size: int, tasks: int
+) -> DataFrame:
     """The number `n` of users shared by two titles, in both directions.
 
     A long list is cut into parts of about `list_size`, and its product into one row per two parts.
@@ -70,11 +79,9 @@ def _shared_counts(pairs: DataFrame, long_lists: DataFrame, list_size: int) -> D
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     left = lists.select(USER, every_part.alias("part"), F.col("titles").alias("left"))
     right = lists.select(USER, "part", F.col("titles").alias("right"))
-    # The lists are small for the work they cause, so Spark must not merge their partitions.
-    tasks = tasks_for(pairs.sparkSession, pairs.count(), _MIN_RATINGS_PER_TASK)
     upper = (
         left.repartition(tasks, USER, "part")
-        .join(right.hint("merge"), [USER, "part"])
+        .join(right.repartition(tasks, USER, "part").hint("merge"), [USER, "part"])
         .select("left", "right")
         .mapInArrow(kernels.co_occurrences, "low long, high long, n long")
         .groupBy("low", "high")
@@ -87,26 +94,26 @@ def _shared_counts(pairs: DataFrame, long_lists: DataFrame, list_size: int) -> D
     return upper.select(F.inline(F.array(*directions)), "n")
 
 
-def _best_through_masks(titles: DataFrame, n: int) -> DataFrame:
-    """Each title's best partners if only the heaviest users were shared.
+def _best_through_masks(titles: DataFrame, n: int, tasks: int) -> DataFrame:
+    """Each title's best partners if only the masked users were shared.
 
     Among titles with one mask, the smallest audiences are the most similar to anything, so `n` + 1
     of them stand for all. And titles with equal mask and audience share one answer.
     """
-    profile = F.struct("mask", "audience").alias("profile")
+    profile = ["mask", "audience"]
     each_bit = F.explode(
         F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
     )
-    profiles = titles.select("mask", "audience").distinct().withColumn("bit", each_bit)
-    smallest = top_per_group(titles, "mask", ["audience", ITEM], n + 1).drop("place")
+    profiles = titles.select(*profile).distinct().repartition(tasks, *profile)
+    smallest = top_per_group(titles, ["mask"], ["audience", ITEM], n + 1).drop("place")
     partners = checkpointed(_as_other(smallest.withColumn("bit", each_bit)))
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
     # Masks with several bits in common meet once per bit. The highest one counts.
-    met_once = F.call_function("shiftright", common, F.col("bit")) == 1
-    met = lookup(profiles, partners, ["bit"]).where(met_once).withColumn("profile", profile)
-    answers = _best(_with_similarity(met, _shared_bits()), "profile", n + 1)
-    by_profile = checkpointed(answers.select("mask", "audience", OTHER, "n_shared", "similarity"))
-    return lookup(titles, by_profile, ["mask", "audience"]).where(F.col(ITEM) != F.col(OTHER))
+    met = lookup(profiles.withColumn("bit", each_bit), partners, ["bit"]).where(
+        "shiftright(mask & other_mask, bit) = 1"
+    )
+    answers = _best(_with_similarity(met, _shared_bits()), n + 1, *profile)
+    by_profile = checkpointed(answers.select(*profile, OTHER, "n_shared", "similarity"))
+    return lookup(titles, by_profile, profile).where(F.col(ITEM) != F.col(OTHER))
 
 
 def _as_other(titles: DataFrame) -> DataFrame:
@@ -123,5 +130,5 @@ def _with_similarity(pairs: DataFrame, n_shared: Column) -> DataFrame:
     return pairs.withColumns({"n_shared": n_shared, "similarity": n_shared / either})
 
 
-def _best(pairs: DataFrame, group: str, n: int) -> DataFrame:
+def _best(pairs: DataFrame, n: int, *group: str) -> DataFrame:
     return top_per_group(pairs, group, [F.desc("similarity"), OTHER], n)

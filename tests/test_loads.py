@@ -91,7 +91,8 @@ def test_the_rating_stage_alone_uses_the_stored_users_and_needs_them(spark, craw
 def test_chosen_words_can_be_read_as_missing(crawl, warehouse):
     settings = Settings(Stages.only("users", "ratings"), Inputs(missing_words=("twin", "eve")))
     run_etl(crawl, warehouse, settings)
-    assert bag(warehouse.read("users").select("user_name")) == {("zed",): 1, ("amy",): 1, (None,): 2}
+    names = [row.user_name for row in sorted(warehouse.read("users").collect())]
+    assert names == ["zed", "amy", None, None]
     assert warehouse.read("ratings").collect() == [(1, 1, 7)]
 
 

@@ -77,7 +77,7 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark):
 
 def test_a_limit_per_group_applies_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).withColumn("g", F.col("id") % 2)
-    first = ordering.top_per_group(rows, "g", [F.desc("id")], 2)
+    first = ordering.top_per_group(rows, ["g"], [F.desc("id")], 2)
     assert "Partial" in plan_of(first)
     assert bag(first.select("id", "place")) == bag([(99, 1), (97, 2), (98, 1), (96, 2)])
 
