@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tastemill.operators.skew import Salting, tasks_for
 from tastemill.schemas import named
+from tastemill.scratch import checkpointed
 
 BROADCAST_BYTES = "spark.tastemill.broadcastBytes"
 
@@ -60,6 +61,17 @@ def lookup(
     return salting.join(salting.spread(facts), side, how)
 
 
+def narrowed(side: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`side` for a lookup by a batch that may be much smaller than it.
+
+    A side that is too large to broadcast is cut down to the batch's keys. That scans it, where the
+    lookup would shuffle all of it for every batch.
+    """
+    if fits_broadcast(side):
+        return side
+    return checkpointed(lookup(side, checkpointed(batch.select(*keys).distinct()), keys, "semi"))
+
+
 class Clustered:
     """Rows that a loop joins again and again: shuffled and sorted by `keys` once, then cached.
 

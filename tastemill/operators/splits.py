@@ -81,14 +81,15 @@ def with_fold(
 
 def cold_start_report(holdout: Holdout) -> DataFrame:
     """Per held-out title, how many test rows a model can score and how many it has to drop."""
-    trained_users = holdout.train.select(USER, F.lit(True).alias("user_is_trained")).distinct()
+    # Users without a train row are rare, so looking for them is far cheaper than for the others.
+    users = holdout.rows.groupBy(USER).agg(F.bool_and(is_test()).alias("untrained"))
     titles = (
-        lookup(holdout.rows, checkpointed(trained_users), [USER], "left")
+        lookup(holdout.rows, checkpointed(users.where("untrained")), [USER], "left")
         .groupBy(ITEM)
         .agg(
             F.count_if(is_train()).alias("n_train"),
             F.count_if(is_test()).alias("n_test"),
-            F.count_if(is_test() & F.col("user_is_trained")).alias("n_scored"),
+            F.count_if(is_test() & F.col("untrained").isNull()).alias("n_scored"),
         )
     )
     return (

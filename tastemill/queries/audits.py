@@ -23,7 +23,11 @@ FROM judged GROUP BY shard, outcome"""
 
 
 def rating_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every shard accounted for: why it is dropped, or how its user name resolves."""
+    """Every row of every shard accounted for: why it is dropped, or how its user name resolves.
+
+    Per shard and `outcome`, `n_rows` counts entries and `n_loaded` the ratings that they turn into,
+    which explains any difference between a crawl's size and the rating table's.
+    """
     entries = read_dataset(spark, data_dir, "rating_dump")
     return audits.load_outcomes(entries, read_dataset(spark, data_dir, "user_dump"))
 
@@ -37,7 +41,11 @@ FROM raters LEFT JOIN user_dump ON user_name = user_id GROUP BY ALL HAVING n_mat
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rater names that match no user or several, whose ratings a load orphans or multiplies."""
+    """Rater names that match no user or several, whose ratings a load orphans or multiplies.
+
+    `n_matches` is the number of users with the name. `n_ratings` and `n_shards` show how much is at
+    stake and how widely it is spread.
+    """
     entries = read_dataset(spark, data_dir, "rating_dump")
     return audits.unresolved_names(entries, read_dataset(spark, data_dir, "user_dump"))
 
@@ -66,7 +74,10 @@ FROM known GROUP BY user_id, anime_id HAVING n_rows > 1"""
 
 
 def repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (user, title) pairs stored more than once, which inflate popularity and activity."""
+    """The (user, title) pairs stored more than once, which inflate popularity and activity.
+
+    `n_scores`, `min_score` and `max_score` tell plain copies from changes of mind.
+    """
     return audits.repeated_pairs(known_ratings(spark, data_dir))
 
 
@@ -79,7 +90,11 @@ FROM user_dump LEFT JOIN found USING (user_id) WHERE user_id <> '' AND num_compl
 
 
 def profile_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete the crawl is: each profile's stated completed titles against those found."""
+    """How complete the crawl is: each profile's stated completed titles against those found.
+
+    Entries count by distinct title, with or without a score. A positive `gap` means that the crawl
+    has missed some.
+    """
     users = read_dataset(spark, data_dir, "user_dump")
     return audits.completion_gaps(users, read_dataset(spark, data_dir, "rating_dump"))
 
@@ -94,6 +109,10 @@ WHERE user_name <> '' GROUP BY user_name"""
 
 
 def user_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which surrogate ids a full reload would change. Stored ratings and models depend on them."""
+    """Which surrogate ids a full reload would change. Stored ratings and models depend on them.
+
+    Each name is 'same', 'moved', 'new' or 'gone'. A name that several users bear is judged by the
+    lowest of their ids.
+    """
     stored = read_dataset(spark, data_dir, "stored_users")
     return audits.id_drift(stored, read_dataset(spark, data_dir, "user_dump"))

@@ -30,7 +30,11 @@ FROM with_means"""
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out scores predicted from user and title means, a fallback that covers unseen ids."""
+    """Held-out scores predicted from user and title means, a fallback that covers unseen ids.
+
+    `raw_prediction` is user mean plus title mean minus overall mean, all from the train half.
+    `prediction` is that within the rating scale.
+    """
     return baselines.predict_from_means(hold_out(known_ratings(spark, data_dir)).stored())
 
 
@@ -49,7 +53,11 @@ BASELINE_RMSE_SQL = f"WITH {_TEST_WITH_MEANS} " + " UNION ALL ".join(
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error of four mean-based predictors, as the yardstick for a factor model."""
+    """The held-out error of four mean-based predictors, as the yardstick for a factor model.
+
+    They predict the overall mean, the user's, the title's, or both combined, and are judged on the
+    same test rows as the model.
+    """
     return baselines.mean_predictor_errors(hold_out(known_ratings(spark, data_dir)).stored())
 
 
@@ -104,7 +112,11 @@ BIAS_MODEL_SQL = _ten_alternations(
 
 
 def bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How generous each user is and how well liked each title, each adjusted for the other."""
+    """How generous each user is and how well liked each title, each adjusted for the other.
+
+    `adjusted_mean` is the score that a user would give an average title, or that a title would get
+    from an average user.
+    """
     return alternating.fit_biases(known_ratings(spark, data_dir))
 
 

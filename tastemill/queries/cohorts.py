@@ -30,7 +30,11 @@ COHORT_FILTER_SQL = f"WITH {KNOWN}, {cohort_of('known', 500, 5, 10000)} SELECT *
 
 
 def cohort_filter(spark: SparkSession, data_dir: str, rule: CohortRule = CohortRule()) -> DataFrame:
-    """Ratings of the 500 most-rated titles by users with 5 to 10,000 of them, with both counts."""
+    """Ratings of the 500 most-rated titles by users with 5 to 10,000 of them, with both counts.
+
+    This is the part of the matrix that is dense enough to learn from. `popularity` is counted over
+    all users and `num_items` over the kept titles. Neither is counted again afterwards.
+    """
     return cohort.select_cohort(read_dataset(spark, data_dir, "stored_ratings"), rule)
 
 
@@ -47,7 +51,11 @@ def cohort_count(spark: SparkSession, data_dir: str, rule: CohortRule = CohortRu
 def cohort_sampled(
     spark: SparkSession, data_dir: str, rule: CohortRule = SAMPLED_COHORT
 ) -> DataFrame:
-    """The stored compact cohort of a repeatable 1 percent sample of the users."""
+    """The stored compact cohort of a repeatable 1 percent sample of the users.
+
+    A drawn user keeps all their rows, and titles are ranked before the draw. So this is a true
+    miniature of the full cohort, for trying things out.
+    """
     ratings = read_dataset(spark, data_dir, "stored_ratings")
     warehouse, table = Warehouse.scratch(spark), TableNames().cohort
     warehouse.replace(table, cohort.cohort_table(ratings, rule))
@@ -66,7 +74,11 @@ COHORT_THRESHOLD_SWEEP_SQL = " UNION ALL ".join(
 
 
 def cohort_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort size and matrix density over a grid of popularity cuts and activity bands."""
+    """Cohort size and matrix density over a grid of popularity cuts and activity bands.
+
+    `density` is the share of (user, title) cells that hold a rating. It shows what a stricter rule
+    gains for the rows that it loses.
+    """
     return cohort.compare_rules(read_dataset(spark, data_dir, "stored_ratings"), SWEPT_RULES)
 
 
@@ -85,7 +97,11 @@ FROM known JOIN core USING (user_id, anime_id)"""
 
 
 def cohort_k_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ratings left once every remaining user and title has at least five distinct partners."""
+    """The ratings left once every remaining user and title has at least five distinct partners.
+
+    A single filter pass cannot promise that, since dropping users thins out titles again.
+    `user_degree` and `item_degree` count the partners that are left.
+    """
     return k_core(known_ratings(spark, data_dir), k)
 
 
@@ -97,7 +113,10 @@ WINDOW ranking AS (ORDER BY popularity DESC, anime_id)"""
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings per title, and the share of all ratings that each possible top-K cut would keep."""
+    """Ratings per title, and the share of all ratings that each possible top-K cut would keep.
+
+    Read `cumulative_share` at `place` K to choose a cohort's `top_popular`.
+    """
     return cohort.popularity_curve(known_ratings(spark, data_dir))
 
 
@@ -175,7 +194,11 @@ def activity_band(
 def sample_percent(
     spark: SparkSession, data_dir: str, percent: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """All rows of a repeatable 1 percent sample of the (user, title) pairs."""
+    """All rows of a repeatable 1 percent sample of the (user, title) pairs.
+
+    The same seed draws the same pairs from any copy of the table, and a larger percentage keeps all
+    that a smaller one drew.
+    """
     ratings = read_dataset(spark, data_dir, "stored_ratings")
     return ratings.where(in_sample([USER, ITEM], percent, seed))
 

@@ -33,6 +33,9 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_items(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The titles that hold at least 0.2 percent of a crawl's ratings, found in bounded memory."""
+    """The titles that hold at least 0.2 percent of a crawl's ratings, found in bounded memory.
+
+    A title with under half of that share is never reported. `n_total` is exact.
+    """
     ratings = usable_ratings(read_dataset(spark, data_dir, "rating_dump"))
     return sketches.heavy_hitters(ratings, ITEM, share).toDF(ITEM, "approx_popularity", "n_total")

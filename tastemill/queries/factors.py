@@ -22,29 +22,47 @@ from tastemill.sources.warehouse import Warehouse
 
 
 def als_fit(spark: SparkSession, data_dir: str, setting: AlsSetting = AlsSetting()) -> DataFrame:
-    """Non-negative user and title factors of all stored ratings, under the original ids."""
+    """Non-negative user and title factors of all stored ratings, under the original ids.
+
+    There is one row per `kind` and `id`, with its `n_rows` of ratings and its `features`.
+    """
     model = fit_model(known_ratings(spark, data_dir), setting)
     return by_kind(model.users, model.items).drop(DENSE_INDEX)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out ratings that a model of the train half can score, with its predictions."""
+    """The held-out ratings that a model of the train half can score, with its predictions.
+
+    Test rows with a user or title that the train half lacks are left out.
+    """
     model, holdout = _fitted_on_train(spark, data_dir)
     return model.predict(holdout.test.select(USER, ITEM, SCORE))
 
 
 def als_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model's held-out error by how many ratings users have, for judging the activity band."""
+    """A model's held-out error by how many ratings users have, for judging the activity band.
+
+    Users are grouped by powers of two, as `activity_floor`. Where `rmse` is not clearly below
+    `baseline_rmse`, the error of the train mean, the model knows too little about them.
+    """
     return evaluation.error_by_activity(*_fitted_on_train(spark, data_dir))
 
 
 def als_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of each user's top ten titles against their held-out ones."""
+    """Precision and recall of each user's top ten titles against their held-out ones.
+
+    The list is drawn from the fitted titles that the user has no train row for. Held-out titles
+    count as relevant whatever their score.
+    """
     return evaluation.ranking_quality(*_fitted_on_train(spark, data_dir))
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of all six model settings, with the best one marked."""
+    """The cross-validated error of all six model settings, with the best one marked.
+
+    All stored ratings with a user take part. `fold_rmse` has the unclamped error of each of the
+    three folds, which shows whether a difference between settings is more than noise.
+    """
     return training.search_grid(read_dataset(spark, data_dir, "stored_ratings")).report(spark)
 
 
@@ -55,7 +73,11 @@ def als_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the compact cohort, tune a model, refit the best setting and report its test error."""
+    """Split the compact cohort, tune a model, refit the best setting and report its test error.
+
+    One row gives the chosen setting, the sizes of the halves, and `rmse` next to `baseline_rmse`,
+    the error of always predicting the train mean. Both cover the `n_scored` test rows.
+    """
     cohort = select_cohort(known_ratings(spark, data_dir), COMPACT_COHORT)
     return training.train_and_evaluate(cohort, max_items=COMPACT_COHORT.max_items).report
 
@@ -63,14 +85,21 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dumps_to_model(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(cohort=COMPACT_COHORT)
 ) -> DataFrame:
-    """The whole way from raw dumps to a tuned model, reported as its setting and test error."""
+    """The whole way from raw dumps to a tuned model, reported as its setting and test error.
+
+    It replaces the four tables and trains from the stored cohort. The report is that of
+    `train_evaluate`.
+    """
     crawl = Crawl.from_parquet(spark, data_dir, settings)
     trained = training.load_and_train(crawl, Warehouse.scratch(spark), settings)
     return trained.report.drop("max_iter")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the titles that users plan to watch, by a saved and reloaded model."""
+    """Predictions for the titles that users plan to watch, by a saved and reloaded model.
+
+    Each planned (user, title) pair is scored once, if the model knows both.
+    """
     warehouse = Warehouse.scratch(spark)
     fit_model(known_ratings(spark, data_dir)).save(warehouse)
     entries = read_dataset(spark, data_dir, "rating_dump")
@@ -81,7 +110,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factors for the raters who are new in a crawl, against the stored ratings' title factors."""
+    """Factors for the raters who are new in a crawl, against the stored ratings' title factors.
+
+    They have no id yet and go by `user_name`. Nothing is retrained for them; `fit_rmse` shows how
+    well the title factors explain their ratings.
+    """
     crawled = ingest.usable_ratings(read_dataset(spark, data_dir, "rating_dump"))
     resolved = ingest.with_lowest_id(crawled, read_dataset(spark, data_dir, "stored_users"))
     model = fit_model(known_ratings(spark, data_dir))

@@ -33,7 +33,11 @@ FROM body WHERE {_ACCEPTED}"""
 
 
 def scan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rating shards of a delivery as one typed table, each bound by its own header."""
+    """All rating shards of a delivery as one typed table, each bound by its own header.
+
+    Every non-blank line below a header gives a row with its `file_name`. A field that is absent,
+    empty or no number where one is due is null.
+    """
     return Delivery(read_dataset(spark, data_dir, "shard_lines")).entries()
 
 
@@ -57,7 +61,11 @@ FROM headers"""
 
 
 def shard_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every file of a delivery, whether it counts as a shard and has the required columns."""
+    """For every file of a delivery, whether it counts as a shard and has the required columns.
+
+    Run this before a load: a file whose `verdict` is 'rejected' would be left out for its
+    `missing_columns`, and an 'ignored' one for its name.
+    """
     return Delivery(read_dataset(spark, data_dir, "shard_lines")).check()
 
 
@@ -74,7 +82,11 @@ FROM body WHERE {_ACCEPTED} AND fault IS NOT NULL"""
 
 
 def shard_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of a delivery: each damaged shard line with its place and fault."""
+    """The quarantine table of a delivery: each damaged shard line with its place and fault.
+
+    A wrong number of fields comes before a bad id, and that before a bad score. The line itself is
+    kept as it came, so that it can be repaired and delivered again.
+    """
     delivery = Delivery(read_dataset(spark, data_dir, "shard_lines"))
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("quarantine", delivery.damaged_lines())
@@ -90,7 +102,10 @@ FROM export_lines WHERE ends_with(file_name, '.csv') GROUP BY file_name"""
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comma-separated files of an export folder, classed as cleaned, filtered or raw."""
+    """The comma-separated files of an export folder, classed as cleaned, filtered or raw.
+
+    The class follows from the name alone, with case mattering. Nothing is moved.
+    """
     return exports.inventory(read_dataset(spark, data_dir, "export_lines"))
 
 
@@ -102,7 +117,10 @@ FROM body WHERE len(fields) <= len(column_names) QUALIFY row_no < 10"""
 
 
 def preview_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """A written report of the column names and first readable rows of every raw export file."""
+    """A written report of the column names and first readable rows of every raw export file.
+
+    Values stay text and are lined up with the header. Blank and over-long lines do not count.
+    """
     lines = exports.raw_files(read_dataset(spark, data_dir, "export_lines"))
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("preview", exports.preview(lines, n))
@@ -118,7 +136,10 @@ FROM body WHERE len(fields) <= len(column_names)"""
 
 
 def scan_csv_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title list exports as typed rows, with over-long lines skipped and short ones padded."""
+    """The title list exports as typed rows, with over-long lines skipped and short ones padded.
+
+    Each file's header decides what its fields mean. Values that do not fit their type are null.
+    """
     lines = exports.files_named(read_dataset(spark, data_dir, "export_lines"), "title_list")
     return exports.tolerant_rows(lines, TITLE_EXPORT)
 
@@ -143,6 +164,10 @@ FROM cells GROUP BY file_name, column_no, column_name"""
 
 
 def infer_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database type of every column of every raw export file, judged by all of its values."""
+    """The database type of every column of every raw export file, judged by all of its values.
+
+    A column is 'int' or 'boolean' only if no value is missing, 'float' if all that it has are
+    numbers, and else 'varchar'. `n_values` and `n_missing` show the evidence.
+    """
     lines = exports.raw_files(read_dataset(spark, data_dir, "export_lines"))
     return exports.infer_column_types(lines)

@@ -48,7 +48,11 @@ FROM (SELECT {_EACH_GENRE} FROM ({files.SCAN_CSV_TOLERANT_SQL})) GROUP BY genre"
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct genres of the raw title list exports, with how often each is named."""
+    """The distinct genres of the raw title list exports, with how often each is named.
+
+    Names are taken as they stand, so misspelt lists show up as genres of their own. A missing list
+    counts as 'NONE'.
+    """
     return genres.vocabulary(files.scan_csv_tolerant(spark, data_dir))
 
 
@@ -59,7 +63,10 @@ FROM stored_ratings LEFT JOIN {_TITLE_GENRES} USING (anime_id) GROUP BY 1"""
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating volume, audience and mean score per genre."""
+    """Rating volume, audience and mean score per genre.
+
+    A rating counts once for each genre of its title. Titles without any fall under 'NONE'.
+    """
     ratings = read_dataset(spark, data_dir, "stored_ratings")
     return genres.rating_stats(ratings, read_dataset(spark, data_dir, "anime_genres"))
 
@@ -73,6 +80,9 @@ WHERE genre NOT IN ('NONE', '') GROUP BY user_id, genre QUALIFY place <= 3"""
 
 
 def user_top_genres(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The three genres that each user rates most often."""
+    """The three genres that each user rates most often.
+
+    Each comes with the user's `n_ratings` and `mean_score` in it. Ties go by name.
+    """
     titles = read_dataset(spark, data_dir, "anime_genres")
     return genres.favourite_genres(known_ratings(spark, data_dir), titles, n)

@@ -40,7 +40,11 @@ UNION ALL {_description_of("numbered", ["user_id"])}"""
 
 
 def describe_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of the user file's numbers and ids."""
+    """Count, mean, deviation, extremes and exact quartiles of the user file's numbers and ids.
+
+    Null, NaN and infinite values are left out column by column. The row `user_id` describes the
+    surrogate ids that a load would give.
+    """
     users = read_dataset(spark, data_dir, "user_dump")
     figures = profiling.describe(users, profiling.numeric_columns(users))
     return figures.unionByName(profiling.describe_row_numbers(users, USER))
@@ -62,7 +66,10 @@ FROM numbered QUALIFY place <= 5"""
 
 
 def recent_users(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The five users who were online most recently, by the user file's unparsed date text."""
+    """The five users who were online most recently, by the user file's unparsed date text.
+
+    Texts are compared as they are, so 'Now' comes before any date and a missing one comes last.
+    """
     return profiling.most_recently_online(read_dataset(spark, data_dir, "user_dump"), n)
 
 
@@ -89,7 +96,10 @@ SELECT {_quartiles_of("n")} FROM (SELECT count(*) AS n FROM known GROUP BY user_
 
 
 def activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact quartiles of ratings per user, as a guide for the activity band."""
+    """The exact quartiles of ratings per user, as a guide for the activity band.
+
+    They are interpolated between neighbouring users. Users without ratings do not count.
+    """
     return profiling.activity_quartiles(known_ratings(spark, data_dir))
 
 

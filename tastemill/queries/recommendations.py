@@ -26,7 +26,10 @@ QUALIFY place <= 10"""
 
 
 def recommend_popular_unseen(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """For every stored user, rater or not, the ten most-rated titles that they have not rated."""
+    """For every stored user, rater or not, the ten most-rated titles that they have not rated.
+
+    It needs no model, so it is the fallback for users who have no factors.
+    """
     users = read_dataset(spark, data_dir, "stored_users")
     return popular_unseen(users, known_ratings(spark, data_dir), n)
 
@@ -47,12 +50,19 @@ FROM shared QUALIFY place <= 10"""
 
 
 def co_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """For each title, the ten titles whose audiences overlap most with its own."""
+    """For each title, the ten titles whose audiences overlap most with its own.
+
+    `similarity` is the number of users who rated both, `n_shared`, over the number who rated
+    either. Scores play no part.
+    """
     return most_overlapping(known_ratings(spark, data_dir), n)
 
 
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """For every rater, the ten unrated catalog titles predicted to please them most, with names."""
+    """For every rater, the ten unrated catalog titles predicted to please them most, with names.
+
+    Titles are ranked by the unclamped `raw_prediction`, since clamping would tie the best at 10.
+    """
     ratings, catalog = known_ratings(spark, data_dir), read_dataset(spark, data_dir, "anime_dump")
     return recommend.named_titles_for_users(fit_model(ratings), ratings, catalog, n)
 
@@ -65,6 +75,10 @@ def recommend_audience(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 
 def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Each catalog title's ten nearest neighbours in the learned factor space."""
+    """Each catalog title's ten nearest neighbours in the learned factor space.
+
+    `similarity` is the cosine of the two vectors, so it reflects who likes a title rather than how
+    well liked it is.
+    """
     ratings, catalog = known_ratings(spark, data_dir), read_dataset(spark, data_dir, "anime_dump")
     return recommend.nearest_titles(recommend.within_catalog(fit_model(ratings), catalog), n)

@@ -30,7 +30,11 @@ HOLDOUT_SPLIT_SQL = f"WITH {KNOWN}, {holdout_of('known')} SELECT * FROM labelled
 def holdout_split(
     spark: SparkSession, data_dir: str, test_ratio: float = Training.test_ratio
 ) -> DataFrame:
-    """Every rating labelled train or test. Each user's fifth with the highest title ids is test."""
+    """Every rating labelled train or test. Each user's fifth with the highest title ids is test.
+
+    `item_rank` and `num_items` show why. Copies of a pair stay on one side, and users with under
+    five ratings keep them all for training. `Holdout` gives the halves separately.
+    """
     return splits.hold_out(read_dataset(spark, data_dir, "stored_ratings"), test_ratio).rows
 
 
@@ -74,7 +78,10 @@ JOIN {_dictionary_of("cohort", "anime_id")} items USING (anime_id)"""
 
 
 def holdout_split_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default cohort, split per user, with dense indexes that both halves share."""
+    """The default cohort, split per user, with dense indexes that both halves share.
+
+    Index 0 is the user or title with the most rows in the whole cohort.
+    """
     holdout, _ = with_indexes(split_cohort(spark, data_dir, CohortRule()))
     return holdout.rows
 
@@ -90,13 +97,20 @@ GROUP BY anime_id HAVING n_test > 0"""
 
 
 def holdout_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title, the held-out ratings that a model cannot score and its error leaves out."""
+    """Per title, the held-out ratings that a model cannot score and its error leaves out.
+
+    A test row is dropped if its user or its title has no train row. No model is fitted for this.
+    """
     holdout = splits.hold_out(read_dataset(spark, data_dir, "stored_ratings"))
     return splits.cold_start_report(holdout.stored())
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with one of three repeatable random folds."""
+    """Every rating with one of three repeatable random folds.
+
+    The fold is drawn per (user, title) pair, so a model is never validated on a copy of a row that
+    it was fitted on.
+    """
     return splits.with_fold(known_ratings(spark, data_dir))
 
 
@@ -106,7 +120,10 @@ UNION ALL SELECT 'item', * FROM {_dictionary_of("known", "anime_id")}"""
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionaries from user and title ids to dense model indexes, most frequent first."""
+    """The dictionaries from user and title ids to dense model indexes, most frequent first.
+
+    Ties go by the id as text, so 10 comes before 9, as in MLlib's `StringIndexer`.
+    """
     index = MatrixIndex.fit(known_ratings(spark, data_dir))
     return by_kind(index.users.table, index.items.table)
 
@@ -118,7 +135,10 @@ FROM rating_dump LEFT JOIN titles USING (anime_id)"""
 
 
 def index_unseen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new crawl under the stored ratings' title dictionary. Unseen titles share one index."""
+    """A new crawl under the stored ratings' title dictionary. Unseen titles share one index.
+
+    That index is the size of the dictionary. Every entry is kept, whatever its status.
+    """
     titles = IdDictionary.fit(known_ratings(spark, data_dir), ITEM)
     entries = by_name(read_dataset(spark, data_dir, "rating_dump")).select(USER_NAME, ITEM)
     return titles.apply(entries, ITEM_INDEX)

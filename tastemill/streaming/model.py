@@ -10,7 +10,8 @@ from tastemill.models.fold_in import updated_rows, with_moments
 from tastemill.operators.cohort import attributed
 from tastemill.operators.indexing import by_kind
 from tastemill.operators.ingest import usable_ratings, with_lowest_id
-from tastemill.schemas import ITEM, SCORE, USER
+from tastemill.operators.joins import narrowed
+from tastemill.schemas import ITEM, SCORE, USER, USER_NAME
 from tastemill.scratch import staged
 from tastemill.settings import AlsSetting
 from tastemill.sources.warehouse import Notes
@@ -44,7 +45,8 @@ def refresh_model(
         model.save(warehouse, table, {**receipt, "rows_at_fit": rows.count(), "rows_since_fit": 0})
 
     def write(batch: Batch) -> None:
-        arrived = staged(attributed(with_lowest_id(batch.rows, users)).select(USER, ITEM, SCORE))
+        raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
+        arrived = staged(attributed(with_lowest_id(batch.rows, raters)).select(USER, ITEM, SCORE))
         if not batch.is_in(warehouse, history):
             warehouse.append(history, arrived, batch.receipt)
         notes = warehouse.notes(table)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.functions.draws import in_sample
 from tastemill.operators.cohort import POPULARITY, item_counts, keep_active, most_popular_first
 from tastemill.operators.ingest import by_name, resolve_users, usable_ratings
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, narrowed
 from tastemill.operators.ordering import greatest_per_key
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FETCHED_AT, ITEM, SCORE, SHARD, STATUS, USER, USER_NAME
@@ -29,7 +29,8 @@ def append_ratings(entries: DataFrame, users: DataFrame, target: Target) -> Stre
         columns.remove(SHARD)
 
     def write(batch: Batch) -> None:
-        warehouse.append(table, resolve_users(batch.rows, users).select(*columns), batch.receipt)
+        raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
+        warehouse.append(table, resolve_users(batch.rows, raters).select(*columns), batch.receipt)
 
     return target.start(usable_ratings(entries, SHARD), write)
 
@@ -62,7 +63,8 @@ def refresh_cohort(
     history, popularity = f"{target.table}_history", f"{target.table}_popularity"
 
     def write(batch: Batch) -> None:
-        ratings = resolve_users(batch.rows, users, on_unknown="drop")
+        raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
+        ratings = resolve_users(batch.rows, raters, on_unknown="drop")
         if not batch.is_in(warehouse, history):
             warehouse.append(history, ratings, batch.receipt)
         if not batch.is_in(warehouse, popularity):
