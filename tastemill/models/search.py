@@ -1,8 +1,8 @@
 """Exact search for the largest dot products between two sets of vectors.
 
-Neither set is broadcast and no row is made per pair. Queries are hashed into groups, candidates are
-cut into blocks by descending length, and a task multiplies one group with one block and passes on
-only each query's best. Every query meets the first block. Since a dot product cannot exceed the
+Neither set need be small and no row is made per pair. Queries are hashed into groups, candidates
+are cut into blocks by descending length, and a task multiplies one group with one block and passes
+on only each query's best. Every query meets the first block. Since a dot product cannot exceed the
 product of the two lengths, that result rules out most later blocks unseen (the pruning of LEMP,
 Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
@@ -24,6 +24,8 @@ from tastemill.scratch import checkpointed
 
 _TILE = ["group", "block"]
 _QUERIES_PER_GROUP = 1024
+# Tiles are placed by hash, so a few of them need spare tasks in order not to share one.
+_MIN_TILES_PER_TASK = 0.5
 _BOUND_SLACK = 1 + 1e-9
 _STEP_GROWTH = 1.25
 
@@ -57,7 +59,8 @@ def top_matches(
     )
     groups = max(1, math.ceil(queries.count() / _QUERIES_PER_GROUP))
     # Tiles are small for the work they cause, so Spark must not merge their partitions.
-    tasks = tasks_for(queries.sparkSession, groups * math.ceil(n_candidates / block_size), 0.5)
+    n_tiles = groups * math.ceil(n_candidates / block_size)
+    tasks = tasks_for(queries.sparkSession, n_tiles, _MIN_TILES_PER_TASK)
 
     def search(visits: DataFrame, blocks: Column, skipped: DataFrame) -> DataFrame:
         offered = by_length.where(blocks)
