@@ -19,7 +19,8 @@ MATCHES = pa.schema({"query": "int64", "place": "int32", "candidate": "int64", "
 
 _TOLERANCE = 1e-9
 _QUERIES_AT_ONCE = 32
-_PRODUCTS_AT_ONCE = 2**23
+_IDS_AT_ONCE = 2**22
+_PRODUCTS_AT_ONCE = 2**19
 
 
 def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
@@ -98,28 +99,38 @@ def non_negative_ridge(moments: pa.Array, penalties: pa.Array, rank: int) -> pa.
 def co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The upper triangle of a sparse product, from rows that list ids as `left` and `right`.
 
-    Gives each distinct (`low`, `high`) of a run of rows once, with the number of rows `n`.
+    Rows are gathered up to a few million ids. Each (`low`, `high`) among them then comes out with
+    its number of rows `n`, in rare cases in several parts.
     """
+    gathered, n_ids = [], 0
     for batch in batches:
-        left, right = batch["left"], batch["right"]
-        products = np.prod([side.value_lengths() for side in (left, right)], axis=0, dtype=np.int64)
-        starts = np.unique(np.cumsum(products) // _PRODUCTS_AT_ONCE, return_index=True)[1]
-        for start, stop in zip(starts, [*starts[1:], len(products)]):
-            yield _sparse_product(left[start:stop], right[start:stop])
-
-
-def _sparse_product(left: pa.ListArray, right: pa.ListArray) -> pa.RecordBatch:
+        gathered.append(batch)
+        n_ids += len(batch["left"].flatten())
+        if n_ids >= _IDS_AT_ONCE:
+            yield from _sparse_product(pa.Table.from_batches(gathered))
+            gathered, n_ids = [], 0
+    if n_ids:
+        yield from _sparse_product(pa.Table.from_batches(gathered))
+
+
+def _sparse_product(lists: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Gustavson's method: the product is finished for a few `left` ids at a time."""
+    left, right = lists["left"].combine_chunks(), lists["right"].combine_chunks()
     low_ids, low = np.unique(left.flatten().to_numpy(), return_inverse=True)
     high_ids, high = np.unique(right.flatten().to_numpy(), return_inverse=True)
-    widths = right.value_lengths().to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
-    runs = widths[owner]
-    partners = np.arange(runs.sum()) + np.repeat(np.cumsum(widths)[owner] - np.cumsum(runs), runs)
-    low, high = np.repeat(low, runs), high[partners]
-    upper = low_ids[low] < high_ids[high]
-    cells, counts = np.unique((low * len(high_ids) + high)[upper], return_counts=True)
-    low, high = np.divmod(cells, len(high_ids))
-    return pa.record_batch({"low": low_ids[low], "high": high_ids[high], "n": counts})
+    # For each entry of a left list: how long its right list is, and where that ends in `high`.
+    right_lengths = right.value_lengths().to_numpy().astype(np.int64)
+    widths, ends = np.repeat([right_lengths, right_lengths.cumsum()], left.value_lengths(), axis=1)
+
+    by_id = np.argsort(low)
+    cuts = np.flatnonzero(np.diff(widths[by_id].cumsum() // _PRODUCTS_AT_ONCE)) + 1
+    for entries in np.split(by_id, cuts):
+        runs = widths[entries]
+        partners = np.arange(runs.sum()) + np.repeat(ends[entries] - runs.cumsum(), runs)
+        cells = np.repeat(low[entries] * len(high_ids), runs) + high[partners]
+        cells, counts = np.unique(cells, return_counts=True)
+        lows, highs = low_ids[cells // len(high_ids)], high_ids[cells % len(high_ids)]
+        yield pa.record_batch({"low": lows, "high": highs, "n": counts}).filter(lows < highs)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,10 +10,10 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import with_position
 from tastemill.schemas import FILE_POS, ITEM, SCORE, STATUS, USER, USER_NAME
 from tastemill.scratch import checkpointed
+from tastemill.settings import UNKNOWN_USER_POLICIES
 
 COMPLETED = "completed"
 PLANNED = "plan_to_watch"
-UNKNOWN_USER_POLICIES = ("keep", "drop", "error")
 
 
 def is_completed() -> Column:

@@ -71,7 +71,7 @@ def _shared_counts(
     A long list is cut into parts of about `list_size`, and its product into one row per two parts.
     """
     parts = F.coalesce(F.ceil(F.col("degree") / list_size), F.lit(1)).cast("int")
-    lists = (
+    lists = checkpointed(
         lookup(pairs, long_lists, [USER], "left")
         .groupBy(USER, parts.alias("parts"), F.pmod(F.hash(ITEM), parts).alias("part"))
         .agg(F.collect_list(ITEM).alias("titles"))

@@ -12,6 +12,7 @@ from tastemill.schemas import ITEM, SCORE, USER
 
 # The seed of samples, folds and model fits, unless a setting gives another.
 DEFAULT_SEED = 621
+UNKNOWN_USER_POLICIES = ("keep", "drop", "error")
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,10 @@ class Inputs:
     unknown_users: str = "keep"
     missing_words: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.unknown_users not in UNKNOWN_USER_POLICIES:
+            raise ValueError(f"unknown_users must be one of {UNKNOWN_USER_POLICIES}")
+
 
 @dataclass(frozen=True)
 class TableNames:

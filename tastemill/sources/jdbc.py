@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
@@ -66,14 +66,17 @@ class Database(TableStore):
     def exists(self, name: str) -> bool:
         return self._schema(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table under the database's own schema, read in parallel slices."""
+    def read(self, name: str, slices: Sequence[str] = ()) -> DataFrame:
+        """The table under the database's own schema, read in parallel slices.
+
+        For a table with an index or partitions, give conditions on those as `slices`. Each row must
+        meet exactly one. The default ones need neither, but each of them scans the table.
+        """
         schema = self._schema(name)
         if schema is None:
             raise TableNotFoundError(f"there is no table {name} in the database")
-        return self.spark.read.jdbc(
-            self.url, name, predicates=self._slices(schema), properties=self._options
-        )
+        conditions = list(slices) or self._slices(schema)
+        return self.spark.read.jdbc(self.url, name, predicates=conditions, properties=self._options)
 
     def query(self, statement: str) -> DataFrame:
         """The rows of a query in the database's own SQL, which the database runs."""

@@ -37,7 +37,14 @@ class Batch:
 
     def is_in(self, warehouse: Warehouse, table: str) -> bool:
         """Whether the table has taken this batch already."""
-        return warehouse.notes(table).get(f"last_batch_of_{self.stream}", -1) >= self.number
+        (note,) = self.receipt
+        last = warehouse.notes(table).get(note, -1)
+        if last > self.number:
+            raise RuntimeError(
+                f"table {table} holds batch {last}, but its stream is at batch {self.number};"
+                " the stream's checkpoint was lost or set back"
+            )
+        return last == self.number
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,7 @@ def test_the_example_file_shows_the_defaults():
         ("[cohort]\ntop = 5", "top"),
         ("[cohort]\nmin_items = 9\nmax_items = 8", "exceeds"),
         ("[cohort]\nsample_percent = 101", "sample_percent"),
+        ("[inputs]\nunknown_users = 'skip'", "unknown_users"),
         ("[training]\nfolds = 1", "folds"),
         ("[training]\nranks = []", "at least one"),
     ],

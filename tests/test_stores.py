@@ -111,6 +111,8 @@ def test_database_slices_are_even_and_lose_no_null_or_extreme_id(spark, database
     assert bag(database.read("ratings")) == bag(ratings)
     sizes = partition_sizes(database.read("ratings"))
     assert len(sizes) == database.connections and max(sizes) <= 2 * min(sizes)
+    halves = database.read("ratings", ['"anime_id" < 0', '"anime_id" >= 0'])
+    assert partition_sizes(halves) == [400, 400]
 
 
 def test_a_table_whose_rows_were_committed_twice_is_written_again(spark, database, monkeypatch):
