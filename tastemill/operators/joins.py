@@ -64,12 +64,15 @@ def lookup(
 def narrowed(side: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`side` for a lookup by a batch that may be much smaller than it.
 
-    A side that is too large to broadcast is cut down to the batch's keys. That scans it, where the
-    lookup would shuffle all of it for every batch.
+    If the batch's keys can be broadcast and the side cannot, it is cut down to those keys. That
+    scans it, where the lookup would shuffle all of it for every batch.
     """
     if fits_broadcast(side):
         return side
-    return checkpointed(lookup(side, checkpointed(batch.select(*keys).distinct()), keys, "semi"))
+    wanted = checkpointed(batch.select(*keys).distinct())
+    if not fits_broadcast(wanted):
+        return side
+    return checkpointed(side.join(F.broadcast(wanted), list(keys), "semi"))
 
 
 class Clustered:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.plans.etl import read_table
 from tastemill.settings import Settings
 from tastemill.sources.store import TableStore
-from tastemill.streaming import model, monitors, tables
+from tastemill.streaming import cohort, model, monitors, tables
 from tastemill.streaming.runner import Target
 
 STREAM_JOBS = (
@@ -38,7 +38,7 @@ def start_job(
         case "latest-entries":
             return tables.track_latest_entries(entries, target)
         case "cohort":
-            return tables.refresh_cohort(entries, loaded(names.users), target, settings.cohort)
+            return cohort.refresh_cohort(entries, loaded(names.users), target, settings.cohort)
         case "top-items":
             return monitors.track_top_items(entries, target)
         case "user-activity":

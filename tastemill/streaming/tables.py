@@ -1,21 +1,16 @@
-"""Streams that maintain rating-sized tables: the ratings, the list entries and the cohort."""
+"""Streams that maintain the rating table and the table of list entries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.draws import in_sample
-from tastemill.operators.cohort import POPULARITY, item_counts, keep_active, most_popular_first
 from tastemill.operators.ingest import by_name, resolve_users, usable_ratings
-from tastemill.operators.joins import lookup, narrowed
+from tastemill.operators.joins import narrowed
 from tastemill.operators.ordering import greatest_per_key
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FETCHED_AT, ITEM, SCORE, SHARD, STATUS, USER, USER_NAME
-from tastemill.scratch import checkpointed
-from tastemill.settings import COMPACT_COHORT, CohortRule
-from tastemill.streaming.runner import Batch, Target, with_stored
+from tastemill.streaming.runner import Batch, Target
 
 
 def append_ratings(entries: DataFrame, users: DataFrame, target: Target) -> StreamingQuery:
@@ -49,34 +44,3 @@ def track_latest_entries(entries: DataFrame, target: Target) -> StreamingQuery:
         target.warehouse.upsert(target.table, latest, keys, batch.receipt)
 
     return target.start(versions.dropna(subset=keys), write)
-
-
-def refresh_cohort(
-    entries: DataFrame, users: DataFrame, target: Target, rule: CohortRule = COMPACT_COHORT
-) -> StreamingQuery:
-    """Keep the cohort of all ratings so far, as titles and users enter and leave it.
-
-    A title that becomes popular brings its old ratings along, so they are all kept in
-    `<table>_history`. Popularity is carried forward in `<table>_popularity` and never recounted.
-    """
-    warehouse = target.warehouse
-    history, popularity = f"{target.table}_history", f"{target.table}_popularity"
-
-    def write(batch: Batch) -> None:
-        raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
-        ratings = resolve_users(batch.rows, raters, on_unknown="drop")
-        if not batch.is_in(warehouse, history):
-            warehouse.append(history, ratings, batch.receipt)
-        if not batch.is_in(warehouse, popularity):
-            counts = with_stored(item_counts(ratings), warehouse, popularity)
-            totals = counts.groupBy(ITEM).agg(F.sum(POPULARITY).alias(POPULARITY))
-            warehouse.replace(popularity, totals, batch.receipt)
-
-        rows = warehouse.read(history).where(in_sample([USER], rule.sample_percent, rule.seed))
-        if rule.top_popular:
-            top = warehouse.read(popularity).orderBy(most_popular_first()).limit(rule.top_popular)
-            rows = lookup(rows, checkpointed(top), [ITEM], "semi", max_rows=rule.top_popular)
-        cohort = keep_active(rows.select(USER, ITEM, SCORE), rule.min_items, rule.max_items)
-        warehouse.replace(target.table, cohort, batch.receipt)
-
-    return target.start(usable_ratings(entries), write)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import BROADCAST_BYTES, Clustered, fits_broadcast, lookup
+from tastemill.operators.joins import BROADCAST_BYTES, Clustered, fits_broadcast, lookup, narrowed
 from tastemill.operators.skew import HOT_KEY_ROWS, hot_keys
 from tests.support import AT_SCALE, bag, configured, failing, frame, partition_sizes, plan_of
 
@@ -37,6 +37,13 @@ def test_a_row_bound_saves_measuring_a_side_of_fixed_width(spark):
     assert fits_broadcast(failing(spark.range(5)), max_rows=5)
 
 
+def test_a_large_side_is_narrowed_only_for_a_small_batch(spark):
+    side = spark.range(1000)
+    with configured(spark, {BROADCAST_BYTES: 1000}):
+        assert bag(narrowed(side, spark.range(998, 1005), ["id"])) == bag([(998,), (999,)])
+        assert narrowed(side, spark.range(500), ["id"]) is side
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
     facts, side = with_hot_third(spark, hot_key), spark.range(5000).toDF("key")
