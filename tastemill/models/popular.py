@@ -11,6 +11,7 @@ from tastemill.operators.cohort import POPULARITY, item_counts, most_popular_fir
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group, with_position
 from tastemill.schemas import ITEM, USER
+from tastemill.scratch import checkpointed
 
 _PAGE = 64
 _ALL_SEEN = -1
@@ -24,15 +25,17 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, n: int = 10) -> DataFra
     rated, takes work in proportion to the ratings, and never gathers a user's list in one place.
     """
     ranking = with_position(item_counts(ratings), most_popular_first(), "position")
-    pages = _seen_pages(users, lookup(ratings, ranking.drop(POPULARITY), [ITEM]), n)
+    marks = lookup(ratings, ranking.drop(POPULARITY), [ITEM]).selectExpr(
+        USER, f"position div {_PAGE} AS page", f"shiftleft(1L, int(position % {_PAGE})) AS seen"
+    )
+    pages = _seen_pages(users, marks, n)
 
     # Each page that is not full has a title to offer, so the first `n` of them are enough.
     open_pages = top_per_group(pages.where(F.col("seen") != _ALL_SEEN), [USER], ["page"], n)
-    n_unseen = _PAGE - F.bit_count("seen")
-    offered_before = F.sum(n_unseen).over(Window.partitionBy(USER).orderBy("page")) - n_unseen
+    so_far = F.sum(_n_unseen()).over(Window.partitionBy(USER).orderBy("page"))
     unseen = F.filter(F.sequence(F.lit(0), F.lit(_PAGE - 1)), lambda i: F.getbit("seen", i) == 0)
     offers = (
-        open_pages.withColumn("before", offered_before.cast("int"))
+        open_pages.withColumn("before", (so_far - _n_unseen()).cast("int"))
         .where(F.col("before") < n)
         .join(users.select(USER), USER, "semi")
         .select(USER, "page", "before", F.posexplode(F.slice(unseen, 1, n - F.col("before"))))
@@ -45,23 +48,25 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, n: int = 10) -> DataFra
     return lookup(offers, ranking, ["position"]).select(USER, "place", ITEM, POPULARITY)
 
 
-def _seen_pages(users: DataFrame, placed_ratings: DataFrame, n: int) -> DataFrame:
+def _seen_pages(users: DataFrame, marks: DataFrame, n: int) -> DataFrame:
     """The `seen` mask of every page that can hold a user's answer.
 
-    A page without any rating matters only near the start or shortly after a page with one.
+    The leading pages settle nearly everyone, so later ones are only built for the other users. Of
+    those, a page without any rating matters only if it shortly follows one with a rating.
     """
-    pages_needed = math.ceil(n / _PAGE)
-
-    def mark(page: Column, seen: Column) -> Column:
-        return F.struct(page.cast("long").alias("page"), seen.cast("long").alias("seen"))
-
-    page = F.expr(f"position div {_PAGE}")
-    bit = F.expr(f"shiftleft(1L, int(position % {_PAGE}))")
-    following = [mark(page + step + 1, F.lit(0)) for step in range(pages_needed)]
-    leading = [mark(F.lit(step), F.lit(0)) for step in range(pages_needed)]
-    return (
-        placed_ratings.select(USER, F.inline(F.array(mark(page, bit), *following)))
-        .union(users.select(USER, F.inline(F.array(*leading))))
-        .groupBy(USER, "page")
-        .agg(F.bit_or("seen").alias("seen"))
-    )
+    n_leading = math.ceil(n / _PAGE)
+
+    def merged(rated: DataFrame, owners: DataFrame, first_blank: Column) -> DataFrame:
+        blank = F.explode(F.sequence(first_blank, first_blank + (n_leading - 1)))
+        all_marks = rated.union(owners.select(USER, blank, F.lit(0)))
+        return all_marks.groupBy(USER, "page").agg(F.bit_or("seen").alias("seen"))
+
+    is_leading = F.col("page") < n_leading
+    leading = checkpointed(merged(marks.where(is_leading), users, F.lit(0)))
+    unsettled = leading.groupBy(USER).agg(F.sum(_n_unseen()).alias("free")).where(F.col("free") < n)
+    their_marks = lookup(marks, checkpointed(unsettled), [USER], "semi")
+    return leading.union(merged(their_marks, their_marks, F.col("page") + 1).where(~is_leading))
+
+
+def _n_unseen() -> Column:
+    return _PAGE - F.bit_count("seen")

@@ -53,7 +53,14 @@ def rating_stats(ratings: DataFrame, titles: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum("n")).alias("mean_score"),
         )
     )
-    audience = with_genre(ratings).groupBy(GENRE).agg(F.count_distinct(USER).alias("n_users"))
+    # Users are counted as bits, 64 neighbouring ids to a word, so far fewer rows are shuffled.
+    audience = (
+        with_genre(ratings)
+        .groupBy(GENRE, F.shiftright(USER, 6))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({USER} & 63)))").alias("word"))
+        .groupBy(GENRE)
+        .agg(F.coalesce(F.sum(F.bit_count("word")), F.lit(0)).alias("n_users"))
+    )
     return volume.join(audience, GENRE).select(
         GENRE, "n_titles", "n_ratings", "n_users", "mean_score"
     )
