@@ -14,6 +14,7 @@ from tastemill.operators.ingest import (
     usable_ratings,
 )
 from tastemill.operators.joins import lookup
+from tastemill.operators.skew import per_key
 from tastemill.schemas import FILE_POS, ITEM, SCORE, SHARD, USER, USER_NAME
 from tastemill.scratch import checkpointed
 
@@ -79,16 +80,14 @@ def catalog_coverage(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
     """The (user, title) pairs stored more than once, and how far their scores disagree."""
-    return (
-        ratings.groupBy(USER, ITEM)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(SCORE).alias("n_scores"),
-            F.min(SCORE).alias("min_score"),
-            F.max(SCORE).alias("max_score"),
-        )
-        .where(F.col("n_rows") > 1)
+    figures = (
+        F.count("*").alias("n_rows"),
+        F.count_distinct(SCORE).alias("n_scores"),
+        F.min(SCORE).alias("min_score"),
+        F.max(SCORE).alias("max_score"),
     )
+    pairs = per_key(ratings, USER, lambda rows: rows.groupBy(USER, ITEM).agg(*figures))
+    return pairs.where(F.col("n_rows") > 1)
 
 
 def completion_gaps(user_rows: DataFrame, entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.text import fill_missing, split_tokens
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group
+from tastemill.operators.skew import per_key
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import checkpointed
 
@@ -69,11 +70,14 @@ def rating_stats(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 def favourite_genres(ratings: DataFrame, titles: DataFrame, n: int = 3) -> DataFrame:
     """Each user's `n` most-rated genres, not counting the placeholder and the empty name."""
     real_genres = title_genres(titles).where(~F.col(GENRE).isin(NO_GENRE, ""))
-    tastes = (
-        lookup(ratings, real_genres, [ITEM])
-        .groupBy(USER, GENRE)
-        .agg(F.count("*").alias("n_ratings"), F.avg(SCORE).alias("mean_score"))
-    )
-    return top_per_group(tastes, [USER], [F.desc("n_ratings"), GENRE], n).select(
-        USER, "place", GENRE, "n_ratings", "mean_score"
-    )
+
+    def favourites(rows: DataFrame) -> DataFrame:
+        tastes = (
+            lookup(rows, real_genres, [ITEM])
+            .groupBy(USER, GENRE)
+            .agg(F.count("*").alias("n_ratings"), F.avg(SCORE).alias("mean_score"))
+        )
+        return top_per_group(tastes, [USER], [F.desc("n_ratings"), GENRE], n)
+
+    best = per_key(ratings, USER, favourites)
+    return best.select(USER, "place", GENRE, "n_ratings", "mean_score")

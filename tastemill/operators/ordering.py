@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
-from tastemill.operators.skew import hot_key_rows, hot_keys
+from tastemill.operators.skew import hot_key_rows, split_hot
 from tastemill.scratch import checkpointed
 
 SortKeys = Sequence[Column | str]
@@ -98,20 +98,18 @@ def with_descending_rank(
     `max_size` is a known bound on a group's rows, which can save looking for hot groups.
     """
     may_be_hot = max_size > hot_key_rows(rows.sparkSession)
-    hot = [row[group] for row in hot_keys(rows, [group]).collect()] if may_be_hot else []
-    is_hot = F.col(group).isin(hot)
+    ordinary_rows, hot_rows = split_hot(rows, group) if may_be_hot else (rows, None)
     by_value = Window.partitionBy(group).orderBy(F.desc(value))
     whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = rows.where(~is_hot).withColumns(
+    ordinary = ordinary_rows.withColumns(
         {
             size_name: F.count("*").over(whole_group),
             rank_name: F.rank().over(by_value).cast("long"),
         }
     )
-    if not hot:
+    if hot_rows is None:
         return ordinary
 
-    hot_rows = rows.where(is_hot)
     counts = hot_rows.groupBy(group, value).agg(F.count("*").alias("_n"))
     ranks = with_running_totals(counts, [F.desc(value)], {"_rows": F.col("_n")}, [group]).select(
         group,

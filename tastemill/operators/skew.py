@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = [row[key] for row in hot_keys(rows, [key]).collect()]
+    if not hot:
+        return rows, None
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(set(hot) - {None}))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`summarise(rows)`, for several aggregations or windows that all group by `key`.
+
+    Ordinary keys are shuffled once, after which no step needs another shuffle. Hot keys skip that,
+    and are thinned out by the partial aggregation of each step instead.
+    """
+    ordinary, hot = split_hot(rows, key)
+    summary = summarise(ordinary.repartition(key))
+    return summary if hot is None else summary.unionByName(summarise(hot))
+
+
 class Salting:
     """Splits the hot keys of one table into slices, and repeats their partner rows per slice.
 

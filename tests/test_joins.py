@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import BROADCAST_BYTES, Clustered, fits_broadcast, lookup, narrowed
-from tastemill.operators.skew import HOT_KEY_ROWS, hot_keys
+from tastemill.operators.skew import HOT_KEY_ROWS, hot_keys, per_key
 from tests.support import AT_SCALE, bag, configured, failing, frame, partition_sizes, plan_of
 
 UNMERGED = {**AT_SCALE, HOT_KEY_ROWS: 1000, "spark.sql.adaptive.enabled": "false"}
@@ -65,6 +65,15 @@ def test_hot_keys_are_bounded_by_the_number_of_tasks(spark):
         assert hot_keys(rows, ["key"]).count() == 16
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_summary_per_key_never_gathers_a_hot_key_in_one_task(spark, hot_key):
+    rows = with_hot_third(spark, hot_key).union(frame(spark, [(None,)], "key long"))
+    with configured(spark, UNMERGED):
+        assert max(partition_sizes(per_key(rows, "key", lambda part: part))) < 60_000 / 8
+        counts = per_key(rows, "key", lambda part: part.groupBy("key").count())
+        assert bag(counts) == bag(rows.groupBy("key").count())
+
+
 def test_clustered_rows_are_joined_to_their_own_totals_without_a_shuffle(spark):
     facts = spark.range(1000).select((F.col("id") % 100).alias("key"))
     with configured(spark, UNMERGED), Clustered(facts, ["key"]) as clustered:

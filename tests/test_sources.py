@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import itertools
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
@@ -128,7 +129,8 @@ def test_a_created_table_is_replaced_only_on_request(spark, tables, warehouse):
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    folder = spark.conf.get("spark.checkpoint.dir", None) or scratch.shared_folder(spark)
+    address = spark.conf.get("spark.checkpoint.dir", None) or scratch.shared_folder(spark)
+    folder = urlparse(address).path
     assert all(folder in file for file in scratch.staged(spark.range(3)).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()
 
