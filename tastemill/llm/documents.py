@@ -56,10 +56,10 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Dat
     """The columns that `boxed` set aside, then `results`, which replace any of the same name."""
     results = results or {}
     kept = [name for name in rows.schema[ROW].dataType.names if name.lower() not in results]
-    return rows.select(
-        *[F.col(ROW)[name].alias(name) for name in kept],
-        *[column.alias(name) for name, column in results.items()],
-    )
+    # The results are computed first, or a restored column could be taken for a working one.
+    computed = F.struct([column.alias(name) for name, column in results.items()]).alias("results")
+    restored = F.struct([F.col(ROW)[name].alias(name) for name in kept]).alias("restored")
+    return rows.select(restored, computed).select("restored.*", "results.*")
 
 
 def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

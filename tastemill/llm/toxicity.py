@@ -1,7 +1,8 @@
 """Toxic passages and documents, found by maximum-scoring segment search.
 
 1. Each word gets the log-odds of its rate in toxic against clean documents, under a Dirichlet prior
-   that pulls rare words to zero.
+   that pulls rare words to zero. Among very many words some look toxic by chance, so words of about
+   equal log-odds form a grade, and score what that grade proves to be worth on left-out examples.
 2. One scan of a text finds all of its maximal-scoring segments.
 3. In clean text of n words, the number of segments that score x or more is about
    `rate * n * exp(-decay * x)`, so the best one follows a Gumbel law (Karlin and Altschul, 1990).
@@ -9,7 +10,7 @@
    the document's length, so a long text is not suspected just for being long.
 4. The significant segments add up to a document's evidence, and a logistic curve makes it a score.
 
-Steps 3 and 4 are fitted with each example left out of the word counts, as a new text would be.
+For all of this, each example is scored without its own words in the counts, as a new text would be.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -35,6 +37,7 @@ TOXIC = "toxic"
 
 _COPY_SHINGLE_WORDS = 5
 _WORDS_AT_ONCE = 400_000
+_GRADES_PER_UNIT = 4
 # The logistic curve is fitted on a histogram of log(1 + evidence) with this many bins per unit.
 _BINS_PER_UNIT = 64
 # Intercept and slope that the curve keeps where the examples say little.
@@ -51,10 +54,14 @@ class ToxicityRule:
     """
 
     prior_documents: float = 10.0
-    min_log_odds: float = 1.0
+    min_log_odds: float = 1.5
     max_words: int = 200_000
     significance: float = 0.05
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) <= 0:
+            raise ValueError(f"all settings must be positive, got {self}")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -195,28 +202,38 @@ def _lexicons(counts: DataFrame, n_toxic: int, n_clean: int, rule: ToxicityRule)
     """The lexicon for new texts, then as a clean and as a toxic example sees it without itself."""
     toxic_prior = rule.prior_documents * n_toxic / (n_toxic + n_clean)
     clean_prior = rule.prior_documents - toxic_prior
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
 
-    def log_odds(less_toxic: int, less_clean: int) -> Column:
-        toxic = F.greatest(F.col("in_toxic") - less_toxic, F.lit(0))
-        clean = F.greatest(F.col("in_clean") - less_clean, F.lit(0))
+    def log_odds(toxic: Column, clean: Column) -> Column:
         return F.log1p(toxic / toxic_prior) - F.log1p(clean / clean_prior)
 
-    views = {"for_new": log_odds(0, 0), "for_clean": log_odds(0, 1), "for_toxic": log_odds(1, 0)}
+    def grade(*seen: Column) -> Column:
+        estimate = log_odds(*[F.greatest(n, F.lit(0)) for n in seen])
+        return F.greatest(F.floor(estimate * _GRADES_PER_UNIT), F.lit(0))
+
+    views = grade(in_toxic, in_clean), grade(in_toxic, in_clean - 1), grade(in_toxic - 1, in_clean)
+    sightings = counts.select(views[1].alias("grade"), F.lit(0).alias("in_toxic"), in_clean).union(
+        counts.select(views[2], in_toxic, F.lit(0))
+    )
+    held = dict(sightings.groupBy("grade").agg(log_odds(F.sum(in_toxic), F.sum(in_clean))).collect())
+
+    @cache
+    def score(word_grade: int) -> float:
+        return max((held[lower] for lower in held if 0 < lower <= word_grade), default=0.0)
+
+    lowest = min((known for known in held if score(known) >= rule.min_log_odds), default=math.inf)
     telling = (
-        counts.withColumns(views)
-        .where(F.col("for_clean") >= rule.min_log_odds)
-        .orderBy(F.desc("for_new"), "word")
-        .limit(rule.max_words)
-        .collect()
+        counts.where(views[1] >= lowest)
+        .select("word", F.array(*views).alias("grades"))
+        .orderBy(F.desc("grades"), "word")
+        .take(rule.max_words)
     )
     # All other words are pooled into one, whose log-odds make a segment fade between its hits.
-    listed = [row for row in telling if row.for_new >= rule.min_log_odds]
-    other_toxic = n_toxic - sum(row.in_toxic for row in listed)
-    other_clean = n_clean - sum(row.in_clean for row in listed)
-    background = math.log1p(other_toxic / toxic_prior) - math.log1p(other_clean / clean_prior)
+    pooled = counts.where(views[0] < lowest).agg(log_odds(F.sum(in_toxic), F.sum(in_clean)))
+    background = pooled.first()[0]
     return [
-        Lexicon({r.word: r[view] for r in telling if r[view] >= rule.min_log_odds}, background)
-        for view in views
+        Lexicon({word: score(of[view]) for word, of in telling if of[view] >= lowest}, background)
+        for view in range(len(views))
     ]
 
 

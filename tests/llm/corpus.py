@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import struct
+import zlib
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import cache
 
@@ -16,6 +18,8 @@ from tastemill.llm.tokenizing import tokenizer_file
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, source string"
+LABELS = "doc_id long, toxic int"
+INSULTS = ["grubwit", "snarkle", "dolthop", "vexnoggin"]
 
 ODD_TEXTS = [
     None,
@@ -53,6 +57,14 @@ def prose(seed: int, n_words: int) -> str:
     )
 
 
+def insulting(seed: int, n_words: int) -> str:
+    """Prose in which about every fiftieth word is an insult."""
+    words, chance = prose(seed, n_words).split(), random.Random(seed)
+    for place in chance.sample(range(n_words), 2 + n_words // 50):
+        words[place] = chance.choice(INSULTS)
+    return " ".join(words)
+
+
 def odd_rows() -> list[tuple]:
     """Documents with awkward texts, a very long one, null and extreme ids, and repeated rows."""
     sources = ["web", None, "", "Books", "émoi"]
@@ -97,3 +109,23 @@ def library_ids(name: str, text: str | None) -> list[int]:
 def id_bytes(ids: Iterable[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
     return b"".join(struct.pack("<I", id_) for id_ in ids)
+
+
+def checked_sequences(packed, rule):
+    """The lengths within each sequence, after checking offsets and capacities."""
+    sequences = defaultdict(list)
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == sum(sequences[row.sequence_id])
+        sequences[row.sequence_id].append(row.length)
+    for lengths in sequences.values():
+        used = sum(lengths), len(lengths), sum(length**2 for length in lengths)
+        assert all(amount <= capacity for amount, capacity in zip(used, rule.capacities))
+    return list(sequences.values())
+
+
+def expected_pieces(doc_id, text):
+    """(id, piece, start, length, checksum) of a text's pieces, the remainder first."""
+    ids = [*library_ids("byte_bpe_50k.json", text), 0]
+    ends = list(range(len(ids), 0, -2048))[::-1]
+    for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+        yield doc_id, piece, start, end - start, zlib.crc32(id_bytes(ids[start:end]))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import random
-import zlib
-from collections import defaultdict
 
 import pytest
 
 from tastemill.llm import queries
 from tastemill.llm.packing import PackingRule, assemble, cut_pieces, pack
-from tests.llm.corpus import id_bytes, library_ids, stored_rows, with_clashing_columns
+from tests.llm.corpus import (
+    checked_sequences,
+    expected_pieces,
+    id_bytes,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import bag, frame
 
 TOKENS = "doc_id long, ids binary"
@@ -22,26 +26,6 @@ def pieces_of(spark, lengths):
     return frame(spark, rows, "doc_id long, piece int, length long")
 
 
-def checked_sequences(packed, rule):
-    """The lengths within each sequence, after checking offsets and capacities."""
-    sequences = defaultdict(list)
-    for row in sorted(packed, key=lambda row: row.offset):
-        assert row.offset == sum(sequences[row.sequence_id])
-        sequences[row.sequence_id].append(row.length)
-    for lengths in sequences.values():
-        used = sum(lengths), len(lengths), sum(length**2 for length in lengths)
-        assert all(amount <= capacity for amount, capacity in zip(used, rule.capacities))
-    return list(sequences.values())
-
-
-def expected_pieces(doc_id, text):
-    """(id, piece, start, length, checksum) of a text's pieces, the remainder first."""
-    ids = [*library_ids("byte_bpe_50k.json", text), 0]
-    ends = list(range(len(ids), 0, -2048))[::-1]
-    for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-        yield doc_id, piece, start, end - start, zlib.crc32(id_bytes(ids[start:end]))
-
-
 def test_only_long_documents_are_cut_and_the_remainder_comes_first(spark):
     rows = [(n, id_bytes(range(n))) for n in (0, 1, 4, 5, 8)] + [(9, None)]
     assert bag(cut_pieces(frame(spark, rows, TOKENS), PackingRule(tokens=4))) == bag(
