@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, rank: int) -> Column:
-    """The dot product of two arrays of length `rank`, in double precision."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
+def dot(left: str, right: str, rank: int, start: int = 0) -> Column:
+    """The dot product of `rank` places of two arrays from `start` on, in double precision."""
+    places = range(start, start + rank)
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in places))
 
 
 def norm(vector: str, rank: int) -> Column:

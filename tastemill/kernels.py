@@ -1,11 +1,12 @@
-"""The three NumPy routines that run inside Spark tasks, each on a block of bounded size.
+"""NumPy routines that run inside Spark tasks, each on a block of bounded size.
 
-They are the only Python in any data path. The module imports nothing else of this package and is
-pickled by value, so executors need NumPy and Arrow but not the package itself.
+The module imports nothing else of this package and is pickled by value, so executors need NumPy and
+Arrow but not the package itself.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -16,8 +17,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MATCHES = pa.schema({"query": "int64", "place": "int32", "candidate": "int64", "dot": "float64"})
+MASK_MATCHES = pa.schema(
+    dict.fromkeys(["mask", "audience", "other_id", "other_audience", "n_shared"], "int64")
+)
 
 _TOLERANCE = 1e-9
+_BLOCK_PIVOTS = 6
 _QUERIES_AT_ONCE = 32
 _IDS_AT_ONCE = 2**22
 _PRODUCTS_AT_ONCE = 2**19
@@ -69,31 +74,65 @@ def _shortlist(products: np.ndarray, n: int, to_beat: np.ndarray) -> tuple[np.nd
 
 
 def non_negative_ridge(moments: pa.Array, penalties: pa.Array, rank: int) -> pa.Array:
+    """`ridge_weights` for Arrow arrays, in single precision."""
+    weights = ridge_weights(_matrix(moments), penalties.to_numpy(), rank)
+    return float_lists(weights)
+
+
+def ridge_weights(moments: np.ndarray, penalties: np.ndarray, rank: int) -> np.ndarray:
     """Solve many small ridge regressions under the condition that no weight is negative.
 
-    A row of `moments` is the upper triangle of the summed outer products of (inputs, target).
-    Murty's principal pivoting is exact and ends, because every system is positive definite.
+    A row of `moments` is the upper triangle of the summed outer products of (inputs, target). This
+    is principal pivoting. The first steps switch all wrong weights at once, which settles nearly
+    every row. Murty's rule then switches one at a time, which is sure to end, because every system
+    is positive definite.
     """
+    cell = np.zeros((rank + 1, rank + 1), int)
     upper = np.triu_indices(rank + 1)
-    full = np.zeros((len(moments), rank + 1, rank + 1))
-    full[:, upper[0], upper[1]] = full[:, upper[1], upper[0]] = _matrix(moments)
-    gram = full[:, :rank, :rank] + penalties.to_numpy()[:, None, None] * np.eye(rank)
-    target = full[:, :rank, rank:]
+    cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
+    gram = moments.take(cell[:rank, :rank], axis=1) + penalties[:, None, None] * np.eye(rank)
+    target = moments.take(cell[:rank, rank:], axis=1)
 
     weights = np.zeros_like(target)
-    free = np.ones(target.shape, dtype=bool)
-    open_rows = np.arange(len(moments))
-    while len(open_rows):
-        system, wanted, is_free = gram[open_rows], target[open_rows], free[open_rows]
-        restricted = np.where(is_free & is_free.transpose(0, 2, 1), system, np.eye(rank))
-        weights[open_rows] = solution = np.linalg.solve(restricted, wanted * is_free)
-        pull = wanted - system @ solution
-        wrong = np.where(is_free, solution < 0, pull > _TOLERANCE * (1 + np.abs(wanted)))[:, :, 0]
-        unsolved = wrong.any(axis=1)
-        open_rows = open_rows[unsolved]
-        free[open_rows, wrong[unsolved].argmax(axis=1), 0] ^= True
-    offsets = np.arange(0, weights.size + 1, rank, dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.abs(weights).astype(np.float32).ravel())
+    free, rows, system = np.ones(target.shape, bool), np.arange(len(moments)), gram
+    for step in itertools.count():
+        weights[rows] = solution = np.linalg.solve(system, target * free)
+        pull = target - gram @ solution
+        wrong = np.where(free, solution < 0, pull > _TOLERANCE * (1 + np.abs(target)))
+        if step >= _BLOCK_PIVOTS:
+            wrong &= wrong.cumsum(axis=1) == 1
+        if not len(left := np.flatnonzero(wrong.any(axis=1))):
+            return np.abs(weights[:, :, 0])
+        rows, gram, target, free = rows[left], gram[left], target[left], (free ^ wrong)[left]
+        system = np.where(free & free.transpose(0, 2, 1), gram, np.eye(rank))
+
+
+def float_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists of single-precision numbers."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def best_by_masks(profiles: pa.Table, partners: pa.Table, n: int) -> pa.Table:
+    """For each `mask` and `audience` of a tile, the `n` most similar partners that share a bit.
+
+    Similarity is the shared bits over the joint audience, and ties go to the lower `other_id`.
+    """
+    partners = partners.sort_by("other_id")
+    ids, masks, audiences = (partners[name].to_numpy() for name in ("other_id", "mask", "audience"))
+    found = [MASK_MATCHES.empty_table()]
+    for some in profiles.to_batches(_QUERIES_AT_ONCE) if len(partners) else ():
+        mask, audience = some["mask"].to_numpy(), some["audience"].to_numpy()
+        shared = np.bitwise_count(mask[:, None] & masks).astype(np.int64)
+        similarity = shared / (audience[:, None] + audiences - shared)
+        floor = np.partition(similarity, max(len(ids) - n, 0))[:, max(len(ids) - n, 0), None]
+        rows, columns = np.nonzero((similarity >= floor) & (shared > 0))
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((-similarity[rows, columns], rows))[place < n]
+        rows, columns = rows[best], columns[best]
+        ends = [mask[rows], audience[rows], ids[columns], audiences[columns]]
+        found.append(pa.table([*ends, shared[rows, columns]], schema=MASK_MATCHES))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,156 +1,125 @@
-"""Running MLlib's non-negative ALS on an indexed rating matrix of any size and skew."""
+"""Non-negative alternating least squares: one exact algorithm for any size and any skew.
+
+Users start from positive vectors hashed from their id and the seed. Each iteration sets all titles
+and then all users to the non-negative vector with the least squared error plus `reg_param` times
+their number of rows times its squared length.
+
+Repeated rows are collapsed to pairs, and each pair is placed once, in the block of its user. From
+then on only vectors and summed normal equations move. Sums can be split anywhere, so a hot title is
+spread over all blocks of users. A hot user's pairs go to the blocks of their titles instead, and
+are summed the other way. Placement changes a result by rounding at most.
+"""
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import elementwise
-from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
-from tastemill.operators.skew import hot_key_rows, shuffle_partitions
-from tastemill.schemas import SCORE
-from tastemill.scratch import shared_folder, staged
+from tastemill.concurrency import map_jobs
+from tastemill.models.als_blocks import FACTORS, MESSAGES, PACKED, Block, Fit, pack
+from tastemill.operators.cohort import NUM_ITEMS, user_counts
+from tastemill.operators.joins import lookup
+from tastemill.operators.skew import hot_key_rows, tasks_for
+from tastemill.operators.splits import FOLD
+from tastemill.schemas import ITEM, SCORE, USER
+from tastemill.scratch import checkpointed, stored
 from tastemill.settings import AlsSetting
+from tastemill.sources.reports import report_rows
 
 FEATURES = "features"
 
-_LOG = logging.getLogger(__name__)
-_MAX_RESTARTS = 15
-# ALS cuts the matrix into blocks x blocks cells. A task holds one block's ratings in memory, and
-# one buffer per cell while it deals the ratings out.
-_MIN_ROWS_PER_CELL = 25_000
-_ROWS_PER_BLOCK = 5_000_000
-_MAX_BLOCKS = 2_000
-# However few blocks there are, an id with more than this share of the rows counts as heavy.
-_HEAVY_SHARE = 0.25
-
+# A block's time and memory follow its rows times the moments per id.
+_MIN_CELLS_PER_BLOCK = 2**21
+_MAX_CELLS_PER_BLOCK = 2**25
+_ITERATIONS_PER_CHECKPOINT = 5
+_NO_FOLD = -1
 
-class RatingMatrix:
-    """Ratings under `user_index` and `item_index`, prepared once for any number of fits.
 
-    The rows are any part of those that `index` was made from. With several `copies` they are that
-    many separate matrices, in which id i of copy c has the index i * copies + c. Copies share no
-    user and no title, so one run of ALS fits each of them on its own.
+def factorize(
+    ratings: DataFrame, settings: Sequence[AlsSetting], folds: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Fit settings with the same `max_iter` in one run, on ratings without nulls.
 
-    A vector is sent to every block that needs it, so the matrix is cut no finer than it takes to
-    bound a task's memory and to fill the session's shuffle partitions with `fits_at_once` fits.
+    Gives the users and the titles, each with `n_rows` and the vectors of all settings joined as
+    `features`. With `folds`, the ratings have a `fold` column, and every id gets a row per `fold`
+    that was fitted on its rows of all other folds, if it has any.
     """
-
-    def __init__(
-        self, indexed: DataFrame, index: MatrixIndex, copies: int = 1, fits_at_once: int = 1
-    ) -> None:
-        spark = indexed.sparkSession
-        if max(index.users.size, index.items.size) * copies >= 2**31:
-            raise OverflowError(f"{copies} copies of the matrix do not fit 32-bit indexes")
-        n_rows = index.users.n_rows
-        tasks = shuffle_partitions(spark) / (copies * fits_at_once)
-        blocks_per_copy = min(_blocks_for(n_rows, tasks), _MAX_BLOCKS // copies)
-        self._indexed, self._copies, self._blocks = indexed, copies, blocks_per_copy * copies
-
-        heavy_from = max(hot_key_rows(spark), n_rows * min(1 / blocks_per_copy, _HEAVY_SHARE))
-        self._users, self._items = (
-            _StandIns(column, dictionary.count_above(heavy_from) * copies, self._blocks)
-            for column, dictionary in ((USER_INDEX, index.users), (ITEM_INDEX, index.items))
-        )
-        self._rows = indexed.select(self._users.deal(), self._items.deal(), SCORE)
-        if self._users.n_heavy or self._items.n_heavy:
-            # Dealing depends on row order, so it is stored before anything is shuffled by it.
-            self._rows = staged(self._rows)
-        self._is_empty = self._rows.isEmpty()
-        # ALS cuts its own lineage only if the session has a checkpoint folder.
-        shared_folder(spark)
-
-    def factorize(self, setting: AlsSetting) -> tuple[DataFrame, DataFrame]:
-        """The `features` by `user_index` and by `item_index`. Without rows both are empty.
-
-        MLlib starts from random user vectors of either sign. If one user outweighs the others on
-        every title and starts negative, all factors become zero and stay so. A copy that ends
-        like that is fitted again from the next seed.
-        """
-        if self._is_empty:
-            nothing = self._rows.withColumn(FEATURES, F.lit(None).cast("array<float>"))
-            return nothing.select(USER_INDEX, FEATURES), nothing.select(ITEM_INDEX, FEATURES)
-        users, items = self._run(setting)
-        for seed in range(setting.seed + 1, setting.seed + 1 + _MAX_RESTARTS):
-            if not (collapsed := self._collapsed_copies(items)):
-                break
-            _LOG.warning("%s ended with all factors zero; trying seed %d", setting, seed)
-            new_users, new_items = self._run(replace(setting, seed=seed))
-            users = self._with_copies(users, new_users, USER_INDEX, collapsed)
-            items = self._with_copies(items, new_items, ITEM_INDEX, collapsed)
-        return users, items
-
-    def _collapsed_copies(self, items: DataFrame) -> set[int]:
-        """The copies that have a positive score but no positive factor."""
-
-        def copies_in(rows: DataFrame) -> set[int]:
-            return set(rows.agg(F.collect_set(F.col(ITEM_INDEX) % self._copies)).first()[0])
-
-        fitted = copies_in(items.where(F.array_max(FEATURES) > 0))
-        if len(fitted) == self._copies:
-            return set()
-        return copies_in(self._indexed.where(F.col(SCORE) > 0)) - fitted
-
-    def _with_copies(self, old: DataFrame, new: DataFrame, key: str, copies: set[int]) -> DataFrame:
-        is_new = (F.col(key) % self._copies).isin(copies)
-        return old.where(~is_new).union(new.where(is_new))
-
-    def _run(self, setting: AlsSetting) -> tuple[DataFrame, DataFrame]:
-        fitted = ALS(
-            userCol=USER_INDEX,
-            itemCol=ITEM_INDEX,
-            ratingCol=SCORE,
-            nonnegative=True,
-            rank=setting.rank,
-            regParam=setting.reg_param,
-            maxIter=setting.max_iter,
-            seed=setting.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-        ).fit(self._rows)
-        return (
-            self._users.reunite(fitted.userFactors, setting.rank),
-            self._items.reunite(fitted.itemFactors, setting.rank),
+    (iterations,) = {setting.max_iter for setting in settings}
+    left_out = range(folds) or [_NO_FOLD]
+    fits = [Fit(s.rank, s.reg_param, s.seed, fold) for fold in left_out for s in settings]
+    rows = stored(ratings.select(USER, ITEM, SCORE, (F.col(FOLD) if folds else F.lit(0)).alias(FOLD)))
+
+    with ExitStack() as caches:
+        users, titles = _sides(rows, fits, caches)
+        to_titles = users.run(Block.opening, report_rows(rows.sparkSession, [], MESSAGES))
+        for iteration in range(1, iterations + 1):
+            if iteration == iterations or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                to_titles = checkpointed(to_titles)
+            to_users = titles.run(Block.step, to_titles)
+            if iteration < iterations:
+                to_titles = users.run(Block.step, to_users)
+        fitted = users.factors(to_users), titles.factors(to_titles)
+        fitted = [side if folds else side.drop(FOLD) for side in fitted]
+        return tuple(map_jobs(rows.sparkSession, checkpointed, fitted))
+
+
+class _Side:
+    """The blocks of the users or of the titles. They are cached, and rebuilt from `rows` if lost."""
+
+    def __init__(self, rows: DataFrame, own: str, partner: str, n: int, fits: Sequence[Fit]):
+        self._own, self._n_blocks, self._fits = own, n, fits
+        pairs = rows.groupBy(F.col(own).alias("own"), F.col(partner).alias("partner"), FOLD).agg(
+            F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
         )
-
-
-def _blocks_for(n_rows: int, tasks: float) -> int:
-    for_speed = min(max(tasks, 2), math.sqrt(n_rows / _MIN_ROWS_PER_CELL))
-    return math.ceil(max(1, for_speed, n_rows / _ROWS_PER_BLOCK))
-
-
-@dataclass(frozen=True)
-class _StandIns:
-    """Spreads the first `n_heavy` indexes, each of which has more rows than a whole block should.
-
-    ALS keeps all rows of an id in one task. So a heavy id's rows are dealt at random to one
-    stand-in per block, numbered -1, -2... Each is a very large part of the same ratings and the
-    penalty grows with the row count, so all reach nearly the same vector. The id gets their mean.
-    """
-
-    column: str
-    n_heavy: int
-    blocks: int
-
-    def deal(self) -> Column:
-        """The index itself, or for a heavy id one of its stand-ins."""
-        index = F.col(self.column)
-        if not self.n_heavy:
-            return index
-        lot = F.xxhash64(F.lit(self.column), F.monotonically_increasing_id())
-        stand_in = -1 - index * self.blocks - F.pmod(lot, F.lit(self.blocks)).cast("int")
-        return F.when(index < self.n_heavy, stand_in).otherwise(index).alias(self.column)
-
-    def reunite(self, factors: DataFrame, rank: int) -> DataFrame:
-        """The fitted vectors by index, with each heavy id in place of its stand-ins."""
-        factors, index = factors.toDF(self.column, FEATURES), F.col(self.column)
-        if not self.n_heavy:
-            return factors
-        mean = elementwise("avg", FEATURES, rank).cast("array<float>")
-        owner = ((-1 - index) / self.blocks).cast("int")
-        return factors.where(index >= 0).union(factors.where(index < 0).groupBy(owner).agg(mean))
+        ids = {name: F.col(name).cast("long") for name in ("own", "partner")}
+        places = {"block": self._block_of(ids["own"]), "partner_block": self._block_of(ids["partner"])}
+        # Packing hides the partitioning from Spark. Stating it again spares every step a shuffle.
+        packed = self._by_block(pairs.withColumns(ids | places)).applyInArrow(pack, PACKED)
+        self.blocks = packed.repartitionById(n, "block").persist()
+
+    def run(
+        self, method: Callable[[Block], pa.Table], inbox: DataFrame, schema: str = MESSAGES
+    ) -> DataFrame:
+        """Deliver the messages, and call the method of every block."""
+        fits = self._fits
+
+        def call(key: tuple, packed: pa.Table, messages: pa.Table) -> pa.Table:
+            return method(Block(key[0].as_py(), packed, messages, fits))
+
+        return self.blocks.groupBy("block").cogroup(self._by_block(inbox)).applyInArrow(call, schema)
+
+    def factors(self, inbox: DataFrame) -> DataFrame:
+        """The vectors that follow from the messages, as rows."""
+        return self.run(Block.factors, inbox, FACTORS).withColumnRenamed("id", self._own)
+
+    def _block_of(self, id_: Column) -> Column:
+        return F.pmod(F.xxhash64(id_), F.lit(self._n_blocks)).cast("int")
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._n_blocks, "block").groupBy("block")
+
+
+def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:
+    spark = rows.sparkSession
+    counts = user_counts(rows)
+    is_hot = F.col(NUM_ITEMS) > hot_key_rows(spark)
+    n_rows, n_hot = counts.agg(F.sum(NUM_ITEMS), F.count_if(is_hot)).first()
+    if n_hot:
+        hot = checkpointed(counts.where(is_hot).select(USER))
+        of_users, of_titles = (lookup(rows, hot, [USER], how, n_hot) for how in ("anti", "semi"))
+    else:
+        of_users, of_titles = rows, rows.limit(0)
+
+    cells = (n_rows or 0) * sum(fit.n_moments for fit in fits)
+    n = max(tasks_for(spark, cells, _MIN_CELLS_PER_BLOCK), math.ceil(cells / _MAX_CELLS_PER_BLOCK))
+    sides = _Side(of_users, USER, ITEM, n, fits), _Side(of_titles, ITEM, USER, n, fits)
+    for side in sides:
+        caches.callback(side.blocks.unpersist)
+    # Spark relies on the partitioning of a cached table only once the cache is filled.
+    map_jobs(spark, lambda side: side.blocks.count(), sides)
+    return sides

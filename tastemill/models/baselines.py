@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.scores import clamp, rmse
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup_each
 from tastemill.operators.splits import Holdout
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import checkpointed
@@ -55,5 +55,6 @@ def _test_rows_with_means(holdout: Holdout) -> DataFrame:
     train = holdout.train
     overall = train.agg(F.avg(SCORE)).first()[0]
     rows = holdout.test.withColumn("global_mean", F.lit(overall).cast("double"))
-    rows = lookup(rows, mean_scores(train, USER, "user_mean"), [USER], "left")
-    return lookup(rows, mean_scores(train, ITEM, "item_mean"), [ITEM], "left")
+    means = {USER: "user_mean", ITEM: "item_mean"}
+    sides = [(mean_scores(train, key, name), [key]) for key, name in means.items()]
+    return lookup_each(rows, sides, "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from tastemill.concurrency import map_jobs
 from tastemill.functions.scores import clamp
 from tastemill.functions.vectors import dot
-from tastemill.models.als import FEATURES, RatingMatrix
+from tastemill.models.als import FEATURES, factorize
 from tastemill.operators.indexing import DENSE_INDEX, IdDictionary, MatrixIndex, by_kind
-from tastemill.operators.joins import lookup
-from tastemill.schemas import ITEM, USER
+from tastemill.operators.joins import lookup_each
+from tastemill.schemas import ITEM, ITEM_INDEX, SCORE, USER, USER_INDEX
 from tastemill.scratch import checkpointed
 from tastemill.settings import AlsSetting, TableNames
 from tastemill.sources.warehouse import Notes, Warehouse
 
 RAW_PREDICTION = "raw_prediction"
 PREDICTION = "prediction"
+USER_VECTOR = "user_vector"
+ITEM_VECTOR = "item_vector"
 MODEL_KEYS = ("kind", "id")
 
 
@@ -36,14 +39,22 @@ class FactorModel:
 
         Pairs with a user or title that was not fitted are dropped, or kept with null predictions.
         """
-        sides = {USER: self.users, ITEM: self.items}
-        scored = with_dot_product(pairs, sides, self.setting.rank, keep_unseen)
-        return scored.withColumn(PREDICTION, clamp(F.col(RAW_PREDICTION)))
+        raw = dot(USER_VECTOR, ITEM_VECTOR, self.setting.rank).alias(RAW_PREDICTION)
+        joined = with_vectors(pairs, self.users, self.items, "left" if keep_unseen else "inner")
+        return joined.select(*pairs.columns, raw).withColumn(PREDICTION, clamp(F.col(RAW_PREDICTION)))
+
+    def with_dictionaries(self, index: MatrixIndex) -> FactorModel:
+        """The same model with each id's `dense_index`, for readers that keep factors in arrays."""
+        users, items = (
+            side.join(ids.table.select(ids.column, DENSE_INDEX), ids.column)
+            for side, ids in ((self.users, index.users), (self.items, index.items))
+        )
+        return FactorModel(users, items, self.setting)
 
     def save(
         self, warehouse: Warehouse, name: str = TableNames.model, notes: Notes | None = None
     ) -> None:
-        """Publish factors, id dictionaries and setting in one step, as one table."""
+        """Publish the factors under their ids, any indexes, and the setting as one table."""
         notes = {**(notes or {}), "setting": asdict(self.setting)}
         warehouse.replace(name, by_kind(self.users, self.items), notes, MODEL_KEYS)
 
@@ -59,33 +70,44 @@ class FactorModel:
 
 
 def fit_model(ratings: DataFrame, setting: AlsSetting = AlsSetting()) -> FactorModel:
-    """Index and fit ratings that all have a user. Repeated rows count as often as they occur."""
-    index = MatrixIndex.fit(ratings)
-    return fit_indexed(index.apply(ratings), index, setting)
+    """Fit ratings that all have a user. Repeated rows count as often as they occur."""
+    return FactorModel(*factorize(ratings, [setting]), setting)
+
+
+def under_indexes(indexed: DataFrame) -> DataFrame:
+    """Indexed ratings with the indexes in place of the ids."""
+    return indexed.select(USER_INDEX, ITEM_INDEX, SCORE).toDF(USER, ITEM, SCORE)
 
 
 def fit_indexed(indexed: DataFrame, index: MatrixIndex, setting: AlsSetting) -> FactorModel:
-    """Fit rows that carry the indexes of `index`. Only the ids that occur in them get factors."""
+    """Fit rows by the indexes of `index`, and deliver the factors under the ids that they mean."""
 
     def under_ids(side: tuple[IdDictionary, DataFrame]) -> DataFrame:
-        dictionary, factors = side
-        joined = dictionary.table.join(factors.toDF(DENSE_INDEX, FEATURES), DENSE_INDEX)
-        return checkpointed(joined.select(*dictionary.table.columns, FEATURES))
+        ids, factors = side
+        joined = factors.withColumnRenamed(ids.column, DENSE_INDEX).join(
+            ids.table.drop("n_rows"), DENSE_INDEX
+        )
+        dense_index = F.col(DENSE_INDEX).cast("int")
+        return checkpointed(joined.select(ids.column, "n_rows", FEATURES, dense_index))
 
-    sides = zip((index.users, index.items), RatingMatrix(indexed, index).factorize(setting))
+    sides = zip((index.users, index.items), factorize(under_indexes(indexed), [setting]))
     return FactorModel(*map_jobs(indexed.sparkSession, under_ids, sides), setting)
 
 
-def with_dot_product(
-    pairs: DataFrame, sides: dict[str, DataFrame], rank: int, keep_unseen: bool = False
+def with_vectors(
+    pairs: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    how: str = "inner",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `raw_prediction`, given the user and the title vectors by the column that finds them.
+    """Add the `features` of each pair's user and title as `user_vector` and `item_vector`.
 
     Users come first. If either lookup has to shuffle the pairs it is that one, and they are then
     still narrow.
     """
-    joined = pairs
-    for name, (key, side) in zip(("_user", "_item"), sides.items(), strict=True):
-        vectors = side.select(key, F.col(FEATURES).alias(name))
-        joined = lookup(joined, vectors, [key], "left" if keep_unseen else "inner")
-    return joined.select(*pairs.columns, dot("_user", "_item", rank).alias(RAW_PREDICTION))
+    sides = [
+        (side.select(key, *also_on, F.col(FEATURES).alias(name)), [key, *also_on])
+        for side, key, name in ((users, USER, USER_VECTOR), (items, ITEM, ITEM_VECTOR))
+    ]
+    return lookup_each(pairs, sides, how)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tastemill import kernels
 from tastemill.functions.vectors import elementwise
 from tastemill.models.als import FEATURES
+from tastemill.models.als_blocks import neutral_factor
 from tastemill.models.factorization import FactorModel
 from tastemill.operators.joins import lookup
 from tastemill.schemas import ITEM, SCORE, USER
@@ -61,21 +62,29 @@ def with_moments(model: FactorModel, ratings: DataFrame) -> FactorModel:
 def updated_rows(model: FactorModel, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The new rows of the users and titles that further ratings touch, in a model with moments.
 
-    Users move first, against the titles as they were, then titles against the moved users. Earlier
-    ratings are not read again: until the next full fit, they keep the partner vectors of their
-    time. A rating counts for one side only if its other side has a vector by then.
+    Raters get a first guess from the titles as they were, or a neutral vector if all of theirs are
+    new. Titles are solved against those guesses, and raters against the moved titles, so every
+    rating counts for both of its sides. Earlier ratings are not read again: until the next full
+    fit, they keep the partner vectors of their time.
     """
     rank = model.setting.rank
-
-    def moved(own: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        added = checkpointed(_moments(ratings, key, partners, partner_key, rank))
-        earlier = lookup(own, added.select(key), [key], "semi").select(*added.columns)
+    raters, rated = (checkpointed(ratings.select(key).distinct()) for key in (USER, ITEM))
+    earlier = {
+        key: checkpointed(lookup(side, touched, [key], "semi").select(key, "n_rows", MOMENTS))
+        for key, side, touched in ((USER, model.users, raters), (ITEM, model.items, rated))
+    }
+
+    def moved(key: str, partners: DataFrame, partner_key: str) -> DataFrame:
+        moments = _moments(ratings, key, partners, partner_key, rank).union(earlier[key])
         summed = elementwise("sum", MOMENTS, len(_triangle(rank))).alias(MOMENTS)
-        totals = added.union(earlier).groupBy(key).agg(F.sum("n_rows").alias("n_rows"), summed)
+        totals = moments.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), summed)
         return checkpointed(_solve(totals, model.setting))
 
-    users = moved(model.users, USER, model.items, ITEM)
-    return users, moved(model.items, ITEM, users, USER)
+    neutral = F.lit([neutral_factor(rank)] * rank).cast("array<float>")
+    guesses = raters.join(moved(USER, model.items, ITEM), USER, "left")
+    guesses = checkpointed(guesses.select(USER, F.coalesce(FEATURES, neutral).alias(FEATURES)))
+    items = moved(ITEM, guesses, USER)
+    return moved(USER, items, ITEM), items
 
 
 def _triangle(rank: int) -> list[tuple[int, int]]:
@@ -100,8 +109,6 @@ def _moments(
 
 
 def _solve(moments: DataFrame, setting: AlsSetting) -> DataFrame:
-    if setting.reg_param <= 0:
-        raise ValueError("solving against fixed vectors needs a positive reg_param")
     rank = setting.rank
     solver = F.arrow_udf(
         lambda cells, penalties: kernels.non_negative_ridge(cells, penalties, rank), "array<float>"

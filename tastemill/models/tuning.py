@@ -1,26 +1,27 @@
 """Choosing a model setting by cross-validation.
 
 MLlib's `CrossValidator` reports only mean errors, runs its folds one after another and always
-refits. Here one run of ALS fits all folds of a setting, the settings run side by side, and each
-fold's error is kept.
+refits. Here one run of ALS over a single copy of the ratings fits all folds of several settings,
+and each fold's error is kept.
 """
 
 from __future__ import annotations
 
+import itertools
 import statistics
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.concurrency import map_jobs
 from tastemill.functions.scores import rmse
-from tastemill.models.als import RatingMatrix
-from tastemill.models.factorization import RAW_PREDICTION, with_dot_product
-from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
+from tastemill.functions.vectors import dot
+from tastemill.models.als import factorize
+from tastemill.models.factorization import ITEM_VECTOR, USER_VECTOR, with_vectors
 from tastemill.operators.splits import FOLD, with_fold
-from tastemill.schemas import SCORE
-from tastemill.scratch import staged
+from tastemill.schemas import ITEM, SCORE, USER
+from tastemill.scratch import stored
 from tastemill.settings import AlsSetting, Training
 from tastemill.sources.reports import report_rows
 
@@ -58,26 +59,31 @@ class GridResult:
         return report_rows(spark, rows, _REPORT)
 
 
-def cross_validate(indexed: DataFrame, index: MatrixIndex, training: Training) -> GridResult:
+def cross_validate(ratings: DataFrame, training: Training) -> GridResult:
     """Fit each setting of the grid without each fold, and measure its unclamped RMSE on that fold.
 
     All settings get the same folds. Rows whose user or title was not fitted are not scored.
     """
-    keys, folds = (USER_INDEX, ITEM_INDEX), list(range(training.folds))
-    rows = staged(with_fold(indexed, len(folds), training.seed).select(*keys, SCORE, FOLD))
-
-    # Each fold has its own copy of the matrix. A row validates that copy and trains the others.
-    in_copy = {key: F.col(key) * len(folds) + F.col(FOLD) for key in keys}
-    other_folds = F.explode(F.array_remove(F.lit(folds), F.col(FOLD))).alias(FOLD)
-    fitted_rows = rows.select(*keys, SCORE, other_folds).withColumns(in_copy)
-    at_once = min(training.fits_at_once, len(training.grid))
-    matrix = RatingMatrix(fitted_rows, index, len(folds), at_once)
-
-    def validate(setting: AlsSetting) -> list[float | None]:
-        sides = dict(zip(keys, matrix.factorize(setting)))
-        scored = with_dot_product(rows.withColumns(in_copy), sides, setting.rank)
-        errors = dict(scored.groupBy(FOLD).agg(rmse(F.col(SCORE), F.col(RAW_PREDICTION))).collect())
-        return [errors.get(fold) for fold in folds]
-
-    errors = map_jobs(rows.sparkSession, validate, training.grid, at_once)
-    return GridResult(dict(zip(training.grid, errors)), rows.count())
+    rows = stored(with_fold(ratings.select(USER, ITEM, SCORE), training.folds, training.seed))
+    errors = dict.fromkeys(training.grid)
+    for iterations in set(training.max_iters):
+        alike = [setting for setting in training.grid if setting.max_iter == iterations]
+        for start in range(0, len(alike), training.fits_at_once):
+            errors |= _fold_errors(rows, alike[start : start + training.fits_at_once], training.folds)
+    return GridResult(errors, rows.count())
+
+
+def _fold_errors(
+    rows: DataFrame, settings: Sequence[AlsSetting], folds: int
+) -> dict[AlsSetting, list[float | None]]:
+    starts = itertools.accumulate((setting.rank for setting in settings), initial=0)
+    errors = [
+        rmse(F.col(SCORE), dot(USER_VECTOR, ITEM_VECTOR, setting.rank, start))
+        for setting, start in zip(settings, starts)
+    ]
+    scored = with_vectors(rows, *factorize(rows, settings, folds), also_on=[FOLD])
+    by_fold = dict(scored.groupBy(FOLD).agg(F.array(*errors)).collect())
+    return {
+        setting: [by_fold[fold][place] if fold in by_fold else None for fold in range(folds)]
+        for place, setting in enumerate(settings)
+    }

@@ -6,33 +6,27 @@ instead of an array in one process, so it can hold any number of users.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup_each
 from tastemill.operators.ordering import with_position
-from tastemill.schemas import ITEM, USER
+from tastemill.schemas import ITEM, ITEM_INDEX, USER, USER_INDEX
 
 DENSE_INDEX = "dense_index"
-USER_INDEX = "user_index"
-ITEM_INDEX = "item_index"
 
 
 @dataclass(frozen=True)
 class IdDictionary:
-    """The `size` distinct values of `column`, in a `table` with `n_rows` and `dense_index`.
-
-    It was fitted on `n_rows` rows, of which the most frequent value has `max_rows`.
-    """
+    """The `size` distinct values of `column`, in a `table` with `n_rows` and `dense_index`."""
 
     column: str
     table: DataFrame
     size: int
-    n_rows: int
-    max_rows: int
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> IdDictionary:
@@ -40,24 +34,15 @@ class IdDictionary:
         present = rows.where(F.col(column).isNotNull())
         counts = present.groupBy(column).agg(F.count("*").alias("n_rows"))
         table = with_position(counts, [F.desc("n_rows"), F.col(column).cast("string")], DENSE_INDEX)
-        size, n_rows, max_rows = table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).first()
+        size = table.count()
         if size >= 2**31:
             raise OverflowError(f"the {size} values of {column} do not fit a 32-bit index")
         table = table.withColumn(DENSE_INDEX, F.col(DENSE_INDEX).cast("int"))
-        return cls(column, table, size, n_rows or 0, max_rows or 0)
-
-    def count_above(self, n_rows: float) -> int:
-        """How many ids have more than `n_rows` rows. They hold the first indexes."""
-        if self.max_rows <= n_rows:
-            return 0
-        return self.table.where(F.col("n_rows") > n_rows).count()
+        return cls(column, table, size)
 
     def apply(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's index as `name`. Null and unseen ids share the one extra index `size`."""
-        indexes = self.table.select(self.column, F.col(DENSE_INDEX).alias(name))
-        return lookup(rows, indexes, [self.column], "left", max_rows=self.size).select(
-            *rows.columns, F.coalesce(name, F.lit(self.size)).alias(name)
-        )
+        return _with_indexes(rows, {name: self})
 
 
 @dataclass(frozen=True)
@@ -75,7 +60,7 @@ class MatrixIndex:
 
     def apply(self, ratings: DataFrame) -> DataFrame:
         """Add `user_index` and `item_index`."""
-        return self.items.apply(self.users.apply(ratings, USER_INDEX), ITEM_INDEX)
+        return _with_indexes(ratings, {USER_INDEX: self.users, ITEM_INDEX: self.items})
 
 
 def by_kind(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,3 +70,13 @@ def by_kind(users: DataFrame, items: DataFrame) -> DataFrame:
         for kind, column, table in (("user", USER, users), ("item", ITEM, items))
     ]
     return stacked[0].unionByName(stacked[1])
+
+
+def _with_indexes(rows: DataFrame, dictionaries: Mapping[str, IdDictionary]) -> DataFrame:
+    sides = [
+        (ids.table.select(ids.column, F.col(DENSE_INDEX).alias(name)), [ids.column])
+        for name, ids in dictionaries.items()
+    ]
+    indexes = [F.coalesce(name, F.lit(ids.size)).alias(name) for name, ids in dictionaries.items()]
+    max_rows = max(ids.size for ids in dictionaries.values())
+    return lookup_each(rows, sides, "left", max_rows).select(*rows.columns, *indexes)

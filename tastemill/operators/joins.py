@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tastemill.operators.skew import Salting, tasks_for
 from tastemill.schemas import named
-from tastemill.scratch import checkpointed
+from tastemill.scratch import checkpointed, stored
 
 BROADCAST_BYTES = "spark.tastemill.broadcastBytes"
 
@@ -55,10 +55,29 @@ def lookup(
     `side` is read once to measure it and once to join it, so it should be stored or checkpointed.
     `max_rows` is a known bound on its rows, which can save the measuring.
     """
-    if fits_broadcast(side, max_rows):
-        return facts.join(F.broadcast(side), list(keys), how)
-    salting = Salting(facts, keys)
-    return salting.join(salting.spread(facts), side, how)
+    return lookup_each(facts, [(side, keys)], how, max_rows)
+
+
+def lookup_each(
+    facts: DataFrame,
+    sides: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """One `lookup` after the other, for sides with their keys, which are all columns of `facts`.
+
+    `facts` is computed once. If a side is too large to broadcast, it is stored first, and hot keys
+    are looked for in the stored rows.
+    """
+    is_small = [fits_broadcast(side, max_rows) for side, _ in sides]
+    joined = facts = facts if all(is_small) else stored(facts)
+    for (side, keys), small in zip(sides, is_small):
+        if small:
+            joined = joined.join(F.broadcast(side), list(keys), how)
+        else:
+            salting = Salting(facts, keys)
+            joined = salting.join(salting.spread(joined), side, how)
+    return joined
 
 
 def narrowed(side: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup_each
 from tastemill.schemas import ITEM, USER
 from tastemill.scratch import checkpointed, staged
 
@@ -29,20 +29,16 @@ def k_core(ratings: DataFrame, k: int = 5, margin: int = 30) -> DataFrame:
     pairs = staged(ratings.select(USER, ITEM).distinct())
     degrees = _degrees(pairs)
     while not all(_below(degrees, side, k).isEmpty() for side in degrees):
-        links = pairs
+        few = [(_below(degrees, side, k + margin), [side]) for side in degrees]
+        links = _cascade(lookup_each(pairs, few), k)
+        leaving = []
         for side in degrees:
-            links = lookup(links, _below(degrees, side, k + margin), [side])
-        links = _cascade(links, k)
-        for side in degrees:
-            sparse = _below(degrees, side, k).select(side)
             pulled_out = links.where(F.col(_IS_OUT[side])).select(side)
-            pairs = lookup(pairs, sparse.union(pulled_out), [side], "anti")
-        pairs = staged(pairs)
+            leaving.append((_below(degrees, side, k).select(side).union(pulled_out), [side]))
+        pairs = staged(lookup_each(pairs, leaving, "anti"))
         degrees = _degrees(pairs)
 
-    core = ratings
-    for side, survivors in degrees.items():
-        core = lookup(core, survivors, [side])
+    core = lookup_each(ratings, [(survivors, [side]) for side, survivors in degrees.items()])
     return core.select(*ratings.columns, *_DEGREE.values())
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType, StructType
 USER = "user_id"
 ITEM = "anime_id"
 SCORE = "score"
+USER_INDEX = "user_index"
+ITEM_INDEX = "item_index"
 STATUS = "status"
 USER_NAME = "user_name"
 FILE_POS = "file_pos"
@@ -73,6 +75,7 @@ TITLE_EXPORT = declare(
 )
 USERS = declare(user_id="long", user_name="string", user_url="string")
 RATINGS = declare(user_id="long", anime_id="long", score="integer")
+ORDER_LINES = declare(l_orderkey="long", l_partkey="long", l_quantity="double")
 TEXT_LINES = declare(file_name="string", line_no="long", line="string")
 
 # For each declared type, the other types that convert to it without losing a value.

@@ -5,6 +5,7 @@ Everything is written below the shared folder that the cluster names in `spark.c
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SETUP = threading.Lock()
+_SCAN_STEP = re.compile(r"\W*(Project|Filter|Union|Relation|LogicalRDD|LocalRelation|Range)\b")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +57,9 @@ def staged(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` for reading several times: as they are if they only scan stored data, else staged."""
+    steps = rows._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    return rows if all(map(_SCAN_STEP.match, steps)) else staged(rows)

@@ -5,7 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import BROADCAST_BYTES, Clustered, fits_broadcast, lookup, narrowed
+from tastemill.operators.joins import (
+    BROADCAST_BYTES,
+    Clustered,
+    fits_broadcast,
+    lookup,
+    lookup_each,
+    narrowed,
+)
 from tastemill.operators.skew import HOT_KEY_ROWS, hot_keys, per_key
 from tests.support import AT_SCALE, bag, configured, failing, frame, partition_sizes, plan_of
 
@@ -25,6 +32,22 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
     assert bag(lookup(facts, side, ["key"], how)) == bag(facts.join(side, "key", how))
 
 
+@pytest.mark.parametrize("together", [False, True])
+def test_two_lookups_without_a_broadcast_compute_their_input_once(spark, together):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(900).selectExpr("id % 3 AS a", "id % 50 AS b")
+    facts, sides = rows.mapInArrow(counted, rows.schema), [(spark.range(50).toDF(k), [k]) for k in "ab"]
+    with configured(spark, AT_SCALE):
+        joined = lookup_each(facts, sides) if together else lookup(lookup(facts, *sides[0]), *sides[1])
+        assert joined.count() == n_computed.value == 900
+
+
 def test_long_values_count_against_the_broadcast_limit(spark):
     with configured(spark, {BROADCAST_BYTES: 1000}):
         assert fits_broadcast(frame(spark, [("short",)], "v string"))

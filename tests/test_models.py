@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.functions.scores import rmse
-from tastemill.models.als import RatingMatrix
+from tastemill.models import als
+from tastemill.models.als_blocks import neutral_factor, start_vectors
 from tastemill.models.alternating import fit_biases
 from tastemill.models.factorization import FactorModel, fit_model
 from tastemill.models.fold_in import fold_in, updated_rows, with_moments
 from tastemill.models.tuning import GridResult
-from tastemill.operators.indexing import MatrixIndex
 from tastemill.operators.skew import HOT_KEY_ROWS
 from tastemill.operators.splits import hold_out, with_fold
 from tastemill.plans.training import search_grid, train_and_evaluate
@@ -60,6 +61,17 @@ def best_non_negative(vectors, scores, reg_param):
     return min(feasible, key=lambda w: ((inputs @ w - scores) ** 2).sum() + penalty * w @ w)
 
 
+def plain_als(rows, setting):
+    """Users and titles by the definition, one id and one row at a time."""
+    ids = sorted({user for user, *_ in rows})
+    sides = [dict(zip(ids, start_vectors(np.array(ids), setting.rank, setting.seed))), {}]
+    for own in [1, 0] * setting.max_iter:
+        for key in {row[own] for row in rows}:
+            rated = [(sides[1 - own][row[1 - own]], row[2]) for row in rows if row[own] == key]
+            sides[own][key] = best_non_negative(*zip(*rated), setting.reg_param)
+    return sides
+
+
 def test_predictions_are_clamped_dot_products_and_unseen_ids_are_dropped(spark, either_plan):
     model = given_model(spark, {1: [2, 1], 2: [0, 0.25]}, {7: [5, 2], 8: [1, 1]})
     pairs = frame(spark, [(1, 7), (1, 8), (2, 7), (1, 9), (None, 7)], "user_id long, anime_id long")
@@ -79,28 +91,34 @@ def test_a_saved_model_predicts_what_it_did_before(spark, warehouse):
     assert raw_error(loaded, ratings) < 0.1
 
 
-def test_ids_that_are_split_into_stand_ins_are_fitted_as_well_as_the_others(spark):
-    ratings, setting = planted(spark, 250_000), AlsSetting(rank=2, reg_param=0.01, max_iter=6)
-    with configured(spark, {HOT_KEY_ROWS: 1000}):
-        model = fit_model(ratings, setting)
-    assert bag(model.users.select("user_id", "n_rows")) == bag(ratings.groupBy("user_id").count())
-    assert model.items.count() == 40
-    is_heavy = F.expr("user_id = 0 OR anime_id = -5")
-    heavy, others = (raw_error(model, ratings.where(part)) for part in (is_heavy, ~is_heavy))
-    assert heavy < others + 0.01 < 0.15 * ratings.agg(F.stddev("score")).first()[0]
-
-
-def test_a_fit_that_collapses_to_zero_is_started_again(spark, caplog):
-    # With a single user and rank one, every other seed starts with the wrong sign.
-    ratings = ratings_frame(spark, [(1, 7, 8), (1, 9, 4)])
-    index = MatrixIndex.fit(ratings)
-    matrix = RatingMatrix(index.apply(ratings), index)
-    for seed in range(5):
-        users, items = matrix.factorize(AlsSetting(rank=1, reg_param=0.001, max_iter=1, seed=seed))
-        weight = users.first().features[0]
-        predictions = [weight * row.features[0] for row in sorted(items.collect())]
-        assert predictions == pytest.approx([8, 4], abs=0.01)
-    assert "all factors zero" in caplog.text
+@pytest.mark.parametrize(
+    ("hot_key_rows", "partitions", "cells_per_block"), [(10**5, 1, 10**9), (99, 3, 2000), (9, 7, 900)]
+)
+def test_factors_equal_plain_least_squares_however_rows_are_placed(
+    spark, monkeypatch, hot_key_rows, partitions, cells_per_block
+):
+    noise = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(9)) - 4
+    rows = planted(spark, 900).withColumn("score", F.col("score") + noise).collect()
+    rows += [(0, 2**50, 3), (-1, 7, 0)]
+    setting = AlsSetting(rank=3, reg_param=0.05, max_iter=3)
+    ratings = ratings_frame(spark, random.Random(partitions).sample(rows, len(rows)))
+    monkeypatch.setattr(als, "_MAX_CELLS_PER_BLOCK", cells_per_block)
+    with configured(spark, {HOT_KEY_ROWS: hot_key_rows, "spark.sql.shuffle.partitions": partitions}):
+        model = fit_model(ratings.repartition(partitions), setting)
+
+    for own, (found, expected) in enumerate(zip((model.users, model.items), plain_als(rows, setting))):
+        counts = Counter(row[own] for row in rows)
+        assert any(vector.min() == 0 < vector.max() for vector in expected.values())
+        assert sorted(found.collect()) == [
+            (key, counts[key], pytest.approx(expected[key], abs=1e-4)) for key in sorted(expected)
+        ]
+
+
+def test_no_seed_makes_a_fit_collapse_to_zero(spark):
+    settings = [AlsSetting(rank=1, reg_param=0.001, max_iter=1, seed=seed) for seed in range(20)]
+    users, items = als.factorize(ratings_frame(spark, [(1, 7, 8), (1, 9, 4)]), settings)
+    for title, score in zip(sorted(items.collect()), (8, 4), strict=True):
+        assert np.multiply(users.first().features, title.features) == pytest.approx(score, abs=0.01)
 
 
 def test_each_fold_is_judged_by_a_model_that_never_saw_it(spark):
@@ -112,7 +130,7 @@ def test_each_fold_is_judged_by_a_model_that_never_saw_it(spark):
     folded = with_fold(ratings)
     for fold, error in enumerate(grid.fold_errors[grid.best]):
         alone = fit_model(folded.where(F.col("fold") != fold), grid.best)
-        assert error == pytest.approx(raw_error(alone, folded.where(f"fold = {fold}")), rel=0.01)
+        assert error == pytest.approx(raw_error(alone, folded.where(f"fold = {fold}")), rel=1e-5)
 
 
 def test_test_scores_influence_neither_tuning_nor_the_model(spark):
@@ -158,11 +176,18 @@ def test_an_update_weighs_new_ratings_with_the_old_ones_that_it_does_not_read(sp
         {row[0]: row.features for row in side.collect()}
         for side in updated_rows(with_moments(given_model(spark, users, items), old), new)
     )
-    assert moved_users.keys() == {1, 3, 4} and moved_items.keys() == {8, 9}
-    assert moved_users[1] == pytest.approx(best_non_negative([items[7], items[8]], [7, 9], 0.1))
-    raters = [users[2], users[3], moved_users[1], moved_users[4]]
-    assert moved_items[8] == pytest.approx(best_non_negative(raters, [7, 3, 9, 5], 0.1))
-    assert moved_items[9] == pytest.approx(best_non_negative([moved_users[3]], [6], 0.1))
+    assert moved_users.keys() == {1, 3, 4, 5} and moved_items.keys() == {8, 9, 10}
+
+    def best(vectors, scores):
+        return best_non_negative(vectors, scores, 0.1)
+
+    guesses = best([items[7], items[8]], [7, 9]), best([items[8]], [5]), best([items[8]], [3])
+    assert moved_items[8] == pytest.approx(best([users[2], users[3], *guesses[:2]], [7, 3, 9, 5]))
+    assert moved_items[9] == pytest.approx(best([guesses[2]], [6]))
+    assert moved_items[10] == pytest.approx(best([[neutral_factor(2)] * 2], [6]))
+    assert moved_users[1] == pytest.approx(best([items[7], moved_items[8]], [7, 9]))
+    assert moved_users[3] == pytest.approx(best([items[8], moved_items[9]], [3, 6]))
+    assert moved_users[5] == pytest.approx(best([moved_items[10]], [6]))
 
 
 def test_alternating_needs_at_least_one_iteration(spark):
