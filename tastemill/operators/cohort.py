@@ -21,6 +21,9 @@ from tastemill.settings import CohortRule
 POPULARITY = "popularity"
 NUM_ITEMS = "num_items"
 
+_IN_BAND = "in_band"
+_RATINGS = "ratings"
+
 
 def attributed(ratings: DataFrame) -> DataFrame:
     """The ratings that belong to a user. The rest were loaded under a name that nobody bore."""
@@ -92,6 +95,29 @@ def cohort_table(ratings: DataFrame, rule: CohortRule) -> DataFrame:
     return select_cohort(ratings, rule).select(USER, ITEM, SCORE, NUM_ITEMS)
 
 
+def members_table(ratings: DataFrame, counts: DataFrame, rule: CohortRule) -> DataFrame:
+    """Candidate ratings as one row per user, so that a stream can replace single users.
+
+    `counts` has every user's `num_items`. A user above the band never returns to it and keeps no
+    `ratings`, so `max_items` bounds each row.
+    """
+    possible = counts.where(F.col(NUM_ITEMS) <= rule.max_items)
+    listed = F.collect_list(F.struct(ITEM, SCORE)).alias(_RATINGS)
+    lists = lookup(ratings, possible, [USER], "semi").groupBy(USER).agg(listed)
+    in_band = F.col(NUM_ITEMS).between(rule.min_items, rule.max_items)
+    return counts.withColumn(_IN_BAND, in_band).join(lists, USER, "left")
+
+
+def members_ratings(members: DataFrame) -> DataFrame:
+    """All ratings of a `members_table`, each with its user's `num_items`."""
+    return members.select(USER, F.inline(_RATINGS), NUM_ITEMS)
+
+
+def cohort_rows(table: DataFrame) -> DataFrame:
+    """The rows of a stored cohort, whether a load wrote it or a stream as a `members_table`."""
+    return members_ratings(table.where(_IN_BAND)) if _IN_BAND in table.columns else table
+
+
 def matrix_size(ratings: DataFrame) -> DataFrame:
     """One row with the numbers of rows, distinct users and distinct titles."""
     return ratings.agg(

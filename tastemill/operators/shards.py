@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,9 +19,7 @@ from tastemill.operators.lines import (
 from tastemill.schemas import LIST_ENTRY
 from tastemill.settings import Inputs
 
-_LOG = logging.getLogger(__name__)
 _SEPARATOR = "\t"
-_NAMED_IN_WARNING = 20
 
 
 class Delivery:
@@ -53,12 +50,10 @@ class Delivery:
         return self.check().where(F.col("verdict") == "rejected")
 
     def entries(self) -> DataFrame:
-        """All data lines of all accepted shards as typed rows. Rejected shards are logged.
+        """All data lines of all accepted shards as typed rows.
 
         Surplus fields are ignored. Missing fields and values that do not fit their type are null.
         """
-        for shard in self.rejected().orderBy(FILE_NAME).take(_NAMED_IN_WARNING):
-            _LOG.warning("%s lacks %s and is not read", shard.file_name, shard.missing_columns)
         return typed_rows(self._data_lines, self._schema)
 
     def damaged_lines(self) -> DataFrame:

@@ -18,7 +18,7 @@ from tastemill.operators.shards import Delivery
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FILE_POS, ITEM, SCORE, USER, conform, require_columns
 from tastemill.settings import ColumnRoles, Settings
-from tastemill.sources.datasets import dataset_path
+from tastemill.sources.datasets import dataset_path, read_dataset
 from tastemill.sources.store import TableStore
 from tastemill.sources.text import read_delimited, read_lines
 
@@ -30,11 +30,13 @@ class Crawl:
     """The rows of a crawl's three inputs. One whose stage is switched off may be absent.
 
     `users` carries a `file_pos` column of any sortable type, which gives the file's order.
+    `rejected` lists the shards that could not be read, if the entries come from text.
     """
 
     users: DataFrame | None = None
     items: DataFrame | None = None
     entries: DataFrame | None = None
+    rejected: DataFrame | None = None
 
     @classmethod
     def from_text(cls, spark: SparkSession, folder: str, settings: Settings) -> Crawl:
@@ -51,15 +53,13 @@ class Crawl:
                 with_file_pos=ordered,
             )
 
-        def shards() -> DataFrame:
-            lines = read_lines(spark, folder, inputs.shard_marker)
-            return Delivery(lines, entry_schema, inputs.shard_marker).entries()
-
-        return cls(
-            users=table(inputs.user_file, user_schema, ordered=True) if stages.users else None,
-            items=table(inputs.item_file, item_schema, ordered=False) if stages.items else None,
-            entries=shards() if stages.ratings else None,
-        )
+        users = table(inputs.user_file, user_schema, ordered=True) if stages.users else None
+        items = table(inputs.item_file, item_schema, ordered=False) if stages.items else None
+        if not stages.ratings:
+            return cls(users, items)
+        lines = read_lines(spark, folder, inputs.shard_marker)
+        shards = Delivery(lines, entry_schema, inputs.shard_marker)
+        return cls(users, items, shards.entries(), shards.rejected())
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Crawl:
@@ -73,6 +73,16 @@ class Crawl:
             ]
         )
 
+    @classmethod
+    def for_merging(
+        cls, spark: SparkSession, data_dir: str, roles: ColumnRoles = ColumnRoles()
+    ) -> Crawl:
+        """The user and rating dumps of a data folder, checked and under the operators' names."""
+        return cls(
+            users=read_dataset(spark, data_dir, "user_dump", roles),
+            entries=read_dataset(spark, data_dir, "rating_dump", roles),
+        )
+
 
 def input_schemas(settings: Settings) -> tuple[StructType, StructType, StructType]:
     """The columns to load from the user file, the catalog and the shards, as those name them."""
@@ -101,7 +111,7 @@ def run_etl(crawl: Crawl, store: TableStore, settings: Settings = Settings()) ->
     written = []
 
     def replace(name: str, rows: DataFrame) -> None:
-        store.replace(name, rows.toDF(*map(roles.stored, rows.columns)))
+        store.replace(name, roles.to_stored(rows))
         _LOG.info("replaced table %s", name)
         written.append(name)
 
@@ -110,6 +120,8 @@ def run_etl(crawl: Crawl, store: TableStore, settings: Settings = Settings()) ->
     if stages.items:
         replace(tables.items, missing_as_null(crawl.items))
     if stages.ratings:
+        if crawl.rejected is not None:
+            report_rejected(crawl.rejected, store, tables.rejected_shards)
         users = read_table(store, tables.users, roles)
         by_name = usable_ratings(crawl.entries)
         replace(tables.ratings, resolve_users(by_name, users, settings.inputs.unknown_users))
@@ -119,9 +131,17 @@ def run_etl(crawl: Crawl, store: TableStore, settings: Settings = Settings()) ->
     return written
 
 
+def report_rejected(rejected: DataFrame, store: TableStore, table: str) -> None:
+    """Store every shard that lacks a column, with what it lacks, and log how many there are."""
+    missing = F.array_join("missing_columns", ", ").alias("missing_columns")
+    store.replace(table, rejected.select("file_name", missing, "n_lines"))
+    if total := store.read(table).count():
+        _LOG.warning("%d shards lack a column and are not read; see %s in %s", total, table, store)
+
+
 def read_table(store: TableStore, name: str, roles: ColumnRoles) -> DataFrame:
     """A stored table, under the column names that the operators use."""
-    return _in_standard_names(store.read(name), roles)
+    return roles.to_standard(store.read(name))
 
 
 def table_summary(
@@ -156,7 +176,7 @@ def _checked(crawl: Crawl, settings: Settings) -> Crawl:
             raise ValueError(f"{source} is needed by a stage that is switched on")
         require_columns(rows, also, source)
         declared = StructType([*schema, *[rows.schema[name] for name in also]])
-        rows = _in_standard_names(conform(rows, declared, source), settings.columns)
+        rows = settings.columns.to_standard(conform(rows, declared, source))
         words = list(settings.inputs.missing_words)
         return rows.replace(words, None) if words else rows
 
@@ -166,8 +186,5 @@ def _checked(crawl: Crawl, settings: Settings) -> Crawl:
         users=check(crawl.users, users, "the user file", FILE_POS) if stages.users else None,
         items=check(crawl.items, items, "the catalog file") if stages.items else None,
         entries=check(crawl.entries, entries, "the rating input") if stages.ratings else None,
+        rejected=crawl.rejected,
     )
-
-
-def _in_standard_names(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
-    return rows.toDF(*map(roles.standard, rows.columns))

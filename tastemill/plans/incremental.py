@@ -13,8 +13,10 @@ from tastemill.operators.cohort import attributed
 from tastemill.operators.ingest import resolve_users, usable_ratings, with_lowest_id
 from tastemill.operators.merging import merged_ratings, merged_users
 from tastemill.operators.storage import missing_as_null
-from tastemill.schemas import FETCHED_AT, SCORE, SHARD, USER
-from tastemill.settings import TableNames
+from tastemill.plans.etl import Crawl, read_table
+from tastemill.schemas import FETCHED_AT, LIST_ENTRY, RATINGS, SCORE, SHARD, USER, require_columns
+from tastemill.scratch import staged
+from tastemill.settings import Settings, TableNames
 from tastemill.sources.reports import report_rows
 from tastemill.sources.warehouse import Warehouse
 
@@ -101,20 +103,37 @@ def archive_shards(
 
 
 def merge_user_file(
-    user_rows: DataFrame, warehouse: Warehouse, table: str = TableNames.users
+    user_rows: DataFrame, warehouse: Warehouse, settings: Settings = Settings()
 ) -> None:
     """Upsert a user file into the stored user table, which keeps its ids."""
-    warehouse.replace(table, merged_users(warehouse.read(table), user_rows))
+    table, roles = settings.tables.users, settings.columns
+    merged = merged_users(read_table(warehouse, table, roles), user_rows)
+    warehouse.replace(table, roles.to_stored(merged))
 
 
 def merge_crawl(
-    entries: DataFrame, users: DataFrame, warehouse: Warehouse, table: str = TableNames.ratings
+    entries: DataFrame, users: DataFrame, warehouse: Warehouse, settings: Settings = Settings()
 ) -> None:
     """Upsert a crawl into the stored rating table, the latest score of a pair winning.
 
     Usable entries whose name no user bears replace the side table `<table>_unmatched`.
     """
-    stored = warehouse.read(table)
-    crawled = with_lowest_id(usable_ratings(entries, FETCHED_AT, SHARD), users)
-    warehouse.replace(f"{table}_unmatched", crawled.where(F.col(USER).isNull()).drop(USER))
-    warehouse.replace(table, merged_ratings(stored, attributed(crawled)), warehouse.notes(table))
+    table, roles = settings.tables.ratings, settings.columns
+    stored = read_table(warehouse, table, roles)
+    crawled = staged(with_lowest_id(usable_ratings(entries, FETCHED_AT, SHARD), users))
+    unmatched = crawled.where(F.col(USER).isNull()).drop(USER)
+    warehouse.replace(f"{table}_unmatched", roles.to_stored(unmatched))
+    merged = merged_ratings(stored, attributed(crawled))
+    warehouse.replace(table, roles.to_stored(merged), warehouse.notes(table))
+
+
+def merge_all(crawl: Crawl, warehouse: Warehouse, settings: Settings = Settings()) -> None:
+    """Upsert a crawl's users and then its ratings, both given under the operators' column names.
+
+    The rating table and the entries are checked before the user table is touched.
+    """
+    tables, roles = settings.tables, settings.columns
+    require_columns(read_table(warehouse, tables.ratings, roles), RATINGS.names, tables.ratings)
+    require_columns(crawl.entries, [*LIST_ENTRY.names, FETCHED_AT, SHARD], "the rating input")
+    merge_user_file(crawl.users, warehouse, settings)
+    merge_crawl(crawl.entries, read_table(warehouse, tables.users, roles), warehouse, settings)

@@ -9,29 +9,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.scores import rmse
 from tastemill.models.evaluation import held_out_error
-from tastemill.models.factorization import FactorModel, fit_indexed
+from tastemill.models.factorization import RAW_PREDICTION, FactorModel, fit_indexed, under_indexes
 from tastemill.models.tuning import GridResult, cross_validate
-from tastemill.operators.cohort import attributed
-from tastemill.operators.indexing import ITEM_INDEX, USER_INDEX, MatrixIndex
+from tastemill.operators.cohort import attributed, cohort_rows, select_cohort
+from tastemill.operators.indexing import MatrixIndex
 from tastemill.operators.splits import SPLIT, Holdout, hold_out
 from tastemill.plans.etl import Crawl, read_table, run_etl
-from tastemill.schemas import ITEM, SCORE, USER
+from tastemill.schemas import ITEM, ITEM_INDEX, SCORE, USER, USER_INDEX, named, require_columns
 from tastemill.scratch import staged
-from tastemill.settings import Settings, Training
+from tastemill.settings import CohortRule, ColumnRoles, Settings, Training
 from tastemill.sources.store import TableStore
 
 _LOG = logging.getLogger(__name__)
 
 
+class StaleCohortError(ValueError):
+    """The chosen stages would train on a cohort that is older than the tables it comes from."""
+
+
 @dataclass(frozen=True)
 class TrainedModel:
-    """The refitted best `model`, the `grid` it won, and a one-row `report` of setting and error."""
+    """The best `model` refitted on `train`, the `grid` it won, and a `report` of its test error."""
 
     model: FactorModel
     grid: GridResult
+    train: DataFrame
     report: DataFrame
 
+    def winner(self) -> DataFrame:
+        """The grid's best row, with the size and the training error of the refitted model."""
+        error = rmse(F.col(SCORE), F.col(RAW_PREDICTION))
+        figures = {
+            "n_users": F.lit(self.model.users.count()).cast("long"),
+            "n_items": F.lit(self.model.items.count()).cast("long"),
+            "train_rmse": F.lit(self.model.predict(self.train).agg(error).first()[0]).cast("double"),
+        }
+        best = self.grid.report(self.train.sparkSession).where("is_best").drop("is_best")
+        return best.withColumns(figures)
+
 
 def with_indexes(holdout: Holdout) -> tuple[Holdout, MatrixIndex]:
     """Add model indexes to a split. They cover all of its rows, so both halves share them."""
@@ -41,11 +58,26 @@ def with_indexes(holdout: Holdout) -> tuple[Holdout, MatrixIndex]:
     return Holdout(rows), index
 
 
+def prepare_interactions(
+    table: DataFrame,
+    roles: ColumnRoles,
+    rule: CohortRule = CohortRule(),
+    test_ratio: float = Training.test_ratio,
+) -> Holdout:
+    """Filter, split and index any table of interactions, under the column names of `roles`.
+
+    Rows without a user, an item or a rating are left out, and so are all other columns.
+    """
+    names = [roles.user, roles.item, roles.score]
+    require_columns(table, names, "the table of interactions")
+    ratings = table.select(*map(named, names)).toDF(USER, ITEM, SCORE).dropna()
+    holdout, _ = with_indexes(hold_out(select_cohort(ratings, rule), test_ratio, rule.max_items))
+    return Holdout(roles.to_stored(holdout.rows))
+
+
 def search_grid(ratings: DataFrame, training: Training = Training()) -> GridResult:
     """Cross-validate the grid on all ratings that have a user, holding nothing out."""
-    ratings = attributed(ratings)
-    index = MatrixIndex.fit(ratings)
-    return cross_validate(index.apply(ratings), index, training)
+    return cross_validate(attributed(ratings), training)
 
 
 def train_and_evaluate(
@@ -56,7 +88,8 @@ def train_and_evaluate(
     `max_items` is as for `hold_out`.
     """
     holdout, index = with_indexes(hold_out(cohort, training.test_ratio, max_items))
-    grid = cross_validate(holdout.train, index, training)
+    holdout = holdout.stored()
+    grid = cross_validate(under_indexes(holdout.train), training)
     best = grid.best
     _LOG.info("chose %s with a validation RMSE of %s", best, grid.mean_error(best))
     model = fit_indexed(holdout.train, index, best)
@@ -66,17 +99,21 @@ def train_and_evaluate(
         F.lit(best.max_iter).alias("max_iter"),
         "*",
     )
-    return TrainedModel(model, grid, report)
+    return TrainedModel(model, grid, holdout.train, report)
 
 
 def load_and_train(crawl: Crawl, store: TableStore, settings: Settings) -> TrainedModel | None:
     """The main entry point: run the load, then train from the stored filtered table.
 
     With only the training stage on, this restarts at training without loading again. With that
-    stage off it returns None.
+    stage off it returns None. Training after a reload that skips a later stage raises, before
+    anything is written: the cohort would still hold the old ratings under the old user ids.
     """
+    stages = settings.stages
+    if stages.training and not stages.users <= stages.ratings <= stages.cohort:
+        raise StaleCohortError("training needs every stage from the first reloaded one to 'cohort'")
     run_etl(crawl, store, settings)
-    if not settings.stages.training:
+    if not stages.training:
         return None
     cohort = read_table(store, settings.tables.cohort, settings.columns)
-    return train_and_evaluate(cohort, settings.training)
+    return train_and_evaluate(cohort_rows(cohort), settings.training)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from tastemill.models.factorization import PREDICTION, FactorModel, fit_model
 from tastemill.models.fold_in import fold_in
 from tastemill.operators import ingest
 from tastemill.operators.cohort import attributed, select_cohort
-from tastemill.operators.indexing import DENSE_INDEX, by_kind
+from tastemill.operators.indexing import MatrixIndex, by_kind
 from tastemill.operators.splits import Holdout, hold_out
 from tastemill.plans import training
 from tastemill.plans.etl import Crawl
-from tastemill.queries._shared import known_ratings, split_cohort
+from tastemill.plans.publishing import promote_better_model
+from tastemill.queries._shared import known_ratings
 from tastemill.schemas import ITEM, SCORE, STATUS, USER, USER_NAME
 from tastemill.settings import COMPACT_COHORT, AlsSetting, Settings
 from tastemill.sources.datasets import read_dataset
@@ -27,7 +30,7 @@ def als_fit(spark: SparkSession, data_dir: str, setting: AlsSetting = AlsSetting
     There is one row per `kind` and `id`, with its `n_rows` of ratings and its `features`.
     """
     model = fit_model(known_ratings(spark, data_dir), setting)
-    return by_kind(model.users, model.items).drop(DENSE_INDEX)
+    return by_kind(model.users, model.items)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +70,12 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The setting that wins on the compact cohort's train half, with its validation errors."""
-    grid = training.search_grid(split_cohort(spark, data_dir, COMPACT_COHORT).stored().train)
-    return grid.report(spark).where("is_best").drop("is_best")
+    """The setting that wins on the compact cohort's train half, refitted on all of that half.
+
+    Next to its validation errors stand the `n_users` and `n_items` of the refitted model and its
+    unclamped `train_rmse`, which is far below `mean_rmse` if the winner overfits.
+    """
+    return _trained_on_compact_cohort(spark, data_dir).winner()
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +84,7 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     One row gives the chosen setting, the sizes of the halves, and `rmse` next to `baseline_rmse`,
     the error of always predicting the train mean. Both cover the `n_scored` test rows.
     """
-    cohort = select_cohort(known_ratings(spark, data_dir), COMPACT_COHORT)
-    return training.train_and_evaluate(cohort, max_items=COMPACT_COHORT.max_items).report
+    return _trained_on_compact_cohort(spark, data_dir).report
 
 
 def dumps_to_model(
@@ -100,8 +105,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each planned (user, title) pair is scored once, if the model knows both.
     """
-    warehouse = Warehouse.scratch(spark)
-    fit_model(known_ratings(spark, data_dir)).save(warehouse)
+    warehouse, ratings = Warehouse.scratch(spark), known_ratings(spark, data_dir)
+    fit_model(ratings).with_dictionaries(MatrixIndex.fit(ratings)).save(warehouse)
     entries = read_dataset(spark, data_dir, "rating_dump")
     planned = ingest.by_name(entries.where(F.col(STATUS) == ingest.PLANNED))
     resolved = ingest.with_lowest_id(planned, read_dataset(spark, data_dir, "stored_users"))
@@ -121,6 +126,23 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_in(model, resolved.where(F.col(USER).isNull()), USER_NAME)
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 4, 15)
+) -> DataFrame:
+    """The stored ratings' model against one that also knows the crawl up to a cut-off date.
+
+    Both predict the ratings fetched from then on, and the one with the lower `rmse` is `published`.
+    """
+    names = "stored_ratings", "stored_users", "rating_dump"
+    inputs = [read_dataset(spark, data_dir, name) for name in names]
+    return promote_better_model(*inputs, cut_off, Warehouse.scratch(spark))
+
+
+def _trained_on_compact_cohort(spark: SparkSession, data_dir: str) -> training.TrainedModel:
+    cohort = select_cohort(known_ratings(spark, data_dir), COMPACT_COHORT)
+    return training.train_and_evaluate(cohort, max_items=COMPACT_COHORT.max_items)
+
+
 def _fitted_on_train(spark: SparkSession, data_dir: str) -> tuple[FactorModel, Holdout]:
     holdout = hold_out(known_ratings(spark, data_dir)).stored()
     return fit_model(holdout.train), holdout

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import exports
 from tastemill.operators.shards import Delivery
+from tastemill.plans.etl import report_rejected
 from tastemill.queries._shared import (
     TITLE_LIST_LINES,
     decimal_field,
@@ -14,6 +15,7 @@ from tastemill.queries._shared import (
     whole_field,
 )
 from tastemill.schemas import LIST_ENTRY, SHARD, TITLE_EXPORT
+from tastemill.settings import TableNames
 from tastemill.sources.datasets import read_dataset
 from tastemill.sources.warehouse import Warehouse
 
@@ -32,13 +34,19 @@ SELECT file_name, {text_field("user_id")} AS user_id, {whole_field("anime_id")}
 FROM body WHERE {_ACCEPTED}"""
 
 
-def scan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_shards(
+    spark: SparkSession, data_dir: str, reports: Warehouse | None = None
+) -> DataFrame:
     """All rating shards of a delivery as one typed table, each bound by its own header.
 
     Every non-blank line below a header gives a row with its `file_name`. A field that is absent,
-    empty or no number where one is due is null.
+    empty or no number where one is due is null. All shards that lack a column are listed in the
+    table `ratings_rejected_shards` of `reports`, by default a scratch warehouse that the log names.
     """
-    return Delivery(read_dataset(spark, data_dir, "shard_lines")).entries()
+    delivery = Delivery(read_dataset(spark, data_dir, "shard_lines"))
+    reports = reports or Warehouse.scratch(spark)
+    report_rejected(delivery.rejected(), reports, TableNames().rejected_shards)
+    return delivery.entries()
 
 
 UNION_SHARDS_SQL = f"""SELECT shard, user_id, anime_id, score, status FROM rating_dump

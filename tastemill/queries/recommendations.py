@@ -8,8 +8,12 @@ from tastemill.models import recommend
 from tastemill.models.factorization import fit_model
 from tastemill.models.popular import popular_unseen
 from tastemill.operators.overlap import most_overlapping
+from tastemill.plans.etl import Crawl
+from tastemill.plans.publishing import publish_recommendations
 from tastemill.queries._shared import KNOWN, known_ratings
+from tastemill.settings import TableNames
 from tastemill.sources.datasets import read_dataset
+from tastemill.sources.warehouse import Warehouse
 
 RECOMMEND_POPULAR_UNSEEN_SQL = f"""WITH {KNOWN},
 ranking AS (
@@ -82,3 +86,17 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """
     ratings, catalog = known_ratings(spark, data_dir), read_dataset(spark, data_dir, "anime_dump")
     return recommend.nearest_titles(recommend.within_catalog(fit_model(ratings), catalog), n)
+
+
+def crawl_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles for every user, after the new crawl was merged into copies of the stored tables.
+
+    Newcomers are included. Users without any rating get the most-rated catalog titles, with a null
+    `raw_prediction`.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace(TableNames.users, read_dataset(spark, data_dir, "stored_users"))
+    warehouse.replace(TableNames.ratings, read_dataset(spark, data_dir, "stored_ratings"))
+    catalog = read_dataset(spark, data_dir, "anime_dump")
+    publish_recommendations(Crawl.for_merging(spark, data_dir), catalog, warehouse)
+    return warehouse.read(TableNames.recommendations)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tastemill.functions import scores
 from tastemill.operators import splits
 from tastemill.operators.cohort import NUM_ITEMS, user_counts
-from tastemill.operators.indexing import ITEM_INDEX, IdDictionary, MatrixIndex, by_kind
+from tastemill.operators.indexing import IdDictionary, MatrixIndex, by_kind
 from tastemill.operators.ingest import by_name
-from tastemill.plans.training import with_indexes
+from tastemill.plans.training import prepare_interactions, with_indexes
 from tastemill.queries._shared import KNOWN, cohort_of, holdout_of, known_ratings, split_cohort
-from tastemill.schemas import ITEM, SCORE, USER, USER_NAME
-from tastemill.settings import COMPACT_COHORT, CohortRule, Training
+from tastemill.schemas import ITEM, ITEM_INDEX, SCORE, USER, USER_NAME
+from tastemill.settings import COMPACT_COHORT, CohortRule, ColumnRoles, Training
 from tastemill.sources.datasets import read_dataset
 
 
@@ -86,6 +86,27 @@ def holdout_split_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.rows
 
 
+PREPARE_ANY_RATINGS_SQL = f"""WITH stored_ratings AS (
+    SELECT l_orderkey AS user_id, l_partkey AS anime_id, l_quantity AS score FROM lineitem
+    WHERE l_partkey IS NOT NULL AND NOT isnan(l_quantity)),
+{KNOWN}, {cohort_of("known", 0, 5, 10000)}, {holdout_of("cohort")}
+SELECT user_id AS l_orderkey, anime_id AS l_partkey, score AS l_quantity,
+       users.dense_index AS basket_index, items.dense_index AS part_index, split
+FROM labelled
+JOIN {_dictionary_of("cohort", "user_id")} users USING (user_id)
+JOIN {_dictionary_of("cohort", "anime_id")} items USING (anime_id)"""
+
+
+def prepare_any_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as filtered, indexed train and test data, with each order in the role of a user.
+
+    This shows `prepare_interactions` on a table that has nothing to do with a crawl.
+    """
+    roles = ColumnRoles("l_orderkey", "l_partkey", "l_quantity", "basket_index", "part_index")
+    lines = read_dataset(spark, data_dir, "lineitem")
+    return prepare_interactions(lines, roles, CohortRule(top_popular=0)).rows
+
+
 HOLDOUT_COLD_START_SQL = f"""WITH {KNOWN}, {holdout_of("known")}
 SELECT anime_id, count(*) FILTER (split = 'train') AS n_train,
        count(*) FILTER (split = 'test') AS n_test,

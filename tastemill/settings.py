@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import tomllib
 from collections.abc import Iterable
-from dataclasses import dataclass, field, fields
+from dataclasses import astuple, dataclass, field, fields
 from pathlib import Path
 
-from tastemill.schemas import ITEM, SCORE, USER
+from pyspark.sql import DataFrame
+
+from tastemill.schemas import ITEM, ITEM_INDEX, SCORE, USER, USER_INDEX
 
 # The seed of samples, folds and model fits, unless a setting gives another.
 DEFAULT_SEED = 621
@@ -68,12 +70,23 @@ class TableNames:
     items: str = "items"
     ratings: str = "ratings"
     model: str = "model"
+    recommendations: str = "recommendations"
 
     @property
     def cohort(self) -> str:
         """The filtered rating table, from which models are trained."""
         return f"{self.ratings}_filtered"
 
+    @property
+    def shards(self) -> str:
+        """The shards of a load into a database, and whether each is committed."""
+        return f"{self.ratings}_shards"
+
+    @property
+    def rejected_shards(self) -> str:
+        """The shards that the last load from text left out for a missing column."""
+        return f"{self.ratings}_rejected_shards"
+
     @property
     def loaded(self) -> list[str]:
         """The four tables that the load writes."""
@@ -82,19 +95,30 @@ class TableNames:
 
 @dataclass(frozen=True)
 class ColumnRoles:
-    """What the user, title and score columns are called in the input files and stored tables."""
+    """What the user, title, score and index columns are called in files and stored tables."""
 
     user: str = USER
     item: str = ITEM
     score: str = SCORE
+    user_index: str = USER_INDEX
+    item_index: str = ITEM_INDEX
+
+    def __post_init__(self) -> None:
+        if len({name.lower() for name in astuple(self)}) < len(fields(self)):
+            raise ValueError(f"each role needs a column of its own, got {self}")
 
     def stored(self, name: str) -> str:
         """The name in files and tables of a column that the operators know as `name`."""
-        return {USER: self.user, ITEM: self.item, SCORE: self.score}.get(name, name)
+        return dict(zip(astuple(ColumnRoles()), astuple(self))).get(name, name)
+
+    def to_stored(self, rows: DataFrame) -> DataFrame:
+        """An operator's result under the names of the files and tables."""
+        return rows.toDF(*map(self.stored, rows.columns))
 
-    def standard(self, name: str) -> str:
-        """The operators' name for a column that files and tables call `name`."""
-        return {self.user: USER, self.item: ITEM, self.score: SCORE}.get(name, name)
+    def to_standard(self, rows: DataFrame) -> DataFrame:
+        """A file or table under the names that the operators use."""
+        standard = dict(zip(astuple(self), astuple(ColumnRoles())))
+        return rows.toDF(*[standard.get(name, name) for name in rows.columns])
 
 
 @dataclass(frozen=True)
@@ -133,6 +157,10 @@ class AlsSetting:
     max_iter: int = 10
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.reg_param, self.max_iter) <= 0:
+            raise ValueError(f"rank, reg_param and max_iter must be positive, got {self}")
+
 
 @dataclass(frozen=True)
 class Training:

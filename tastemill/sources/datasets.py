@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemill import schemas
+from tastemill.settings import ColumnRoles
 
 DATASETS: dict[str, StructType] = {
     "rating_dump": schemas.RATING_DUMP,
@@ -16,6 +17,7 @@ DATASETS: dict[str, StructType] = {
     "stored_ratings": schemas.RATINGS,
     "shard_lines": schemas.TEXT_LINES,
     "export_lines": schemas.TEXT_LINES,
+    "lineitem": schemas.ORDER_LINES,
 }
 
 
@@ -24,7 +26,9 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, data_dir: str, name: str, roles: ColumnRoles = ColumnRoles()
+) -> DataFrame:
     """The named input. A missing or mistyped column raises instead of being read as null."""
     path = dataset_path(data_dir, name)
-    return schemas.conform(spark.read.parquet(path), DATASETS[name], path)
+    return schemas.conform(roles.to_standard(spark.read.parquet(path)), DATASETS[name], path)

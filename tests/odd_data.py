@@ -130,6 +130,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         "stored_ratings": stored,
         "shard_lines": lines_of(_SHARD_FILES),
         "export_lines": lines_of(_EXPORT_FILES),
+        "lineitem": [
+            (order, None if n == 3 else part, {4: None, 5: math.nan}.get(n, n / 2))
+            for order, part, n in stored
+        ],
     }
     return {name: lots.sample(rows, len(rows)) for name, rows in tables.items()}
 

@@ -11,6 +11,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
@@ -27,6 +28,8 @@ from tastemill.sources.reports import report_rows
 # With these settings nothing is small enough to broadcast and a few dozen rows make a key hot.
 AT_SCALE = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -115,6 +118,25 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def refusing_slow_plans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write or checkpoint fails if its plan has one of `SLOW_OPERATORS`."""
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+
+    def checked(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not any(operator in plan for operator in SLOW_OPERATORS), plan
+        return rows
+
+    with mock.patch.multiple(
+        frames,
+        write=property(lambda rows: write(checked(rows))),
+        checkpoint=lambda rows: checkpoint(checked(rows)),
+    ):
+        yield
+
+
 @dataclass(frozen=True)
 class Result:
     """What a query returned."""

@@ -4,15 +4,31 @@ from __future__ import annotations
 
 import statistics
 from collections import Counter, defaultdict
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 import numpy as np
 import pytest
 
-from tastemill.models.factorization import fit_model
+from tastemill.models.factorization import fit_model, under_indexes
+from tastemill.operators.splits import Holdout
+from tastemill.plans.training import search_grid, with_indexes
 from tastemill.queries import available_queries, cleaning, loading, splits
-from tests.support import AT_SCALE, bag, configured, ratings_frame, run_selected, sql_rows
-
+from tastemill.queries._shared import USABLE
+from tastemill.schemas import RATINGS
+from tastemill.settings import AlsSetting
+from tests.support import (
+    AT_SCALE,
+    bag,
+    configured,
+    frame,
+    ratings_frame,
+    refusing_slow_plans,
+    run_selected,
+    sql_rows,
+)
+
+CUT_OFF = date(2024, 3, 11)
 SETUPS = {"odd": ("odd_dir", {}), "odd_at_scale": ("odd_dir", AT_SCALE), "empty": ("empty_dir", {})}
 
 
@@ -32,8 +48,8 @@ class Facts:
     def sql(self, statement):
         return sql_rows(statement, self.data_dir)
 
-    def fitted(self, ratings):
-        model = fit_model(ratings_frame(self.spark, ratings))
+    def fitted(self, ratings, setting=AlsSetting()):
+        model = fit_model(ratings_frame(self.spark, ratings), setting)
         sides = model.users.collect(), model.items.collect()
         return [{row[0]: np.array(row.features) for row in side} for side in sides]
 
@@ -128,8 +144,15 @@ def check_als_grid_search(rows, facts):
 
 
 def check_als_best_params(rows, facts):
-    n_train = sum(row[-1] == "train" for row in facts.sql(splits.HOLDOUT_LABEL_SQL))
-    assert [row.n_rows for row in rows] == [n_train]
+    labelled = frame(facts.spark, facts.sql(splits.HOLDOUT_LABEL_SQL), f"{RATINGS.toDDL()}, split string")
+    holdout, _ = with_indexes(Holdout(labelled))
+    train = ratings_frame(facts.spark, under_indexes(holdout.train).collect())
+    grid = search_grid(train)
+    best = min(grid.fold_errors, key=lambda setting: grid.mean_error(setting) or 0)
+    users, items = facts.fitted(train.collect(), best)
+    errors = [users[user] @ items[title] - score for user, title, score in train.collect()]
+    validated = best.rank, best.reg_param, best.max_iter, len(errors), close(grid.fold_errors[best])
+    assert rows == [(*validated, close(grid.mean_error(best)), len(users), len(items), root_mean_square(errors))]
 
 
 def check_train_evaluate(rows, facts, ratings="FROM stored_ratings"):
@@ -187,6 +210,42 @@ def check_similar_titles(rows, facts):
     assert_best_matches(rows, directions, directions, {(title, title) for title in directions})
 
 
+def check_crawl_to_recommendations(rows, facts):
+    merged_users = f"WITH stored_users AS ({loading.MERGE_USERS_SQL})"
+    ratings = facts.sql(f"{merged_users} FROM ({loading.MERGE_RATINGS_SQL}) WHERE user_id NOT NULL")
+    everyone = {user for user, *_ in facts.sql(loading.MERGE_USERS_SQL)}
+    users, items = facts.fitted(ratings)
+    listed = {title: vector for title, vector in items.items() if title in facts.titles}
+    activity, popularity = (Counter(row[end] for row in ratings) for end in (0, 1))
+    assert all(row.n_ratings == activity[row.user_id] for row in rows)
+
+    personal = [(*row[:3], row.raw_prediction) for row in rows if row.n_ratings]
+    raters = {user: users[user] for user in everyone & users.keys()}
+    assert_best_matches(personal, raters, listed, {row[:2] for row in ratings})
+    popular = sorted(listed, key=lambda title: (-popularity[title], title))[:10]
+    assert bag(row for row in rows if not row.n_ratings) == bag(
+        (user, place, title, 0, None)
+        for user in everyone - users.keys()
+        for place, title in enumerate(popular, 1)
+    )
+
+
+def check_retrain_and_promote(rows, facts):
+    new = f"WITH {USABLE} SELECT user_id, anime_id, score FROM usable JOIN stored_users USING (user_name)"
+    newer = facts.ratings + facts.sql(f"{new} WHERE fetched_at < '{CUT_OFF}'")
+    seen = {row[:2] for row in newer}
+    test = [row for row in facts.sql(f"{new} WHERE fetched_at >= '{CUT_OFF}'") if row[:2] not in seen]
+    common = [row for row in test if row[0] in facts.factors[0] and row[1] in facts.factors[1]]
+    models = {"current": (facts.ratings, facts.factors), "candidate": (newer, facts.fitted(newer))}
+    for row, (name, (train, (users, items))) in zip(rows, models.items(), strict=True):
+        n_scored = sum(user in users and title in items for user, title, _ in test)
+        errors = [np.clip(users[u] @ items[t], 1, 10) - score for u, t, score in common]
+        assert row[:6] == (name, len(train), len(test), n_scored, len(common), root_mean_square(errors))
+    is_better = bool(common) and rows[1].rmse < rows[0].rmse
+    assert [row.published for row in rows] == [not is_better, is_better]
+    assert bool(common) == bool(facts.ratings)
+
+
 CHECKS = {
     name.removeprefix("check_"): check
     for name, check in list(globals().items())
@@ -198,8 +257,10 @@ CHECKS = {
 def finished(request, spark):
     folder, settings = SETUPS[request.param]
     data_dir = request.getfixturevalue(folder)
-    with configured(spark, settings):
-        return Facts(spark, data_dir), run_selected(request, available_queries(), data_dir)
+    queries = available_queries()
+    queries["retrain_and_promote"] = partial(queries["retrain_and_promote"], cut_off=CUT_OFF)
+    with configured(spark, settings), refusing_slow_plans(spark):
+        return Facts(spark, data_dir), run_selected(request, queries, data_dir)
 
 
 @pytest.mark.parametrize("name", CHECKS)

@@ -7,7 +7,14 @@ import sys
 import pytest
 
 from tastemill.queries import available_queries
-from tests.support import AT_SCALE, assert_matches_sql, configured, run_selected
+from tests.support import (
+    AT_SCALE,
+    SLOW_OPERATORS,
+    assert_matches_sql,
+    configured,
+    refusing_slow_plans,
+    run_selected,
+)
 
 QUERIES = available_queries()
 STATEMENTS = {
@@ -33,7 +40,7 @@ SETUPS = {
 def finished(request, spark):
     folder, settings = SETUPS[request.param]
     data_dir = request.getfixturevalue(folder)
-    with configured(spark, settings):
+    with configured(spark, settings), refusing_slow_plans(spark):
         return data_dir, run_selected(request, QUERIES, data_dir)
 
 
@@ -42,5 +49,5 @@ def test_query_matches_its_sql(finished, name):
     data_dir, results = finished
     result = results[name].result()
     assert_matches_sql(result, STATEMENTS[name], data_dir)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+    for slow_operator in SLOW_OPERATORS:
         assert slow_operator not in result.plan
