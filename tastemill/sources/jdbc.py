@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
-from tastemill.scratch import staged
+from tastemill.scratch import stored
+from tastemill.sources.sql import Statement, table_and_query
 from tastemill.sources.store import TableNotFoundError, TableStore, fitted_to_table
 
 JDBC_PREFIX = "spark.tastemill.jdbc."
@@ -29,8 +31,9 @@ _WRITE_ATTEMPTS = 3
 class Database(TableStore):
     """The database at a JDBC `url`, read and written over up to `connections` at a time.
 
-    `options` are Spark JDBC options, such as `user` and `password`. Each task of a write commits
-    for itself, so unlike in the warehouse a failed job leaves a partial table.
+    `options` are Spark JDBC options, such as `user` and `password`. Tasks write to a staging table,
+    which one transaction then hands over, so a write takes effect whole or not at all. For
+    `replace`, that takes a database whose transactions cover dropping a table.
     """
 
     def __init__(
@@ -46,6 +49,10 @@ class Database(TableStore):
         self._options = {"batchsize": "10000", "fetchsize": "10000", **(options or {})}
         self._dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
+    def __str__(self) -> str:
+        # The address may hold a password.
+        return "the database"
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
         """The database of `spark.tastemill.jdbc.url`.
@@ -69,38 +76,93 @@ class Database(TableStore):
     def read(self, name: str, slices: Sequence[str] = ()) -> DataFrame:
         """The table under the database's own schema, read in parallel slices.
 
-        For a table with an index or partitions, give conditions on those as `slices`. Each row must
-        meet exactly one. The default ones need neither, but each of them scans the table.
+        By default these are ranges of the first two number columns, which an index on those can
+        serve. Other conditions can be given as `slices`. Each row must meet exactly one.
         """
         schema = self._schema(name)
         if schema is None:
             raise TableNotFoundError(f"there is no table {name} in the database")
-        conditions = list(slices) or self._slices(schema)
+        conditions = list(slices) or self._key_ranges(name, schema)
         return self.spark.read.jdbc(self.url, name, predicates=conditions, properties=self._options)
 
     def query(self, statement: str) -> DataFrame:
         """The rows of a query in the database's own SQL, which the database runs."""
         return self.spark.read.format("jdbc").load(url=self.url, query=statement, **self._options)
 
+    def execute(self, *statements: str) -> None:
+        """Run statements in the database's own SQL as one transaction. A failure is raised."""
+        jvm = self.spark.sparkContext._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", jvm.PythonUtils.toScalaMap(self._options)
+        )
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def select_into(self, statement: Statement) -> str:
+        """Have the database run `SELECT ... INTO` or `CREATE TABLE ... AS`, and return the name.
+
+        No row leaves the database. The statement is sent in the form that standard SQL has for it.
+        """
+        name, query, may_replace = table_and_query(statement)
+        self.execute(
+            *(self._dropping(name) if may_replace else ()),
+            f"CREATE TABLE {name} AS {query}\nWITH NO DATA",
+            f"INSERT INTO {name} {query}",
+        )
+        return name
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Drop, create and fill the table, then count it.
+        with self._staging(name, rows) as staging:
+            self.execute(*self._dropping(name), self._renaming(staging, name))
+
+    def append(self, name: str, rows: DataFrame, along_with: Sequence[str] = ()) -> None:
+        """Add `rows` in one transaction, which also runs the statements `along_with`."""
+        schema = self._schema(name)
+        rows = rows if schema is None else fitted_to_table(rows, schema, name)
+        with self._staging(name, rows) as staging:
+            insert = f"INSERT INTO {name} SELECT * FROM {staging}"
+            self.execute(self._renaming(staging, name) if schema is None else insert, *along_with)
+
+    def drop(self, name: str) -> None:
+        for statement in self._dropping(name):
+            self.execute(statement)
+
+    @contextmanager
+    def _staging(self, name: str, rows: DataFrame) -> Iterator[str]:
+        """A new table beside `name` that holds exactly the rows. It is gone afterwards.
 
         An executor that is lost just after its commit has its task run again, which doubles those
-        rows. The count shows that, and the table is then written anew. The rows are computed
-        before the table is dropped, so they may come from it.
+        rows. A count shows that, and the table is then written anew.
         """
-        rows = staged(rows)
+        staging, rows = f"{name}_new_{uuid.uuid4().hex[:12]}", stored(rows)
         expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(name, rows, "overwrite")
-            found = self.query(f"SELECT COUNT(*) AS n FROM {name}").first()[0]
-            if found == expected:
-                return
-        raise RuntimeError(f"table {name} holds {found} rows, but {expected} were written")
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        schema = self._schema(name)
-        self._write(name, rows if schema is None else fitted_to_table(rows, schema, name), "append")
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._write(staging, rows, "overwrite")
+                if (found := self._count(staging)) == expected:
+                    break
+            else:
+                raise RuntimeError(f"{expected} rows were written for {name}, but {found} arrived")
+            yield staging
+        finally:
+            self.drop(staging)
+
+    def _dropping(self, name: str) -> list[str]:
+        return [f"DROP TABLE {name}"] if self.exists(name) else []
+
+    def _renaming(self, old: str, new: str) -> str:
+        form = "RENAME TABLE {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME"
+        return f"{form.format(old)} TO {new.rpartition('.')[2]}"
+
+    def _count(self, source: str) -> int:
+        return int(self.query(f"SELECT COUNT(*) AS n FROM {source}").first()[0])
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         options = {"numPartitions": str(self.connections), **self._options}
@@ -114,21 +176,37 @@ class Database(TableStore):
                 return None
             raise
 
-    def _slices(self, schema: StructType) -> list[str] | None:
-        """Conditions of which each row meets exactly one, from its whole-number columns.
+    def _key_ranges(self, name: str, schema: StructType) -> list[str] | None:
+        """Conditions of which each row meets exactly one: even ranges, and one for null keys.
 
-        Ranges of one id would be badly uneven, since ids have huge gaps and one user may hold a
-        third of the rows. A remainder over several columns is not, and needs no bounds.
+        Ids have huge gaps, so the database is asked for quantiles. One user may hold a third of the
+        rows, so a range can end within a user, at a value of the second column.
         """
-        n = self.connections
-        terms = [
-            f"MOD(COALESCE({self._dialect.quoteIdentifier(field.name)}, 0), {n}) + {n}"
-            for field in schema
-            if isinstance(field.dataType, (IntegerType, LongType))
-        ]
-        if not terms:
+        exact = [f.name for f in schema if isinstance(f.dataType, (IntegralType, DecimalType))]
+        if not (keys := [self._dialect.quoteIdentifier(column) for column in exact[:2]]):
             return None
-        return [f"MOD({' + '.join(terms)}, {n}) = {remainder}" for remainder in range(n)]
+        listed, complete = ", ".join(keys), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        rows_per_range = self._count(f"{name} WHERE {complete}") // self.connections + 1
+        cuts = self.query(
+            f"""SELECT {listed} FROM (
+                SELECT {listed}, ROW_NUMBER() OVER () AS row_no
+                FROM (SELECT {listed} FROM {name} WHERE {complete} ORDER BY {listed}) ordered
+            ) numbered WHERE MOD(row_no, {rows_per_range}) = 0"""
+        )
+        first, last = keys[0], keys[-1]
+        up_to = [
+            f"{first} <= {cut[0]} AND ({first} < {cut[0]} OR {last} <= {cut[-1]})"
+            for cut in sorted(set(cuts.collect()))
+        ]
+        ranges = itertools.pairwise(["1 = 0", *up_to, "1 = 1"])
+        return [f"NOT ({complete})", *[f"{complete} AND NOT ({a}) AND {b}" for a, b in ranges]]
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database of `spark.tastemill.jdbc.url`, or an embedded one if that is not set."""
+    if spark.conf.get(f"{JDBC_PREFIX}url", None):
+        return nullcontext(Database.from_session(spark))
+    return embedded_database(spark)
 
 
 @contextmanager

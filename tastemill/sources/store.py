@@ -39,6 +39,10 @@ class TableStore(ABC):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`. The first batch creates the table; a later misfit raises `SchemaError`."""
 
+    @abstractmethod
+    def drop(self, name: str) -> None:
+        """Make the table cease to exist. An absent one is no error."""
+
     def write(self, name: str, rows: DataFrame, if_exists: str = "append") -> None:
         """Create the table, or treat an existing one as `if_exists` says."""
         if if_exists not in WRITE_POLICIES:

@@ -20,7 +20,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ from tastemill.sources.store import TableNotFoundError, TableStore, fitted_to_ta
 Notes = Mapping[str, Any]
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_UPSERTS_BEFORE_REWRITE = 8
+_FOLDERS_BEFORE_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,9 @@ class Warehouse(TableStore):
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
 
+    def __str__(self) -> str:
+        return self.root
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
@@ -80,12 +83,7 @@ class Warehouse(TableStore):
         version = self._current(name)
         if version.schema is None:
             raise TableNotFoundError(f"there is no table {name} in {self.root}")
-        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(
-            *[self._data_path(name, folder) for folder in version.folders]
-        )
-        if version.keys and len(version.folders) > 1:
-            return greatest_per_key(rows, version.keys)
-        return rows
+        return self._rows(name, version)
 
     def replace(
         self, name: str, rows: DataFrame, notes: Notes | None = None, keys: Sequence[str] = ()
@@ -94,7 +92,7 @@ class Warehouse(TableStore):
         self._publish(name, rows, _Version(self._current(name).number), list(keys), notes)
 
     def append(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._publish(name, rows, self._current(name), [], notes)
+        self._merge_small_folders(name, self._publish(name, rows, self._current(name), [], notes))
 
     def upsert(
         self,
@@ -105,19 +103,14 @@ class Warehouse(TableStore):
     ) -> None:
         """Merge in a batch that has one row per key. Of two rows, `greatest_per_key` stays.
 
-        Only the batch is written, and `read` picks the winners. The table is rewritten once the
-        batches outweigh its first folder, so on average a batch costs in proportion to its size.
+        Only the batch is written, and `read` picks the winners.
         """
         version = self._publish(name, rows, self._current(name), list(keys), notes)
-        if len(version.folders) > _UPSERTS_BEFORE_REWRITE:
-            first, *later = [self._files.size(self._data_path(name, f)) for f in version.folders]
-            if sum(later) > first:
-                self.compact(name)
+        self._merge_small_folders(name, version)
 
-    def compact(self, name: str) -> None:
-        """Rewrite the table as one folder, which speeds up reading after many small writes."""
-        version = self._current(name)
-        self.replace(name, self.read(name), version.notes, version.keys)
+    def drop(self, name: str) -> None:
+        if self.exists(name):
+            self._commit(name, _Version(self._current(name).number + 1))
 
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table does not use: replaced, failed or still in writing."""
@@ -125,6 +118,21 @@ class Warehouse(TableStore):
         in_use = set(self._current(name).folders)
         return [self._data_path(name, folder) for folder in written if folder not in in_use]
 
+    def _rows(self, name: str, version: _Version) -> DataFrame:
+        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(
+            *[self._data_path(name, folder) for folder in version.folders]
+        )
+        return greatest_per_key(rows, version.keys) if version.keys and version.folders[1:] else rows
+
+    def _merge_small_folders(self, name: str, version: _Version) -> None:
+        """Keep each folder larger than all later ones, so that their number grows very slowly."""
+        if len(folders := version.folders) > _FOLDERS_BEFORE_MERGE:
+            sizes = [self._files.size(self._data_path(name, folder)) for folder in folders]
+            if small := [n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])]:
+                rows = self._rows(name, replace(version, folders=folders[small[0] :]))
+                base = replace(version, folders=folders[: small[0]])
+                self._publish(name, rows, base, version.keys, None)
+
     def _publish(
         self,
         name: str,
@@ -147,9 +155,12 @@ class Warehouse(TableStore):
             keys=keys,
             notes={**base.notes, **(notes or {})},
         )
+        self._commit(name, version)
+        return version
+
+    def _commit(self, name: str, version: _Version) -> None:
         text = json.dumps(asdict(version))
         self._files.create_text(self._versions_path(name), _version_file(version.number), text)
-        return version
 
     def _current(self, name: str) -> _Version:
         """The latest version. Numbers have no gaps, so a few probes find it among any number."""

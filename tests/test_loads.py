@@ -7,16 +7,25 @@ from datetime import datetime
 
 import pytest
 
-from tastemill.operators.shards import Delivery
-from tastemill.plans import incremental
+from tastemill.plans import database_load, incremental
 from tastemill.plans.conversion import store_converted
 from tastemill.plans.etl import Crawl, run_etl
-from tastemill.schemas import USERS, SchemaError
+from tastemill.plans.training import StaleCohortError, load_and_train
+from tastemill.queries.files import scan_shards
+from tastemill.schemas import RATINGS, USERS, SchemaError
 from tastemill.settings import CohortRule, ColumnRoles, Inputs, Settings, Stages, TableNames
-from tastemill.sources.datasets import read_dataset
 from tastemill.sources.jdbc import embedded_database
 from tastemill.sources.store import TableNotFoundError
-from tests.support import bag, entries_frame, entry, failing, frame, ratings_frame
+from tests.support import (
+    bag,
+    configured,
+    entries_frame,
+    entry,
+    failing,
+    frame,
+    partition_sizes,
+    ratings_frame,
+)
 
 SETTINGS = Settings(cohort=CohortRule(min_items=1))
 USER_FILE = "file_pos long, user_id string, user_url string"
@@ -114,11 +123,58 @@ def test_files_tables_and_columns_can_have_other_names(spark, tmp_path, warehous
     assert bag(cohort) == bag([(1, 1, 7, 2), (1, 2, 3, 2)])
 
 
-def test_a_shard_without_a_required_column_is_reported(spark, odd_dir, caplog):
-    delivery = Delivery(read_dataset(spark, odd_dir, "shard_lines"))
-    delivery.entries()
-    assert "user_anime_3.csv lacks ['status']" in caplog.text
-    assert [row.file_name for row in delivery.rejected().collect()] == ["user_anime_3.csv"]
+def test_a_shard_without_a_required_column_is_reported(spark, odd_dir, warehouse):
+    scan_shards(spark, odd_dir, warehouse)
+    assert warehouse.read("ratings_rejected_shards").collect() == [("user_anime_3.csv", "status", 1)]
+
+
+def test_a_load_lists_every_rejected_shard(spark, tmp_path, warehouse, caplog):
+    names = [f"user_anime_{number}.csv" for number in range(25)]
+    for name in names:
+        (tmp_path / name).write_text("user_id\tanime_id\namy\t1\n")
+    (tmp_path / "user.csv").write_text("user_id\tuser_url\n")
+    settings = Settings(Stages.only("users", "ratings"))
+    run_etl(Crawl.from_text(spark, str(tmp_path), settings), warehouse, settings)
+    assert bag(warehouse.read("ratings_rejected_shards")) == bag((n, "score, status", 1) for n in names)
+    assert "25 shards lack a column" in caplog.text
+
+
+def test_one_large_user_file_is_read_by_several_tasks_in_file_order(spark, tmp_path, warehouse):
+    names = [f"user{number * 7919 % 20_000}" for number in range(20_000)]
+    (tmp_path / "user.csv").write_text("user_id\tuser_url\n" + "\tu\n".join(names))
+    settings = Settings(Stages.only("users"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        crawl = Crawl.from_text(spark, str(tmp_path), settings)
+        assert len(partition_sizes(crawl.users)) > 10
+        run_etl(crawl, warehouse, settings)
+    assert sorted(row[:2] for row in warehouse.read("users").collect()) == list(enumerate(names))
+
+
+@pytest.mark.parametrize("loaded", [("users", "ratings"), ("users", "cohort"), ("ratings",)])
+def test_training_refuses_a_cohort_that_the_run_would_leave_stale(crawl, warehouse, loaded):
+    with pytest.raises(StaleCohortError):
+        load_and_train(crawl, warehouse, Settings(Stages.only(*loaded, "training")))
+    assert not warehouse.exists("users")
+
+
+def test_a_database_load_resumes_after_a_failed_shard_and_filters_in_place(spark, crawl):
+    settings = Settings(cohort=CohortRule(top_popular=1, min_items=1))
+    with embedded_database(spark) as database:
+        database.replace("ratings_filtered", crawl.items)
+        database_load.start_load(crawl, database, settings)
+        database.replace("ratings", frame(spark, [], f"{RATINGS.toDDL()}, shard_no long"))
+        database.execute('ALTER TABLE ratings ADD CONSTRAINT picky CHECK ("user_id" <> 3)')
+        with pytest.raises(Exception, match="PICKY"):
+            database_load.load_waiting_shards(crawl, database, settings)
+        assert database.read("ratings").collect() == [(1, 1, 7, 0)]
+
+        database.execute("ALTER TABLE ratings DROP CONSTRAINT picky")
+        for _ in range(2):
+            database_load.load_waiting_shards(crawl, database, settings)
+        database.select_into(database_load.filter_statement(settings))
+        assert bag(database.read("ratings").drop("shard_no")) == bag(LOADED["ratings"])
+        report = [("a", 1, 7, 0, 0), ("b", 0, 0, 0, 0), ("c", 2, 10, 2, 10), ("d", 1, 4, 0, 0)]
+        assert bag(database_load.shard_report(database, settings)) == bag(report)
 
 
 @pytest.mark.parametrize("stop_after", [1, 3])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.schemas import SchemaError
 from tastemill.sources.files import Files
 from tastemill.sources.jdbc import JDBC_PREFIX, Database, embedded_database
+from tastemill.sources.sql import store_query
 from tastemill.sources.store import TableExistsError, TableNotFoundError
 from tastemill.sources.warehouse import Warehouse
 from tests.support import bag, configured, failing, frame, partition_sizes, ratings_frame
@@ -74,6 +75,55 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, warehouse):
     assert (bag(reopened.read("t")), reopened.notes("t")) == (bag(OLD), {"step": 1})
 
 
+def test_a_failed_write_to_a_database_leaves_the_old_rows_and_no_other_table(
+    spark, database, monkeypatch
+):
+    database.append("t", table(spark, OLD))
+    with pytest.raises(Exception, match="Syntax error"):
+        database.append("t", table(spark, NEW), along_with=["NO STATEMENT"])
+    write = database._write
+
+    def write_and_fail(*arguments):
+        write(*arguments)
+        raise OSError("broken on purpose")
+
+    monkeypatch.setattr(database, "_write", write_and_fail)
+    for policy in ("append", "replace"):
+        with pytest.raises(OSError, match="broken on purpose"):
+            database.write("t", table(spark, NEW), policy)
+    assert bag(database.read("t")) == bag(OLD)
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
+def test_a_dropped_table_is_gone_and_can_come_back_with_other_columns(spark, store):
+    store.drop("t")
+    store.append("t", table(spark, OLD))
+    store.drop("t")
+    assert not store.exists("t")
+    store.append("t", spark.range(1))
+    assert store.read("t").collect() == [(0,)]
+
+
+def test_many_appends_leave_few_folders_and_a_large_one_untouched(spark, warehouse):
+    warehouse.append("t", spark.range(100_000))
+    large = set(warehouse.read("t").inputFiles())
+    for step in range(1, 18):
+        warehouse.append("t", spark.range(-step, 1 - step, numPartitions=1))
+    files = set(warehouse.read("t").inputFiles())
+    assert large < files and len({Path(file).parent for file in files}) <= 8
+    assert warehouse.read("t").agg(F.count("*"), F.count_distinct("id")).first() == (100_017,) * 2
+
+
+def test_select_into_runs_in_spark_or_in_the_database(spark, database, warehouse):
+    statement = "/* INTO a FROM */ SELECT COUNT(*) AS n, ' INTO b FROM ' AS pinto INTO c FROM t; --"
+    database.replace("t", table(spark, OLD))
+    assert database.select_into(statement) == "c"
+    assert store_query(spark, statement, {"t": table(spark, OLD)}, warehouse) == "c"
+    assert database.read("c").collect() == warehouse.read("c").collect() == [(2, " INTO b FROM ")]
+    with pytest.raises(Exception, match="already exists"):
+        database.select_into(statement)
+
+
 def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, warehouse):
     warehouse.replace("t", table(spark, OLD))
     earlier = warehouse.read("t")
@@ -110,7 +160,7 @@ def test_database_slices_are_even_and_lose_no_null_or_extreme_id(spark, database
     database.replace("ratings", ratings_frame(spark, ratings))
     assert bag(database.read("ratings")) == bag(ratings)
     sizes = partition_sizes(database.read("ratings"))
-    assert len(sizes) == database.connections and max(sizes) <= 2 * min(sizes)
+    assert len(sizes) == database.connections + 1 and max(sizes) <= 2 * min(sizes)
     halves = database.read("ratings", ['"anime_id" < 0', '"anime_id" >= 0'])
     assert partition_sizes(halves) == [400, 400]
 
