@@ -4,8 +4,9 @@ Shared audiences are the product of the sparse rating matrix with itself. A user
 their number of titles to that work, so one account that lists the whole catalog would outweigh
 everyone else. The count is therefore split in two exact parts:
 
-* Users whose square exceeds the size of the whole matrix are never multiplied out. Each is one bit
-  in a mask per title, and what two titles share through them is a bit count.
+* A user whose square exceeds the size of the whole matrix is one bit in a mask per title, and what
+  two titles share through such users is a bit count. Two masks meet once, in a tile that passes on
+  only the best few partners.
 * For all others, each task multiplies its own slice of the matrix and passes on summed counts.
 """
 
@@ -13,11 +14,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill import kernels
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, lookup_each
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.skew import tasks_for
 from tastemill.schemas import ITEM, USER
@@ -25,6 +27,8 @@ from tastemill.scratch import checkpointed, staged
 
 OTHER = "other_id"
 _MASK_BITS = 63
+_LISTS_PER_TILE = 4
+_TILE = ("row", "column")
 _MIN_RATINGS_PER_TASK = 50_000
 
 
@@ -51,11 +55,12 @@ def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) ->
     )
 
     counts = _shared_counts(pairs.where(~F.col(USER).isin(masked)), long_lists, list_size, tasks)
-    described = lookup(lookup(counts, titles, [ITEM]), _as_other(titles), [OTHER])
+    described = lookup_each(counts, [(titles, [ITEM]), (_as_other(titles), [OTHER])])
     best = _best(_with_similarity(described, F.col("n") + _shared_bits()), n, ITEM)
     if masked:
         # A pair found both ways has its full count in the first, and that is the greater one.
-        found = best.unionByName(_best_through_masks(titles, n, tasks), allowMissingColumns=True)
+        through_masks = _best_through_masks(titles, n, _LISTS_PER_TILE * list_size, tasks)
+        found = best.unionByName(through_masks, allowMissingColumns=True)
         full = found.groupBy(ITEM, OTHER).agg(
             F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")
         )
@@ -94,24 +99,33 @@ def _shared_counts(
     return upper.select(F.inline(F.array(*directions)), "n")
 
 
-def _best_through_masks(titles: DataFrame, n: int, tasks: int) -> DataFrame:
+def _best_through_masks(titles: DataFrame, n: int, tile_size: int, tasks: int) -> DataFrame:
     """Each title's best partners if only the masked users were shared.
 
     Among titles with one mask, the smallest audiences are the most similar to anything, so `n` + 1
     of them stand for all. And titles with equal mask and audience share one answer.
     """
     profile = ["mask", "audience"]
-    each_bit = F.explode(
-        F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
-    )
-    profiles = titles.select(*profile).distinct().repartition(tasks, *profile)
-    smallest = top_per_group(titles, ["mask"], ["audience", ITEM], n + 1).drop("place")
-    partners = checkpointed(_as_other(smallest.withColumn("bit", each_bit)))
-    # Masks with several bits in common meet once per bit. The highest one counts.
-    met = lookup(profiles.withColumn("bit", each_bit), partners, ["bit"]).where(
-        "shiftright(mask & other_mask, bit) = 1"
+    titles = titles.where(F.col("mask") != 0)
+    profiles = checkpointed(titles.select(*profile).distinct())
+    smallest = top_per_group(titles, ["mask"], ["audience", ITEM], n + 1)
+    partners = checkpointed(smallest.select(F.col(ITEM).alias(OTHER), *profile))
+    height, width = (math.ceil(side.count() / tile_size) for side in (profiles, partners))
+
+    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        place = F.pmod(F.hash(*side.columns), F.lit(n_own)).alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
+        return side.select("*", place, every).repartition(tasks, *_TILE).groupBy(*_TILE)
+
+    matches = (
+        tiled(profiles, "row", height, "column", width)
+        .cogroup(tiled(partners, "column", width, "row", height))
+        .applyInArrow(
+            lambda left, right: kernels.best_by_masks(left, right, n + 1),
+            from_arrow_schema(kernels.MASK_MATCHES),
+        )
     )
-    answers = _best(_with_similarity(met, _shared_bits()), n + 1, *profile)
+    answers = _best(_with_similarity(matches, F.col("n_shared")), n + 1, *profile)
     by_profile = checkpointed(answers.select(*profile, OTHER, "n_shared", "similarity"))
     return lookup(titles, by_profile, profile).where(F.col(ITEM) != F.col(OTHER))
 

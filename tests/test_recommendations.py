@@ -59,6 +59,20 @@ def test_audience_overlap_equals_brute_force_however_many_users_are_heavy(spark,
     assert bag(most_overlapping(ratings, 5, list_size)) == bag(expected)
 
 
+def test_audience_overlap_is_exact_when_twenty_users_each_rate_half_of_the_titles(spark):
+    lots = np.random.default_rng(3)
+    rated = lots.random((5000, 220)) < np.repeat([0.5, 0.002], [20, 200])
+    ratings = ratings_frame(spark, [(user, title, 5) for title, user in np.argwhere(rated).tolist()])
+    expected, matrix, audiences = [], rated.astype(np.float32), rated.sum(axis=1)
+    for title, shared in enumerate((matrix @ matrix.T).astype(np.int16)):
+        shared[title] = 0
+        similarity = shared / (audiences[title] + audiences - shared)
+        close = np.flatnonzero(similarity >= np.partition(similarity, -10)[-10])
+        best = sorted(close, key=lambda other: -similarity[other])[:10]
+        expected += [(title, n, t, shared[t], similarity[t]) for n, t in enumerate(best, 1)]
+    assert bag(most_overlapping(ratings)) == bag(expected)
+
+
 @pytest.mark.parametrize("n", [10, 70])
 def test_popular_lists_are_exact_however_much_a_user_has_rated(spark, n):
     titles = list(range(300))
