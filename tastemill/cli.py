@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.models.factorization import FactorModel
 from tastemill.models.recommend import named_titles_for_users
 from tastemill.plans.etl import Crawl, read_table, table_summary
-from tastemill.plans.incremental import merge_crawl, merge_user_file
-from tastemill.plans.training import load_and_train
+from tastemill.plans.incremental import merge_all
+from tastemill.plans.publishing import publish_recommendations
+from tastemill.plans.training import StaleCohortError, load_and_train
 from tastemill.queries import available_queries
 from tastemill.schemas import SchemaError
 from tastemill.settings import Settings, Stages
@@ -29,6 +30,13 @@ from tastemill.streaming.jobs import STREAM_JOBS, start_job
 from tastemill.streaming.runner import Target, read_shard_stream
 
 _LOG = logging.getLogger(__name__)
+_USER_ERRORS = (
+    FileNotFoundError,
+    SchemaError,
+    StaleCohortError,
+    TableExistsError,
+    TableNotFoundError,
+)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -44,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tastemill").setLevel(logging.INFO)
     try:
         rows = options.command(SparkSession.builder.getOrCreate(), options)
-    except (FileNotFoundError, SchemaError, TableExistsError, TableNotFoundError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"tastemill: {error}") from error
     if rows is None:
         return
@@ -70,11 +78,24 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Upsert a data folder's user and rating dumps into the warehouse, keeping existing ids."""
-    warehouse, tables = Warehouse(spark, options.warehouse), _settings(options).tables
-    merge_user_file(read_dataset(spark, options.data, "user_dump"), warehouse, tables.users)
-    entries = read_dataset(spark, options.data, "rating_dump")
-    merge_crawl(entries, warehouse.read(tables.users), warehouse, tables.ratings)
-    return table_summary(warehouse, [tables.users, tables.ratings])
+    warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
+    merge_all(Crawl.for_merging(spark, options.data, settings.columns), warehouse, settings)
+    merged = [settings.tables.users, settings.tables.ratings]
+    return table_summary(warehouse, merged, settings.columns)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge a data folder's dumps, retrain, and replace the recommendations for all users."""
+    warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
+    crawl = Crawl.for_merging(spark, options.data, settings.columns)
+    catalog = read_dataset(spark, options.data, "anime_dump", settings.columns)
+    publish_recommendations(crawl, catalog, warehouse, settings, n=options.top)
+    return warehouse.read(settings.tables.recommendations)
+
+
+def _drop(spark: SparkSession, options: Namespace) -> None:
+    """Drop a stored table. In the warehouse this deletes no file."""
+    _store(spark, options).drop(options.table)
 
 
 def _recommend(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -87,7 +108,7 @@ def _recommend(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame | None:
-    """Run a query, or CREATE [OR REPLACE] TABLE ... AS a query, over the stored tables."""
+    """Run a query, CREATE [OR REPLACE] TABLE ... AS or SELECT ... INTO over the stored tables."""
     store = _store(spark, options)
     names = options.tables or _settings(options).tables.loaded
     tables = {name: store.read(name) for name in names if options.tables or store.exists(name)}
@@ -98,12 +119,22 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return None
 
 
+def _database_sql(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Like sql, but in the dialect of the database of spark.tastemill.jdbc.url, which runs it."""
+    database = Database.from_session(spark)
+    statement = options.file.read_text(encoding="utf-8") if options.file else options.text
+    if not creates_table(statement):
+        return database.query(statement.strip().removesuffix(";"))
+    _LOG.info("wrote table %s", database.select_into(statement))
+    return None
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a warehouse table current from the Parquet shards that arrive in a folder."""
     target = Target(Warehouse(spark, options.warehouse), options.table, options.every)
-    entries = read_shard_stream(spark, options.shards, options.files_per_batch)
     store, settings = _store(spark, options), _settings(options)
-    start_job(options.job, entries, target, store, settings).awaitTermination()
+    entries = read_shard_stream(spark, options.shards, options.files_per_batch, settings.columns)
+    start_job(options.job, entries, target, store, settings, options.refit).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -146,6 +177,10 @@ def _parser() -> ArgumentParser:
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write all rows to this new Parquet folder")
     shown.add_argument("--show", type=int, default=20, metavar="N", help="or show the first N")
+    stated = ArgumentParser(add_help=False)
+    statement = stated.add_mutually_exclusive_group(required=True)
+    statement.add_argument("text", nargs="?", help="the statement")
+    statement.add_argument("--file", type=Path, help="or a file that holds it")
 
     parser = ArgumentParser(prog="tastemill")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -165,13 +200,17 @@ def _parser() -> ArgumentParser:
     merge = add("merge", _merge, placed, shown)
     merge.add_argument("--data", required=True, help="folder with one Parquet table per input")
 
+    publish = add("publish", _publish, placed, shown)
+    publish.add_argument("--data", required=True, help="folder with one Parquet table per input")
+    publish.add_argument("--top", type=int, default=10, help="titles per user")
+
+    add("drop", _drop, stored).add_argument("table")
+
     recommend = add("recommend", _recommend, stored, shown)
     recommend.add_argument("--top", type=int, default=10, help="titles per user")
 
-    sql = add("sql", _sql, stored, shown)
-    statement = sql.add_mutually_exclusive_group(required=True)
-    statement.add_argument("text", nargs="?", help="the statement")
-    statement.add_argument("--file", type=Path, help="or a file that holds it")
+    add("database-sql", _database_sql, stated, shown)
+    sql = add("sql", _sql, stated, stored, shown)
     sql.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     sql.add_argument("--tables", nargs="+", help="the tables to bind, if not the four loaded ones")
 
@@ -181,6 +220,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--table", required=True, help="the table to maintain")
     stream.add_argument("--every", help="keep running, such as '1 minute'; else stop when drained")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--refit", action="store_true", help="begin the model job with a full fit")
 
     query = add("query", _query, shown)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="see list")

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.draws import in_sample
-from tastemill.operators.cohort import POPULARITY, item_counts, keep_active, most_popular_first
+from tastemill.operators.cohort import (
+    NUM_ITEMS,
+    POPULARITY,
+    item_counts,
+    members_ratings,
+    members_table,
+    most_popular_first,
+    user_counts,
+)
 from tastemill.operators.ingest import resolve_users, usable_ratings
 from tastemill.operators.joins import lookup, narrowed
-from tastemill.schemas import ITEM, SCORE, USER, USER_NAME
-from tastemill.scratch import checkpointed
+from tastemill.schemas import ITEM, USER, USER_NAME
+from tastemill.scratch import checkpointed, staged
 from tastemill.settings import COMPACT_COHORT, CohortRule
 from tastemill.streaming.runner import Batch, Target, with_stored
 
-_BASIS = "cohort_basis"
+_BASIS = "members_basis"
 
 
 def refresh_cohort(
@@ -25,9 +33,10 @@ def refresh_cohort(
 ) -> StreamingQuery:
     """Keep the cohort of all ratings so far, as titles and users enter and leave it.
 
-    A title that becomes popular brings its old ratings along, so they are all kept in
-    `<table>_history`. Popularity is carried forward in `<table>_popularity` and never recounted.
-    While the rule and the popular titles stay the same, only a batch's raters are counted again.
+    The table has one row per user, and `cohort_rows` turns it into ratings. While the rule and the
+    popular titles stay the same, a batch writes only its own raters and reads no history. A title
+    that becomes popular brings its old ratings along, so all are kept in `<table>_history`, from
+    which the table is then rebuilt. Popularity is carried forward in `<table>_popularity`.
     """
     warehouse, table = target.warehouse, target.table
     history, popularity = f"{table}_history", f"{table}_popularity"
@@ -40,31 +49,34 @@ def refresh_cohort(
             totals = counts.groupBy(ITEM).agg(F.sum(POPULARITY).alias(POPULARITY))
             warehouse.replace(popularity, totals, batch.receipt)
 
-    def in_band(rows: DataFrame) -> DataFrame:
-        return keep_active(rows.select(USER, ITEM, SCORE), rule.min_items, rule.max_items)
-
     def write(batch: Batch) -> None:
         named = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
-        ratings = resolve_users(batch.rows, named, on_unknown="drop")
+        ratings = staged(resolve_users(batch.rows, named, on_unknown="drop"))
         record(batch, ratings)
-        rows, titles = _candidates(warehouse.read(history), warehouse.read(popularity), rule)
-        basis = {**asdict(rule), "titles": titles}
+        by_popularity = warehouse.read(popularity).orderBy(most_popular_first())
+        top = checkpointed(by_popularity.limit(rule.top_popular))
+        basis = {**asdict(rule), "titles": top.agg(F.bit_xor(F.xxhash64(ITEM))).first()[0]}
         if warehouse.notes(table).get(_BASIS) == basis:
-            raters = checkpointed(ratings.select(USER).distinct())
-            others = lookup(warehouse.read(table), raters, [USER], "anti")
-            cohort = in_band(lookup(rows, raters, [USER], "semi")).unionByName(others)
+            changed = _grown_members(warehouse.read(table), _candidates(ratings, top, rule), rule)
+            warehouse.upsert(table, changed, [USER], batch.receipt)
         else:
-            cohort = in_band(rows)
-        warehouse.replace(table, cohort, {**batch.receipt, _BASIS: basis})
+            rows = _candidates(warehouse.read(history), top, rule)
+            members = members_table(rows, checkpointed(user_counts(rows)), rule)
+            warehouse.replace(table, members, {**batch.receipt, _BASIS: basis}, [USER])
 
     return target.start(usable_ratings(entries), write)
 
 
-def _candidates(ratings: DataFrame, counts: DataFrame, rule: CohortRule) -> tuple[DataFrame, int]:
-    """The sampled users' ratings of the popular titles, and a hash of that set of titles."""
+def _candidates(ratings: DataFrame, top: DataFrame, rule: CohortRule) -> DataFrame:
+    """The sampled users' ratings of the popular titles."""
     sampled = ratings.where(in_sample([USER], rule.sample_percent, rule.seed))
-    if not rule.top_popular:
-        return sampled, 0
-    top = checkpointed(counts.orderBy(most_popular_first()).limit(rule.top_popular))
-    titles = top.agg(F.bit_xor(F.xxhash64(ITEM))).first()[0] or 0
-    return lookup(sampled, top, [ITEM], "semi", max_rows=rule.top_popular), titles
+    return lookup(sampled, top, [ITEM], "semi", rule.top_popular) if rule.top_popular else sampled
+
+
+def _grown_members(members: DataFrame, added: DataFrame, rule: CohortRule) -> DataFrame:
+    """The new rows of the users with added ratings. Their higher count wins the upsert."""
+    new_counts = checkpointed(user_counts(added))
+    earlier = checkpointed(lookup(members, new_counts.select(USER), [USER], "semi"))
+    counts = new_counts.union(earlier.select(USER, NUM_ITEMS))
+    totals = checkpointed(counts.groupBy(USER).agg(F.sum(NUM_ITEMS).alias(NUM_ITEMS)))
+    return members_table(added.unionByName(members_ratings(earlier).drop(NUM_ITEMS)), totals, rule)

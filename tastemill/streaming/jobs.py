@@ -24,9 +24,17 @@ STREAM_JOBS = (
 
 
 def start_job(
-    job: str, entries: DataFrame, target: Target, store: TableStore, settings: Settings
+    job: str,
+    entries: DataFrame,
+    target: Target,
+    store: TableStore,
+    settings: Settings,
+    refit: bool = False,
 ) -> StreamingQuery:
-    """Start one of `STREAM_JOBS`. It sees the loaded tables as they are at its start."""
+    """Start one of `STREAM_JOBS`. It sees the loaded tables as they are at its start.
+
+    `refit` makes the model job begin with a full fit.
+    """
 
     def loaded(name: str) -> DataFrame:
         return read_table(store, name, settings.columns)
@@ -34,7 +42,7 @@ def start_job(
     names = settings.tables
     match job:
         case "ratings":
-            return tables.append_ratings(entries, loaded(names.users), target)
+            return tables.append_ratings(entries, loaded(names.users), target, settings.columns)
         case "latest-entries":
             return tables.track_latest_entries(entries, target)
         case "cohort":
@@ -48,5 +56,6 @@ def start_job(
         case "prediction-error":
             return monitors.track_prediction_error(entries, loaded(names.ratings), target)
         case "model":
-            return model.refresh_model(entries, loaded(names.users), loaded(names.ratings), target)
+            users, ratings = loaded(names.users), loaded(names.ratings)
+            return model.refresh_model(entries, users, ratings, target, refit=refit)
     raise ValueError(f"job must be one of {STREAM_JOBS}, got {job!r}")

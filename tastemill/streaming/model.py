@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.models.factorization import MODEL_KEYS, FactorModel, fit_model
-from tastemill.models.fold_in import updated_rows, with_moments
+from tastemill.models.fold_in import MOMENTS, updated_rows, with_moments
 from tastemill.operators.cohort import attributed
 from tastemill.operators.indexing import by_kind
 from tastemill.operators.ingest import usable_ratings, with_lowest_id
@@ -14,7 +14,6 @@ from tastemill.operators.joins import narrowed
 from tastemill.schemas import ITEM, SCORE, USER, USER_NAME
 from tastemill.scratch import staged
 from tastemill.settings import AlsSetting
-from tastemill.sources.warehouse import Notes
 from tastemill.streaming.runner import Batch, Target, with_stored
 
 
@@ -23,41 +22,37 @@ def refresh_model(
     users: DataFrame,
     ratings: DataFrame,
     target: Target,
-    setting: AlsSetting = AlsSetting(),
-    refit_growth: float = 1.0,
+    setting: AlsSetting | None = None,
+    refit: bool = False,
 ) -> StreamingQuery:
     """Publish a model of the stored `ratings`, then work each arriving batch into it.
 
     A batch re-solves only the users and titles that it touches, new ones included, and reads no
-    earlier rating. Such updates slowly drift from a full fit, so the model is fitted anew once the
-    ratings have grown by the share `refit_growth`. For that, arrived ratings are kept in
-    `<table>_history`. Names that `users` lacks have no id and are passed over.
+    earlier rating. Every rating counts for both of its sides. Names that `users` lacks have no id
+    and are passed over.
+
+    Such updates slowly drift from a full fit, so arrived ratings are kept in `<table>_history`, and
+    `refit` starts with a fit of everything so far. A model that was saved without moments is
+    refitted too. `setting` is for that fit, and defaults to the saved model's.
 
     `FactorModel.load` reads the table at any time, and never sees half a batch.
     """
     warehouse, table = target.warehouse, target.table
     history = f"{table}_history"
-    stored = attributed(ratings).select(USER, ITEM, SCORE)
 
-    def refit(receipt: Notes) -> None:
-        rows = with_stored(stored, warehouse, history)
-        model = with_moments(fit_model(rows, setting), rows)
-        model.save(warehouse, table, {**receipt, "rows_at_fit": rows.count(), "rows_since_fit": 0})
+    saved = FactorModel.load(warehouse, table) if warehouse.exists(table) else None
+    if refit or saved is None or MOMENTS not in saved.users.columns:
+        rows = with_stored(attributed(ratings).select(USER, ITEM, SCORE), warehouse, history)
+        model = fit_model(rows, setting or (saved.setting if saved else AlsSetting()))
+        # The model now holds exactly the batches that the history does.
+        with_moments(model, rows).save(warehouse, table, warehouse.notes(history))
 
     def write(batch: Batch) -> None:
         raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
         arrived = staged(attributed(with_lowest_id(batch.rows, raters)).select(USER, ITEM, SCORE))
         if not batch.is_in(warehouse, history):
             warehouse.append(history, arrived, batch.receipt)
-        notes = warehouse.notes(table)
-        rows_since_fit = notes["rows_since_fit"] + arrived.count()
-        if rows_since_fit > refit_growth * notes["rows_at_fit"]:
-            refit(batch.receipt)
-        else:
-            changed = by_kind(*updated_rows(FactorModel.load(warehouse, table), arrived))
-            receipt = {**batch.receipt, "rows_since_fit": rows_since_fit}
-            warehouse.upsert(table, changed, MODEL_KEYS, receipt)
-
-    if not warehouse.exists(table):
-        refit({})
+        changed = by_kind(*updated_rows(FactorModel.load(warehouse, table), arrived))
+        warehouse.upsert(table, changed, MODEL_KEYS, batch.receipt)
+
     return target.start(usable_ratings(entries), write)

@@ -7,19 +7,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tastemill.schemas import RATING_DUMP
+from tastemill.settings import ColumnRoles
 from tastemill.sources.warehouse import Notes, Warehouse
 
 
 def read_shard_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    roles: ColumnRoles = ColumnRoles(),
 ) -> DataFrame:
     """The list entries of the Parquet files that arrive in a folder or below it."""
-    reader = spark.readStream.schema(RATING_DUMP).option("recursiveFileLookup", True)
+    schema = StructType([StructField(roles.stored(f.name), f.dataType) for f in RATING_DUMP])
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return roles.to_standard(reader.parquet(folder))
 
 
 @dataclass(frozen=True)

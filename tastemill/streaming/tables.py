@@ -10,10 +10,13 @@ from tastemill.operators.joins import narrowed
 from tastemill.operators.ordering import greatest_per_key
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FETCHED_AT, ITEM, SCORE, SHARD, STATUS, USER, USER_NAME
+from tastemill.settings import ColumnRoles
 from tastemill.streaming.runner import Batch, Target
 
 
-def append_ratings(entries: DataFrame, users: DataFrame, target: Target) -> StreamingQuery:
+def append_ratings(
+    entries: DataFrame, users: DataFrame, target: Target, roles: ColumnRoles = ColumnRoles()
+) -> StreamingQuery:
     """Clean arriving entries, swap names for the ids of `users`, and append them.
 
     Each rating records its `shard`, unless the table came from a full load and has no such column.
@@ -25,7 +28,8 @@ def append_ratings(entries: DataFrame, users: DataFrame, target: Target) -> Stre
 
     def write(batch: Batch) -> None:
         raters = narrowed(users.select(USER_NAME, USER), batch.rows, [USER_NAME])
-        warehouse.append(table, resolve_users(batch.rows, raters).select(*columns), batch.receipt)
+        ratings = resolve_users(batch.rows, raters).select(*columns)
+        warehouse.append(table, roles.to_stored(ratings), batch.receipt)
 
     return target.start(usable_ratings(entries, SHARD), write)
 

@@ -14,8 +14,10 @@ from tastemill.queries import available_queries
 from tastemill.queries.storage import COMPACT_COHORT_FILE
 from tastemill.schemas import USERS
 from tastemill.settings import COMPACT_COHORT, Settings
+from tastemill.sources.datasets import read_dataset
+from tastemill.sources.jdbc import JDBC_PREFIX, embedded_database
 from tests.odd_data import write_data_folder, write_table
-from tests.support import bag, entry, frame, ratings_frame
+from tests.support import bag, configured, entry, frame, ratings_frame
 
 ROOT = Path(__file__).parents[1]
 
@@ -34,6 +36,8 @@ def test_the_example_file_shows_the_defaults():
         ("[inputs]\nunknown_users = 'skip'", "unknown_users"),
         ("[training]\nfolds = 1", "folds"),
         ("[training]\nranks = []", "at least one"),
+        ("[training]\nreg_params = [0.0]", "positive"),
+        ("[columns]\nuser_index = 'score'", "of its own"),
     ],
 )
 def test_a_wrong_setting_is_named(tmp_path, text, complaint):
@@ -81,6 +85,15 @@ def test_load_then_train_then_recommend_and_ask(spark, small_dir, tmp_path, ware
     assert rows_of("sql", "--file", str(COMPACT_COHORT_FILE)) is None
     assert warehouse.read("ratings_filtered").columns == ["anime_id", "user_id", "score"]
 
+    (landing := tmp_path / "landing").mkdir()
+    name = warehouse.read("users").dropna().first().user_name
+    write_table(landing / "0.parquet", "rating_dump", [entry(name, -77, 5.0)])
+    main(["stream", "model", f"--shards={landing}", f"--warehouse={warehouse.root}", "--table=model"])
+    (added,) = warehouse.read("model").where("id = -77").collect()
+    assert (added.n_rows, len(added.features)) == (1, 2)
+    main(["drop", "model", f"--warehouse={warehouse.root}"])
+    assert not warehouse.exists("model")
+
 
 def test_a_merge_gives_new_users_ids_before_it_takes_their_ratings(spark, tmp_path, warehouse):
     warehouse.replace("users", frame(spark, [(4, "amy", None)], USERS))
@@ -90,6 +103,34 @@ def test_a_merge_gives_new_users_ids_before_it_takes_their_ratings(spark, tmp_pa
     assert bag(warehouse.read("ratings")) == bag([(4, 2, 9), (5, 2, 8)])
 
 
+def test_merges_and_the_rating_stream_follow_renamed_columns(spark, tmp_path, warehouse):
+    (settings := tmp_path / "settings.toml").write_text(
+        "[columns]\nuser = 'member'\nitem = 'item_id'\nscore = 'stars'"
+    )
+    renamed = Settings.from_file(settings).columns.to_stored
+    warehouse.replace("users", renamed(frame(spark, [(4, "amy", None)], USERS)))
+    warehouse.replace("ratings", renamed(ratings_frame(spark, [(4, 2, 3)])))
+    dumps = {"user_dump": [(0, "new")], "rating_dump": [entry("new", 2, 8.0), entry("amy", 2, 9.0)]}
+    for name in dumps:
+        rows = read_dataset(spark, write_data_folder(tmp_path, dumps), name)
+        renamed(rows).write.parquet(f"{tmp_path}/renamed/{name}.parquet")
+
+    common = [f"--warehouse={warehouse.root}", f"--settings={settings}"]
+    main(["merge", f"--data={tmp_path}/renamed", *common])
+    shards = f"--shards={tmp_path}/renamed/rating_dump.parquet"
+    main(["stream", "ratings", shards, "--table=ratings", *common])
+    assert warehouse.read("ratings").columns == ["member", "item_id", "stars"]
+    assert bag(warehouse.read("ratings")) == bag([(4, 2, 9), (5, 2, 8)] * 2)
+
+
+def test_a_database_runs_statements_in_its_own_dialect(spark, capsys):
+    with embedded_database(spark) as database, configured(spark, {f"{JDBC_PREFIX}url": database.url}):
+        database.replace("t", spark.range(5))
+        main(["database-sql", 'SELECT "id" * 100 AS n INTO hundreds FROM t'])
+        main(["database-sql", "SELECT n FROM hundreds ORDER BY n DESC FETCH FIRST ROW ONLY;"])
+    assert "|400|" in capsys.readouterr().out
+
+
 def test_raw_files_can_be_checked_before_a_load(spark, tmp_path, capsys):
     (tmp_path / "user_anime_1.csv").write_text("user_id\tanime_id\tscore\n")
     main(["lines", str(tmp_path), "--output", f"{tmp_path}/data/shard_lines.parquet"])
