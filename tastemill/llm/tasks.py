@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 Value = TypeVar("Value")
 
 _BYTES_AT_ONCE = 2**22
-_MEMO_ENTRIES = 690_000
-_MEMO_KEY_BYTES = 48
 
 
 class PerWorker(Generic[Value]):
@@ -34,26 +33,35 @@ class PerWorker(Generic[Value]):
         return state["built"]
 
 
-class Memo(Generic[Value]):
-    """Remembers what `compute` gave for a bounded number of short byte strings."""
+class Memo:
+    """Remembers what `compute` gave for the words that it has seen, within a bounded size.
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Value]]) -> None:
-        self._compute = compute
-        self._known: dict[bytes, Value] = {}
+    A word's hash leads to one entry, which is compared with the word. So a clash of hashes costs
+    another computation, and never gives a wrong value.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 2**26) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._entry_at = np.zeros(max_bytes // 8, np.int32)
+        self._words = pa.array([b""])
+        self._values = compute(self._words)
 
-    def __call__(self, distinct: pa.Array) -> list[Value]:
-        """The value of each string."""
-        known, keys = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
+    def __call__(self, words: pa.DictionaryArray) -> pa.Array:
+        """The value of each word."""
         # Frequent words turn up early, so it is the latest entries that make room.
-        for _ in range(min(len(known), len(known) + len(missing) - _MEMO_ENTRIES)):
-            known.popitem()
-        for place, value in zip(missing, self._compute([keys[place] for place in missing])):
-            values[place] = value
-            if len(keys[place]) <= _MEMO_KEY_BYTES and len(known) < _MEMO_ENTRIES:
-                known[keys[place]] = value
-        return values
+        while len(self._words) > 1 and self._words.nbytes + self._values.nbytes > self._max_bytes:
+            kept = len(self._words) * 3 // 4
+            self._words, self._values = self._words[:kept], self._values[:kept]
+
+        slots = _hash_of_ends(words.dictionary) % len(self._entry_at)
+        entries = np.minimum(self._entry_at[slots], len(self._words) - 1)
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words.dictionary))
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        self._entry_at[slots[missing]] = entries[missing]
+        new = words.dictionary.take(missing)
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._values.take(entries).take(words.indices)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,3 +115,13 @@ def running_bounds(sizes: np.ndarray) -> np.ndarray:
     bounds = np.zeros(len(sizes) + 1, np.int64)
     np.cumsum(sizes, out=bounds[1:])
     return bounds
+
+
+def _hash_of_ends(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length, first eight bytes and last eight bytes."""
+    data, bounds = flat_bytes(words)
+    eight_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    lengths = np.diff(bounds).astype(np.uint64)
+    foreign_bits = 8 * (8 - np.minimum(lengths, 8))
+    first, last = eight_at[bounds[:-1] + 8] << foreign_bits, eight_at[bounds[1:]] >> foreign_bits
+    return scrambled(scrambled(first + lengths) ^ last)

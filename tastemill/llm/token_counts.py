@@ -46,9 +46,13 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     if not kind(content).is_supported():
         raise ValueError(f"{tokenizer_path} is no plain byte-pair model that covers all bytes")
 
-    def build(model: bytes) -> tuple[_PieceMerges | _ByteMerges, Memo[int]]:
+    def build(model: bytes) -> tuple[_PieceMerges | _ByteMerges, Memo]:
         merges = kind(model)
-        return merges, Memo(lambda words: map(merges.count, map(bytes.decode, words)))
+
+        def count(words: pa.Array) -> pa.Array:
+            return pa.array(map(merges.count, words.cast(pa.string()).to_pylist()), pa.int64())
+
+        return merges, Memo(count)
 
     counter = PerWorker(docs.sparkSession, build, content)
 
@@ -58,8 +62,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         totals = np.zeros(len(texts), np.int64)
         for some in bounded_slices(texts):
             words, bounds = fragments(merges.prepare(texts[some]), merges.may_cut)
-            counts = np.array(counts_of(words.dictionary), np.int64)[words.indices.to_numpy()]
-            totals[some] = np.diff(running_bounds(counts)[bounds])
+            totals[some] = np.diff(running_bounds(counts_of(words).to_numpy())[bounds])
         return pa.array(totals)
 
     return docs.withColumn("n_tokens", count_tokens(whole_text()))

@@ -6,7 +6,6 @@ far faster than an array, and `numpy.frombuffer(ids, ID_TYPE)` reads it.
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 import string
@@ -16,9 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tastemill.llm.documents import DOC_ID, TEXT, whole_text
 from tastemill.llm.tasks import Memo, PerWorker, binaries, bounded_slices, flat_bytes, fragments
@@ -28,6 +29,8 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_AT_ONCE = 512
 _BYTE_LEVEL_SPACE = "Ġ"
+# A space, then Latin or Cyrillic letters that are in normal form and have one lower-case letter.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+$"
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORDS_AND_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes of all white space and control characters in UTF-8.
@@ -86,7 +89,7 @@ class WordCuts:
         )
         self._starts_word = ~_byte_set(_MAYBE_BLANK + bytes(token[0] for token in added))
         self._is_letter = _byte_set(string.ascii_letters.encode())
-        self._is_mark = _byte_set(_MARKS)
+        self._is_mark = _byte_set(_MARKS).tobytes()
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
         """Whether a cut may be made before each byte."""
@@ -94,7 +97,8 @@ class WordCuts:
         if self.is_safe:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
             cuts[blanks] = self._starts_word[data[blanks + 1]]
-            marks = np.flatnonzero(self._is_mark[data[1:]]) + 1
+            is_mark = np.frombuffer(data[1:].tobytes().translate(self._is_mark), bool)
+            marks = np.flatnonzero(is_mark) + 1
             cuts[marks] = self._is_letter[data[marks - 1]]
         return cuts
 
@@ -105,48 +109,61 @@ class _Encoder:
     def __init__(self, content: str) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._cuts = WordCuts(json.loads(content))
+        spec = json.loads(content)
+        self._cuts = WordCuts(spec)
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._ids_of = Memo(self._ask_library)
+        # Plain words need none of the patterns, on which the library spends a third of its time.
+        keeps_spaces = isinstance(self._tokenizer.pre_tokenizer, ByteLevel)
+        to_bytes = ByteLevel(add_prefix_space=keeps_spaces, use_regex=False)
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), to_bytes])
+        self._lowers = '"Lowercase"' in json.dumps(spec["normalizer"])
         # The tokens that end a word, if the vocabulary marks that, or else those that begin one.
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, id_ in vocabulary.items():
             self._is_edge[id_] = (self._word_end or _BYTE_LEVEL_SPACE) in token
+        self._ids_of = Memo(self._ask_library)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, text_bounds = fragments(texts, self._cuts)
-        per_word = pa.array(self._ids_of(words.dictionary), pa.large_binary()).take(words.indices)
-        ids, word_bounds = flat_bytes(per_word)
+        ids, word_bounds = flat_bytes(self._ids_of(words))
         return binaries(ids, word_bounds[text_bounds])
 
-    def _ask_library(self, words: list[bytes]) -> Iterator[bytes]:
-        texts = map(bytes.decode, words)
-        while some := list(itertools.islice(texts, _WORDS_AT_ONCE)):
-            found = self._in_one_text([t for t in some if t[0] == " " and t[1:].isalpha()])
-            others = [text for text in some if text not in found]
-            for text, ids in zip(others, self._ids(others)):
-                found[text] = struct.pack(f"<{len(ids)}I", *ids)
-            yield from map(found.get, some)
-
-    def _in_one_text(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of plain words at half the cost, or nothing unless each has a single edge."""
-        if not self._cuts.is_safe:
-            return {}
-        ids = np.array(self._ids(["".join(words)])[0], ID_TYPE)
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD)) & self._cuts.is_safe
+        parts = [
+            encode(some[start : start + _WORDS_AT_ONCE])
+            for encode, some in (
+                (self._one_by_one, words.filter(~is_plain)),
+                (self._in_one_text, words.filter(is_plain)),
+            )
+            for start in range(0, len(some), _WORDS_AT_ONCE)
+        ]
+        places = np.where(is_plain, (~is_plain).sum() + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.chunked_array(parts, pa.binary()).combine_chunks().take(places)
+
+    def _in_one_text(self, words: pa.Array) -> pa.Array:
+        """The ids of plain words, told apart by the one token of each that marks its edge."""
+        text = flat_bytes(words)[0].tobytes().decode()
+        ids = np.array(_ids(self._bare, [text.lower() if self._lowers else text])[0], ID_TYPE)
         edges = np.flatnonzero(self._is_edge[ids])
         if len(edges) != len(words):
-            return {}
+            return self._one_by_one(words)
         bounds = np.append(0, edges + 1) if self._word_end else np.append(edges, len(ids))
-        per_word = binaries(ids, bounds * ID_TYPE.itemsize)
-        return dict(zip(words, per_word.to_numpy(zero_copy_only=False)))
+        return binaries(ids, bounds * ID_TYPE.itemsize)
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        ids = pa.array(_ids(self._tokenizer, words.to_pylist()), pa.large_list(pa.uint32()))
+        return binaries(np.array(ids.values, ID_TYPE), ids.offsets.to_numpy() * ID_TYPE.itemsize)
+
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _splits_at_words(spec: dict) -> bool:

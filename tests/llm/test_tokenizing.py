@@ -7,12 +7,14 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tastemill.llm import queries, tasks
+from tastemill.llm import queries
+from tastemill.llm.tasks import Memo
 from tastemill.llm.token_counts import count_merges, with_token_counts
 from tastemill.llm.tokenizing import WordCuts, tokenize, tokenizer_file
 from tests.llm.corpus import (
@@ -32,10 +34,12 @@ PIECES = "piece_bpe_32k.model"
 
 
 def jumbled_rows() -> list[tuple]:
-    """Random runs of all that could stand on either side of a cut."""
+    """Random runs of all that could stand on either side of a cut, and words of many letters."""
     parts = [*" \n\n  \t\r.,;:!?'\"<|>1aAéß\xa0 ́漢🙂▁", "'s", "'ll", "word", "<|endoftext|>"]
     chance = random.Random(0)
-    return [(n, "".join(chance.choices(parts, k=n % 40)), None) for n in range(3000)]
+    texts = ["".join(chance.choices(parts, k=n % 40)) for n in range(3000)]
+    texts += [f" {letter} A{letter} {letter}{letter}z" for letter in map(chr, range(0x500))]
+    return [(n, text, None) for n, text in enumerate(texts)]
 
 
 def library_counts(name: str, texts: list[str | None]) -> list[int]:
@@ -99,13 +103,14 @@ def test_other_kinds_of_model_are_refused(spark, tmp_path):
             with_token_counts(numbered(spark, ["a"]), path)
 
 
-def test_a_full_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(tasks, "_MEMO_ENTRIES", 3)
+@pytest.mark.parametrize(("max_bytes", "remembers"), [(2**22, True), (64, False)])
+def test_a_memo_is_right_whether_it_has_room_or_all_hashes_clash(max_bytes, remembers):
     asked = []
-    memo = tasks.Memo(lambda words: [asked.append(word) or len(word) for word in words])
-    words = [b"x" * n for n in range(1, 6)]
-    assert memo(pa.array(words)) == memo(pa.array(words)) == [1, 2, 3, 4, 5]
-    assert asked == words + words[3:]
+    memo = Memo(lambda new: asked.append(len(new)) or pc.binary_reverse(new), max_bytes)
+    words = [b"%d" % n * (n % 9) for n in range(100)] * 2
+    for _ in range(3):
+        assert memo(pa.array(words).dictionary_encode()).to_pylist() == [w[::-1] for w in words]
+    assert (asked[-1] == 0) == remembers
 
 
 def test_empty_tables_give_empty_results(spark):
