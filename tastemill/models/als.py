@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
@@ -52,7 +52,8 @@ def factorize(
     (iterations,) = {setting.max_iter for setting in settings}
     left_out = range(folds) or [_NO_FOLD]
     fits = [Fit(s.rank, s.reg_param, s.seed, fold) for fold in left_out for s in settings]
-    rows = stored(ratings.select(USER, ITEM, SCORE, (F.col(FOLD) if folds else F.lit(0)).alias(FOLD)))
+    fold_of_row = F.col(FOLD) if folds else F.lit(0)
+    rows = stored(ratings.select(USER, ITEM, SCORE, fold_of_row.alias(FOLD)))
 
     with ExitStack() as caches:
         users, titles = _sides(rows, fits, caches)
@@ -69,18 +70,16 @@ def factorize(
 
 
 class _Side:
-    """The blocks of the users or of the titles. They are cached, and rebuilt from `rows` if lost."""
+    """The blocks of the users or the titles. They are cached, and rebuilt from `rows` if lost."""
 
     def __init__(self, rows: DataFrame, own: str, partner: str, n: int, fits: Sequence[Fit]):
         self._own, self._n_blocks, self._fits = own, n, fits
-        pairs = rows.groupBy(F.col(own).alias("own"), F.col(partner).alias("partner"), FOLD).agg(
-            F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
-        )
-        ids = {name: F.col(name).cast("long") for name in ("own", "partner")}
-        places = {"block": self._block_of(ids["own"]), "partner_block": self._block_of(ids["partner"])}
+        ends = F.col(own).cast("long").alias("own"), F.col(partner).cast("long").alias("partner")
+        totals = F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
+        places = {"block": self._block_of("own"), "partner_block": self._block_of("partner")}
+        pairs = self._dealt(rows.groupBy(*ends, FOLD).agg(*totals).withColumns(places))
         # Packing hides the partitioning from Spark. Stating it again spares every step a shuffle.
-        packed = self._by_block(pairs.withColumns(ids | places)).applyInArrow(pack, PACKED)
-        self.blocks = packed.repartitionById(n, "block").persist()
+        self.blocks = self._dealt(pairs.groupBy("block").applyInArrow(pack, PACKED)).persist()
 
     def run(
         self, method: Callable[[Block], pa.Table], inbox: DataFrame, schema: str = MESSAGES
@@ -91,17 +90,19 @@ class _Side:
         def call(key: tuple, packed: pa.Table, messages: pa.Table) -> pa.Table:
             return method(Block(key[0].as_py(), packed, messages, fits))
 
-        return self.blocks.groupBy("block").cogroup(self._by_block(inbox)).applyInArrow(call, schema)
+        delivered = self._dealt(inbox).groupBy("block")
+        return self.blocks.groupBy("block").cogroup(delivered).applyInArrow(call, schema)
 
     def factors(self, inbox: DataFrame) -> DataFrame:
         """The vectors that follow from the messages, as rows."""
         return self.run(Block.factors, inbox, FACTORS).withColumnRenamed("id", self._own)
 
-    def _block_of(self, id_: Column) -> Column:
-        return F.pmod(F.xxhash64(id_), F.lit(self._n_blocks)).cast("int")
+    def _block_of(self, end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(self._n_blocks)).cast("int")
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._n_blocks, "block").groupBy("block")
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        # Blocks are placed by hash. With spare partitions, few of them have to share a task.
+        return rows.repartition(3 * self._n_blocks - 1, "block")
 
 
 def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:

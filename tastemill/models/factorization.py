@@ -41,7 +41,8 @@ class FactorModel:
         """
         raw = dot(USER_VECTOR, ITEM_VECTOR, self.setting.rank).alias(RAW_PREDICTION)
         joined = with_vectors(pairs, self.users, self.items, "left" if keep_unseen else "inner")
-        return joined.select(*pairs.columns, raw).withColumn(PREDICTION, clamp(F.col(RAW_PREDICTION)))
+        scored = joined.select(*pairs.columns, raw)
+        return scored.withColumn(PREDICTION, clamp(F.col(RAW_PREDICTION)))
 
     def with_dictionaries(self, index: MatrixIndex) -> FactorModel:
         """The same model with each id's `dense_index`, for readers that keep factors in arrays."""

@@ -69,7 +69,8 @@ def cross_validate(ratings: DataFrame, training: Training) -> GridResult:
     for iterations in set(training.max_iters):
         alike = [setting for setting in training.grid if setting.max_iter == iterations]
         for start in range(0, len(alike), training.fits_at_once):
-            errors |= _fold_errors(rows, alike[start : start + training.fits_at_once], training.folds)
+            together = alike[start : start + training.fits_at_once]
+            errors |= _fold_errors(rows, together, training.folds)
     return GridResult(errors, rows.count())
 
 

@@ -39,7 +39,7 @@ def publish_recommendations(
 ) -> None:
     """Merge a crawl, retrain and save the model, and replace every user's `n` recommendations.
 
-    Each table is replaced in one step and the recommendations last, so after any failure the earlier
+    Each table is replaced in one step and the recommendations last, so after a failure the earlier
     ones can still be read. Running again with the same crawl adds no user and no rating.
     """
     tables, roles = settings.tables, settings.columns

@@ -41,10 +41,11 @@ class TrainedModel:
     def winner(self) -> DataFrame:
         """The grid's best row, with the size and the training error of the refitted model."""
         error = rmse(F.col(SCORE), F.col(RAW_PREDICTION))
+        train_error = self.model.predict(self.train).agg(error).first()[0]
         figures = {
             "n_users": F.lit(self.model.users.count()).cast("long"),
             "n_items": F.lit(self.model.items.count()).cast("long"),
-            "train_rmse": F.lit(self.model.predict(self.train).agg(error).first()[0]).cast("double"),
+            "train_rmse": F.lit(train_error).cast("double"),
         }
         best = self.grid.report(self.train.sparkSession).where("is_best").drop("is_best")
         return best.withColumns(figures)

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _SETUP = threading.Lock()
 _SCAN_STEP = re.compile(r"\W*(Project|Filter|Union|Relation|LogicalRDD|LocalRelation|Range)\b")
 
@@ -47,15 +48,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` once as Parquet.
 
     For rating-sized data this is far smaller than a checkpoint, and later steps can skip the
-    columns and row groups that they do not need.
+    columns and row groups that they do not need. `compact` spends a little more time to halve the
+    size of long texts and binaries.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**(_COMPACT if compact else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -122,7 +122,9 @@ class Warehouse(TableStore):
         rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(
             *[self._data_path(name, folder) for folder in version.folders]
         )
-        return greatest_per_key(rows, version.keys) if version.keys and version.folders[1:] else rows
+        if version.keys and len(version.folders) > 1:
+            return greatest_per_key(rows, version.keys)
+        return rows
 
     def _merge_small_folders(self, name: str, version: _Version) -> None:
         """Keep each folder larger than all later ones, so that their number grows very slowly."""

@@ -88,7 +88,8 @@ def test_load_then_train_then_recommend_and_ask(spark, small_dir, tmp_path, ware
     (landing := tmp_path / "landing").mkdir()
     name = warehouse.read("users").dropna().first().user_name
     write_table(landing / "0.parquet", "rating_dump", [entry(name, -77, 5.0)])
-    main(["stream", "model", f"--shards={landing}", f"--warehouse={warehouse.root}", "--table=model"])
+    places = [f"--shards={landing}", f"--warehouse={warehouse.root}"]
+    main(["stream", "model", *places, "--table=model"])
     (added,) = warehouse.read("model").where("id = -77").collect()
     assert (added.n_rows, len(added.features)) == (1, 2)
     main(["drop", "model", f"--warehouse={warehouse.root}"])
@@ -124,7 +125,10 @@ def test_merges_and_the_rating_stream_follow_renamed_columns(spark, tmp_path, wa
 
 
 def test_a_database_runs_statements_in_its_own_dialect(spark, capsys):
-    with embedded_database(spark) as database, configured(spark, {f"{JDBC_PREFIX}url": database.url}):
+    with (
+        embedded_database(spark) as database,
+        configured(spark, {f"{JDBC_PREFIX}url": database.url}),
+    ):
         database.replace("t", spark.range(5))
         main(["database-sql", 'SELECT "id" * 100 AS n INTO hundreds FROM t'])
         main(["database-sql", "SELECT n FROM hundreds ORDER BY n DESC FETCH FIRST ROW ONLY;"])

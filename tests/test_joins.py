@@ -42,9 +42,10 @@ def test_two_lookups_without_a_broadcast_compute_their_input_once(spark, togethe
             yield batch
 
     rows = spark.range(900).selectExpr("id % 3 AS a", "id % 50 AS b")
-    facts, sides = rows.mapInArrow(counted, rows.schema), [(spark.range(50).toDF(k), [k]) for k in "ab"]
+    facts = rows.mapInArrow(counted, rows.schema)
+    a, b = ((spark.range(50).toDF(key), [key]) for key in "ab")
     with configured(spark, AT_SCALE):
-        joined = lookup_each(facts, sides) if together else lookup(lookup(facts, *sides[0]), *sides[1])
+        joined = lookup_each(facts, [a, b]) if together else lookup(lookup(facts, *a), *b)
         assert joined.count() == n_computed.value == 900
 
 

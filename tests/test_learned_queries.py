@@ -144,7 +144,8 @@ def check_als_grid_search(rows, facts):
 
 
 def check_als_best_params(rows, facts):
-    labelled = frame(facts.spark, facts.sql(splits.HOLDOUT_LABEL_SQL), f"{RATINGS.toDDL()}, split string")
+    schema = f"{RATINGS.toDDL()}, split string"
+    labelled = frame(facts.spark, facts.sql(splits.HOLDOUT_LABEL_SQL), schema)
     holdout, _ = with_indexes(Holdout(labelled))
     train = ratings_frame(facts.spark, under_indexes(holdout.train).collect())
     grid = search_grid(train)
@@ -152,7 +153,8 @@ def check_als_best_params(rows, facts):
     users, items = facts.fitted(train.collect(), best)
     errors = [users[user] @ items[title] - score for user, title, score in train.collect()]
     validated = best.rank, best.reg_param, best.max_iter, len(errors), close(grid.fold_errors[best])
-    assert rows == [(*validated, close(grid.mean_error(best)), len(users), len(items), root_mean_square(errors))]
+    refitted = len(users), len(items), root_mean_square(errors)
+    assert rows == [(*validated, close(grid.mean_error(best)), *refitted)]
 
 
 def check_train_evaluate(rows, facts, ratings="FROM stored_ratings"):
@@ -231,16 +233,19 @@ def check_crawl_to_recommendations(rows, facts):
 
 
 def check_retrain_and_promote(rows, facts):
-    new = f"WITH {USABLE} SELECT user_id, anime_id, score FROM usable JOIN stored_users USING (user_name)"
+    new = f"""WITH {USABLE} SELECT user_id, anime_id, score
+        FROM usable JOIN stored_users USING (user_name)"""
     newer = facts.ratings + facts.sql(f"{new} WHERE fetched_at < '{CUT_OFF}'")
     seen = {row[:2] for row in newer}
-    test = [row for row in facts.sql(f"{new} WHERE fetched_at >= '{CUT_OFF}'") if row[:2] not in seen]
+    later = facts.sql(f"{new} WHERE fetched_at >= '{CUT_OFF}'")
+    test = [row for row in later if row[:2] not in seen]
     common = [row for row in test if row[0] in facts.factors[0] and row[1] in facts.factors[1]]
     models = {"current": (facts.ratings, facts.factors), "candidate": (newer, facts.fitted(newer))}
     for row, (name, (train, (users, items))) in zip(rows, models.items(), strict=True):
         n_scored = sum(user in users and title in items for user, title, _ in test)
         errors = [np.clip(users[u] @ items[t], 1, 10) - score for u, t, score in common]
-        assert row[:6] == (name, len(train), len(test), n_scored, len(common), root_mean_square(errors))
+        assert row[:5] == (name, len(train), len(test), n_scored, len(common))
+        assert row.rmse == root_mean_square(errors)
     is_better = bool(common) and rows[1].rmse < rows[0].rmse
     assert [row.published for row in rows] == [not is_better, is_better]
     assert bool(common) == bool(facts.ratings)

@@ -125,7 +125,8 @@ def test_files_tables_and_columns_can_have_other_names(spark, tmp_path, warehous
 
 def test_a_shard_without_a_required_column_is_reported(spark, odd_dir, warehouse):
     scan_shards(spark, odd_dir, warehouse)
-    assert warehouse.read("ratings_rejected_shards").collect() == [("user_anime_3.csv", "status", 1)]
+    rejected = warehouse.read("ratings_rejected_shards")
+    assert rejected.collect() == [("user_anime_3.csv", "status", 1)]
 
 
 def test_a_load_lists_every_rejected_shard(spark, tmp_path, warehouse, caplog):
@@ -135,7 +136,8 @@ def test_a_load_lists_every_rejected_shard(spark, tmp_path, warehouse, caplog):
     (tmp_path / "user.csv").write_text("user_id\tuser_url\n")
     settings = Settings(Stages.only("users", "ratings"))
     run_etl(Crawl.from_text(spark, str(tmp_path), settings), warehouse, settings)
-    assert bag(warehouse.read("ratings_rejected_shards")) == bag((n, "score, status", 1) for n in names)
+    rejected = warehouse.read("ratings_rejected_shards")
+    assert bag(rejected) == bag((name, "score, status", 1) for name in names)
     assert "25 shards lack a column" in caplog.text
 
 

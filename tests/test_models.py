@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ from tastemill.operators.skew import HOT_KEY_ROWS
 from tastemill.operators.splits import hold_out, with_fold
 from tastemill.plans.training import search_grid, train_and_evaluate
 from tastemill.settings import AlsSetting, Training
-from tests.support import bag, configured, frame, ratings_frame
+from tests.support import bag, configured, frame, plan_of, ratings_frame
 
 SMALL_GRID = Training(ranks=(1,), reg_params=(0.01, 3.0), max_iters=(5,))
 
@@ -92,7 +93,8 @@ def test_a_saved_model_predicts_what_it_did_before(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("hot_key_rows", "partitions", "cells_per_block"), [(10**5, 1, 10**9), (99, 3, 2000), (9, 7, 900)]
+    ("hot_key_rows", "partitions", "cells_per_block"),
+    [(10**5, 1, 10**9), (99, 3, 2000), (9, 7, 900)],
 )
 def test_factors_equal_plain_least_squares_however_rows_are_placed(
     spark, monkeypatch, hot_key_rows, partitions, cells_per_block
@@ -103,10 +105,11 @@ def test_factors_equal_plain_least_squares_however_rows_are_placed(
     setting = AlsSetting(rank=3, reg_param=0.05, max_iter=3)
     ratings = ratings_frame(spark, random.Random(partitions).sample(rows, len(rows)))
     monkeypatch.setattr(als, "_MAX_CELLS_PER_BLOCK", cells_per_block)
-    with configured(spark, {HOT_KEY_ROWS: hot_key_rows, "spark.sql.shuffle.partitions": partitions}):
+    session = {HOT_KEY_ROWS: hot_key_rows, "spark.sql.shuffle.partitions": partitions}
+    with configured(spark, session):
         model = fit_model(ratings.repartition(partitions), setting)
 
-    for own, (found, expected) in enumerate(zip((model.users, model.items), plain_als(rows, setting))):
+    for own, found, expected in zip((0, 1), (model.users, model.items), plain_als(rows, setting)):
         counts = Counter(row[own] for row in rows)
         assert any(vector.min() == 0 < vector.max() for vector in expected.values())
         assert sorted(found.collect()) == [
@@ -114,6 +117,14 @@ def test_factors_equal_plain_least_squares_however_rows_are_placed(
         ]
 
 
+def test_the_ratings_stay_in_place_while_a_model_is_fitted(spark, monkeypatch):
+    plans, store = [], als.checkpointed
+    monkeypatch.setattr(als, "_MAX_CELLS_PER_BLOCK", 20_000)
+    monkeypatch.setattr(als, "checkpointed", lambda df: plans.append(plan_of(df)) or store(df))
+    fit_model(planted(spark), AlsSetting(max_iter=2))
+    assert plans and not re.search(r"hashpartitioning\(block.*ENSURE_REQUIREMENTS", "".join(plans))
+
+
 def test_no_seed_makes_a_fit_collapse_to_zero(spark):
     settings = [AlsSetting(rank=1, reg_param=0.001, max_iter=1, seed=seed) for seed in range(20)]
     users, items = als.factorize(ratings_frame(spark, [(1, 7, 8), (1, 9, 4)]), settings)

@@ -62,7 +62,7 @@ def test_audience_overlap_equals_brute_force_however_many_users_are_heavy(spark,
 def test_audience_overlap_is_exact_when_twenty_users_each_rate_half_of_the_titles(spark):
     lots = np.random.default_rng(3)
     rated = lots.random((5000, 220)) < np.repeat([0.5, 0.002], [20, 200])
-    ratings = ratings_frame(spark, [(user, title, 5) for title, user in np.argwhere(rated).tolist()])
+    ratings = ratings_frame(spark, [(*pair, 5) for pair in np.argwhere(rated.T).tolist()])
     expected, matrix, audiences = [], rated.astype(np.float32), rated.sum(axis=1)
     for title, shared in enumerate((matrix @ matrix.T).astype(np.int16)):
         shared[title] = 0
