@@ -11,7 +11,7 @@ MAX_CODE_BITS = 25
 
 
 def limited_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
-    """The cheapest code lengths of at most `max_bits`, by Larmore and Hirschberg's package-merge."""
+    """The cheapest code lengths of at most `max_bits`, by the package-merge method."""
     if not 1 <= max_bits <= MAX_CODE_BITS or len(counts) > 2**max_bits:
         raise ValueError(f"{len(counts)} ids cannot have codes of at most {max_bits} bits")
     if len(counts) < 2:
@@ -54,7 +54,7 @@ class CanonicalCode:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Code the runs of `ids` between `bounds`, highest bit first, each padded to whole bytes.
 
-        Gives the bytes, the offsets that bound each run in them, and the bit at which each id starts.
+        Gives the bytes, the offsets that bound each run in them, and the first bit of each id.
         """
         ids = ids.astype(np.intp)
         unpadded = running_bounds(self._length_of[ids])

@@ -24,10 +24,15 @@ from tastemill.llm.documents import boxed, unboxed, whole_text
 from tastemill.llm.tasks import PerWorker
 
 _SCAN = """n_words long, detections array<struct<
-    rule: int, label: string, first_word: long, last_word: long, confidence: double, kept: boolean>>"""
+    rule: int, label: string, first_word: long, last_word: long, confidence: double, kept: boolean
+>>"""
 _SECTION = re.compile(r"\[(\d+) ([\d.]+)\]")
 _KEYWORD = re.compile(r"[A-Z][A-Z0-9]+")
-_SHORTHAND = {"<v>": "(?:version |ver |v ?)?", "<gap>": "(?:[^ ]+ ){0,12}?", "license": "licen[cs]e"}
+_SHORTHAND = {
+    "<v>": "(?:version |ver |v ?)?",
+    "<gap>": "(?:[^ ]+ ){0,12}?",
+    "license": "licen[cs]e",
+}
 # A to Z become lower case, and all ASCII bytes but letters and digits become spaces.
 _FOLDED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
@@ -143,7 +148,7 @@ class _Scanner:
             found = self._patterns[rule].search(joined, counted + 1)
 
     def _unsuppressed(self, matches: list[_Match]) -> set[_Match]:
-        """Admit matches by priority, then length, then rule order, unless an admitted one objects."""
+        """Admit matches by priority, length and rule order, unless an admitted one objects."""
 
         def priority(match: _Match) -> int:
             return self._rules[match.rule].priority

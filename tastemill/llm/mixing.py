@@ -87,8 +87,10 @@ def plan_mixture(
     if not shares or not weights or min(*shares, *amounts, max_epochs) < 0:
         raise ValueError("weights, shares and max_epochs must be given and must not be negative")
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    sized = staged(docs.select(_source_key().alias("source_key"), _draw(seed).alias("draw"), tokens))
-    sources = _weighted(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights)
+    keys = _source_key().alias("source_key"), _draw(seed).alias("draw")
+    sized = staged(docs.select(*keys, tokens))
+    source_sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    sources = _weighted(source_sizes, weights)
 
     shares = tuple(sorted(set(map(float, shares))))
     targets = reduce(DataFrame.union, (_targets(sources, share, max_epochs) for share in shares))
@@ -142,8 +144,9 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
 def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source and share, the draw below which the sizes add up closest to `missing`."""
     node = ["source_key", "prefix"]
-    rows = sized.where(F.col("size") > 0).withColumn("prefix", F.lit(0).cast("long"))
-    budgets = budgets.select("source_key", F.lit(0).cast("long").alias("prefix"), "share", "missing")
+    no_prefix = F.lit(0).cast("long").alias("prefix")
+    rows = sized.where(F.col("size") > 0).select("*", no_prefix)
+    budgets = budgets.select("source_key", no_prefix, "share", "missing")
     earlier = F.sum("size").over(Window.partitionBy(*node).orderBy("bucket")) - F.col("size")
     is_single = F.col("lowest") == F.col("highest")
     threshold = F.col("lowest") + (2 * F.col("missing") >= F.col("size")).cast("long")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import DOC_ID, boxed, let, unboxed
 from tastemill.llm.tokenizing import IDS, id_count, id_slice
+from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import with_position
 from tastemill.operators.skew import shuffle_partitions
 from tastemill.scratch import staged
@@ -100,14 +101,13 @@ def pack(
     does not change the result. Repeated rows and null ids are packed as pieces of their own. A
     piece that fits no empty sequence raises `ValueError`.
     """
-    stored = staged(
-        boxed(
-            pieces,
-            key=F.monotonically_increasing_id(),
-            length=F.col("length").cast("long"),
-            name=F.struct(DOC_ID, "piece"),
-        )
+    keyed = boxed(
+        pieces,
+        key=F.monotonically_increasing_id(),
+        length=F.col("length").cast("long"),
+        name=F.struct(DOC_ID, "piece"),
     )
+    stored = staged(keyed, compact=True)
     fitting = F.count_if(F.col("length").between(0, rule.longest_piece))
     n_pieces, n_fitting = stored.agg(F.count("*"), fitting).first()
     if n_fitting < n_pieces:
@@ -127,7 +127,7 @@ def pack(
         .groupBy("lot")
         .applyInArrow(place, f"key long, {SEQUENCE_ID} long, offset long")
     )
-    placed = stored.join(places.hint("merge"), "key")
+    placed = lookup(stored, staged(places), ["key"], max_rows=n_pieces)
     return unboxed(placed, {SEQUENCE_ID: F.col(SEQUENCE_ID), "offset": F.col("offset")})
 
 
@@ -148,7 +148,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _best_fit(lengths: np.ndarray, rule: PackingRule) -> tuple[np.ndarray, np.ndarray]:
-    """For pieces in descending length: the piece that opened each one's sequence, and its offset."""
+    """For pieces in descending length: the piece that opens each one's sequence, and offsets."""
     capacities = np.array(rule.capacities, float)
     needs = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1).astype(float)
     demand = needs.sum(axis=0) / capacities

@@ -1,7 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a data folder and returns a DataFrame.
 
-The folder holds `documents.parquet` (`doc_id`, `text`, `source`) and, for toxicity, `labels.parquet`
-(`doc_id`, `toxic`). Tokenizer files are found in the folder that TOKENIZER_DIR names.
+The folder holds `documents.parquet` (`doc_id`, `text`, `source`) and, for toxicity,
+`labels.parquet` (`doc_id`, `toxic`). Tokenizer files are in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -56,16 +56,15 @@ def standard_mixture(docs: DataFrame, size: Column) -> Mixture:
     return plan_mixture(docs, size, weights=(3, 1, 2), shares=[1.5], max_epochs=2)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents stands in its sequence, with a checksum of its ids."""
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """These documents as pieces that fit a sequence, each with its `ids` and their checksum."""
     tokens = tokenize(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    pieces = cut_pieces(tokens, SEQUENCE_RULE).withColumn("ids_crc32", F.crc32(IDS))
-    return pack(pieces.drop(IDS), SEQUENCE_RULE)
+    return cut_pieces(tokens, SEQUENCE_RULE).withColumn("ids_crc32", F.crc32(IDS))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into few sequences of 2,048 tokens: one row per piece."""
-    return packing_manifest(read_documents(spark, data_dir))
+    """Where each piece of each document stands when all are packed into 2,048-token sequences."""
+    return pack(sequence_pieces(read_documents(spark, data_dir)).drop(IDS), SEQUENCE_RULE)
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,4 +83,5 @@ def _scan(text: str, log_odds: Mapping[str, float], background: float) -> tuple[
     places = compress(count(), map(log_odds.__contains__, words))
     found = maximal_segments(((place, log_odds[words[place]]) for place in places), background)
     ends = list(accumulate(map(len, parts))) if found else []
-    return len(words), [(ends[2 * first], ends[2 * last + 1], score) for first, last, score in found]
+    spans = [(ends[2 * first], ends[2 * last + 1], score) for first, last, score in found]
+    return len(words), spans

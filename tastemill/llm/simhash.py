@@ -54,7 +54,7 @@ def simhash(text: Column, rule: SimHashRule = SimHashRule()) -> Column:
 def near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, `component_id` and `component_size`.
 
-    `component_id` is the lowest id that links lead to, and null only if no such row has an id. Texts
+    `component_id` is the lowest id that links lead to, and null if no such row has an id. Texts
     without words, null ones too, link like any other. Repeated rows are all returned and counted.
     Other columns are dropped.
     """

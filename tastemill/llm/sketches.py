@@ -82,7 +82,7 @@ def merged(one: Column, other: Column) -> Column:
 
 
 def rescaled(fine: Column, scale: int) -> Column:
-    """The sketch that a larger `scale` would have given, so that unlike sketches can be compared."""
+    """The sketch that a larger `scale` would have given, for comparing unlike sketches."""
     return _sketch(fine["digest"], _below(fine["hashes"], scale))
 
 

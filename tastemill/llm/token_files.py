@@ -24,7 +24,7 @@ from tastemill.llm.huffman import CanonicalCode, limited_lengths
 from tastemill.llm.tasks import PerWorker, binaries, bounded_slices, flat_bytes, running_bounds
 from tastemill.llm.tokenizing import ID_TYPE, IDS, id_count, id_slice
 from tastemill.operators.skew import tasks_for
-from tastemill.scratch import new_folder
+from tastemill.scratch import staged
 
 _CODED = "n_tokens long, checkpoints array<long>, bits binary"
 _STREAM = f"{DOC_ID} long, start long, {_CODED}"
@@ -50,7 +50,9 @@ def write_token_files(
     empty `ids` give a row of no tokens, and other columns are dropped.
     """
     spark = tokens.sparkSession
-    stored = _stored(tokens)
+    doc_id, ids = F.col(DOC_ID).cast("long"), F.coalesce(IDS, F.lit(b""))
+    sized = tokens.select(doc_id.alias(DOC_ID), id_count(ids).alias("n_tokens"), ids.alias(IDS))
+    stored = staged(sized, compact=True)
     vocabulary, counts = _id_counts(stored)
     lengths = limited_lengths(counts, max_bits)
     code = PerWorker(spark, CanonicalCode, vocabulary, lengths)
@@ -79,7 +81,8 @@ def write_token_files(
         .write.parquet(f"{folder}/stream")
     )
     table = spark.createDataFrame(pa.table({"token_id": vocabulary, "n_bits": lengths}))
-    table.withColumn("block_tokens", F.lit(block_tokens)).coalesce(1).write.parquet(f"{folder}/code")
+    table = table.withColumn("block_tokens", F.lit(block_tokens))
+    table.coalesce(1).write.parquet(f"{folder}/code")
 
 
 def read_token_files(spark: SparkSession, folder: str, window: range | None = None) -> DataFrame:
@@ -109,16 +112,6 @@ def read_token_files(spark: SparkSession, folder: str, window: range | None = No
     return rows.select(DOC_ID, "start", id_count(F.col(IDS)).alias("n_tokens"), IDS)
 
 
-def _stored(tokens: DataFrame) -> DataFrame:
-    """The ids in the shared folder, since they are read twice. Zstandard thirds their size."""
-    ids = F.coalesce(IDS, F.lit(b""))
-    doc_id = F.col(DOC_ID).cast("long").alias(DOC_ID)
-    rows = tokens.select(doc_id, id_count(ids).alias("n_tokens"), ids.alias(IDS))
-    folder = new_folder(tokens.sparkSession, "token-ids")
-    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
-    return tokens.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _id_counts(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur, ascending, and how often. Each task sends one row per id that it saw."""
 
@@ -155,7 +148,7 @@ def _blocks_within(rows: DataFrame, window: range, block_tokens: int) -> DataFra
 
 
 def _blocks(n_tokens: np.ndarray, block_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each block's document and its first id in there, and the offsets of each document's blocks."""
+    """Each block's document and first id in it, and the offsets of each document's blocks."""
     bounds = running_bounds(-(-n_tokens // block_tokens))
     owners = np.repeat(np.arange(len(n_tokens)), np.diff(bounds))
     return owners, (np.arange(bounds[-1]) - bounds[owners]) * block_tokens, bounds

@@ -90,9 +90,8 @@ class ToxicityModel:
 
     def evidence(self) -> Column:
         """From a column `scan`: the summed -log p of the passages, or else of the best segment."""
-        total = F.aggregate(
-            self._significant(), F.lit(0.0), lambda so_far, s: so_far + self._surprise(s["log_odds"])
-        )
+        surprises = F.transform(self._significant()["log_odds"], self._surprise)
+        total = F.aggregate(surprises, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
         return F.greatest(total, self._surprise(F.array_max("scan.segments.log_odds")))
 
     def _scanned(self, docs: DataFrame) -> DataFrame:
@@ -215,7 +214,8 @@ def _lexicons(counts: DataFrame, n_toxic: int, n_clean: int, rule: ToxicityRule)
     sightings = counts.select(views[1].alias("grade"), F.lit(0).alias("in_toxic"), in_clean).union(
         counts.select(views[2], in_toxic, F.lit(0))
     )
-    held = dict(sightings.groupBy("grade").agg(log_odds(F.sum(in_toxic), F.sum(in_clean))).collect())
+    pooled_log_odds = log_odds(F.sum(in_toxic), F.sum(in_clean))
+    held = dict(sightings.groupBy("grade").agg(pooled_log_odds).collect())
 
     @cache
     def score(word_grade: int) -> float:
@@ -229,8 +229,7 @@ def _lexicons(counts: DataFrame, n_toxic: int, n_clean: int, rule: ToxicityRule)
         .take(rule.max_words)
     )
     # All other words are pooled into one, whose log-odds make a segment fade between its hits.
-    pooled = counts.where(views[0] < lowest).agg(log_odds(F.sum(in_toxic), F.sum(in_clean)))
-    background = pooled.first()[0]
+    background = counts.where(views[0] < lowest).agg(pooled_log_odds).first()[0]
     return [
         Lexicon({word: score(of[view]) for word, of in telling if of[view] >= lowest}, background)
         for view in range(len(views))

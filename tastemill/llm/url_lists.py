@@ -127,7 +127,8 @@ def _active_entries(captures: DataFrame, timelines: DataFrame) -> DataFrame:
         return F.transform(ends, lambda end: F.array_join(end, "."))
 
     def folders(steps: Column) -> Column:
-        return F.transform(depths(steps, n_steps), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+        starts = F.transform(depths(steps, n_steps), lambda n: F.slice(steps, 1, n))
+        return F.transform(starts, lambda start: F.array_join(start, "/"))
 
     probes = (
         captures.dropna()

@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(clean + near_copies) <= distinct <= bag(set(harmless) - set(copies))
     assert bag(clean) <= apart <= distinct - bag(near_copies)
     assert mixed <= apart + apart and 2 in mixed.values()
-    pieces = tables[-1].collect()
+    pieces = tables[-1].where("crc32(ids) = ids_crc32").drop("ids").collect()
     checked_sequences(pieces, PackingRule())
     assert bag(row[:5] for row in pieces) == bag(
         piece for doc_id, text, _ in mixed.elements() for piece in expected_pieces(doc_id, text)

@@ -18,7 +18,8 @@ from tests.support import bag
 
 
 def copied_rows():
-    spaced = ["a b", "a  b", "a\tb", "a \n b", "a\r\nb", " a b", "\x0ba\x0cb", "a\xa0b", "A b", "ab"]
+    gaps = [" ", "  ", "\t", " \n ", "\r\n", "\xa0", ""]
+    spaced = [*(f"a{gap}b" for gap in gaps), " a b", "\x0ba\x0cb", "A b"]
     hot = [(5000 - n, "the same" + " " * (1 + n % 3) + "text", "web") for n in range(300)]
     return [*odd_rows(), *[(900 - n, text, "web") for n, text in enumerate(spaced)], *hot]
 
@@ -46,7 +47,8 @@ def test_groups_equal_brute_force(spark, either_plan):
 
 def test_exactly_one_unchanged_row_of_each_text_stays(spark):
     kept = drop_exact_copies(with_clashing_columns(documents(spark, copied_rows())))
-    expected = with_clashing_columns(documents(spark, map(keeper, by_digest(copied_rows()).values())))
+    keepers = map(keeper, by_digest(copied_rows()).values())
+    expected = with_clashing_columns(documents(spark, keepers))
     assert kept.dtypes == expected.dtypes and bag(kept) == bag(expected)
 
 

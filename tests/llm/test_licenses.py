@@ -66,7 +66,8 @@ def test_no_keyword_gate_hides_a_match_of_its_rule():
         @given(st.from_regex(re.compile(rule.pattern, re.ASCII), fullmatch=True))
         def has_a_keyword(words):
             assert rule.keywords & set(words.split(" ")), rule
-            assert re.fullmatch(r"[a-z0-9.-]+", re.fullmatch(rule.pattern, words).expand(rule.label))
+            label = re.fullmatch(rule.pattern, words).expand(rule.label)
+            assert re.fullmatch(r"[a-z0-9.-]+", label)
 
         has_a_keyword()
 
@@ -85,7 +86,8 @@ def test_rows_pass_through_and_an_empty_table_stays_empty(spark):
 
 
 def test_the_report_counts_every_base_phrase_as_brute_force_does(spark, tmp_path):
-    parts = [*queries.BASE_PHRASES.values(), "CC-BY", "nc", "by", "cc", "GNU General", "émit license"]
+    parts = [*queries.BASE_PHRASES.values(), "CC-BY", "nc", "by", "cc", "GNU General"]
+    parts.append("émit license")
     chance = random.Random(0)
     texts = [chance.choice(" _\n.é").join(chance.choices(parts, k=n % 9)) for n in range(300)]
     rows = [*odd_rows(), *[(1000, text, None) for text in [*texts, *NOTICES, "cc by " * 20_000]]]
@@ -93,7 +95,8 @@ def test_the_report_counts_every_base_phrase_as_brute_force_does(spark, tmp_path
 
     expected = []
     for doc_id, text, _ in rows:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         found = {
             place: label
             for label, phrase in queries.BASE_PHRASES.items()
@@ -101,7 +104,8 @@ def test_the_report_counts_every_base_phrase_as_brute_force_does(spark, tmp_path
             if words[place : place + len(phrase.split())] == phrase.split()
         }
         ends = min(found, default=None), max(found, default=None)
-        expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
     report = queries.license_report(spark, str(tmp_path))
     assert "Exchange" not in plan_of(report)
     assert bag(row[:6] for row in report.collect()) == bag(expected)

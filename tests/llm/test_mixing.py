@@ -102,7 +102,8 @@ def test_the_corpus_mix_comes_within_half_a_document_of_each_target(spark, small
     sizes, taken = totals(rows, lambda row: row.size), totals(rows, lambda row: row.taken)
     targets, largest = shared_out(sizes, cycled(sizes), 1.5), defaultdict(int)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         largest[row.source] = max(largest[row.source], row.size)
     assert all(abs(taken[s] - targets[s]) <= (largest[s] + 1) / 2 for s in sizes)

@@ -31,7 +31,8 @@ def compared(spark, pairs, rule=SketchRule()):
 
 
 def test_keeping_every_hash_gives_the_exact_figures(spark):
-    texts = [prose(1, 200), prose(1, 120).upper(), f"{prose(2, 50)}\n{prose(1, 80)}", *ODD_TEXTS[4:9]]
+    texts = [prose(1, 200), prose(1, 120).upper(), f"{prose(2, 50)}\n{prose(1, 80)}"]
+    texts += ODD_TEXTS[4:9]
     pairs = list(itertools.product(texts, repeat=2))
     sets = [(shingles(one), shingles(other)) for one, other in pairs]
     expected = [(len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in sets]
@@ -85,5 +86,6 @@ def test_rows_pass_through_without_any_python(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()), "sketch")
     sketched = with_sketches(docs)
     assert not any(node in plan_of(sketched) for node in ("Python", "Pandas", "Arrow"))
-    assert bag(sketched.where("sketch.hashes IS NOT NULL").drop("sketch")) == bag(docs.drop("sketch"))
+    complete = sketched.where("sketch.hashes IS NOT NULL")
+    assert bag(complete.drop("sketch")) == bag(docs.drop("sketch"))
     assert with_sketches(documents(spark, [])).collect() == []

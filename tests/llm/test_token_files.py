@@ -88,7 +88,8 @@ def test_any_window_of_the_stream_can_be_read_alone(spark, tmp_path):
     write_token_files(frame(spark, rows, TOKENS), str(tmp_path), block_tokens=8)
     stream = b"".join(ids for _, ids in sorted(rows))
     for window in (range(0, 1), range(5, 5), range(777, 31_003), range(50_000, 10**9)):
-        parts = sorted(read_token_files(spark, str(tmp_path), window).select("start", "ids").collect())
+        found = read_token_files(spark, str(tmp_path), window)
+        parts = sorted(found.select("start", "ids").collect())
         assert b"".join(ids for _, ids in parts) == stream[4 * window.start : 4 * window.stop]
         assert not parts or parts[0].start == window.start
 
@@ -99,7 +100,9 @@ def test_any_window_of_the_stream_can_be_read_alone(spark, tmp_path):
         [],
         [(1, b""), (2, None)],
         [(1, id_bytes([5] * 20))],
-        [(None, id_bytes([70_000])), (-(2**63), b""), *[(3, id_bytes([1, 2]))] * 3, (2**63 - 1, None)],
+        [(None, id_bytes([70_000])), (-(2**63), b"")]
+        + [(3, id_bytes([1, 2]))] * 3
+        + [(2**63 - 1, None)],
     ],
     ids=["empty", "no_ids", "one_id", "null_and_repeated"],
 )

@@ -89,7 +89,8 @@ def test_addresses_match_by_whole_labels_and_folders(spark):
     }
     intervals = intervals_of(spark, [("a", pattern, "block", 0, None) for pattern in patterns])
     captures = frame(spark, [(url, late_on(0)) for url in blocked], CAPTURES)
-    assert dict(with_list_verdicts(captures, intervals).select("url", "blocked").collect()) == blocked
+    judged = with_list_verdicts(captures, intervals)
+    assert dict(judged.select("url", "blocked").collect()) == blocked
 
 
 def test_verdicts_equal_a_replay_of_the_lists(spark, either_plan):
@@ -105,7 +106,7 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, either_plan):
         )
         for _ in range(150)
     ]
-    visits = [(chance.choice(hosts), chance.choice(paths), chance.randrange(70)) for _ in range(900)]
+    visits = [tuple(map(chance.choice, (hosts, paths, range(70)))) for _ in range(900)]
     visits += [("hot.test", "/p", 30)] * 450
     rows = [(f"http://{host}{path}?id=1", late_on(today)) for host, path, today in visits]
     found = with_list_verdicts(frame(spark, rows, CAPTURES), intervals_of(spark, changes))
