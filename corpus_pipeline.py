@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.llm import queries
 from tastemill.llm.documents import whole_text, word_count
 from tastemill.llm.exact_dedup import drop_exact_copies
+from tastemill.llm.packing import pack
 from tastemill.llm.simhash import drop_near_copies
 from tastemill.scratch import staged
 
@@ -36,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row. A document that was taken twice is packed twice."""
-    return queries.packing_manifest(docs)
+    """Every piece of every row with its token ids and its place. A repeated row is packed again.
+
+    `tastemill.llm.packing.assemble` turns these rows into one row per sequence.
+    """
+    return pack(queries.sequence_pieces(docs), queries.SEQUENCE_RULE)
 
 
 STAGES = [
