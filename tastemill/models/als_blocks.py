@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from tastemill.kernels import float_lists, ridge_weights
+from tastemill.kernels import float_lists, ridge_weights, scrambled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +53,8 @@ class Fit:
 
 def start_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """A positive vector per id, which depends only on the id and the seed."""
-    lots = _mixed(_mixed(_mixed(ids) ^ _mixed(np.array([seed])))[:, None] ^ _mixed(np.arange(rank)))
+    seeded = scrambled(scrambled(ids) ^ scrambled(np.array([seed])))
+    lots = scrambled(seeded[:, None] ^ scrambled(np.arange(rank)))
     return (0.5 + lots / 2.0**64) * neutral_factor(rank)
 
 
@@ -187,11 +188,3 @@ def _unpacked(binaries: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
 def _per_fit(messages: pa.Table, widths: Sequence[int]) -> list[np.ndarray]:
     rows = _unpacked(messages["numbers"], np.float64).reshape(-1, sum(widths))
     return np.hsplit(rows, np.cumsum(widths)[:-1])
-
-
-def _mixed(numbers: np.ndarray) -> np.ndarray:
-    """SplitMix64: a one-to-one mix of 64-bit numbers in which every bit affects all others."""
-    mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)

@@ -77,7 +77,8 @@ def fit_model(ratings: DataFrame, setting: AlsSetting = AlsSetting()) -> FactorM
 
 def under_indexes(indexed: DataFrame) -> DataFrame:
     """Indexed ratings with the indexes in place of the ids."""
-    return indexed.select(USER_INDEX, ITEM_INDEX, SCORE).toDF(USER, ITEM, SCORE)
+    indexes = [F.col(index).cast("long") for index in (USER_INDEX, ITEM_INDEX)]
+    return indexed.select(*indexes, SCORE).toDF(USER, ITEM, SCORE)
 
 
 def fit_indexed(indexed: DataFrame, index: MatrixIndex, setting: AlsSetting) -> FactorModel:

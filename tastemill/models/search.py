@@ -23,7 +23,9 @@ from tastemill.operators.skew import tasks_for
 from tastemill.scratch import checkpointed
 
 _TILE = ["group", "block"]
-_QUERIES_PER_GROUP = 1024
+# Each group gets a copy of a block, so groups are only small where tasks would otherwise be idle.
+_MIN_QUERIES_PER_GROUP = 1024
+_MAX_QUERIES_PER_GROUP = 8192
 # Tiles are placed by hash, so a few of them need spare tasks in order not to share one.
 _MIN_TILES_PER_TASK = 0.5
 _BOUND_SLACK = 1 + 1e-9
@@ -57,17 +59,26 @@ def top_matches(
         ["candidate"],
         max_rows=n_candidates,
     )
-    groups = max(1, math.ceil(queries.count() / _QUERIES_PER_GROUP))
+    n_queries = queries.count()
+    groups = max(
+        tasks_for(queries.sparkSession, n_queries, _MIN_QUERIES_PER_GROUP),
+        math.ceil(n_queries / _MAX_QUERIES_PER_GROUP),
+    )
+    group = F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int")
     # Tiles are small for the work they cause, so Spark must not merge their partitions.
     n_tiles = groups * math.ceil(n_candidates / block_size)
     tasks = tasks_for(queries.sparkSession, n_tiles, _MIN_TILES_PER_TASK)
-
-    def search(visits: DataFrame, blocks: Column, skipped: DataFrame) -> DataFrame:
-        offered = by_length.where(blocks)
-        return _search_tiles(visits, offered, skipped.where(blocks), n, groups, tasks)
-
-    everyone = queries.withColumns({"to_beat": F.lit(None).cast("double"), "block": F.lit(0)})
-    first = search(everyone, F.col("block") == 0, left_out)
+    offered, is_first = by_length.select("block", "candidate", "vector"), F.col("block") == 0
+
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    first = _search_tiles(
+        queries.withColumns({"to_beat": F.lit(None).cast("double"), "block": F.lit(0)}),
+        offered.where(is_first).repartition(tasks).withColumn("group", every_group),
+        left_out.where(is_first),
+        group,
+        n,
+        tasks,
+    )
     if n_candidates <= block_size:
         return first
 
@@ -79,10 +90,11 @@ def top_matches(
         queries.join(to_beat, "query", "left").withColumn("reach", reach).where("reach > 1")
     )
     later_blocks = F.explode(F.sequence(F.lit(1), F.col("reach") - 1))
-    later = search(
-        unsettled.select("query", "vector", "to_beat", later_blocks.alias("block")),
-        F.col("block") > 0,
-        lookup(left_out, unsettled.select("query", "reach"), ["query"]).where("block < reach"),
+    visits = unsettled.select("query", "vector", "to_beat", later_blocks.alias("block"))
+    tiles = visits.select(group.alias("group"), "block").distinct().repartition(tasks, *_TILE)
+    reached = lookup(left_out.where(~is_first), unsettled.select("query", "reach"), ["query"])
+    later = _search_tiles(
+        visits, lookup(tiles, offered, ["block"]), reached.where("block < reach"), group, n, tasks
     )
     return top_per_group(first.union(later), ["query"], [F.desc("dot"), "candidate"], n)
 
@@ -104,10 +116,9 @@ def _blocks_in_reach(
 
 
 def _search_tiles(
-    visits: DataFrame, candidates: DataFrame, left_out: DataFrame, n: int, groups: int, tasks: int
+    visits: DataFrame, offered: DataFrame, left_out: DataFrame, group: Column, n: int, tasks: int
 ) -> DataFrame:
-    """The `n` best candidates for each visit of a query to a block."""
-    group = F.pmod(F.xxhash64("query"), F.lit(groups))
+    """For each visit of a query to a block, the `n` best of the candidates offered to its tile."""
     visits = visits.withColumn("group", group)
     # Their vector is empty, not null: Spark takes quadratic time to send runs of null arrays.
     skipped = (
@@ -116,8 +127,6 @@ def _search_tiles(
         .withColumns({"group": group, "vector": F.array()})
     )
     requests = visits.unionByName(skipped, allowMissingColumns=True)
-    tiles = visits.select(*_TILE).distinct().toDF(*_TILE).repartition(tasks, *_TILE)
-    offered = lookup(tiles, candidates.select("block", "candidate", "vector"), ["block"])
     return (
         requests.repartition(tasks, *_TILE)
         .groupBy(*_TILE)
