@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tastemill.functions.delimited import field_value, is_blank, raw_fields, unescape
 from tastemill.functions.text import parse_as
 from tastemill.operators.joins import lookup
+from tastemill.schemas import SchemaError
 from tastemill.scratch import checkpointed
 
 FILE_NAME = "file_name"
@@ -72,6 +73,16 @@ def typed_field(column: StructField) -> Column:
     return parse_as(raw_field(column), column.dataType)
 
 
+def file_rows(lines: DataFrame, name: str, schema: StructType, separator: str = "\t") -> DataFrame:
+    """The declared columns and the `line_no` of one file. A missing column raises."""
+    lines = lines.where(F.col(FILE_NAME) == name)
+    header = file_headers(lines, separator)
+    if (found := header.first()) and (missing := set(schema.names) - set(found.column_names)):
+        raise SchemaError(f"{name} lacks the columns {sorted(missing)}")
+    bound = data_lines(lines, header, separator, schema.names)
+    return bound.select(*[typed_field(column).alias(column.name) for column in schema], "line_no")
+
+
 def typed_rows(bound_lines: DataFrame, schema: StructType) -> DataFrame:
     """`file_name` and the declared columns of `data_lines`."""
     return bound_lines.select(FILE_NAME, *[typed_field(c).alias(c.name) for c in schema])

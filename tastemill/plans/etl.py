@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tastemill import schemas
 from tastemill.operators.cohort import cohort_table
 from tastemill.operators.ingest import number_users, resolve_users, usable_ratings
+from tastemill.operators.lines import file_rows
 from tastemill.operators.shards import Delivery
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FILE_POS, ITEM, SCORE, USER, conform, require_columns
@@ -61,6 +62,19 @@ class Crawl:
         shards = Delivery(lines, entry_schema, inputs.shard_marker)
         return cls(users, items, shards.entries(), shards.rejected())
 
+    @classmethod
+    def from_lines(cls, lines: DataFrame, settings: Settings) -> Crawl:
+        """Parse a whole crawl from the numbered lines of its files, as `read_lines` gives them."""
+        inputs = settings.inputs
+        user_schema, item_schema, entry_schema = input_schemas(settings)
+        shards = Delivery(lines, entry_schema, inputs.shard_marker)
+        return cls(
+            file_rows(lines, inputs.user_file, user_schema).withColumnRenamed("line_no", FILE_POS),
+            file_rows(lines, inputs.item_file, item_schema),
+            shards.entries(),
+            shards.rejected(),
+        )
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Crawl:
         """Open the dumps of a data folder that the switched-on stages need."""

@@ -17,6 +17,8 @@ DATASETS: dict[str, StructType] = {
     "stored_ratings": schemas.RATINGS,
     "shard_lines": schemas.TEXT_LINES,
     "export_lines": schemas.TEXT_LINES,
+    "user_lines": schemas.TEXT_LINES,
+    "anime_lines": schemas.TEXT_LINES,
     "lineitem": schemas.ORDER_LINES,
 }
 

@@ -56,6 +56,8 @@ _SHARD_FILES = {
     "user_anime_4.csv": ["score\tstatus\tuser_id\tanime_id"],
     "USER_ANIME_5.csv": ["user_id\tanime_id\tscore\tstatus", "bot\t9\t5\tcompleted"],
 }
+_USER_FILE = ["user_url\tuser_id", "u\ttwin", " ", '"a\tb"\t"twin"\tsurplus', "short", "\t007"]
+_CATALOG_FILE = ["title\tanime_id\tmain_pic\tanime_url", '"a\t""b"""\t9', "", "x\tnine\t\t\t"]
 _EXPORT_FILES = {
     "title_list_1.csv": [
         "anime_id,title,type,episodes,airing,genre,score",
@@ -130,6 +132,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "stored_ratings": stored,
         "shard_lines": lines_of(_SHARD_FILES),
         "export_lines": lines_of(_EXPORT_FILES),
+        "user_lines": lines_of({"user.csv": _USER_FILE}),
+        "anime_lines": lines_of({"anime.csv": _CATALOG_FILE}),
         "lineitem": [
             (order, None if n == 3 else part, {4: None, 5: math.nan}.get(n, n / 2))
             for order, part, n in stored
