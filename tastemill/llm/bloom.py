@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.tasks import binaries, flat_bytes, running_bounds, scrambled
+from tastemill.kernels import scrambled
+from tastemill.llm.tasks import binaries, flat_bytes, running_bounds
 from tastemill.operators.skew import tasks_for
 
 _SEEN_BITS_PER_ROW = 256

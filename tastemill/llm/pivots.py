@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.tasks import scrambled
+from tastemill.kernels import scrambled
 from tastemill.operators.joins import lookup
 from tastemill.scratch import checkpointed, staged
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.components import connected_components
 from tastemill.llm.documents import DOC_ID, boxed, first_of_each, sortable_id, unboxed, whole_text
 from tastemill.llm.pivots import FINGERPRINT, close_links
+from tastemill.llm.tasks import shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
 
@@ -107,10 +108,7 @@ def _groups(prints: DataFrame, name: Column, rule: SimHashRule) -> DataFrame:
 
 
 def _fingerprint(text: bytes, rule: SimHashRule) -> int:
-    words = text.lower().split()
-    width = min(rule.shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
-    hashes = map(xxhash.xxh64_digest, shingles, repeat(rule.seed))
+    hashes = map(xxhash.xxh64_digest, shingles(text, rule.shingle_words), repeat(rule.seed))
     votes, n_shingles = np.zeros(64, np.int64), 0
     while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
         bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)

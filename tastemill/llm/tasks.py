@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from tastemill.kernels import scrambled
+
 Value = TypeVar("Value")
 
 _BYTES_AT_ONCE = 2**22
@@ -102,12 +105,11 @@ def fragments(
     return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def scrambled(numbers: np.ndarray) -> np.ndarray:
-    """SplitMix64: a one-to-one mix of 64-bit numbers in which every bit affects all others."""
-    mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> np.uint64(31))
+def shingles(text: bytes, width: int) -> Iterator[bytes]:
+    """Each run of `width` words, or all words if fewer, space-joined with A to Z in lower case."""
+    words = text.lower().split()
+    runs = zip(*(islice(words, start, None) for start in range(min(width, len(words)))))
+    return map(b" ".join, runs)
 
 
 def running_bounds(sizes: np.ndarray) -> np.ndarray:

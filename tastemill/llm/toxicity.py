@@ -20,7 +20,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import DOC_ID, ROW, TEXT, boxed, unboxed, whole_text
 from tastemill.llm.segments import Lexicon, scan_segments, words_of
+from tastemill.llm.tasks import shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
 
@@ -167,10 +167,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _min_hash(text: bytes) -> bytes:
-    words = text.lower().split()
-    width = min(_COPY_SHINGLE_WORDS, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
-    return min(map(xxhash.xxh64_digest, shingles), default=b"")
+    return min(map(xxhash.xxh64_digest, shingles(text, _COPY_SHINGLE_WORDS)), default=b"")
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:

@@ -119,6 +119,14 @@ def test_empty_tables_give_empty_results(spark):
     assert with_token_counts(docs, tokenizer_file(PIECES)).collect() == []
 
 
+def test_a_batch_may_hold_nothing_but_empty_texts(spark):
+    docs = numbered(spark, [None, ""] * 3)
+    tokens = tokenize(docs, tokenizer_file(BYTE_LEVEL[1]), end_id=1)
+    assert [row.ids for row in tokens.collect()] == [id_bytes([1])] * 6
+    counted = with_token_counts(docs, tokenizer_file(PIECES))
+    assert [row.n_tokens for row in counted.collect()] == [0] * 6
+
+
 def test_the_count_report_covers_the_corpus_without_a_shuffle(spark, small_dir):
     docs = stored_rows(small_dir)
     counts = library_counts(PIECES, [doc["text"] for doc in docs])
