@@ -6,12 +6,14 @@ weights of its sources and packed. Every stage but the last returns rows of its
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.llm import queries
 from tastemill.llm.documents import whole_text, word_count
 from tastemill.llm.exact_dedup import drop_exact_copies
-from tastemill.llm.packing import pack
+from tastemill.llm.packing import assemble, pack
 from tastemill.llm.simhash import drop_near_copies
 from tastemill.scratch import staged
 
@@ -37,10 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids and its place. A repeated row is packed again.
-
-    `tastemill.llm.packing.assemble` turns these rows into one row per sequence.
-    """
+    """Each piece of each row with its token ids and its place. A repeated row is packed again."""
     return pack(queries.sequence_pieces(docs), queries.SEQUENCE_RULE)
 
 
@@ -59,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = staged(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble(run(SparkSession.builder.getOrCreate(), options.data)).write.parquet(options.output)
