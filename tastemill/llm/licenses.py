@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tastemill.llm.documents import boxed, unboxed, whole_text
-from tastemill.llm.tasks import PerWorker
+from tastemill.llm.tasks import PerWorker, keep_batches_small
 
 _SCAN = """n_words long, detections array<struct<
     rule: int, label: string, first_word: long, last_word: long, confidence: double, kept: boolean
@@ -88,6 +88,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     A null or empty text has no words and no detection. Every row is scanned on its own, and nothing
     is shuffled.
     """
+    keep_batches_small(docs.sparkSession)
     rules = standard_signatures() if signatures is None else signatures
     scanner = PerWorker(docs.sparkSession, _Scanner, [tuple(rule) for rule in rules])
     schema = StructType.fromDDL(_SCAN)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tastemill.llm.tasks import keep_batches_small
+
 _WORD = re.compile(r"(\w+)")
 _SCAN = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
@@ -35,6 +37,7 @@ def scan_segments(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column
 
     `start` and `end` count code points from 0, and the end is exclusive. The text must not be null.
     """
+    keep_batches_small(spark)
     shared = spark.sparkContext.broadcast(dict(lexicon.log_odds))
     background, schema = lexicon.background, StructType.fromDDL(_SCAN)
     arrow_type = to_arrow_type(schema)

@@ -6,6 +6,7 @@ Close ones are found through pivot distance tables, and groups are the connected
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import islice, repeat
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.components import connected_components
 from tastemill.llm.documents import DOC_ID, boxed, first_of_each, sortable_id, unboxed, whole_text
 from tastemill.llm.pivots import FINGERPRINT, close_links
-from tastemill.llm.tasks import shingles
+from tastemill.llm.tasks import keep_batches_small, shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
 
@@ -59,7 +60,7 @@ def near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame
     without words, null ones too, link like any other. Repeated rows are all returned and counted.
     Other columns are dropped.
     """
-    prints = staged(docs.select(DOC_ID, simhash(whole_text(), rule).alias(FINGERPRINT)))
+    prints = _fingerprinted(docs, {DOC_ID: F.col(DOC_ID)}, rule)
     return lookup(prints, _groups(prints, F.col(DOC_ID), rule), [FINGERPRINT], "left").select(
         DOC_ID,
         FINGERPRINT,
@@ -80,8 +81,7 @@ def drop_near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Data
         "text_hash": F.xxhash64(whole_text()),
     }
     keys, rows = list(identity), boxed(docs, **identity)
-    prints = boxed(docs, **identity, fingerprint=simhash(whole_text(), rule))
-    prints = staged(prints.select(*keys, FINGERPRINT))
+    prints = _fingerprinted(docs, identity, rule)
 
     grouped = lookup(prints, _groups(prints, F.struct(*keys), rule), [FINGERPRINT])
     members = grouped.groupBy(*keys, (F.struct(*keys) == F.col("first")).alias("wins")).count()
@@ -92,6 +92,11 @@ def drop_near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Data
     return unboxed(others).union(unboxed(first_of_each(repeated, keys)))
 
 
+def _fingerprinted(docs: DataFrame, keys: Mapping[str, Column], rule: SimHashRule) -> DataFrame:
+    keep_batches_small(docs.sparkSession)
+    return staged(docs.select(*keys.values(), simhash(whole_text(), rule)).toDF(*keys, FINGERPRINT))
+
+
 def _groups(prints: DataFrame, name: Column, rule: SimHashRule) -> DataFrame:
     """Per fingerprint in a group of several rows: the group's lowest name `first`, and `n_rows`."""
     totals = F.min(name).alias("first"), F.count("*").alias("n_rows")

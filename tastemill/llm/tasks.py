@@ -15,6 +15,7 @@ from tastemill.kernels import scrambled
 
 Value = TypeVar("Value")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_AT_ONCE = 2**22
 
 
@@ -64,9 +65,20 @@ class Memo:
         new = words.dictionary.take(missing)
         self._values = pa.concat_arrays([self._values, self._compute(new)])
         self._words = pa.concat_arrays([self._words, new])
+        # Arrow's allocator would keep the memory of every size that the two arrays have had.
+        pa.default_memory_pool().release_unused()
         return self._values.take(entries).take(words.indices)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session sets another size.
+
+    Spark's default suits narrow rows. With whole texts it takes much memory outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _BYTES_AT_ONCE * 3 // 4)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of texts or binaries without nulls, and the offsets that bound each."""
     values = values.cast(pa.large_binary())

@@ -22,7 +22,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tastemill.llm.documents import whole_text
-from tastemill.llm.tasks import Memo, PerWorker, bounded_slices, fragments, running_bounds
+from tastemill.llm.tasks import (
+    Memo,
+    PerWorker,
+    bounded_slices,
+    fragments,
+    keep_batches_small,
+    running_bounds,
+)
 from tastemill.llm.tokenizing import WordCuts
 
 # SentencePiece writes a space as this character. Here it is a space again, which is one byte.
@@ -54,6 +61,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         return merges, Memo(count)
 
+    keep_batches_small(docs.sparkSession)
     counter = PerWorker(docs.sparkSession, build, content)
 
     @F.arrow_udf("long")

@@ -22,7 +22,15 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tastemill.llm.documents import DOC_ID, TEXT, whole_text
-from tastemill.llm.tasks import Memo, PerWorker, binaries, bounded_slices, flat_bytes, fragments
+from tastemill.llm.tasks import (
+    Memo,
+    PerWorker,
+    binaries,
+    bounded_slices,
+    flat_bytes,
+    fragments,
+    keep_batches_small,
+)
 
 IDS = "ids"
 ID_TYPE = np.dtype("<u4")
@@ -49,6 +57,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     Nothing is added, padded or truncated, so a null or empty text has only the end id. Other
     columns are dropped. Only this process reads the tokenizer file.
     """
+    keep_batches_small(docs.sparkSession)
     encoder = PerWorker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text("utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +115,24 @@ class WordCuts:
 class _Encoder:
     """Asks the library once per distinct word, which is several times faster than once per text."""
 
+    def __init__(self, content: str) -> None:
+        library = _Library(content)
+        self._cuts, self._ids_of = library.cuts, Memo(library.ids_of)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words, text_bounds = fragments(texts, self._cuts)
+        ids, word_bounds = flat_bytes(self._ids_of(words))
+        return binaries(ids, word_bounds[text_bounds])
+
+
+class _Library:
+    """A tokenizer of the library, applied to many short texts at once."""
+
     def __init__(self, content: str) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         spec = json.loads(content)
-        self._cuts = WordCuts(spec)
+        self.cuts = WordCuts(spec)
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -126,16 +148,10 @@ class _Encoder:
         self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, id_ in vocabulary.items():
             self._is_edge[id_] = (self._word_end or _BYTE_LEVEL_SPACE) in token
-        self._ids_of = Memo(self._ask_library)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words, text_bounds = fragments(texts, self._cuts)
-        ids, word_bounds = flat_bytes(self._ids_of(words))
-        return binaries(ids, word_bounds[text_bounds])
 
-    def _ask_library(self, words: pa.Array) -> pa.Array:
+    def ids_of(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.string())
-        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD)) & self._cuts.is_safe
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD)) & self.cuts.is_safe
         parts = [
             encode(some[start : start + _WORDS_AT_ONCE])
             for encode, some in (

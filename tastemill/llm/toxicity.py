@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import DOC_ID, ROW, TEXT, boxed, unboxed, whole_text
 from tastemill.llm.segments import Lexicon, scan_segments, words_of
-from tastemill.llm.tasks import shingles
+from tastemill.llm.tasks import keep_batches_small, shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
 
@@ -127,6 +127,7 @@ def fit_toxicity(
     does not taint its harmless words. Without words of both classes the lexicon is empty, and every
     text gets the same low score.
     """
+    keep_batches_small(docs.sparkSession)
     examples = _examples(docs, labels)
     counts = staged(_word_counts(examples))
     totals = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
