@@ -13,23 +13,31 @@ are summed the other way. Placement changes a result by rounding at most.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
-from tastemill.models.als_blocks import FACTORS, MESSAGES, PACKED, Block, Fit, pack
-from tastemill.operators.cohort import NUM_ITEMS, user_counts
+from tastemill.models.als_blocks import (
+    FACTORS,
+    MESSAGES,
+    NO_MESSAGES,
+    NO_PAIRS,
+    PACKED,
+    Block,
+    Fit,
+    pack,
+)
+from tastemill.operators.cohort import NUM_ITEMS, POPULARITY, item_counts, user_counts
 from tastemill.operators.joins import lookup
 from tastemill.operators.skew import hot_key_rows, tasks_for
 from tastemill.operators.splits import FOLD
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import checkpointed, stored
 from tastemill.settings import AlsSetting
-from tastemill.sources.reports import report_rows
 
 FEATURES = "features"
 
@@ -57,7 +65,7 @@ def factorize(
 
     with ExitStack() as caches:
         users, titles = _sides(rows, fits, caches)
-        to_titles = users.run(Block.opening, report_rows(rows.sparkSession, [], MESSAGES))
+        to_titles = users.opening()
         for iteration in range(1, iterations + 1):
             if iteration == iterations or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 to_titles = checkpointed(to_titles)
@@ -70,57 +78,79 @@ def factorize(
 
 
 class _Side:
-    """The blocks of the users or the titles. They are cached, and rebuilt from `rows` if lost."""
+    """The blocks of the users or of the titles."""
 
-    def __init__(self, rows: DataFrame, own: str, partner: str, n: int, fits: Sequence[Fit]):
-        self._own, self._n_blocks, self._fits = own, n, fits
-        ends = F.col(own).cast("long").alias("own"), F.col(partner).cast("long").alias("partner")
+    def __init__(self, own: str, n_blocks: Mapping[str, int], fits: Sequence[Fit]) -> None:
+        self._own, self._n_blocks, self._fits = own, n_blocks, fits
+        self._held: DataFrame | None = None
+
+    def hold(self, rows: DataFrame, caches: ExitStack) -> None:
+        """Place ratings in the blocks until `caches` closes. A lost block is rebuilt from them."""
+        ends = {"own": self._own, "partner": ITEM if self._own == USER else USER}
+        ids = [F.col(column).cast("long").alias(end) for end, column in ends.items()]
         totals = F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
-        places = {"block": self._block_of("own"), "partner_block": self._block_of("partner")}
-        pairs = self._dealt(rows.groupBy(*ends, FOLD).agg(*totals).withColumns(places))
-        # Packing hides the partitioning from Spark. Stating it again spares every step a shuffle.
-        self.blocks = self._dealt(pairs.groupBy("block").applyInArrow(pack, PACKED)).persist()
+        places = {
+            name: F.pmod(F.xxhash64(end), F.lit(self._n_blocks[ends[end]])).cast("int")
+            for name, end in zip(("block", "partner_block"), ends)
+        }
+        pairs = self._dealt(rows.groupBy(*ids, FOLD).agg(*totals).withColumns(places))
+        # Packing hides the partitioning from Spark. Stating it again spares every step a shuffle,
+        # but only once the cache is filled.
+        self._held = self._dealt(pairs.groupBy("block").applyInArrow(pack, PACKED)).persist()
+        caches.callback(self._held.unpersist)
+        self._held.count()
+
+    def opening(self) -> DataFrame:
+        """The first messages, which follow from the start vectors."""
+        fits = self._fits
+        return self._held.groupBy("block").applyInArrow(
+            lambda key, packed: Block(key[0].as_py(), packed, NO_MESSAGES, fits).opening(), MESSAGES
+        )
 
     def run(
         self, method: Callable[[Block], pa.Table], inbox: DataFrame, schema: str = MESSAGES
     ) -> DataFrame:
         """Deliver the messages, and call the method of every block."""
-        fits = self._fits
+        fits, delivered = self._fits, self._dealt(inbox).groupBy("block")
 
         def call(key: tuple, packed: pa.Table, messages: pa.Table) -> pa.Table:
             return method(Block(key[0].as_py(), packed, messages, fits))
 
-        delivered = self._dealt(inbox).groupBy("block")
-        return self.blocks.groupBy("block").cogroup(delivered).applyInArrow(call, schema)
+        if self._held is None:
+            return delivered.applyInArrow(lambda key, sent: call(key, NO_PAIRS, sent), schema)
+        return self._held.groupBy("block").cogroup(delivered).applyInArrow(call, schema)
 
     def factors(self, inbox: DataFrame) -> DataFrame:
         """The vectors that follow from the messages, as rows."""
         return self.run(Block.factors, inbox, FACTORS).withColumnRenamed("id", self._own)
 
-    def _block_of(self, end: str) -> Column:
-        return F.pmod(F.xxhash64(end), F.lit(self._n_blocks)).cast("int")
-
     def _dealt(self, rows: DataFrame) -> DataFrame:
         # Blocks are placed by hash. With spare partitions, few of them have to share a task.
-        return rows.repartition(3 * self._n_blocks - 1, "block")
+        return rows.repartition(3 * self._n_blocks[self._own] - 1, "block")
 
 
 def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:
-    spark = rows.sparkSession
-    counts = user_counts(rows)
-    is_hot = F.col(NUM_ITEMS) > hot_key_rows(spark)
-    n_rows, n_hot = counts.agg(F.sum(NUM_ITEMS), F.count_if(is_hot)).first()
+    spark, width = rows.sparkSession, sum(fit.n_moments for fit in fits)
+
+    def blocks_for(*loads: int | None) -> int:
+        cells = width * sum(load or 0 for load in loads)
+        for_speed = tasks_for(spark, cells, _MIN_CELLS_PER_BLOCK)
+        return max(for_speed, math.ceil(cells / _MAX_CELLS_PER_BLOCK))
+
+    counts, is_hot = user_counts(rows), F.col(NUM_ITEMS) > hot_key_rows(spark)
+    n_rows, n_hot_rows, n_hot = counts.agg(
+        F.sum(NUM_ITEMS), F.sum(F.when(is_hot, F.col(NUM_ITEMS))), F.count_if(is_hot)
+    ).first()
+    hot = checkpointed(counts.where(is_hot).select(USER)) if n_hot else None
+    ordinary = lookup(rows, hot, [USER], "anti", n_hot) if n_hot else rows
+
+    n_blocks = {USER: blocks_for(n_rows), ITEM: 1}
+    if n_blocks[USER] > 1:
+        # A title receives one sum from each block of users that has it, not one per rating.
+        received = item_counts(ordinary).agg(F.sum(F.least(POPULARITY, F.lit(n_blocks[USER]))))
+        n_blocks[ITEM] = blocks_for(n_hot_rows, received.first()[0])
+    users, titles = _Side(USER, n_blocks, fits), _Side(ITEM, n_blocks, fits)
+    users.hold(ordinary, caches)
     if n_hot:
-        hot = checkpointed(counts.where(is_hot).select(USER))
-        of_users, of_titles = (lookup(rows, hot, [USER], how, n_hot) for how in ("anti", "semi"))
-    else:
-        of_users, of_titles = rows, rows.limit(0)
-
-    cells = (n_rows or 0) * sum(fit.n_moments for fit in fits)
-    n = max(tasks_for(spark, cells, _MIN_CELLS_PER_BLOCK), math.ceil(cells / _MAX_CELLS_PER_BLOCK))
-    sides = _Side(of_users, USER, ITEM, n, fits), _Side(of_titles, ITEM, USER, n, fits)
-    for side in sides:
-        caches.callback(side.blocks.unpersist)
-    # Spark relies on the partitioning of a cached table only once the cache is filled.
-    map_jobs(spark, lambda side: side.blocks.count(), sides)
-    return sides
+        titles.hold(lookup(rows, hot, [USER], "semi", n_hot), caches)
+    return users, titles

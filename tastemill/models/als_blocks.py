@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PACKED = "block int, own binary, partners binary, pairs binary"
 MESSAGES = "block int, sender int, ids binary, numbers binary"
 FACTORS = "id long, fold int, n_rows long, features array<float>"
+NO_PAIRS = pa.schema({"own": "binary", "partners": "binary", "pairs": "binary"}).empty_table()
+NO_MESSAGES = pa.schema({"sender": "int32", "ids": "binary", "numbers": "binary"}).empty_table()
 
 _PARTNER = np.dtype([("block", "<i4"), ("id", "<i8")])
 _PAIR = np.dtype(
@@ -80,7 +82,7 @@ def pack(rows: pa.Table) -> pa.Table:
 
 
 class Block:
-    """A block's packed row, if it holds any pair, together with the messages that it received."""
+    """A block's packed row, if it has one, together with the messages that it received."""
 
     def __init__(self, number: int, packed: pa.Table, inbox: pa.Table, fits: Sequence[Fit]) -> None:
         self._number, self._fits = number, fits

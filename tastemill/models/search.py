@@ -91,7 +91,7 @@ def top_matches(
     )
     later_blocks = F.explode(F.sequence(F.lit(1), F.col("reach") - 1))
     visits = unsettled.select("query", "vector", "to_beat", later_blocks.alias("block"))
-    tiles = visits.select(group.alias("group"), "block").distinct().repartition(tasks, *_TILE)
+    tiles = visits.select(group, "block").distinct().toDF(*_TILE).repartition(tasks, *_TILE)
     reached = lookup(left_out.where(~is_first), unsettled.select("query", "reach"), ["query"])
     later = _search_tiles(
         visits, lookup(tiles, offered, ["block"]), reached.where("block < reach"), group, n, tasks

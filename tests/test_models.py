@@ -117,11 +117,13 @@ def test_factors_equal_plain_least_squares_however_rows_are_placed(
         ]
 
 
-def test_the_ratings_stay_in_place_while_a_model_is_fitted(spark, monkeypatch):
+@pytest.mark.parametrize("hot_key_rows", [10**5, 500], ids=["no_hot_user", "one_hot_user"])
+def test_the_ratings_stay_in_place_while_a_model_is_fitted(spark, monkeypatch, hot_key_rows):
     plans, store = [], als.checkpointed
     monkeypatch.setattr(als, "_MAX_CELLS_PER_BLOCK", 20_000)
     monkeypatch.setattr(als, "checkpointed", lambda df: plans.append(plan_of(df)) or store(df))
-    fit_model(planted(spark), AlsSetting(max_iter=2))
+    with configured(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        fit_model(planted(spark), AlsSetting(max_iter=2))
     assert plans and not re.search(r"hashpartitioning\(block.*ENSURE_REQUIREMENTS", "".join(plans))
 
 
