@@ -59,7 +59,7 @@ def test_ties_are_indexed_in_text_order_and_unseen_ids_share_an_index(spark, eit
     dictionary = IdDictionary.fit(ids(9, 10, 2, 7, 7, None), "id")
     indexed = dictionary.apply(ids(7, 10, 2, 9, 99, None), "index")
     assert dict(indexed.collect()) == {7: 0, 10: 1, 2: 2, 9: 3, 99: 4, None: 4}
-    assert [dictionary.count_above(n) for n in (0, 1, 2)] == [4, 1, 0]
+    assert sorted(row.n_rows for row in dictionary.table.collect()) == [1, 1, 1, 2]
 
 
 def test_indexes_equal_those_of_the_string_indexer(spark, odd_dir):
