@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import map_jobs
@@ -44,7 +44,7 @@ FEATURES = "features"
 # A block's time and memory follow its rows times the moments per id.
 _MIN_CELLS_PER_BLOCK = 2**21
 _MAX_CELLS_PER_BLOCK = 2**25
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 2
 _NO_FOLD = -1
 
 
@@ -80,8 +80,8 @@ def factorize(
 class _Side:
     """The blocks of the users or of the titles."""
 
-    def __init__(self, own: str, n_blocks: Mapping[str, int], fits: Sequence[Fit]) -> None:
-        self._own, self._n_blocks, self._fits = own, n_blocks, fits
+    def __init__(self, own: str, blocks: Mapping[str, list[int]], fits: Sequence[Fit]) -> None:
+        self._own, self._blocks, self._fits = own, blocks, fits
         self._held: DataFrame | None = None
 
     def hold(self, rows: DataFrame, caches: ExitStack) -> None:
@@ -90,7 +90,7 @@ class _Side:
         ids = [F.col(column).cast("long").alias(end) for end, column in ends.items()]
         totals = F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
         places = {
-            name: F.pmod(F.xxhash64(end), F.lit(self._n_blocks[ends[end]])).cast("int")
+            name: _block_of(end, self._blocks[ends[end]])
             for name, end in zip(("block", "partner_block"), ends)
         }
         pairs = self._dealt(rows.groupBy(*ids, FOLD).agg(*totals).withColumns(places))
@@ -125,17 +125,30 @@ class _Side:
         return self.run(Block.factors, inbox, FACTORS).withColumnRenamed("id", self._own)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        # Blocks are placed by hash. With spare partitions, few of them have to share a task.
-        return rows.repartition(3 * self._n_blocks[self._own] - 1, "block")
+        return rows.repartition(max(2, len(self._blocks[self._own])), "block")
+
+
+def _block_numbers(spark: SparkSession, n: int) -> list[int]:
+    """Numbers for `n` blocks that Spark's hash sends to a partition each."""
+    if n == 1:
+        return [0]
+    number = F.col("id").cast("int")
+    trials = spark.range(32 * n, numPartitions=1).groupBy(F.pmod(F.hash(number), F.lit(n)))
+    return sorted(row[1] for row in trials.agg(F.min(number)).collect())
+
+
+def _block_of(end: str, blocks: Sequence[int]) -> Column:
+    listed = ", ".join(map(str, blocks))
+    return F.expr(f"array({listed})[int(pmod(xxhash64({end}), {len(blocks)}))]")
 
 
 def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:
     spark, width = rows.sparkSession, sum(fit.n_moments for fit in fits)
 
-    def blocks_for(*loads: int | None) -> int:
+    def blocks_for(*loads: int | None) -> list[int]:
         cells = width * sum(load or 0 for load in loads)
         for_speed = tasks_for(spark, cells, _MIN_CELLS_PER_BLOCK)
-        return max(for_speed, math.ceil(cells / _MAX_CELLS_PER_BLOCK))
+        return _block_numbers(spark, max(for_speed, math.ceil(cells / _MAX_CELLS_PER_BLOCK)))
 
     counts, is_hot = user_counts(rows), F.col(NUM_ITEMS) > hot_key_rows(spark)
     n_rows, n_hot_rows, n_hot = counts.agg(
@@ -144,12 +157,12 @@ def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Si
     hot = checkpointed(counts.where(is_hot).select(USER)) if n_hot else None
     ordinary = lookup(rows, hot, [USER], "anti", n_hot) if n_hot else rows
 
-    n_blocks = {USER: blocks_for(n_rows), ITEM: 1}
-    if n_blocks[USER] > 1:
+    blocks = {USER: blocks_for(n_rows), ITEM: [0]}
+    if (n_senders := len(blocks[USER])) > 1:
         # A title receives one sum from each block of users that has it, not one per rating.
-        received = item_counts(ordinary).agg(F.sum(F.least(POPULARITY, F.lit(n_blocks[USER]))))
-        n_blocks[ITEM] = blocks_for(n_hot_rows, received.first()[0])
-    users, titles = _Side(USER, n_blocks, fits), _Side(ITEM, n_blocks, fits)
+        received = item_counts(ordinary).agg(F.sum(F.least(POPULARITY, F.lit(n_senders))))
+        blocks[ITEM] = blocks_for(n_hot_rows, received.first()[0])
+    users, titles = _Side(USER, blocks, fits), _Side(ITEM, blocks, fits)
     users.hold(ordinary, caches)
     if n_hot:
         titles.hold(lookup(rows, hot, [USER], "semi", n_hot), caches)
