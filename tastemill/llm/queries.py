@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm.documents import DOC_ID, SOURCE, whole_text, word_count
+from tastemill.llm.documents import DOC_ID, SOURCE, TEXT, whole_text, word_count
 from tastemill.llm.exact_dedup import exact_copies
 from tastemill.llm.licenses import labels_of, phrase_signature, scan_licenses, standard_signatures
 from tastemill.llm.mixing import Mixture, plan_mixture
@@ -87,7 +87,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the mentions of four common licenses, and all licenses that the rules find."""
     base_rules = [phrase_signature(label, phrase) for label, phrase in BASE_PHRASES.items()]
-    scanned = scan_licenses(read_documents(spark, data_dir), base_rules + standard_signatures())
+    docs = read_documents(spark, data_dir).select(DOC_ID, TEXT)
+    scanned = scan_licenses(docs, base_rules + standard_signatures())
     base = F.filter("detections", lambda detection: detection["rule"] < len(base_rules))
     return scanned.select(
         DOC_ID,
@@ -124,7 +125,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and number of toxic passages."""
-    docs = read_documents(spark, data_dir)
+    docs = read_documents(spark, data_dir).select(DOC_ID, TEXT)
     scored = toxicity_model(docs, data_dir).score(docs)
     return scored.select(
         DOC_ID,
