@@ -1,9 +1,9 @@
-"""Finding, with Bloom filters, the hashes that may occur more than once.
+"""Finding, with Bloom filters, the hashes that a table may hold more than once, or at all.
 
 The first filter has one hash function and is spread over the executors in segments (Sanders, Schlag
 and Müller, "Communication efficient algorithms for fundamental big data problems", 2013). A task
 sends each segment only the places of the bits that it set: four bytes for a hash, and no row. Bits
-that were set twice go into a second, far smaller filter, and only that one is broadcast.
+that were set often enough go into a second, far smaller filter, and only that one is broadcast.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from tastemill.kernels import scrambled
 from tastemill.llm.tasks import binaries, flat_bytes, running_bounds
 from tastemill.operators.skew import tasks_for
 
+FILTER_BYTES = "spark.tastemill.bloomFilterBytes"
+
+_DEFAULT_FILTER_BYTES = 2**27
 _SEEN_BITS_PER_ROW = 256
-_REPEATED_BITS_PER_HASH = 16
+_KEPT_BITS_PER_HASH = 16
 _PROBES = 5
 _MIN_ROWS_PER_SEGMENT = 2**15
 _MAX_ROWS_PER_SEGMENT = 2**22
@@ -29,15 +32,31 @@ _ROWS_AT_ONCE = 2**21
 
 
 def repeat_filter(
-    rows: DataFrame, hash64: Column, max_bytes: int = 2**27
+    rows: DataFrame, hash64: Column, max_bytes: int | None = None
 ) -> Callable[[Column], Column]:
     """Pass over the rows once, and return a test that is true for every hash that repeats.
 
     It is also true for about 1 in 100 of the others. The broadcast filter takes two bytes per
     repeated hash, up to `max_bytes` or one word per segment. A fuller filter is true more often,
-    but never misses a repeat. `hash64` must not be null.
+    but never misses a repeat. `max_bytes` defaults to `spark.tastemill.bloomFilterBytes`, or else
+    to 128 MB. `hash64` must not be null.
     """
+    return _bloom_filter(rows, hash64, 2, max_bytes)
+
+
+def member_filter(
+    rows: DataFrame, hash64: Column, max_bytes: int | None = None
+) -> Callable[[Column], Column]:
+    """Like `repeat_filter`, but the test is true for every hash that the rows have."""
+    return _bloom_filter(rows, hash64, 1, max_bytes)
+
+
+def _bloom_filter(
+    rows: DataFrame, hash64: Column, min_times: int, max_bytes: int | None
+) -> Callable[[Column], Column]:
     spark, n_rows = rows.sparkSession, max(1, rows.count())
+    if max_bytes is None:
+        max_bytes = int(spark.conf.get(FILTER_BYTES, str(_DEFAULT_FILTER_BYTES)))
     n_segments = max(
         tasks_for(spark, n_rows, _MIN_ROWS_PER_SEGMENT), math.ceil(n_rows / _MAX_ROWS_PER_SEGMENT)
     )
@@ -47,11 +66,14 @@ def repeat_filter(
     def bit_of(value: Column) -> Column:
         return F.pmod(value, F.lit(n_segments * segment_bits).cast("long"))
 
+    def merge(parts: pa.Table) -> pa.Table:
+        return _kept_bits(parts, min_times, max_words)
+
     segments = dict(
         rows.select(bit_of(hash64))
         .mapInArrow(lambda batches: _set_bits(batches, segment_bits), "segment long, bits binary")
         .groupBy("segment")
-        .applyInArrow(lambda parts: _set_twice(parts, max_words), "segment long, words binary")
+        .applyInArrow(merge, "segment long, words binary")
         .collect()
     )
     parts = [np.frombuffer(segments.get(n, bytes(8)), np.uint64) for n in range(n_segments)]
@@ -59,13 +81,13 @@ def repeat_filter(
     shared = spark.sparkContext.broadcast((np.concatenate(parts), running_bounds(sizes), sizes))
 
     @F.arrow_udf("boolean")
-    def may_repeat(bits: pa.Array) -> pa.Array:
+    def is_hit(bits: pa.Array) -> pa.Array:
         words, starts, n_words = shared.value
         segment, place = np.divmod(bits.to_numpy(), segment_bits)
         word, mask = _probes(place, n_words[segment])
         return pa.array(words[starts[segment] + word] & mask == mask)
 
-    return lambda value: may_repeat(bit_of(value))
+    return lambda value: is_hit(bit_of(value))
 
 
 def _set_bits(batches: Iterator[pa.RecordBatch], segment_bits: int) -> Iterator[pa.RecordBatch]:
@@ -89,13 +111,14 @@ def _set_bits(batches: Iterator[pa.RecordBatch], segment_bits: int) -> Iterator[
         yield by_segment(gathered)
 
 
-def _set_twice(parts: pa.Table, max_words: int) -> pa.Table:
+def _kept_bits(parts: pa.Table, min_times: int, max_words: int) -> pa.Table:
     """One segment of the second filter, from all tasks' parts of that segment of the first."""
-    places = np.sort(flat_bytes(parts["bits"].combine_chunks())[0].view(np.uint32))
-    repeated = np.unique(places[1:][places[1:] == places[:-1]])
-    n_words = min(max_words, len(repeated) * _REPEATED_BITS_PER_HASH // 64 + 1)
+    listed = flat_bytes(parts["bits"].combine_chunks())[0].view(np.uint32)
+    places, times = np.unique(listed, return_counts=True)
+    kept = places[times >= min_times]
+    n_words = min(max_words, len(kept) * _KEPT_BITS_PER_HASH // 64 + 1)
     words = np.zeros(n_words, np.uint64)
-    np.bitwise_or.at(words, *_probes(repeated, n_words))
+    np.bitwise_or.at(words, *_probes(kept, n_words))
     return pa.table({"segment": parts["segment"][:1], "words": [words.tobytes()]})
 
 

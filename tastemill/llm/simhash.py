@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.components import connected_components
 from tastemill.llm.documents import DOC_ID, boxed, first_of_each, sortable_id, unboxed, whole_text
 from tastemill.llm.pivots import FINGERPRINT, close_links
+from tastemill.llm.sieve import sieved_lookup
 from tastemill.llm.tasks import keep_batches_small, shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
@@ -74,6 +75,7 @@ def drop_near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Data
 
     Rows are told apart by id and a hash of the text, so a null or repeated id loses no other text.
     Of rows that tie, one stays. The input is read more than once, so it should be a stored table.
+    Texts that stay are not shuffled, apart from a Bloom filter's false hits.
     """
     identity = {
         "unnamed": F.col(DOC_ID).isNull(),
@@ -87,8 +89,8 @@ def drop_near_copies(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Data
     members = grouped.groupBy(*keys, (F.struct(*keys) == F.col("first")).alias("wins")).count()
     # A winner that occurs once needs no treatment. One that is repeated is put back a single time.
     affected = staged(members.where(~F.col("wins") | (F.col("count") > 1)))
-    repeated = lookup(rows, affected.where("wins").select(*keys), keys, "semi")
-    others = lookup(rows, affected.select(*keys), keys, "anti")
+    repeated = sieved_lookup(rows, affected.where("wins").select(*keys), keys, "semi")
+    others = sieved_lookup(rows, affected.select(*keys), keys, "anti")
     return unboxed(others).union(unboxed(first_of_each(repeated, keys)))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import DOC_ID, ROW, TEXT, boxed, unboxed, whole_text
 from tastemill.llm.segments import Lexicon, scan_segments, words_of
+from tastemill.llm.sieve import sieved_lookup
 from tastemill.llm.tasks import keep_batches_small, shingles
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
@@ -157,14 +158,15 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     label = F.col(TOXIC).cast("int")
     known = staged(labels.where(label.isin(0, 1)).groupBy(DOC_ID).agg(F.max(label).alias(TOXIC)))
-    labelled = lookup(docs.select(DOC_ID, TEXT), known, [DOC_ID]).withColumn(TEXT, whole_text())
+    labelled = sieved_lookup(docs.select(DOC_ID, TEXT), known, [DOC_ID])
     texts = staged(
-        labelled.withColumns(
+        labelled.withColumn(TEXT, whole_text()).withColumns(
             {"family": min_hash(F.col(TEXT).cast("binary")), ROW: F.monotonically_increasing_id()}
         )
     )
     firsts = texts.groupBy(TOXIC, "family").agg(F.min_by(ROW, DOC_ID).alias(ROW))
-    return lookup(texts, staged(firsts.select(ROW)), [ROW], "semi").select(TOXIC, TEXT)
+    copies = staged(lookup(texts.select(ROW), staged(firsts.select(ROW)), [ROW], "anti"))
+    return sieved_lookup(texts, copies, [ROW], "anti").select(TOXIC, TEXT)
 
 
 def _min_hash(text: bytes) -> bytes:

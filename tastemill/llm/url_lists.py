@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.documents import boxed, count_at_most, let, unboxed
+from tastemill.llm.sieve import sieved_lookup
 from tastemill.operators.joins import lookup
 from tastemill.scratch import staged
 
@@ -96,7 +97,7 @@ def with_list_verdicts(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         "n_active": F.coalesce("n_active", F.lit(0)),
         **{name: F.col("entry")[name] for name in verdicts.schema["entry"].dataType.names},
     }
-    return unboxed(lookup(rows, verdicts, _CAPTURE, "left"), results)
+    return unboxed(sieved_lookup(rows, verdicts, _CAPTURE, "left"), results)
 
 
 def _host_and_path(address: Column) -> tuple[Column, Column]:
