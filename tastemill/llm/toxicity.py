@@ -156,8 +156,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def min_hash(texts: pa.Array) -> pa.Array:
         return pa.array([_min_hash(text.as_py()) for text in texts], pa.binary())
 
-    label = F.col(TOXIC).cast("int")
-    known = staged(labels.where(label.isin(0, 1)).groupBy(DOC_ID).agg(F.max(label).alias(TOXIC)))
+    label = F.col(TOXIC).try_cast("double")
+    worst = F.max(label).cast("int").alias(TOXIC)
+    known = staged(labels.where(label.isin(0, 1)).groupBy(DOC_ID).agg(worst))
     labelled = sieved_lookup(docs.select(DOC_ID, TEXT), known, [DOC_ID])
     texts = staged(
         labelled.withColumn(TEXT, whole_text()).withColumns(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -24,7 +25,7 @@ from tests.llm.corpus import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import bag, data_folder, frame
+from tests.support import AT_SCALE, bag, configured, data_folder, frame
 
 
 def best_segments(scores, start, stop):
@@ -89,6 +90,18 @@ def test_without_words_of_both_classes_nothing_is_rejected(spark, labels):
     assert untaught.score(documents(spark, [])).collect() == []
 
 
+def test_neither_the_plan_for_large_data_nor_unclear_labels_change_the_model(spark):
+    # The second hundred copies the first.
+    seeds = [*range(100), *range(160)]
+    docs = numbered(spark, [(insulting if seed % 4 == 0 else prose)(seed, 60) for seed in seeds])
+    clear = [(n, float(n % 4 == 0)) for n in range(200)]
+    unclear = [(n, (0.7, 1.5, math.nan)[n % 3]) for n in range(200, 260)]
+    expected = fit_toxicity(docs, frame(spark, clear, "doc_id long, toxic double"))
+    with configured(spark, AT_SCALE):
+        fitted = fit_toxicity(docs, frame(spark, clear + unclear, "doc_id int, toxic double"))
+    assert fitted == expected and set(INSULTS) <= set(fitted.lexicon.log_odds)
+
+
 def test_held_out_documents_are_told_apart(spark):
     data_dir = data_folder("sf0.1")
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, data_dir).collect()}
