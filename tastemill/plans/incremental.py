@@ -11,28 +11,40 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.cohort import attributed
 from tastemill.operators.ingest import resolve_users, usable_ratings, with_lowest_id
+from tastemill.operators.joins import lookup
 from tastemill.operators.merging import merged_ratings, merged_users
+from tastemill.operators.ordering import with_position
 from tastemill.operators.storage import missing_as_null
 from tastemill.plans.etl import Crawl, read_table
-from tastemill.schemas import FETCHED_AT, LIST_ENTRY, RATINGS, SCORE, SHARD, USER, require_columns
+from tastemill.schemas import (
+    FETCHED_AT,
+    LIST_ENTRY,
+    RATINGS,
+    SCORE,
+    SHARD,
+    USER,
+    named,
+    require_columns,
+)
 from tastemill.scratch import staged
 from tastemill.settings import Settings, TableNames
 from tastemill.sources.reports import report_rows
 from tastemill.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
-_FINISHED = "finished_shards"
+_STEP = "step"
+_LAST_STEP = "last_shard_step"
+_STEPS_SUFFIX = "_shard_steps"
 
 
-def shard_names(entries: DataFrame) -> list[str]:
-    """The shards in order of arrival. There is one name per file, however large the files are."""
-    return sorted(row[SHARD] for row in entries.select(SHARD).distinct().collect())
-
-
-def in_steps(shards: Sequence[str], steps: int) -> list[list[str]]:
-    """The shards cut into at most `steps` consecutive runs."""
-    size = max(1, math.ceil(len(shards) / steps))
-    return [list(shards[start : start + size]) for start in range(0, len(shards), size)]
+def finished_shards(warehouse: Warehouse, table: str) -> DataFrame:
+    """Each `shard` that the table holds, with the `step` that committed it."""
+    notes = warehouse.notes(table)
+    if _LAST_STEP in notes:
+        return warehouse.read(table + _STEPS_SUFFIX).where(F.col(_STEP) <= notes[_LAST_STEP])
+    # Tables of earlier releases list their shards in a note.
+    listed = [(shard, 0) for shard in notes.get("finished_shards", [])]
+    return report_rows(warehouse.spark, listed, f"{SHARD} string, {_STEP} long")
 
 
 def append_shards(
@@ -42,28 +54,44 @@ def append_shards(
     table: str,
     steps: int,
     stop_after: int | None = None,
-) -> list[str]:
-    """Append the shards that the table lacks, in `steps` commits, and return their names.
+) -> DataFrame:
+    """Append the shards that the table lacks, in `steps` commits, and return them with their step.
 
-    A step's rows and the names of its shards are published together. So wherever a run stops, by a
-    failure or after `stop_after` steps, the next one neither loses nor doubles a row.
+    The side table `<table>_shard_steps` assigns the shards to numbered steps in name order, and a
+    step's rows are published together with its number. So wherever a run stops, by a failure or
+    after `stop_after` steps, the next one neither loses nor doubles a row. Only one row per step is
+    collected. An entry without a shard raises `ValueError`.
     """
-    finished = warehouse.notes(table).get(_FINISHED, [])
-    waiting = sorted(set(shard_names(entries)) - set(finished))
-    loaded: list[str] = []
-    for shards in in_steps(waiting, steps)[:stop_after]:
-        loaded += shards
-        rows = prepare(entries.where(F.col(SHARD).isin(shards)))
-        warehouse.append(table, rows, {_FINISHED: finished + loaded})
-        _LOG.info("appended %d of %d waiting shards to %s", len(loaded), len(waiting), table)
+    done, finished = warehouse.notes(table).get(_LAST_STEP, 0), finished_shards(warehouse, table)
+    planned = _in_steps(entries.select(SHARD).distinct().join(finished, SHARD, "anti"), steps, done)
+    runs = sorted(planned.groupBy(_STEP).agg(F.min(SHARD), F.max(SHARD)).collect())
+    if runs:
+        warehouse.replace(table + _STEPS_SUFFIX, finished.unionByName(planned))
+    for step, first, last in runs[:stop_after]:
+        batch, held = (rows.where(rows[SHARD].between(first, last)) for rows in (entries, finished))
+        # Only a shard that arrives late makes a run of names reach over finished ones.
+        if not held.isEmpty():
+            batch = lookup(batch, held.select(SHARD), [SHARD], "anti")
+        rows = prepare(batch.select(*map(named, entries.columns)))
+        warehouse.append(table, rows, {_LAST_STEP: step})
+        _LOG.info("appended step %d of %d to %s", step - done, len(runs), table)
     if not warehouse.exists(table):
         warehouse.append(table, prepare(entries.where(F.lit(False))))
-    return loaded
+    return finished_shards(warehouse, table).where(F.col(_STEP) > done)
+
+
+def _in_steps(shards: DataFrame, steps: int, done: int) -> DataFrame:
+    """The shards cut into at most `steps` consecutive runs, which are numbered on from `done`."""
+    ordered = with_position(shards, [SHARD], "position")
+    n_shards, n_named = ordered.agg(F.count("*"), F.count(SHARD)).first()
+    if n_named < n_shards:
+        raise ValueError("every entry must name its shard")
+    run = F.floor(F.col("position") / max(1, math.ceil(n_shards / steps)))
+    return ordered.select(SHARD, (done + 1 + run).alias(_STEP))
 
 
 def load_report(warehouse: Warehouse, table: str = TableNames.ratings) -> DataFrame:
     """Per finished shard, the ratings loaded from it, those without a user, and their score sum."""
-    finished = [(shard,) for shard in warehouse.notes(table).get(_FINISHED, [])]
     loaded = (
         warehouse.read(table)
         .groupBy(SHARD)
@@ -73,7 +101,7 @@ def load_report(warehouse: Warehouse, table: str = TableNames.ratings) -> DataFr
             F.sum(SCORE).alias("score_sum"),
         )
     )
-    shards = report_rows(warehouse.spark, finished, f"{SHARD} string")
+    shards = finished_shards(warehouse, table).select(SHARD)
     return shards.join(loaded, SHARD, "left").fillna(0)
 
 

@@ -183,7 +183,8 @@ def test_a_database_load_resumes_after_a_failed_shard_and_filters_in_place(spark
 def test_a_resumed_load_neither_loses_nor_doubles_rows(spark, crawl, warehouse, stop_after):
     def load(**options):
         users = frame(spark, LOADED["users"], USERS)
-        return incremental.load_rating_shards(crawl.entries, users, warehouse, **options)
+        loaded = incremental.load_rating_shards(crawl.entries, users, warehouse, **options)
+        return sorted(row.shard for row in loaded.collect())
 
     assert load(stop_after=stop_after) == list("abcd"[:stop_after])
     assert load(steps=1) == list("abcd"[stop_after:])
@@ -204,6 +205,26 @@ def test_a_half_written_step_leaves_no_rows(crawl, warehouse):
     assert bag(warehouse.read("entries")) == bag(crawl.entries)
 
 
+def test_late_shards_are_loaded_around_finished_ones_and_again_after_a_drop(crawl, warehouse):
+    def load(entries):
+        loaded = incremental.append_shards(entries, lambda rows: rows, warehouse, "entries", 1)
+        assert bag(warehouse.read("entries")) == bag(entries)
+        return sorted(row.shard for row in loaded.collect())
+
+    warehouse.append("entries", crawl.entries.where("shard = 'b'"), {"finished_shards": ["b"]})
+    assert load(crawl.entries.where("shard IN ('b', 'c')")) == ["c"]
+    assert load(crawl.entries) == ["a", "d"]
+    warehouse.drop("entries")
+    assert load(crawl.entries) == list("abcd")
+
+
+def test_an_entry_without_a_shard_is_refused(spark, warehouse):
+    entries = entries_frame(spark, [entry("amy", 1, 7.0), entry("amy", 2, 7.0, shard=None)])
+    with pytest.raises(ValueError, match="must name its shard"):
+        incremental.archive_shards(entries, ["user_id"], warehouse, "entries")
+    assert not warehouse.exists("entries")
+
+
 def test_merging_users_keeps_ids_and_can_be_repeated(spark, crawl, warehouse):
     warehouse.replace("users", frame(spark, [(2**40, "amy", "old"), (5, None, "n")], USERS))
     inserted = [(2**40 + 1, "zed", "z"), (2**40 + 2, "twin", "u")]
