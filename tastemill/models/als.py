@@ -8,6 +8,9 @@ Repeated rows are collapsed to pairs, and each pair is placed once, in the block
 then on only vectors and summed normal equations move. Sums can be split anywhere, so a hot title is
 spread over all blocks of users. A hot user's pairs go to the blocks of their titles instead, and
 are summed the other way. Placement changes a result by rounding at most.
+
+Every block of users sends sums for most of the catalog, so traffic follows the number of blocks.
+There are only as many as it takes to keep the cores busy and each block within a task's memory.
 """
 
 from __future__ import annotations
@@ -29,11 +32,12 @@ from tastemill.models.als_blocks import (
     PACKED,
     Block,
     Fit,
+    message_widths,
     pack,
 )
 from tastemill.operators.cohort import NUM_ITEMS, POPULARITY, item_counts, user_counts
 from tastemill.operators.joins import lookup
-from tastemill.operators.skew import hot_key_rows, tasks_for
+from tastemill.operators.skew import hot_key_rows, shuffle_partitions, tasks_for
 from tastemill.operators.splits import FOLD
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import checkpointed, stored
@@ -41,9 +45,12 @@ from tastemill.settings import AlsSetting
 
 FEATURES = "features"
 
-# A block's time and memory follow its rows times the moments per id.
+# A block's time follows its rows times the moments of all fits.
 _MIN_CELLS_PER_BLOCK = 2**21
-_MAX_CELLS_PER_BLOCK = 2**25
+# Its memory, in cells of 8 bytes, follows its pairs, one fit's moments per id, and its messages.
+_MAX_CELLS_PER_BLOCK = 2**26
+_CELLS_PER_PAIR = 12
+_CELLS_PER_SENT_NUMBER = 3
 _ITERATIONS_PER_CHECKPOINT = 2
 _NO_FOLD = -1
 
@@ -67,10 +74,13 @@ def factorize(
         users, titles = _sides(rows, fits, caches)
         to_titles = users.opening()
         for iteration in range(1, iterations + 1):
-            if iteration == iterations or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            if iteration == iterations:
                 to_titles = checkpointed(to_titles)
             to_users = titles.run(Block.step, to_titles)
             if iteration < iterations:
+                # Vectors are much shorter than sums, so the lineage is cut on the way back.
+                if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                    to_users = checkpointed(to_users)
                 to_titles = users.run(Block.step, to_users)
         fitted = users.factors(to_users), titles.factors(to_titles)
         fitted = [side if folds else side.drop(FOLD) for side in fitted]
@@ -88,12 +98,18 @@ class _Side:
         """Place ratings in the blocks until `caches` closes. A lost block is rebuilt from them."""
         ends = {"own": self._own, "partner": ITEM if self._own == USER else USER}
         ids = [F.col(column).cast("long").alias(end) for end, column in ends.items()]
-        totals = F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
+        if self._own == USER:
+            # Repeats of ordinary users are few enough to be collapsed inside their block.
+            totals = F.lit(1).alias("copies"), F.col(SCORE).cast("double").alias("score_sum")
+            pairs = rows.select(*ids, FOLD, *totals)
+        else:
+            totals = F.count("*").alias("copies"), F.sum(SCORE).cast("double").alias("score_sum")
+            pairs = rows.groupBy(*ids, FOLD).agg(*totals)
         places = {
             name: _block_of(end, self._blocks[ends[end]])
             for name, end in zip(("block", "partner_block"), ends)
         }
-        pairs = self._dealt(rows.groupBy(*ids, FOLD).agg(*totals).withColumns(places))
+        pairs = self._dealt(pairs.withColumns(places))
         # Packing hides the partitioning from Spark. Stating it again spares every step a shuffle,
         # but only once the cache is filled.
         self._held = self._dealt(pairs.groupBy("block").applyInArrow(pack, PACKED)).persist()
@@ -142,26 +158,44 @@ def _block_of(end: str, blocks: Sequence[int]) -> Column:
     return F.expr(f"array({listed})[int(pmod(xxhash64({end}), {len(blocks)}))]")
 
 
-def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:
-    spark, width = rows.sparkSession, sum(fit.n_moments for fit in fits)
+def _block_count(spark: SparkSession, work: float, cells: float) -> int:
+    """One block per core at most, unless the `cells` to hold need further full waves of tasks."""
+    wave = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    for_memory = math.ceil(cells / _MAX_CELLS_PER_BLOCK)
+    if for_memory > wave:
+        return math.ceil(for_memory / wave) * wave
+    return max(for_memory, min(wave, tasks_for(spark, work, _MIN_CELLS_PER_BLOCK)))
 
-    def blocks_for(*loads: int | None) -> list[int]:
-        cells = width * sum(load or 0 for load in loads)
-        for_speed = tasks_for(spark, cells, _MIN_CELLS_PER_BLOCK)
-        return _block_numbers(spark, max(for_speed, math.ceil(cells / _MAX_CELLS_PER_BLOCK)))
+
+def _sides(rows: DataFrame, fits: Sequence[Fit], caches: ExitStack) -> tuple[_Side, _Side]:
+    spark, widest = rows.sparkSession, max(fit.n_moments for fit in fits)
+    pair_width, width = message_widths(fits)
 
     counts, is_hot = user_counts(rows), F.col(NUM_ITEMS) > hot_key_rows(spark)
-    n_rows, n_hot_rows, n_hot = counts.agg(
-        F.sum(NUM_ITEMS), F.sum(F.when(is_hot, F.col(NUM_ITEMS))), F.count_if(is_hot)
-    ).first()
+    sizes = counts.agg(
+        F.sum(F.when(~is_hot, F.col(NUM_ITEMS))),
+        F.count("*"),
+        F.sum(F.when(is_hot, F.col(NUM_ITEMS))),
+        F.count_if(is_hot),
+    )
+    n_rows, n_users, n_hot_rows, n_hot = (size or 0 for size in sizes.first())
     hot = checkpointed(counts.where(is_hot).select(USER)) if n_hot else None
     ordinary = lookup(rows, hot, [USER], "anti", n_hot) if n_hot else rows
 
-    blocks = {USER: blocks_for(n_rows), ITEM: [0]}
-    if (n_senders := len(blocks[USER])) > 1:
-        # A title receives one sum from each block of users that has it, not one per rating.
-        received = item_counts(ordinary).agg(F.sum(F.least(POPULARITY, F.lit(n_senders))))
-        blocks[ITEM] = blocks_for(n_hot_rows, received.first()[0])
+    held = n_rows * _CELLS_PER_PAIR + n_users * widest
+    sent, n_titles = n_rows * pair_width, 0
+    if _block_count(spark, n_rows * width, held + sent * _CELLS_PER_SENT_NUMBER) > 1:
+        # A title receives its pairs, or one sum from each block of users if that is less.
+        all_sums = F.lit(width * _block_count(spark, n_rows * width, held))
+        per_title = F.least(F.col(POPULARITY) * pair_width, all_sums)
+        sent, n_titles = item_counts(ordinary).agg(F.sum(per_title), F.count("*")).first()
+    in_transit = sent * _CELLS_PER_SENT_NUMBER
+    held_by_titles = n_hot_rows * _CELLS_PER_PAIR + n_titles * widest
+    loads = {
+        USER: (n_rows * width, held + in_transit),
+        ITEM: (sent + (n_hot_rows + n_titles) * width, held_by_titles + in_transit),
+    }
+    blocks = {own: _block_numbers(spark, _block_count(spark, *load)) for own, load in loads.items()}
     users, titles = _Side(USER, blocks, fits), _Side(ITEM, blocks, fits)
     users.hold(ordinary, caches)
     if n_hot:

@@ -1,10 +1,12 @@
 """What one task of alternating least squares does with its block of the rating matrix.
 
 A block owns some users, or some titles, and holds pairs of its own ids with their partners on the
-other side. Blocks exchange messages, which are rows with the receiving `block` and the `sender`:
+other side. Blocks exchange messages, which are rows with the receiving `block`, the `sender` and
+one of three kinds:
 
-- with `ids`: the moments that the sender's pairs add to the normal equations of those partners;
-- without: the new vectors for the ids of such a message, in the same order, as the reply to it.
+- sums: the moments that the sender's pairs add to the normal equations of the partners in `ids`;
+- pairs: the pairs themselves with the sender's vectors, for partners so rare that this is shorter;
+- a reply to both: the new vectors for their distinct ids, in ascending order.
 
 Numbers travel packed in binaries, which Spark copies whole. The module is pickled by value.
 """
@@ -13,11 +15,12 @@ from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from tastemill.kernels import float_lists, ridge_weights, scrambled
@@ -25,15 +28,17 @@ from tastemill.kernels import float_lists, ridge_weights, scrambled
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PACKED = "block int, own binary, partners binary, pairs binary"
-MESSAGES = "block int, sender int, ids binary, numbers binary"
+MESSAGES = "block int, sender int, kind int, ids binary, numbers binary"
 FACTORS = "id long, fold int, n_rows long, features array<float>"
 NO_PAIRS = pa.schema({"own": "binary", "partners": "binary", "pairs": "binary"}).empty_table()
-NO_MESSAGES = pa.schema({"sender": "int32", "ids": "binary", "numbers": "binary"}).empty_table()
-
-_PARTNER = np.dtype([("block", "<i4"), ("id", "<i8")])
-_PAIR = np.dtype(
-    [("own", "<i4"), ("partner", "<i4"), ("fold", "<i4"), ("copies", "<f8"), ("score_sum", "<f8")]
-)
+NO_MESSAGES = pa.schema(
+    {"sender": "int32", "kind": "int32", "ids": "binary", "numbers": "binary"}
+).empty_table()
+
+_SUMS, _PAIRS, _REPLY = range(3)
+_PARTNER = {"block": np.int32, "id": np.int64}
+_TOTALS = {"fold": np.int32, "copies": np.float64, "score_sum": np.float64}
+_PAIR = {"partner": np.int32, "own": np.int32, **_TOTALS}
 _SYSTEMS_AT_ONCE = 4096
 _USUAL_SCORE = 7.0
 
@@ -53,6 +58,11 @@ class Fit:
         return (self.rank + 1) * (self.rank + 2) // 2
 
 
+def message_widths(fits: Sequence[Fit]) -> tuple[int, int]:
+    """How many numbers it takes to send one pair, and to send one partner's sums."""
+    return len(_TOTALS) + sum(fit.rank for fit in fits), sum(fit.n_moments for fit in fits)
+
+
 def start_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """A positive vector per id, which depends only on the id and the seed."""
     seeded = scrambled(scrambled(ids) ^ scrambled(np.array([seed])))
@@ -69,104 +79,136 @@ def neutral_factor(rank: int) -> float:
 
 
 def pack(rows: pa.Table) -> pa.Table:
-    """A block's pairs as one row. Partners are listed once, in the order of their blocks."""
-    rows = rows.sort_by([(name, "ascending") for name in ("partner_block", "partner", "own")])
-    partner_ids = rows["partner"].to_numpy()
-    is_first = np.append(True, partner_ids[1:] != partner_ids[:-1])
+    """A block's distinct pairs as one row. Partners are listed once, by their block and id."""
     own, own_places = np.unique(rows["own"].to_numpy(), return_inverse=True)
-    partners = np.rec.fromarrays([rows["partner_block"], partner_ids], _PARTNER)[is_first]
-    totals = rows["fold"], rows["copies"], rows["score_sum"]
-    pairs = np.rec.fromarrays([own_places, is_first.cumsum() - 1, *totals], _PAIR)
-    parts = {"own": own, "partners": partners, "pairs": pairs}
-    return pa.table({"block": rows["block"][:1], **{k: [v.tobytes()] for k, v in parts.items()}})
+    listed = rows.group_by(["partner_block", "partner"], use_threads=False).aggregate([])
+    listed = listed.sort_by([(name, "ascending") for name in listed.column_names])
+    shape = len(listed), len(own), pc.max(rows["fold"]).as_py() + 1
+    places = pc.index_in(rows["partner"], listed["partner"]), own_places, rows["fold"]
+    cells, pair_of_row = np.unique(np.ravel_multi_index(places, shape), return_inverse=True)
+    totals = [np.bincount(pair_of_row, rows[name]) for name in ("copies", "score_sum")]
+    parts = {
+        "own": _compressed([own], {"id": np.int64}),
+        "partners": _compressed(listed.columns, _PARTNER),
+        "pairs": _compressed([*np.unravel_index(cells, shape), *totals], _PAIR),
+    }
+    return pa.table({"block": rows["block"][:1], **{k: [v] for k, v in parts.items()}})
 
 
 class Block:
-    """A block's packed row, if it has one, together with the messages that it received."""
+    """A block's packed row, if it has one, together with the messages that it received.
+
+    Fits are worked through one at a time, so more of them take more room only in the messages.
+    """
 
     def __init__(self, number: int, packed: pa.Table, inbox: pa.Table, fits: Sequence[Fit]) -> None:
         self._number, self._fits = number, fits
-        self._own = _unpacked(packed["own"], np.int64)
-        self._partners = _unpacked(packed["partners"], _PARTNER)
-        pairs = _unpacked(packed["pairs"], _PAIR)
-        self._pairs = {
-            fold: {name: pairs[name][pairs["fold"] != fold] for name in _PAIR.names}
-            for fold in {fit.fold for fit in fits}
-        }
-        inbox = inbox.sort_by("sender")
-        self._requests = inbox.filter(inbox["ids"].is_valid())
-        self._replies = inbox.filter(inbox["ids"].is_null())
-        self._asked = _unpacked(self._requests["ids"], np.int64)
-        self._ids = np.union1d(self._own, self._asked)
+        self._own = _columns(packed["own"], {"id": np.int64})["id"]
+        self._partners = _columns(packed["partners"], _PARTNER)
+        self._pairs = _columns(packed["pairs"], _PAIR)
+        self._ranks = [fit.rank for fit in fits]
+        self._pair_width, self._sum_width = message_widths(fits)
+        self._sums = _Received(inbox, _SUMS, self._sum_width)
+        self._singles = _Received(inbox, _PAIRS, self._pair_width)
+        self._replies = _Received(inbox, _REPLY, sum(self._ranks))
+        self._ids = np.unique(np.concatenate([self._own, self._sums.ids, self._singles.ids]))
 
     def opening(self) -> pa.Table:
         """The first messages of a block of users, from their start vectors."""
-        return self._moments_for_partners(self._start(self._own))
+        return self._requests(self._start(self._own))
 
     def step(self) -> pa.Table:
         """Solve the block's ids. Reply with their vectors, and send the partners new moments."""
-        vectors, _ = self._solve()
-        own, asked = (np.searchsorted(self._ids, ids) for ids in (self._own, self._asked))
-        sizes = [ids.as_buffer().size // self._asked.itemsize for ids in self._requests["ids"]]
-        senders = np.repeat(self._requests["sender"].to_numpy(), sizes)
-        replies = self._messages(senders, None, np.hstack([matrix[asked] for matrix in vectors]))
-        return pa.concat_tables([replies, self._moments_for_partners([m[own] for m in vectors])])
+        own = np.searchsorted(self._ids, self._own)
+        asking = [
+            sent.senders * len(self._ids) + np.searchsorted(self._ids, sent.ids)
+            for sent in (self._sums, self._singles)
+        ]
+        wanted, reply_places = np.unique(np.concatenate(asking), return_inverse=True)
+        senders, asked = np.divmod(wanted, len(self._ids))
+        for_sums, for_singles = np.split(reply_places, [len(self._sums.ids)])
+        replies = np.zeros((len(wanted), sum(self._ranks)))
+
+        def own_vectors() -> Iterator[np.ndarray]:
+            parts = _per_fit(replies, self._ranks)
+            for fit, reply, (vectors, _) in zip(self._fits, parts, self._solve()):
+                # A vector that the sender has no use for stays zero, which the shuffle compresses.
+                used = np.append(for_sums, for_singles[self._singles.rows[:, 0] != fit.fold])
+                reply[used] = vectors[asked[used]]
+                yield vectors[own]
+
+        requests = self._requests(own_vectors())
+        return pa.concat_tables([self._messages(_REPLY, senders, None, replies), requests])
 
     def factors(self) -> pa.Table:
         """Solve the block's ids. Each gets a row per fold, with the vectors of its fits joined."""
-        vectors, counts = self._solve()
-        tables = []
-        for fold in self._pairs:
-            members = [place for place, fit in enumerate(self._fits) if fit.fold == fold]
-            n_rows = counts[members[0]].astype(np.int64)
-            features = float_lists(np.hstack([vectors[place] for place in members]))
+        tables, solved = [], self._solve()
+        for fold, members in itertools.groupby(fit.fold for fit in self._fits):
+            vectors, counts = zip(*[next(solved) for _ in members])
+            n_rows, features = counts[0].astype(np.int64), float_lists(np.hstack(vectors))
             folds = np.full(len(n_rows), fold, np.int32)
             columns = {"id": self._ids, "fold": folds, "n_rows": n_rows, "features": features}
             tables.append(pa.table(columns).filter(n_rows > 0))
         return pa.concat_tables(tables)
 
-    def _start(self, ids: np.ndarray) -> list[np.ndarray]:
-        return [start_vectors(ids, fit.rank, fit.seed) for fit in self._fits]
+    def _start(self, ids: np.ndarray) -> Iterator[np.ndarray]:
+        return (start_vectors(ids, fit.rank, fit.seed) for fit in self._fits)
 
-    def _solve(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Per fit, the vectors and the row counts of all ids, from held pairs plus sent moments."""
-        sent = _per_fit(self._requests, [fit.n_moments for fit in self._fits])
-        if len(self._replies):
-            partners = _per_fit(self._replies, [fit.rank for fit in self._fits])
+    def _solve(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per fit, the vectors and the row counts of all ids, from held pairs plus sent ones."""
+        if len(self._replies.rows):
+            partners = _per_fit(self._replies.rows, self._ranks)
         else:
             partners = self._start(self._partners["id"])
-        places = np.searchsorted(self._ids, np.append(self._own, self._asked))
-
-        vectors, counts = [], []
-        for fit, partner_vectors, sent_moments in zip(self._fits, partners, sent):
-            held = self._moments(fit, "own", len(self._own), "partner", partner_vectors)
-            parts = np.hstack([held, sent_moments.T])
-            moments = np.stack([np.bincount(places, cell) for cell in parts], axis=1)
+        own, summed, single = (
+            np.searchsorted(self._ids, ids)
+            for ids in (self._own, self._sums.ids, self._singles.ids)
+        )
+        totals, *sent_vectors = _per_fit(self._singles.rows, [len(_TOTALS), *self._ranks])
+        sent_sums = _per_fit(self._sums.rows, [fit.n_moments for fit in self._fits])
+        held = _Pairs(own[self._pairs["own"]], *[self._pairs[c] for c in ("partner", *_TOTALS)])
+        sent = _Pairs(single, np.arange(len(single)), *totals.T)
+
+        for fit, of_held, of_sent, sums in zip(self._fits, partners, sent_vectors, sent_sums):
+            moments = np.zeros((len(self._ids), fit.n_moments))
+            held.add_moments(moments, fit, of_held)
+            sent.add_moments(moments, fit, of_sent)
+            for message in self._sums.messages:
+                moments[summed[message]] += sums[message]
             solved = [
                 ridge_weights(some, fit.reg_param * np.maximum(some[:, -1], 1), fit.rank)
                 for some in np.array_split(moments, len(moments) // _SYSTEMS_AT_ONCE + 1)
             ]
-            vectors.append(np.vstack(solved))
-            counts.append(moments[:, -1].copy())
-        return vectors, counts
-
-    def _moments_for_partners(self, own_vectors: Sequence[np.ndarray]) -> pa.Table:
-        moments = [
-            self._moments(fit, "partner", len(self._partners), "own", vectors)
-            for fit, vectors in zip(self._fits, own_vectors)
-        ]
-        return self._messages(self._partners["block"], self._partners["id"], np.vstack(moments).T)
-
-    def _moments(self, fit: Fit, end: str, n: int, other: str, vectors: np.ndarray) -> np.ndarray:
-        """One row per moment, summed over the pairs for each of the `n` ids at one end of them."""
-        pairs = self._pairs[fit.fold]
-        places, inputs = pairs[end].astype(np.intp), vectors.T.take(pairs[other], axis=1)
-        weighted = [*(inputs * pairs["copies"]), pairs["score_sum"]]
-        products = (inputs[i] * later for i in range(fit.rank) for later in weighted[i:])
-        terms = itertools.chain(products, [pairs["copies"]])
-        return np.array([np.bincount(places, term, n) for term in terms], float)
+            yield np.vstack(solved), moments[:, -1].copy()
+
+    def _requests(self, own_vectors: Iterable[np.ndarray]) -> pa.Table:
+        """For each partner its sums or its pairs, whichever takes fewer numbers."""
+        pairs, blocks, ids = self._pairs, self._partners["block"], self._partners["id"]
+        is_summed = np.bincount(pairs["partner"]) * self._pair_width > self._sum_width
+        in_sum = is_summed[pairs["partner"]]
+        places = (is_summed.cumsum(dtype=np.int32) - 1)[pairs["partner"][in_sum]]
+        frequent = _Pairs(places, *[pairs[name][in_sum] for name in ("own", *_TOTALS)])
+        rare = {name: column[~in_sum] for name, column in pairs.items()}
+
+        sums = np.zeros((is_summed.sum(), self._sum_width))
+        singles = np.zeros((len(rare["own"]), self._pair_width))
+        totals, *slots = _per_fit(singles, [len(_TOTALS), *self._ranks])
+        totals[:] = np.column_stack([rare[name] for name in _TOTALS])
+        parts = _per_fit(sums, [fit.n_moments for fit in self._fits])
+        for vectors, fit, moments, slot in zip(own_vectors, self._fits, parts, slots):
+            frequent.add_moments(moments, fit, vectors)
+            used = rare["fold"] != fit.fold
+            slot[used] = vectors[rare["own"][used]]
+        return pa.concat_tables(
+            [
+                self._messages(_SUMS, blocks[is_summed], ids[is_summed], sums),
+                self._messages(_PAIRS, blocks[rare["partner"]], ids[rare["partner"]], singles),
+            ]
+        )
 
-    def _messages(self, blocks: np.ndarray, ids: np.ndarray | None, rows: np.ndarray) -> pa.Table:
+    def _messages(
+        self, kind: int, blocks: np.ndarray, ids: np.ndarray | None, rows: np.ndarray
+    ) -> pa.Table:
         """One message for each run of the ascending `blocks`."""
         receivers, starts = np.unique(blocks.astype(np.int32), return_index=True)
 
@@ -177,16 +219,67 @@ class Block:
             {
                 "block": receivers,
                 "sender": np.full_like(receivers, self._number),
+                "kind": np.full_like(receivers, kind),
                 "ids": pa.nulls(len(starts), pa.binary()) if ids is None else packed(ids),
                 "numbers": packed(rows),
             }
         )
 
 
-def _unpacked(binaries: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(binaries.to_pylist()), dtype)
+class _Received:
+    """The messages of one kind, joined in the order of their senders."""
+
+    def __init__(self, inbox: pa.Table, kind: int, width: int) -> None:
+        by_sender = np.argsort(inbox["sender"].to_numpy())
+        chosen = by_sender[inbox["kind"].to_numpy()[by_sender] == kind]
+        ids = [inbox["ids"][place].as_py() or b"" for place in chosen]
+        numbers = b"".join(inbox["numbers"][place].as_buffer() for place in chosen)
+        self.ids = np.frombuffer(b"".join(ids), np.int64)
+        self.rows = np.frombuffer(numbers, np.float64).reshape(-1, width)
+        sizes = [len(part) // self.ids.itemsize for part in ids]
+        self.senders = np.repeat(inbox["sender"].to_numpy()[chosen].astype(np.int64), sizes)
+        bounds = itertools.pairwise(itertools.accumulate(sizes, initial=0))
+        self.messages = [slice(*ends) for ends in bounds]
+
+
+class _Pairs:
+    """Pairs seen from one end: the `places` of their sums, and of the `others`' vectors."""
+
+    def __init__(
+        self,
+        places: np.ndarray,
+        others: np.ndarray,
+        folds: np.ndarray,
+        copies: np.ndarray,
+        score_sums: np.ndarray,
+    ) -> None:
+        self._folds, self._columns = folds, (places, others, copies, score_sums)
+
+    def add_moments(self, moments: np.ndarray, fit: Fit, vectors: np.ndarray) -> None:
+        """Add the pairs that a fit learns from to the rows of `moments`."""
+        used = self._folds != fit.fold
+        places, others, copies, score_sums = (column[used] for column in self._columns)
+        places, inputs = places.astype(np.intp), vectors.T.take(others, axis=1)
+        weighted = [*(inputs * copies), score_sums]
+        products = (inputs[i] * later for i in range(fit.rank) for later in weighted[i:])
+        for cell, term in zip(moments.T, itertools.chain(products, [copies])):
+            cell += np.bincount(places, term, len(moments))
+
+
+def _compressed(columns: Sequence[np.ndarray], types: dict[str, type]) -> bytes:
+    batch = pa.record_batch(list(map(np.asarray, columns, types.values())), list(types))
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _columns(compressed: pa.ChunkedArray, types: dict[str, type]) -> dict[str, np.ndarray]:
+    if not len(compressed):
+        return {name: np.empty(0, dtype) for name, dtype in types.items()}
+    batch = pa.ipc.open_stream(compressed[0].as_buffer()).read_next_batch()
+    return {name: batch[name].to_numpy() for name in types}
 
 
-def _per_fit(messages: pa.Table, widths: Sequence[int]) -> list[np.ndarray]:
-    rows = _unpacked(messages["numbers"], np.float64).reshape(-1, sum(widths))
+def _per_fit(rows: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
     return np.hsplit(rows, np.cumsum(widths)[:-1])

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.scores import rmse
 from tastemill.functions.vectors import dot
-from tastemill.models.als import factorize
+from tastemill.models.als import FEATURES, factorize
 from tastemill.models.factorization import ITEM_VECTOR, USER_VECTOR, with_vectors
+from tastemill.operators.joins import fits_broadcast, lookup_each
 from tastemill.operators.splits import FOLD, with_fold
 from tastemill.schemas import ITEM, SCORE, USER
 from tastemill.scratch import stored
@@ -29,6 +30,7 @@ _REPORT = (
     "model_rank int, reg_param double, max_iter int, n_rows bigint,"
     " fold_rmse array<double>, mean_rmse double, is_best boolean"
 )
+_MAX_FREQUENT_VECTORS = 2**17
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,32 @@ def _fold_errors(
         rmse(F.col(SCORE), dot(USER_VECTOR, ITEM_VECTOR, setting.rank, start))
         for setting, start in zip(settings, starts)
     ]
-    scored = with_vectors(rows, *factorize(rows, settings, folds), also_on=[FOLD])
+    scored = _with_fold_vectors(rows, *factorize(rows, settings, folds))
     by_fold = dict(scored.groupBy(FOLD).agg(F.array(*errors)).collect())
     return {
         setting: [by_fold[fold][place] if fold in by_fold else None for fold in range(folds)]
         for place, setting in enumerate(settings)
     }
+
+
+def _with_fold_vectors(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows whose user and title were fitted without their fold, with those two vectors.
+
+    Rows that carry the vectors of all settings are too wide to shuffle. If there are too many
+    titles to broadcast, the rare ones are joined first and only the frequent ones are broadcast.
+    """
+    if fits_broadcast(items.drop("n_rows")):
+        return with_vectors(rows, users, items, also_on=[FOLD])
+    total = items.agg(F.sum("n_rows")).first()[0] or 0
+    is_frequent = F.col("n_rows") > total / _MAX_FREQUENT_VECTORS
+    sides = [
+        (side.select(key, FOLD, F.col(FEATURES).alias(name)), [key, FOLD])
+        for side, key, name in (
+            (items.where(~is_frequent), ITEM, "rare"),
+            (users, USER, USER_VECTOR),
+            (items.where(is_frequent), ITEM, "frequent"),
+        )
+    ]
+    joined = lookup_each(rows, sides, "left")
+    joined = joined.withColumn(ITEM_VECTOR, F.coalesce("frequent", "rare")).drop("frequent", "rare")
+    return joined.dropna(subset=[USER_VECTOR, ITEM_VECTOR])
