@@ -104,3 +104,11 @@ def test_clustered_rows_are_joined_to_their_own_totals_without_a_shuffle(spark):
         joined = clustered.join(clustered.rows.groupBy("key").count())
         assert "ENSURE_REQUIREMENTS" not in plan_of(joined)
         assert bag(joined) == {(key, 10): 10 for key in range(100)}
+
+
+def test_a_summary_per_key_takes_more_tasks_for_more_rows(spark):
+    rows = spark.range(2_000_000).toDF("key")
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        tasks = per_key(rows, "key", lambda part: part.groupBy(F.spark_partition_id()).count())
+        sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 550_000
