@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,15 +42,18 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
         return MATCHES.empty_table()
     left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
     to_beat = queries["to_beat"].fill_null(-np.inf).to_numpy()
-    skipped_rows = _positions(query_ids, left_out["query"].to_numpy())
-    skipped_columns = _positions(candidate_ids, left_out["candidate"].to_numpy())
+    skipped_rows = _positions(query_ids, left_out["query"])
+    skipped_columns = _positions(candidate_ids, left_out["candidate"])
+    in_tile = (skipped_rows >= 0) & (skipped_columns >= 0)
+    skipped = np.sort(skipped_rows[in_tile] * len(right) + skipped_columns[in_tile])
 
     found = []
     for start in range(0, len(left), _QUERIES_AT_ONCE):
         some = left[start : start + _QUERIES_AT_ONCE]
         products = some @ right.T
-        here = (skipped_rows >= start) & (skipped_rows < start + len(some)) & (skipped_columns >= 0)
-        products[skipped_rows[here] - start, skipped_columns[here]] = -np.inf
+        first_cell = start * len(right)
+        low, high = np.searchsorted(skipped, [first_cell, first_cell + products.size])
+        products.put(skipped[low:high] - first_cell, -np.inf)
         rows, columns = _shortlist(products, n, to_beat[start : start + len(some)])
         # The last bits of a matrix product depend on a vector's place in it, which would break
         # ties at random. So the shortlist is multiplied again, term by term in a fixed order.
@@ -186,8 +190,6 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _positions(ids: np.ndarray, wanted: pa.ChunkedArray) -> np.ndarray:
     """Where each wanted id stands in `ids`, or -1."""
-    order = np.argsort(ids)
-    found = order[np.searchsorted(ids, wanted, sorter=order).clip(max=len(ids) - 1)]
-    return np.where(ids[found] == wanted, found, -1)
+    return pc.index_in(wanted, pa.array(ids)).fill_null(-1).to_numpy().astype(np.int64)

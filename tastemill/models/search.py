@@ -19,7 +19,7 @@ from tastemill import kernels
 from tastemill.functions.vectors import norm
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group, with_position
-from tastemill.operators.skew import tasks_for
+from tastemill.operators.skew import tasks_for, without_hot_repeats
 from tastemill.scratch import checkpointed
 
 _TILE = ["group", "block"]
@@ -54,7 +54,7 @@ def top_matches(
     ).withColumn("block", F.floor(F.col("position") / block_size).cast("int"))
     n_candidates = by_length.count()
     left_out = lookup(
-        left_out.toDF("query", "candidate"),
+        without_hot_repeats(left_out.toDF("query", "candidate"), "query"),
         by_length.select("candidate", "block"),
         ["candidate"],
         max_rows=n_candidates,
@@ -121,10 +121,8 @@ def _search_tiles(
     """For each visit of a query to a block, the `n` best of the candidates offered to its tile."""
     visits = visits.withColumn("group", group)
     # Their vector is empty, not null: Spark takes quadratic time to send runs of null arrays.
-    skipped = (
-        left_out.select("query", "candidate", "block")
-        .distinct()
-        .withColumns({"group": group, "vector": F.array()})
+    skipped = left_out.select("query", "candidate", "block").withColumns(
+        {"group": group, "vector": F.array()}
     )
     requests = visits.unionByName(skipped, allowMissingColumns=True)
     return (

@@ -11,7 +11,7 @@ import pytest
 from tastemill.models.popular import popular_unseen
 from tastemill.models.search import top_matches
 from tastemill.operators.overlap import most_overlapping
-from tests.support import bag, frame, ratings_frame
+from tests.support import bag, frame, plan_of, ratings_frame
 
 
 @pytest.mark.parametrize(("n", "block_size"), [(4, 1000), (4, 16), (300, 64)])
@@ -94,3 +94,11 @@ def test_popular_lists_are_exact_however_much_a_user_has_rated(spark, n):
     ]
     ratings = ratings_frame(spark, [(user, title, 5) for user in lists for title in lists[user]])
     assert bag(popular_unseen(spark.range(1, 8).toDF("user_id"), ratings, n)) == bag(expected)
+
+
+def test_left_out_pairs_reach_their_tiles_without_being_aggregated(spark):
+    vectors = frame(spark, [(1, [1.0]), (2, [2.0])], "id long, v array<float>")
+    left_out = frame(spark, [(1, 2), (1, 2)], "q long, c long")
+    found = top_matches(vectors, vectors, left_out, rank=1, n=1)
+    assert "Aggregate" not in plan_of(found)
+    assert bag(found) == bag([(1, 1, 1, 1.0), (2, 1, 2, 4.0)])
