@@ -15,6 +15,7 @@ from tastemill.models.recommend import titles_for_users, within_catalog
 from tastemill.operators.cohort import attributed
 from tastemill.operators.ingest import resolve_users, usable_ratings
 from tastemill.operators.joins import lookup
+from tastemill.operators.skew import without_hot_repeats
 from tastemill.plans.etl import Crawl, read_table
 from tastemill.plans.incremental import merge_all
 from tastemill.schemas import FETCHED_AT, ITEM, SCORE, USER
@@ -76,7 +77,7 @@ def promote_better_model(
     models = dict(zip(train, fitted))
     models["current"].save(warehouse, table)
 
-    seen = staged(train["candidate"].select(USER, ITEM).distinct())
+    seen = staged(without_hot_repeats(train["candidate"].select(USER, ITEM), USER))
     test = lookup(arrived.where(~is_early), seen, [USER, ITEM], "anti")
     for name, model in models.items():
         scored = model.predict(test, keep_unseen=True)
