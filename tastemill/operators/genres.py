@@ -79,5 +79,6 @@ def favourite_genres(ratings: DataFrame, titles: DataFrame, n: int = 3) -> DataF
         )
         return top_per_group(tastes, [USER], [F.desc("n_ratings"), GENRE], n)
 
-    best = per_key(ratings, USER, favourites)
+    per_title = real_genres.groupBy(ITEM).count().agg(F.avg("count")).first()[0]
+    best = per_key(ratings, USER, favourites, fan_out=per_title or 1.0)
     return best.select(USER, "place", GENRE, "n_ratings", "mean_score")
