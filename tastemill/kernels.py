@@ -24,6 +24,8 @@ MASK_MATCHES = pa.schema(
 
 _TOLERANCE = 1e-9
 _BLOCK_PIVOTS = 6
+_MOMENTS_AT_ONCE = 2**17
+_MIN_SYSTEMS_AT_ONCE = 256
 _QUERIES_AT_ONCE = 32
 _IDS_AT_ONCE = 2**22
 _PRODUCTS_AT_ONCE = 2**19
@@ -94,21 +96,44 @@ def ridge_weights(moments: np.ndarray, penalties: np.ndarray, rank: int) -> np.n
     cell = np.zeros((rank + 1, rank + 1), int)
     upper = np.triu_indices(rank + 1)
     cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
-    gram = moments.take(cell[:rank, :rank], axis=1) + penalties[:, None, None] * np.eye(rank)
-    target = moments.take(cell[:rank, rank:], axis=1)
+    at_once = max(_MIN_SYSTEMS_AT_ONCE, _MOMENTS_AT_ONCE // len(upper[0]))
 
-    weights = np.zeros_like(target)
-    free, rows, system = np.ones(target.shape, bool), np.arange(len(moments)), gram
+    weights = np.zeros((len(moments), rank))
+    rows, free = np.arange(len(moments)), np.ones((rank, len(moments)), bool)
     for step in itertools.count():
-        weights[rows] = solution = np.linalg.solve(system, target * free)
-        pull = target - gram @ solution
-        wrong = np.where(free, solution < 0, pull > _TOLERANCE * (1 + np.abs(target)))
+        wrong = np.empty_like(free)
+        for start in range(0, len(rows), at_once):
+            some = slice(start, start + at_once)
+            cells = np.ascontiguousarray(moments[rows[some]].T)
+            cells[cell.diagonal()[:rank]] += penalties[rows[some]]
+            solution = _eliminated(np.split(cells, cell.diagonal()[1:])[:rank], free[:, some])
+            weights[rows[some]] = solution.T
+            wrong[:, some] = solution < 0
+            if step:
+                target = cells[cell[:rank, rank]]
+                pull = target - np.einsum("ijn,jn->in", cells[cell[:rank, :rank]], solution)
+                wrong[:, some] |= ~free[:, some] & (pull > _TOLERANCE * (1 + np.abs(target)))
         if step >= _BLOCK_PIVOTS:
-            wrong &= wrong.cumsum(axis=1) == 1
-        if not len(left := np.flatnonzero(wrong.any(axis=1))):
-            return np.abs(weights[:, :, 0])
-        rows, gram, target, free = rows[left], gram[left], target[left], (free ^ wrong)[left]
-        system = np.where(free & free.transpose(0, 2, 1), gram, np.eye(rank))
+            wrong &= wrong.cumsum(axis=0) == 1
+        if not len(left := np.flatnonzero(wrong.any(axis=0))):
+            return np.abs(weights)
+        rows, free = rows[left], (free ^ wrong).take(left, axis=1)
+
+
+def _eliminated(triangle: list[np.ndarray], free: np.ndarray) -> np.ndarray:
+    """Gaussian elimination of many positive definite systems, which lie along the last axis.
+
+    `triangle` has each equation from its diagonal on, with the target last. Unknowns that are not
+    `free` stay zero. For systems this small, that is much faster than a LAPACK call for each.
+    """
+    equations, solution = [equation.copy() for equation in triangle], np.empty(free.shape)
+    for k, pivot in enumerate(equations):
+        equations[k] = scaled = pivot[1:] * (free[k] / pivot[0])
+        for below, equation in enumerate(equations[k + 1 :]):
+            equation -= pivot[below + 1] * scaled[below:]
+    for k, scaled in reversed(list(enumerate(equations))):
+        solution[k] = scaled[-1] - np.einsum("jn,jn->n", scaled[:-1], solution[k + 1 :])
+    return solution
 
 
 def float_lists(matrix: np.ndarray) -> pa.Array:

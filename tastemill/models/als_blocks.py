@@ -39,7 +39,8 @@ _SUMS, _PAIRS, _REPLY = range(3)
 _PARTNER = {"block": np.int32, "id": np.int64}
 _TOTALS = {"fold": np.int32, "copies": np.float64, "score_sum": np.float64}
 _PAIR = {"partner": np.int32, "own": np.int32, **_TOTALS}
-_SYSTEMS_AT_ONCE = 4096
+_LONGEST_RUN = 32
+_PAIRS_AT_ONCE = 2**14
 _USUAL_SCORE = 7.0
 
 
@@ -175,11 +176,8 @@ class Block:
             sent.add_moments(moments, fit, of_sent)
             for message in self._sums.messages:
                 moments[summed[message]] += sums[message]
-            solved = [
-                ridge_weights(some, fit.reg_param * np.maximum(some[:, -1], 1), fit.rank)
-                for some in np.array_split(moments, len(moments) // _SYSTEMS_AT_ONCE + 1)
-            ]
-            yield np.vstack(solved), moments[:, -1].copy()
+            counts = moments[:, -1].copy()
+            yield ridge_weights(moments, fit.reg_param * np.maximum(counts, 1), fit.rank), counts
 
     def _requests(self, own_vectors: Iterable[np.ndarray]) -> pa.Table:
         """For each partner its sums or its pairs, whichever takes fewer numbers."""
@@ -253,17 +251,55 @@ class _Pairs:
         copies: np.ndarray,
         score_sums: np.ndarray,
     ) -> None:
-        self._folds, self._columns = folds, (places, others, copies, score_sums)
+        self._places, self._folds, self._values = places, folds, (others, copies, score_sums)
+        self._left_out: int | None = None
+        self._tiles: list[tuple[np.ndarray, ...]] = []
 
     def add_moments(self, moments: np.ndarray, fit: Fit, vectors: np.ndarray) -> None:
         """Add the pairs that a fit learns from to the rows of `moments`."""
-        used = self._folds != fit.fold
-        places, others, copies, score_sums = (column[used] for column in self._columns)
-        places, inputs = places.astype(np.intp), vectors.T.take(others, axis=1)
-        weighted = [*(inputs * copies), score_sums]
-        products = (inputs[i] * later for i in range(fit.rank) for later in weighted[i:])
-        for cell, term in zip(moments.T, itertools.chain(products, [copies])):
-            cell += np.bincount(places, term, len(moments))
+        if fit.fold != self._left_out:
+            self._tiles.clear()
+            self._tiles.extend(self._tiled(fit.fold))
+            self._left_out = fit.fold
+        vectors = np.ascontiguousarray(vectors)
+        bounds = np.cumsum([0, *range(fit.rank + 1, 1, -1)]).tolist()
+        for places, starts, counts, others, copies, score_sums in self._tiles:
+            inputs = np.ascontiguousarray(vectors.take(others, axis=0).transpose(2, 0, 1))
+            weighted = np.empty((fit.rank + 1, *others.shape))
+            np.multiply(inputs, copies, out=weighted[:-1])
+            weighted[-1] = score_sums
+            sums = np.empty((fit.n_moments, len(counts)))
+            for i, (start, end) in enumerate(itertools.pairwise(bounds)):
+                np.einsum("pr,jpr->jr", inputs[i], weighted[i:], out=sums[start:end])
+            sums[-1] = counts
+            if len(places) < len(counts):
+                sums = np.add.reduceat(sums, starts, axis=1)
+            moments[places] += sums.T
+
+    def _tiled(self, left_out: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each place's pairs are cut into runs. Runs of one length are the columns of a tile.
+
+        A tile fits the processor's cache, and all of its runs are summed by the same few calls.
+        """
+        used = np.flatnonzero(self._folds != left_out)
+        sizes = np.bincount(self._places[used])
+        # Sorting the places with the positions in their low bits is far faster than `argsort`.
+        used |= self._places[used].astype(np.int64) << 32
+        used.sort()
+        used &= 2**32 - 1
+
+        n_runs = -(-sizes // _LONGEST_RUN)
+        owners = np.repeat(np.arange(len(sizes)), n_runs)
+        before = (np.arange(len(owners)) - (n_runs.cumsum() - n_runs)[owners]) * _LONGEST_RUN
+        firsts = (sizes.cumsum() - sizes)[owners] + before
+        lengths = np.minimum(sizes[owners] - before, _LONGEST_RUN)
+        for length in np.flatnonzero(np.bincount(lengths)):
+            alike = np.flatnonzero(lengths == length)
+            for runs in np.array_split(alike, len(alike) * length // _PAIRS_AT_ONCE + 1):
+                pairs = used[firsts[runs] + np.arange(length)[:, None]]
+                others, copies, score_sums = (column[pairs] for column in self._values)
+                places, starts = np.unique(owners[runs], return_index=True)
+                yield places, starts, copies.sum(axis=0), others, copies, score_sums
 
 
 def _compressed(columns: Sequence[np.ndarray], types: dict[str, type]) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 from collections import Counter
 from unittest import mock
 
@@ -62,3 +63,18 @@ def test_no_weight_of_a_ridge_solution_can_be_improved(rank):
     fitted = np.einsum("nij,nj->ni", products[:, :rank, :rank], weights)
     slopes = fitted + 0.05 * weights - products[:, :rank, rank]
     assert weights.min() == 0 and slopes.min() > -1e-4 and np.abs(slopes[weights > 0]).max() < 1e-4
+
+
+def test_ridge_systems_are_solved_in_pieces_that_fit_a_cache():
+    cases = np.random.default_rng(3).normal(size=(100, 6, 11))
+    distinct = (cases.transpose(0, 2, 1) @ cases)[:, *np.triu_indices(11)]
+    moments, penalties = np.tile(distinct, (400, 1)), np.full(40_000, 0.05)
+    tracemalloc.start()
+    try:
+        weights = kernels.ridge_weights(moments, penalties, 10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    alone = kernels.ridge_weights(distinct, penalties[:100], 10)
+    np.testing.assert_allclose(weights, np.tile(alone, (400, 1)), atol=1e-12)
+    assert peak < moments.nbytes
