@@ -75,16 +75,14 @@ def updated_rows(model: FactorModel, ratings: DataFrame) -> tuple[DataFrame, Dat
     }
 
     def moved(key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        moments = _moments(ratings, key, partners, partner_key, rank).union(earlier[key])
-        summed = elementwise("sum", MOMENTS, len(_triangle(rank))).alias(MOMENTS)
-        totals = moments.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), summed)
-        return checkpointed(_solve(totals, model.setting))
+        moments = _moments(ratings, key, partners, partner_key, rank, earlier[key])
+        return _solve(moments, model.setting)
 
     neutral = F.lit([neutral_factor(rank)] * rank).cast("array<float>")
     guesses = raters.join(moved(USER, model.items, ITEM), USER, "left")
     guesses = checkpointed(guesses.select(USER, F.coalesce(FEATURES, neutral).alias(FEATURES)))
-    items = moved(ITEM, guesses, USER)
-    return moved(USER, items, ITEM), items
+    items = checkpointed(moved(ITEM, guesses, USER))
+    return checkpointed(moved(USER, items, ITEM)), items
 
 
 def _triangle(rank: int) -> list[tuple[int, int]]:
@@ -96,16 +94,26 @@ def _terms(rank: int, last: str) -> list[str]:
 
 
 def _moments(
-    ratings: DataFrame, key: str, partners: DataFrame, partner_key: str, rank: int
+    ratings: DataFrame,
+    key: str,
+    partners: DataFrame,
+    partner_key: str,
+    rank: int,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Per key: `n_rows` with a partner vector, and their summed products of (vector, score)."""
+    """Per key: `n_rows` with a partner vector, and their summed products of (vector, score).
+
+    `earlier` rows of the same kind are added in the same shuffle.
+    """
     terms = _terms(rank, f"if({FEATURES} IS NULL, NULL, {SCORE})")
-    cells = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in _triangle(rank))
-    return (
-        lookup(ratings, partners.select(partner_key, FEATURES), [partner_key], "left")
-        .groupBy(key)
-        .agg(F.count(FEATURES).alias("n_rows"), F.expr(f"array({cells})").alias(MOMENTS))
-    )
+    cells = ", ".join(f"{terms[i]} * {terms[j]}" for i, j in _triangle(rank))
+    joined = lookup(ratings, partners.select(partner_key, FEATURES), [partner_key], "left")
+    has_vector = F.col(FEATURES).isNotNull().cast("long").alias("n_rows")
+    parts = joined.select(key, has_vector, F.expr(f"array({cells})").alias(MOMENTS))
+    if earlier is not None:
+        parts = parts.unionByName(earlier)
+    summed = elementwise("sum", MOMENTS, len(_triangle(rank))).alias(MOMENTS)
+    return parts.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), summed)
 
 
 def _solve(moments: DataFrame, setting: AlsSetting) -> DataFrame:

@@ -203,6 +203,18 @@ def test_an_update_weighs_new_ratings_with_the_old_ones_that_it_does_not_read(sp
     assert moved_users[5] == pytest.approx(best([moved_items[10]], [6]))
 
 
+def test_an_update_shuffles_its_moments_once_per_solve(spark, monkeypatch):
+    plans, store = [], als.checkpointed
+    ratings = ratings_frame(spark, [(1, 7, 7), (2, 7, 6)])
+    model = with_moments(given_model(spark, {1: [2.0], 2: [1.0]}, {7: [3.0]}), ratings)
+    monkeypatch.setattr(
+        "tastemill.models.fold_in.checkpointed", lambda df: plans.append(plan_of(df)) or store(df)
+    )
+    updated_rows(model, ratings)
+    solves = [plan for plan in plans if "ArrowEvalPython" in plan]
+    assert [len(re.findall(r"Functions .*partial_sum", plan)) for plan in solves] == [1, 1, 1]
+
+
 def test_alternating_needs_at_least_one_iteration(spark):
     with pytest.raises(ValueError, match="iterations"):
         fit_biases(planted(spark), iterations=0)
