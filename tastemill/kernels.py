@@ -91,48 +91,58 @@ def ridge_weights(moments: np.ndarray, penalties: np.ndarray, rank: int) -> np.n
     A row of `moments` is the upper triangle of the summed outer products of (inputs, target). This
     is principal pivoting. The first steps switch all wrong weights at once, which settles nearly
     every row. Murty's rule then switches one at a time, which is sure to end, because every system
-    is positive definite.
+    is positive definite. Moments that are stored column by column need no transposing.
     """
     cell = np.zeros((rank + 1, rank + 1), int)
     upper = np.triu_indices(rank + 1)
     cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
     at_once = max(_MIN_SYSTEMS_AT_ONCE, _MOMENTS_AT_ONCE // len(upper[0]))
 
-    weights = np.zeros((len(moments), rank))
+    weights = np.empty((len(moments), rank))
     rows, free = np.arange(len(moments)), np.ones((rank, len(moments)), bool)
     for step in itertools.count():
         wrong = np.empty_like(free)
         for start in range(0, len(rows), at_once):
             some = slice(start, start + at_once)
-            cells = np.ascontiguousarray(moments[rows[some]].T)
-            cells[cell.diagonal()[:rank]] += penalties[rows[some]]
-            solution = _eliminated(np.split(cells, cell.diagonal()[1:])[:rank], free[:, some])
-            weights[rows[some]] = solution.T
+            chosen = rows[some] if step else some
+            if moments.flags.f_contiguous:
+                cells = moments.T.take(chosen, axis=1) if step else moments.T[:, some]
+            else:
+                cells = np.ascontiguousarray(moments[chosen].T)
+            solution = _eliminated(cells, penalties[chosen], free[:, some])
+            weights[chosen] = solution.T
             wrong[:, some] = solution < 0
             if step:
-                target = cells[cell[:rank, rank]]
-                pull = target - np.einsum("ijn,jn->in", cells[cell[:rank, :rank]], solution)
-                wrong[:, some] |= ~free[:, some] & (pull > _TOLERANCE * (1 + np.abs(target)))
+                held, systems = np.divmod(np.flatnonzero(~free[:, some]), len(chosen))
+                equations = cells.take(cell[:, held] * len(chosen) + systems)
+                target, found = equations[-1], solution.take(systems, axis=1)
+                pull = target - np.einsum("jn,jn->n", equations[:-1], found)
+                wrong[held, start + systems] = pull > _TOLERANCE * (1 + np.abs(target))
         if step >= _BLOCK_PIVOTS:
             wrong &= wrong.cumsum(axis=0) == 1
         if not len(left := np.flatnonzero(wrong.any(axis=0))):
-            return np.abs(weights)
+            return np.abs(weights, out=weights)
         rows, free = rows[left], (free ^ wrong).take(left, axis=1)
 
 
-def _eliminated(triangle: list[np.ndarray], free: np.ndarray) -> np.ndarray:
+def _eliminated(cells: np.ndarray, penalties: np.ndarray, free: np.ndarray) -> np.ndarray:
     """Gaussian elimination of many positive definite systems, which lie along the last axis.
 
-    `triangle` has each equation from its diagonal on, with the target last. Unknowns that are not
+    `cells` has each equation from its diagonal on, with the target last. Unknowns that are not
     `free` stay zero. For systems this small, that is much faster than a LAPACK call for each.
     """
-    equations, solution = [equation.copy() for equation in triangle], np.empty(free.shape)
-    for k, pivot in enumerate(equations):
-        equations[k] = scaled = pivot[1:] * (free[k] / pivot[0])
-        for below, equation in enumerate(equations[k + 1 :]):
-            equation -= pivot[below + 1] * scaled[below:]
-    for k, scaled in reversed(list(enumerate(equations))):
-        solution[k] = scaled[-1] - np.einsum("jn,jn->n", scaled[:-1], solution[k + 1 :])
+    rank, n_systems = free.shape
+    reduced = np.empty((rank, rank + 1, n_systems))
+    scales, solution = np.empty((2, rank, n_systems))
+    for k in range(rank):
+        equation = reduced[k, k:]
+        np.einsum("in,ijn->jn", reduced[:k, k] * scales[:k], reduced[:k, k:], out=equation)
+        np.subtract(cells[: len(equation)], equation, out=equation)
+        np.divide(free[k], equation[0] + penalties, out=scales[k])
+        cells = cells[len(equation) :]
+    for k in reversed(range(rank)):
+        known = np.einsum("jn,jn->n", reduced[k, k + 1 : -1], solution[k + 1 :])
+        np.multiply(reduced[k, -1] - known, scales[k], out=solution[k])
     return solution
 
 

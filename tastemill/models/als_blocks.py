@@ -41,6 +41,10 @@ _TOTALS = {"fold": np.int32, "copies": np.float64, "score_sum": np.float64}
 _PAIR = {"partner": np.int32, "own": np.int32, **_TOTALS}
 _LONGEST_RUN = 32
 _PAIRS_AT_ONCE = 2**14
+_MIN_PAIRS_PER_PRODUCT = 256
+_PAIRS_PER_PRODUCT = 2**12
+_MAX_CELLS_PER_DENSE_PAIR = 24
+_CELLS_PER_STRIP = 2**22
 _USUAL_SCORE = 7.0
 
 
@@ -99,7 +103,8 @@ def pack(rows: pa.Table) -> pa.Table:
 class Block:
     """A block's packed row, if it has one, together with the messages that it received.
 
-    Fits are worked through one at a time, so more of them take more room only in the messages.
+    Moments are held for one fit or one strip of ids at a time, so more fits take more room only
+    for their vectors and in the messages.
     """
 
     def __init__(self, number: int, packed: pa.Table, inbox: pa.Table, fits: Sequence[Fit]) -> None:
@@ -112,7 +117,8 @@ class Block:
         self._sums = _Received(inbox, _SUMS, self._sum_width)
         self._singles = _Received(inbox, _PAIRS, self._pair_width)
         self._replies = _Received(inbox, _REPLY, sum(self._ranks))
-        self._ids = np.unique(np.concatenate([self._own, self._sums.ids, self._singles.ids]))
+        self._sent_ids = np.concatenate([self._sums.ids, self._singles.ids])
+        self._ids = np.union1d(self._own, self._sent_ids) if len(self._sent_ids) else self._own
 
     def opening(self) -> pa.Table:
         """The first messages of a block of users, from their start vectors."""
@@ -136,7 +142,7 @@ class Block:
                 # A vector that the sender has no use for stays zero, which the shuffle compresses.
                 used = np.append(for_sums, for_singles[self._singles.rows[:, 0] != fit.fold])
                 reply[used] = vectors[asked[used]]
-                yield vectors[own]
+                yield vectors[own] if len(self._sent_ids) else vectors
 
         requests = self._requests(own_vectors())
         return pa.concat_tables([self._messages(_REPLY, senders, None, replies), requests])
@@ -161,6 +167,15 @@ class Block:
             partners = _per_fit(self._replies.rows, self._ranks)
         else:
             partners = self._start(self._partners["id"])
+        n_partners, n_own = len(self._partners["id"]), len(self._own)
+        is_dense = n_partners * n_own <= _MAX_CELLS_PER_DENSE_PAIR * len(self._pairs["own"])
+        if is_dense and n_partners < n_own and not len(self._sent_ids):
+            return _Strips(self._pairs, n_partners, n_own).solve(self._fits, partners)
+        return self._solve_sparse(partners)
+
+    def _solve_sparse(
+        self, partners: Iterable[np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         own, summed, single = (
             np.searchsorted(self._ids, ids)
             for ids in (self._own, self._sums.ids, self._singles.ids)
@@ -176,8 +191,7 @@ class Block:
             sent.add_moments(moments, fit, of_sent)
             for message in self._sums.messages:
                 moments[summed[message]] += sums[message]
-            counts = moments[:, -1].copy()
-            yield ridge_weights(moments, fit.reg_param * np.maximum(counts, 1), fit.rank), counts
+            yield _best_vectors(moments, fit), moments[:, -1].copy()
 
     def _requests(self, own_vectors: Iterable[np.ndarray]) -> pa.Table:
         """For each partner its sums or its pairs, whichever takes fewer numbers."""
@@ -240,8 +254,64 @@ class _Received:
         self.messages = [slice(*ends) for ends in bounds]
 
 
+class _Strips:
+    """Pairs that fill much of their matrix, as those of a cohort with its few popular titles do.
+
+    Each partner's products are then taken once, and matrix products add them up for a strip of own
+    ids at a time. That is far less work than multiplying them anew for every pair.
+    """
+
+    def __init__(self, pairs: dict[str, np.ndarray], n_partners: int, n_own: int) -> None:
+        self._pairs, self._n_partners, self._n_own = pairs, n_partners, n_own
+
+    def solve(
+        self, fits: Sequence[Fit], partners: Iterable[np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per fit, the vectors and the row counts of the own ids, from the partners' vectors."""
+        for _, members in itertools.groupby(zip(fits, partners), lambda member: member[0].fold):
+            yield from self._solve_fold(*zip(*members))
+
+    def _solve_fold(
+        self, fits: Sequence[Fit], partners: Sequence[np.ndarray]
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        products, is_target = [], []
+        for fit, vectors in zip(fits, partners):
+            left, right = np.triu_indices(fit.rank + 1)
+            extended = np.vstack([vectors.T, np.ones(len(vectors))])
+            products.append(extended[left] * extended[right])
+            is_target.append((left < fit.rank) & (right == fit.rank))
+        products, is_target, joined = np.vstack(products), np.hstack(is_target), np.hstack(partners)
+
+        counts, solved = np.empty(self._n_own), [np.empty((self._n_own, fit.rank)) for fit in fits]
+        width = max(1, _CELLS_PER_STRIP // (2 * self._n_partners + len(products)))
+        for strip, copies, score_sums in self._filled(fits[0].fold, width):
+            moments = products @ copies
+            moments[is_target] = joined.T @ score_sums
+            counts[strip] = moments[-1]
+            parts = _per_fit(moments.T, [fit.n_moments for fit in fits])
+            for fit, vectors, part in zip(fits, solved, parts):
+                vectors[strip] = _best_vectors(part, fit)
+        return [(vectors, counts) for vectors in solved]
+
+    def _filled(self, left_out: int, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per strip, the copies and the score sums with a row per partner and a column per id."""
+        pairs = self._pairs
+        used, sizes = _by_place(pairs["own"] // width, pairs["fold"] != left_out)
+        for number, start in enumerate(range(0, self._n_own, width)):
+            some = used[sizes[:number].sum() : sizes[: number + 1].sum()]
+            n_ids = min(width, self._n_own - start)
+            cells = pairs["partner"][some].astype(np.int64) * n_ids + (pairs["own"][some] - start)
+            copies, score_sums = np.zeros((2, self._n_partners, n_ids))
+            np.add.at(copies.ravel(), cells, pairs["copies"][some])
+            np.add.at(score_sums.ravel(), cells, pairs["score_sum"][some])
+            yield slice(start, start + n_ids), copies, score_sums
+
+
 class _Pairs:
-    """Pairs seen from one end: the `places` of their sums, and of the `others`' vectors."""
+    """Pairs seen from one end: the `places` of their sums, and of the `others`' vectors.
+
+    A place with many pairs is summed by matrix products of its own. The rest share tiles.
+    """
 
     def __init__(
         self,
@@ -254,14 +324,21 @@ class _Pairs:
         self._places, self._folds, self._values = places, folds, (others, copies, score_sums)
         self._left_out: int | None = None
         self._tiles: list[tuple[np.ndarray, ...]] = []
+        self._long_runs: list[tuple] = []
 
     def add_moments(self, moments: np.ndarray, fit: Fit, vectors: np.ndarray) -> None:
         """Add the pairs that a fit learns from to the rows of `moments`."""
         if fit.fold != self._left_out:
-            self._tiles.clear()
-            self._tiles.extend(self._tiled(fit.fold))
-            self._left_out = fit.fold
+            self._arrange(fit.fold)
         vectors = np.ascontiguousarray(vectors)
+        upper, square = np.triu_indices(fit.rank + 1), np.empty((fit.rank + 1, fit.rank + 1))
+        for place, count, others, repeated, copies, score_sums in self._long_runs:
+            inputs = vectors.take(others, axis=0)
+            weighted = inputs.copy()
+            weighted[repeated] *= copies
+            square[:-1, :-1] = inputs.T @ weighted
+            square[:-1, -1], square[-1, -1] = score_sums @ inputs, count
+            moments[place] += square[upper]
         bounds = np.cumsum([0, *range(fit.rank + 1, 1, -1)]).tolist()
         for places, starts, counts, others, copies, score_sums in self._tiles:
             inputs = np.ascontiguousarray(vectors.take(others, axis=0).transpose(2, 0, 1))
@@ -276,22 +353,32 @@ class _Pairs:
                 sums = np.add.reduceat(sums, starts, axis=1)
             moments[places] += sums.T
 
-    def _tiled(self, left_out: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _arrange(self, left_out: int) -> None:
+        """Divide the pairs of all other folds between tiles and long runs."""
+        self._tiles, self._long_runs, self._left_out = [], [], left_out
+        used, sizes = _by_place(self._places, self._folds != left_out)
+        firsts, is_long = sizes.cumsum() - sizes, sizes >= _MIN_PAIRS_PER_PRODUCT
+        self._tiles.extend(self._tiled(used, firsts, np.where(is_long, 0, sizes)))
+        for place in np.flatnonzero(is_long):
+            end = firsts[place] + sizes[place]
+            for first in range(firsts[place], end, _PAIRS_PER_PRODUCT):
+                pairs = used[first : min(first + _PAIRS_PER_PRODUCT, end)]
+                others, copies, score_sums = (column[pairs] for column in self._values)
+                repeated = np.flatnonzero(copies != 1)
+                run = place, copies.sum(), others, repeated, copies[repeated, None], score_sums
+                self._long_runs.append(run)
+
+    def _tiled(
+        self, used: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Each place's pairs are cut into runs. Runs of one length are the columns of a tile.
 
         A tile fits the processor's cache, and all of its runs are summed by the same few calls.
         """
-        used = np.flatnonzero(self._folds != left_out)
-        sizes = np.bincount(self._places[used])
-        # Sorting the places with the positions in their low bits is far faster than `argsort`.
-        used |= self._places[used].astype(np.int64) << 32
-        used.sort()
-        used &= 2**32 - 1
-
         n_runs = -(-sizes // _LONGEST_RUN)
         owners = np.repeat(np.arange(len(sizes)), n_runs)
         before = (np.arange(len(owners)) - (n_runs.cumsum() - n_runs)[owners]) * _LONGEST_RUN
-        firsts = (sizes.cumsum() - sizes)[owners] + before
+        firsts = firsts[owners] + before
         lengths = np.minimum(sizes[owners] - before, _LONGEST_RUN)
         for length in np.flatnonzero(np.bincount(lengths)):
             alike = np.flatnonzero(lengths == length)
@@ -302,6 +389,22 @@ class _Pairs:
                 yield places, starts, copies.sum(axis=0), others, copies, score_sums
 
 
+def _best_vectors(moments: np.ndarray, fit: Fit) -> np.ndarray:
+    return ridge_weights(moments, fit.reg_param * np.maximum(moments[:, -1], 1), fit.rank)
+
+
+def _by_place(places: np.ndarray, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the used pairs in the order of their places, and how many each place has."""
+    used = np.flatnonzero(is_used)
+    places = places[used].astype(np.int64)
+    if (places[1:] < places[:-1]).any():
+        # Sorting the places with the positions in their low bits is far faster than `argsort`.
+        used |= places << 32
+        used.sort()
+        used &= 2**32 - 1
+    return used, np.bincount(places)
+
+
 def _compressed(columns: Sequence[np.ndarray], types: dict[str, type]) -> bytes:
     batch = pa.record_batch(list(map(np.asarray, columns, types.values())), list(types))
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
