Shuffle lists instead of single pairs in co_rated_titles

Symptom: co_rated_titles wrote and read 331 MB of shuffle for 9 MB of ratings (4.0 million rows).
Evidence: The tasks' counts moved as a row per pair of titles, 24.7 million rows and 208 MB. Another 99 MB went into making the ratings distinct, counting and listing them per user and joining each list to itself.
Fix: Ratings move as one list per user, and counts as one list per title, kept under the rarer title of each pair so that popular titles are no hot keys. Only long lists are still cut and joined. Results are unchanged.
Effect: at 1 GB of input CPU 1206 -> 769 s, shuffle 4.27 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.48 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 135 MB; at 6 GB of input CPU 4030 -> 2104 s, shuffle 16.50 -> 5.02 GB, spill 1.29 -> 0.00 GB, read 3.25 -> 2.97 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 742 -> 186 MB; with hot keys, at 1 GB of input CPU 658 -> 582 s, shuffle 2.68 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.49 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 102 MB.

@@ -21,6 +21,10 @@ MATCHES = pa.schema({"query": "int64", "place": "int32", "candidate": "int64", "
 MASK_MATCHES = pa.schema(
     dict.fromkeys(["mask", "audience", "other_id", "other_audience", "n_shared"], "int64")
 )
+COUNT_LISTS = pa.schema(
+    {"low": pa.int32(), "high_list": pa.list_(pa.int32()), "n_list": pa.list_(pa.int32())}
+)
+COUNTS = pa.schema({"low": "int32", "high": "int32", "n": "int64"})
 
 _TOLERANCE = 1e-9
 _BLOCK_PIVOTS = 6
@@ -199,6 +203,22 @@ def co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from _sparse_product(pa.Table.from_batches(gathered))
 
 
+def co_occurrence_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`co_occurrences` in rows of one `low`, with its `high` ids and their `n` as two lists."""
+    for batch in co_occurrences(batches):
+        # Runs of equal counts compress well.
+        pairs = pa.table(batch).sort_by("n").group_by("low", use_threads=False)
+        yield from pairs.aggregate([("high", "list"), ("n", "list")]).cast(COUNT_LISTS).to_batches()
+
+
+def summed_counts(lists: pa.Table) -> pa.Table:
+    """Rows of `co_occurrence_lists` added up to one row per `low` and `high`."""
+    low = lists["low"].take(pc.list_parent_indices(lists["high_list"]))
+    high, n = pc.list_flatten(lists["high_list"]), pc.list_flatten(lists["n_list"])
+    pairs = pa.table([low, high, n], COUNTS.names).group_by(["low", "high"], use_threads=False)
+    return pairs.aggregate([("n", "sum")]).rename_columns(COUNTS.names)
+
+
 def _sparse_product(lists: pa.Table) -> Iterator[pa.RecordBatch]:
     """Gustavson's method: the product is finished for a few `left` ids at a time."""
     left, right = lists["left"].combine_chunks(), lists["right"].combine_chunks()

@@ -8,6 +8,10 @@ everyone else. The count is therefore split in two exact parts:
   two titles share through such users is a bit count. Two masks meet once, in a tile that passes on
   only the best few partners.
 * For all others, each task multiplies its own slice of the matrix and passes on summed counts.
+
+Ratings and counts are shuffled as one list per user or title, not as a row per pair. Titles are
+numbered from the least rated up, and a count is listed under the lower number of its two titles. So
+a title that everyone has rated gathers next to nothing.
 """
 
 from __future__ import annotations
@@ -20,16 +24,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill import kernels
 from tastemill.operators.joins import lookup, lookup_each
-from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import tasks_for
+from tastemill.operators.ordering import top_per_group, with_position
+from tastemill.operators.skew import split_hot, tasks_for
 from tastemill.schemas import ITEM, USER
-from tastemill.scratch import checkpointed, staged
+from tastemill.scratch import checkpointed, staged, stored
 
 OTHER = "other_id"
 _MASK_BITS = 63
 _LISTS_PER_TILE = 4
 _TILE = ("row", "column")
 _MIN_RATINGS_PER_TASK = 50_000
+_BANDS_PER_TASK = 64
 
 
 def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) -> DataFrame:
@@ -38,24 +43,27 @@ def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) ->
     Gives `place`, `other_id`, `n_shared` and `similarity`; ties go to the lower id. A user's titles
     are handled in parts of about `list_size`, which changes the work but never the result.
     """
-    pairs = staged(ratings.select(USER, ITEM).distinct())
+    rated = stored(ratings.select(USER, ITEM))
+    numbers = _title_numbers(rated)
+    lists = staged(_title_lists(rated, numbers, list_size))
+    pairs = _pairs(lists)
     n_pairs = pairs.count()
     # Both parts start from few rows for the work they cause, so Spark must not merge their tasks.
     tasks = tasks_for(ratings.sparkSession, n_pairs, _MIN_RATINGS_PER_TASK)
     long_lists = checkpointed(
-        pairs.groupBy(USER).agg(F.count("*").alias("degree")).where(F.col("degree") > list_size)
+        lists.where(~F.col("short")).groupBy(USER).agg(F.sum(F.size("titles")).alias("degree"))
     )
-    heavy = long_lists.where(F.col("degree") > math.sqrt(n_pairs)).orderBy(F.desc("degree"), USER)
+    is_heavy = F.col("degree") > max(list_size, math.sqrt(n_pairs))
+    heavy = long_lists.where(is_heavy).orderBy(F.desc("degree"), USER)
     # A heavy user for whom no bit is left is counted with the others.
     masked = [row[USER] for row in heavy.take(_MASK_BITS)]
     bits = [F.when(F.col(USER) == user, 1 << number) for number, user in enumerate(masked)]
     mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("long"))
-    titles = checkpointed(
-        pairs.groupBy(ITEM).agg(F.count("*").alias("audience"), mask.alias("mask"))
-    )
+    audiences = pairs.groupBy("number").agg(F.count("*").alias("audience"), mask.alias("mask"))
+    titles = checkpointed(numbers.join(audiences, "number"))
 
-    counts = _shared_counts(pairs.where(~F.col(USER).isin(masked)), long_lists, list_size, tasks)
-    described = lookup_each(counts, [(titles, [ITEM]), (_as_other(titles), [OTHER])])
+    counts = _shared_counts(lists.where(~F.col(USER).isin(masked)), long_lists, list_size, tasks)
+    described = lookup_each(counts, [(titles, ["number"]), (_as_other(titles), ["other_number"])])
     best = _best(_with_similarity(described, F.col("n") + _shared_bits()), n, ITEM)
     if masked:
         # A pair found both ways has its full count in the first, and that is the greater one.
@@ -68,32 +76,71 @@ def most_overlapping(ratings: DataFrame, n: int = 10, list_size: int = 1000) ->
     return best.select(ITEM, "place", OTHER, "n_shared", "similarity")
 
 
+def _title_numbers(rated: DataFrame) -> DataFrame:
+    """Each title's `number`, from 0 for the one with the fewest rows."""
+    ranked = with_position(rated.groupBy(ITEM).count(), ["count", ITEM], "number")
+    return ranked.select(ITEM, F.col("number").cast("int"))
+
+
+def _title_lists(rated: DataFrame, numbers: DataFrame, list_size: int) -> DataFrame:
+    """Each user's distinct `titles` by number, and whether they are all in one `short` list.
+
+    A hot user's titles are not gathered in one task, but stay in a row each.
+    """
+    ordinary, hot = split_hot(rated, USER)
+    lists = (
+        lookup(ordinary, numbers, [ITEM])
+        .groupBy(USER)
+        .agg(F.collect_set("number").alias("titles"))
+        .withColumn("short", F.size("titles") <= list_size)
+    )
+    if hot is None:
+        return lists
+    singly = lookup(hot.distinct(), numbers, [ITEM]).select(USER, F.array("number"), F.lit(False))
+    return lists.union(singly)
+
+
+def _pairs(lists: DataFrame) -> DataFrame:
+    return lists.select(USER, F.explode("titles").alias("number"))
+
+
 def _shared_counts(
-    pairs: DataFrame, long_lists: DataFrame, list_size: int, tasks: int
+    lists: DataFrame, long_lists: DataFrame, list_size: int, tasks: int
 ) -> DataFrame:
-    """The number `n` of users shared by two titles, in both directions.
+    """The number `n` of users shared by the titles `number` and `other_number`, in both directions.
 
     A long list is cut into parts of about `list_size`, and its product into one row per two parts.
     """
-    parts = F.coalesce(F.ceil(F.col("degree") / list_size), F.lit(1)).cast("int")
-    lists = checkpointed(
-        lookup(pairs, long_lists, [USER], "left")
-        .groupBy(USER, parts.alias("parts"), F.pmod(F.hash(ITEM), parts).alias("part"))
-        .agg(F.collect_list(ITEM).alias("titles"))
+    whole = (
+        lists.where(F.col("short") & F.col(USER).isNotNull())
+        .repartition(tasks, USER)
+        .select(F.col("titles").alias("left"), F.col("titles").alias("right"))
+    )
+    parts = F.ceil(F.col("degree") / list_size).cast("int")
+    pieces = checkpointed(
+        lookup(_pairs(lists.where(~F.col("short"))), long_lists, [USER])
+        .groupBy(USER, parts.alias("parts"), F.pmod(F.hash("number"), parts).alias("part"))
+        .agg(F.collect_list("number").alias("titles"))
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = lists.select(USER, every_part.alias("part"), F.col("titles").alias("left"))
-    right = lists.select(USER, "part", F.col("titles").alias("right"))
-    upper = (
+    left = pieces.select(USER, every_part.alias("part"), F.col("titles").alias("left"))
+    right = pieces.select(USER, "part", F.col("titles").alias("right"))
+    cut = (
         left.repartition(tasks, USER, "part")
         .join(right.repartition(tasks, USER, "part").hint("merge"), [USER, "part"])
         .select("left", "right")
-        .mapInArrow(kernels.co_occurrences, "low long, high long, n long")
-        .groupBy("low", "high")
-        .agg(F.sum("n").alias("n"))
+    )
+    # Adding up a band of titles at a time spares a task a hash table of all its pairs.
+    upper = (
+        whole.union(cut)
+        .mapInArrow(kernels.co_occurrence_lists, from_arrow_schema(kernels.COUNT_LISTS))
+        .withColumn("band", F.col("low") % (tasks * _BANDS_PER_TASK))
+        .repartition(tasks, "band")
+        .groupBy("band")
+        .applyInArrow(kernels.summed_counts, from_arrow_schema(kernels.COUNTS))
     )
     directions = [
-        F.struct(F.col(one).alias(ITEM), F.col(other).alias(OTHER))
+        F.struct(F.col(one).alias("number"), F.col(other).alias("other_number"))
         for one, other in (("low", "high"), ("high", "low"))
     ]
     return upper.select(F.inline(F.array(*directions)), "n")
@@ -131,8 +178,8 @@ def _best_through_masks(titles: DataFrame, n: int, tile_size: int, tasks: int) -
 
 
 def _as_other(titles: DataFrame) -> DataFrame:
-    names = {ITEM: OTHER, "audience": "other_audience", "mask": "other_mask"}
-    return titles.withColumnsRenamed(names)
+    names = {name: f"other_{name}" for name in ("number", "audience", "mask")}
+    return titles.withColumnsRenamed({ITEM: OTHER, **names})
 
 
 def _shared_bits() -> Column:

@@ -105,6 +105,17 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
+    """Run a query and count the rows that it shuffles for its checkpoints and its result."""
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+    with mock.patch.object(frames, "checkpoint", autospec=True, side_effect=checkpoint) as spy:
+        result = query()
+    result.collect()
+    steps = [result, *(call.args[0] for call in spy.call_args_list)]
+    return sum(_rows_exchanged(step._jdf.queryExecution().executedPlan()) for step in steps)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Session settings that last for one block."""
@@ -193,6 +204,16 @@ def assert_matches_sql(result: Result, statement: str, data_dir: str) -> None:
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def _rows_exchanged(node) -> int:
+    name, children = node.nodeName(), node.children()
+    if name == "AdaptiveSparkPlan":
+        return _rows_exchanged(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return _rows_exchanged(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_rows_exchanged(children.apply(i)) for i in range(children.size()))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]

@@ -29,6 +29,18 @@ def test_co_occurrences_add_up_however_the_work_is_cut(rows):
     assert found == Counter((a, b) for row in rows for a, b in itertools.product(*row) if a < b)
 
 
+@settings(max_examples=100)
+@given(st.lists(st.lists(st.integers(0, 7), min_size=1, unique=True), min_size=1))
+def test_listed_counts_add_up_to_one_row_per_pair(lists):
+    batches = pa.table({"left": lists, "right": lists}).to_batches(max_chunksize=2)
+    with mock.patch.multiple(kernels, _IDS_AT_ONCE=9, _PRODUCTS_AT_ONCE=5):
+        listed = list(kernels.co_occurrence_lists(iter(batches)))
+    summed = kernels.summed_counts(pa.Table.from_batches(listed, kernels.COUNT_LISTS))
+    expected = Counter(pair for ids in lists for pair in itertools.combinations(sorted(ids), 2))
+    found = [((row["low"], row["high"]), row["n"]) for row in summed.to_pylist()]
+    assert sorted(found) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("to_beat", [None, 2.0])
 def test_a_wide_tile_gives_each_query_its_best_candidates(to_beat):
     lots = np.random.default_rng(8)

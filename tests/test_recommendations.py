@@ -11,7 +11,7 @@ import pytest
 from tastemill.models.popular import popular_unseen
 from tastemill.models.search import top_matches
 from tastemill.operators.overlap import most_overlapping
-from tests.support import bag, frame, plan_of, ratings_frame
+from tests.support import bag, frame, plan_of, ratings_frame, rows_shuffled
 
 
 @pytest.mark.parametrize(("n", "block_size"), [(4, 1000), (4, 16), (300, 64)])
@@ -73,6 +73,33 @@ def test_audience_overlap_is_exact_when_twenty_users_each_rate_half_of_the_title
     assert bag(most_overlapping(ratings)) == bag(expected)
 
 
+def test_audience_overlap_shuffles_no_row_per_pair_of_titles(spark):
+    ratings = spark.range(150 * 400).selectExpr("id div 400 AS user_id", "id % 400 AS anime_id")
+    n_pairs = 400 * 399 / 2
+    assert 0 < rows_shuffled(spark, lambda: most_overlapping(ratings, 3)) < n_pairs / 5
+
+
+def test_audience_overlap_shares_nothing_through_nulls_or_repeats(spark, either_plan):
+    rows = [(1, 10, 5), (1, -20, None), (1, None, 5), (2, 10, 5), (2, 10, 6), (2, None, 5)]
+    rows += [(3, None, 5), (None, 10, 5), (None, 10, 5), (None, 30, 5), (None, None, None)]
+    rows += [(4, 10, 5), (4, -20, 5), (4, 2**40, 5)] * 50
+    assert bag(most_overlapping(ratings_frame(spark, rows))) == bag(
+        [
+            (10, 1, -20, 2, 2 / 4),
+            (10, 2, 2**40, 1, 1 / 4),
+            (-20, 1, 10, 2, 2 / 4),
+            (-20, 2, 2**40, 1, 1 / 2),
+            (2**40, 1, -20, 1, 1 / 2),
+            (2**40, 2, 10, 1, 1 / 4),
+        ]
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 10, 5), (2, 20, 5)]])
+def test_audience_overlap_is_empty_without_a_shared_user(spark, rows):
+    assert not bag(most_overlapping(ratings_frame(spark, rows)))
+
+
 @pytest.mark.parametrize("n", [10, 70])
 def test_popular_lists_are_exact_however_much_a_user_has_rated(spark, n):
     titles = list(range(300))
