@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.ingest import (
@@ -14,10 +14,13 @@ from tastemill.operators.ingest import (
     usable_ratings,
 )
 from tastemill.operators.joins import lookup
-from tastemill.operators.skew import per_key
+from tastemill.operators.skew import per_key, split_hot
 from tastemill.schemas import FILE_POS, ITEM, SCORE, SHARD, USER, USER_NAME
 from tastemill.scratch import checkpointed
 
+# Spark would size tasks by shuffled bytes, which are far fewer than those of the rows it must sort.
+_ENTRIES_PER_TASK = 400_000
+
 
 def load_outcomes(entries: DataFrame, user_rows: DataFrame) -> DataFrame:
     """Per shard and `outcome`, how many entries there are and how many ratings they would load.
@@ -92,11 +95,8 @@ def repeated_pairs(ratings: DataFrame) -> DataFrame:
 
 def completion_gaps(user_rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Per profile, the `gap` between its stated `num_completed` and the distinct titles found."""
-    found = (
-        by_name(entries.where(is_completed()))
-        .groupBy(USER_NAME)
-        .agg(F.count_distinct(ITEM).alias("n_found"))
-    )
+    tasks = entries.count() // _ENTRIES_PER_TASK + 1
+    found = _distinct_titles(by_name(entries.where(is_completed())), tasks)
     profiles = (
         by_name(user_rows)
         .where((F.col(USER_NAME) != "") & F.col("num_completed").isNotNull())
@@ -122,6 +122,26 @@ def id_drift(users: DataFrame, user_rows: DataFrame) -> DataFrame:
     return old.join(new, USER_NAME, "full").withColumn("state", state)
 
 
+def _distinct_titles(entries: DataFrame, tasks: int) -> DataFrame:
+    """For each name that lists any titles, how many different ones, as `n_found`.
+
+    `count_distinct` shuffles by name and title and then again by name, which only hot names need.
+    The others are shuffled once and sorted, and the rank of their last title is the count.
+    """
+    listed = entries.where((F.col(USER_NAME) != "") & F.col(ITEM).isNotNull())
+    ordinary, hot = split_hot(listed.select(USER_NAME, ITEM), USER_NAME)
+    by_title = Window.partitionBy(USER_NAME).orderBy(ITEM)
+    found = (
+        ordinary.repartition(tasks, USER_NAME)
+        .withColumns({"rank": F.dense_rank().over(by_title), "next": F.lead(ITEM).over(by_title)})
+        .where(F.col("next").isNull())
+        .select(USER_NAME, F.col("rank").cast("long").alias("n_found"))
+    )
+    if hot is None:
+        return found
+    return found.unionByName(hot.groupBy(USER_NAME).agg(F.count_distinct(ITEM).alias("n_found")))
+
+
 def _with_matches(counted: DataFrame, user_rows: DataFrame) -> DataFrame:
     bearers = by_name(user_rows).groupBy(USER_NAME).agg(F.count("*").alias("n_matches"))
     return counted.join(bearers, USER_NAME, "left").fillna(0, ["n_matches"])
