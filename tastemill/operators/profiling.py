@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tastemill.functions.text import empty_as_null
 from tastemill.operators.cohort import NUM_ITEMS, user_counts
 from tastemill.operators.ingest import by_name
+from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_rows, with_position_among
 from tastemill.operators.quantiles import PERCENTS, distributed_quartiles, quartiles
 from tastemill.operators.storage import missing_as_null
 from tastemill.schemas import FILE_POS, ITEM, SCORE, USER, USER_NAME, named
+from tastemill.scratch import checkpointed
 
 _PROFILE = (USER_NAME, "user_url", "last_online_date")
+# Spark holds up to 128 sets on the heap before it turns to sorting, and cannot spill those.
+_RATINGS_PER_SET = 5_000
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -103,14 +107,47 @@ def activity_quartiles(ratings: DataFrame) -> DataFrame:
 
 def score_summary(ratings: DataFrame) -> DataFrame:
     """Per title: rows, distinct users, mean, sample deviation and exact quartiles of the scores."""
-    moments = ratings.groupBy(ITEM).agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct(USER).alias("n_users"),
-        F.avg(SCORE).alias("mean_score"),
-        F.stddev_samp(SCORE).alias("std_score"),
+    titled = ratings.where(F.col(ITEM).isNotNull())
+    scores = checkpointed(_score_figures(titled))
+    return scores.join(_distinct_raters(titled, scores), ITEM).select(
+        ITEM, "n_ratings", "n_users", *scores.drop(ITEM, "n_ratings").columns
     )
+
+
+def _score_figures(ratings: DataFrame) -> DataFrame:
+    """Per title, all that follows from how often it was given each score."""
+    score, frequency, title = F.col(SCORE), F.col("frequency"), Window.partitionBy(ITEM)
+    n_scores = F.sum(F.when(score.isNotNull(), frequency))
+    mean = F.sum(score.cast("double") * frequency).over(title) / n_scores.over(title)
+    squares = F.sum((score - F.col("mean")) ** 2 * frequency)
     histograms = ratings.groupBy(ITEM, SCORE).agg(F.count("*").alias("frequency"))
-    return moments.join(histograms.groupBy(ITEM).agg(*quartiles(SCORE, "frequency")), ITEM)
+    return (
+        histograms.withColumn("mean", mean)
+        .groupBy(ITEM)
+        .agg(
+            F.sum(frequency).alias("n_ratings"),
+            F.first("mean").alias("mean_score"),
+            F.when(n_scores > 1, F.sqrt(squares / (n_scores - 1))).alias("std_score"),
+            *quartiles(SCORE, "frequency"),
+        )
+    )
+
+
+def _distinct_raters(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each title's `n_users`, from sets of users, which shuffle far smaller than a row per user.
+
+    A title with many `n_ratings` in `titles` has its users dealt over several sets by hash.
+    """
+    parts = F.ceil(F.col("n_ratings") / _RATINGS_PER_SET)
+    much_rated = titles.where(parts > 1).select(ITEM, parts.alias("parts"))
+    part = F.pmod(F.hash(USER), F.coalesce("parts", F.lit(1)))
+    return (
+        lookup(ratings.select(ITEM, USER), much_rated, [ITEM], "left")
+        .groupBy(ITEM, part)
+        .agg(F.size(F.collect_set(USER)).alias("n_users"))
+        .groupBy(ITEM)
+        .agg(F.sum("n_users").alias("n_users"))
+    )
 
 
 def _profiles(user_rows: DataFrame) -> DataFrame:
